@@ -1,0 +1,198 @@
+"""Each user's best unrated items over the whole catalog, without scoring every user and item.
+
+The lists are exact. A few promising items are scored first, and the n-th best of them sets the
+user's *bar*. Every item has a cheap upper *bound* on its score, kept in lists sorted by it, so
+only the heads of those lists, down to the bar, can still get in and have to be scored.
+
+Scores here leave out the global mean and the user's bias until the end: they shift all of a
+user's items alike.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playlore.functions import vectors
+from playlore.functions.scalars import RANK_STEP, rank_key, sql_double
+from playlore.models.base import Model
+from playlore.models.factors import SVD
+from playlore.models.neighbours import NUMBERED_PAIR, KNNBaseline
+from playlore.operators.joins import lookup, spread
+from playlore.operators.overlaps import both_ways
+from playlore.operators.ranking import (
+    list_heads,
+    top_per_group,
+    with_depth_to_bar,
+    with_position,
+    with_rank,
+)
+from playlore.scratch import materialize
+
+# An item this little below the bar may still tie with it once scores are rounded.
+TIE_MARGIN = 2 * RANK_STEP
+
+# Users share a bound on their vector's length: the next of these quantiles of all lengths.
+LENGTH_QUANTILES = (0.1, 0.25, 0.4, 0.55, 0.7, 0.85, 0.97, 1.0)
+# Dot products are cheap, so a factor model reads long pages and sets its bar from many items.
+FACTOR_PAGE_SIZE = 128
+
+
+def top_by_neighbours(model: Model, n: int = 10) -> DataFrame:
+    """``user_id, position, item_id, score, actual_k`` under a user-based ``KNNBaseline``.
+
+    A score is a weighted mean of ``item_bias + deviation`` over the item's neighbouring raters,
+    so one of them must reach the bar for the item to do so. Without any it is the bias alone.
+    """
+    if not (isinstance(model.predictor, KNNBaseline) and model.predictor.user_based):
+        raise ValueError(f"need a user-based KNNBaseline, not {model.predictor}")
+    items = materialize(model.tables["item"].select("item_no", "item_count", "item_bias"))
+    votes = model.tables["votes"].withColumnRenamed("link", "item_no")
+    rated = votes.selectExpr("neighbour AS user_no", "item_no")
+    bounded = votes.join(items, "item_no").selectExpr(
+        "neighbour", "item_no", "item_bias + deviation AS bound"
+    )
+    favourites = materialize(with_rank(bounded, ["neighbour"], [F.desc("bound"), "item_no"]))
+    catalog = materialize(_catalog_by_bias(items))
+    edges = both_ways(model.tables["similarities"]).selectExpr("peer AS user_no", "neighbour")
+    users = materialize(_with_reach(model.tables["user"], edges))
+
+    def score(pairs: DataFrame) -> DataFrame:
+        asked = materialize(pairs.select(NUMBERED_PAIR).join(items, "item_no"))
+        pulled = asked.join(model.predictor.pulls(model, asked), NUMBERED_PAIR, "left")
+        return pulled.selectExpr(
+            *NUMBERED_PAIR,
+            "item_bias + coalesce(pull, 0) AS score",
+            "coalesce(actual_k, 0) AS actual_k",
+        )
+
+    def offers(edge_depths: DataFrame, user_depths: DataFrame, *extra: str) -> DataFrame:
+        columns = [*NUMBERED_PAIR, "bound", *extra]
+        near = list_heads(edge_depths, favourites, ["neighbour"]).select(columns)
+        return near.unionByName(list_heads(user_depths, catalog, ["shelf"]).select(columns))
+
+    first = offers(
+        edges.join(users, "user_no").withColumn("depth", F.expr(f"ceil({4 * n:d} / n_partners)")),
+        users.withColumn("depth", F.col("user_count") + n),
+    )
+    first = first.groupBy(NUMBERED_PAIR).agg(F.expr("max(bound) AS bound"))
+    first = first.join(rated, NUMBERED_PAIR, "left_anti")
+    seeds = top_per_group(first, ["user_no"], [F.desc("bound"), "item_no"], n + n // 2)
+    seeds = materialize(score(seeds))
+
+    bars = materialize(_bars(seeds, n))
+    # At most ``user_count + reach`` items are rated or have a neighbour; n more fill any list.
+    enough = F.expr(f"least(depth, user_count + reach + {n:d})")
+    shoppers = with_depth_to_bar(users.join(bars, "user_no"), catalog, ["shelf"])
+    rivals = offers(
+        with_depth_to_bar(edges.join(bars, "user_no"), favourites, ["neighbour"]),
+        shoppers.withColumn("depth", enough),
+        "bar",
+    )
+    rivals = rivals.where("bound >= bar").select(NUMBERED_PAIR).distinct()
+    rivals = rivals.join(rated.unionByName(seeds.select(NUMBERED_PAIR)), NUMBERED_PAIR, "left_anti")
+    return _final_lists(model, seeds.unionByName(score(rivals)), n)
+
+
+def _catalog_by_bias(items: DataFrame) -> DataFrame:
+    """All items as one list, ranked so that ``rank - 1`` items come first for every user.
+
+    Those are the items with a clearly higher bias, and those with the same bias and a smaller
+    id. Biases that differ by less than the rounding may fall either way and are not counted.
+    """
+    step = F.floor(F.col("item_bias") / TIE_MARGIN)
+    placed = with_position(items, [F.desc("item_bias"), "item_no"]).withColumn("step", step)
+    nearby = placed.selectExpr("explode(array(step, step - 1)) AS step", "position")
+    first_nearby = nearby.groupBy("step").agg(F.expr("min(position) AS first_nearby"))
+    first_equal = placed.groupBy("item_bias").agg(F.expr("min(position) AS first_equal"))
+    placed = lookup(lookup(placed, first_nearby, ["step"]), first_equal, ["item_bias"])
+    return placed.selectExpr(
+        "0 AS shelf", "item_no", "item_bias AS bound", "first_nearby + position - first_equal AS rank"
+    )
+
+
+def _with_reach(users: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each user's ``n_partners`` and their ``reach``, the number of ratings by all partners."""
+    sizes = users.selectExpr("user_no AS neighbour", "user_count")
+    partners = edges.join(sizes, "neighbour").groupBy("user_no")
+    reach = partners.agg(F.expr("count(*) AS n_partners"), F.expr("sum(user_count) AS reach"))
+    return users.join(reach, "user_no", "left").selectExpr(
+        "0 AS shelf", "user_no", "user_count", "n_partners", "coalesce(reach, 0) AS reach"
+    )
+
+
+def top_by_factors(model: Model, rated: DataFrame, n: int = 10) -> DataFrame:
+    """``user_id, position, item_id, score`` under ``SVD`` or ``SVDpp``, less the ``rated`` pairs.
+
+    A dot product is at most the product of the two lengths. Users are grouped into a few bands
+    by length, and each band has the catalog sorted by ``item_bias + band * item length``.
+    """
+    if not isinstance(model.predictor, SVD):
+        raise ValueError(f"need a biased factorisation, not {model.predictor}")
+    length = model.predictor.n_factors
+    rated = materialize(model.identify(rated.select("user_id", "item_id")).select(NUMBERED_PAIR))
+    users = model.tables["user"].selectExpr(
+        "user_no", "user_factors", f"{vectors.norm('user_factors', length)} AS length"
+    )
+    limits = sorted(set(users.approxQuantile("length", list(LENGTH_QUANTILES), 0.001))) or [0.0]
+    bands = f"array({', '.join(map(sql_double, limits))})"
+    n_rated = rated.groupBy("user_no").agg(F.expr("count(DISTINCT item_no) AS n_rated"))
+    users = users.join(n_rated, "user_no", "left").selectExpr(
+        "user_no",
+        "user_factors",
+        f"size(filter({bands}, band_limit -> band_limit < length)) AS band",
+        f"greatest(coalesce(n_rated, 0) + {n:d}, {FACTOR_PAGE_SIZE}) AS depth",
+    )
+    users = materialize(spread(users, ["user_no"]))
+    shelves = model.tables["item"].selectExpr(
+        "item_no", "item_bias", "item_factors", f"posexplode({bands}) AS (band, band_limit)"
+    )
+    bound = F.expr(f"item_bias + band_limit * {vectors.norm('item_factors', length)}")
+    shelves = with_rank(shelves.withColumn("bound", bound), ["band"], [F.desc("bound"), "item_no"])
+    shelves = materialize(shelves)
+
+    def score(readers: DataFrame) -> DataFrame:
+        read = list_heads(readers, shelves, ["band"], FACTOR_PAGE_SIZE)
+        scored = read.withColumn("score", F.expr(f"item_bias + {model.predictor.affinity}"))
+        good = scored.where("score >= bar").select(*NUMBERED_PAIR, "score")
+        return good.join(rated, NUMBERED_PAIR, "left_anti")
+
+    bars = materialize(_bars(score(users.withColumn("bar", F.lit(float("-inf")))), n))
+    readers = with_depth_to_bar(users.join(bars, "user_no"), shelves, ["band"])
+    return _final_lists(model, score(readers), n)
+
+
+def _bars(scored: DataFrame, n: int) -> DataFrame:
+    best = top_per_group(scored, ["user_no"], [F.desc("score")], n)
+    return best.groupBy("user_no").agg((F.min("score") - TIE_MARGIN).alias("bar"))
+
+
+def _final_lists(model: Model, scored: DataFrame, n: int) -> DataFrame:
+    level = F.col("user_bias") + (model.constants["mean"] - model.constants["offset"])
+    users = model.tables["user"].select("user_no", "user_id", level.alias("level"))
+    whole = scored.join(users, "user_no").withColumn("score", F.expr("level + score"))
+    best = top_per_group(whole, ["user_id"], [rank_key("score").desc(), "item_no"], n)
+    named = best.join(model.tables["item"].select("item_no", "item_id"), "item_no")
+    return named.select("user_id", "position", "item_id", *scored.drop(*NUMBERED_PAIR).columns)
+
+
+def top_by_mood(model: Model, heard: DataFrame, n: int = 5) -> DataFrame:
+    """``user_id, mood, position, item_id, score``: unheard items in each mood a user listens to.
+
+    ``heard`` holds distinct ``user_id, item_id, mood``, and ``model`` is any model with biases.
+    Biases order a mood's items alike for all users, so each user reads just as far into the
+    mood's list as it takes to get past what they have heard.
+    """
+    biases = model.tables["item"].select("item_id", "item_bias")
+    songs = heard.select("mood", "item_id").distinct().join(biases, "item_id", "left")
+    order = [rank_key("item_bias").desc(), "item_id"]
+    lists = with_rank(songs.fillna(0.0, "item_bias"), ["mood"], order)
+    readers = heard.groupBy("user_id", "mood").agg(F.expr(f"count(*) + {n:d} AS depth"))
+    unheard = list_heads(readers, lists, ["mood"]).join(heard, heard.columns, "left_anti")
+    best = top_per_group(unheard, ["user_id", "mood"], ["rank"], n)
+    level = sql_double(model.constants["mean"] - model.constants["offset"])
+    return best.join(model.tables["user"], "user_id", "left").selectExpr(
+        "user_id",
+        "mood",
+        "position",
+        "item_id",
+        f"{level} + coalesce(user_bias, 0) + item_bias AS score",
+    )
