@@ -1,8 +1,4 @@
-"""SQL for short vectors of a known length, held in ``array<double>`` columns.
-
-Spelling out the components keeps the arithmetic in generated code; Spark interprets
-``zip_with`` and ``aggregate`` element by element.
-"""
+"""SQL for short vectors held in ``array<double>`` columns."""
 
 
 def vector(component: str, length: int) -> str:
@@ -10,11 +6,16 @@ def vector(component: str, length: int) -> str:
     return f"array({', '.join(component.format(k=k) for k in range(length))})"
 
 
-def dot(left: str, right: str, length: int) -> str:
-    """The dot product of two array columns; null if either is."""
-    return f"({' + '.join(f'{left}[{k}] * {right}[{k}]' for k in range(length))})"
+def blend(left: str, right: str, formula: str) -> str:
+    """An array of ``formula`` over the elements ``x`` of one array and ``y`` of another."""
+    return f"zip_with({left}, {right}, (x, y) -> {formula})"
+
+
+def dot(left: str, right: str) -> str:
+    """The dot product of two arrays; null if either is."""
+    return f"aggregate({blend(left, right, 'x * y')}, 0D, (total, term) -> total + term)"
 
 
-def norm(column: str, length: int) -> str:
-    """The Euclidean length of an array column."""
-    return f"sqrt({dot(column, column, length)})"
+def norm(column: str) -> str:
+    """The Euclidean length of an array."""
+    return f"sqrt({dot(column, column)})"

@@ -73,6 +73,11 @@ class Model:
     tables: dict[str, DataFrame]
     constants: dict[str, Any]
 
+    @property
+    def mean_rating(self) -> float:
+        """The mean of the training ratings, as they were given."""
+        return self.constants["mean"] - self.constants["offset"]
+
     def identify(self, pairs: DataFrame) -> DataFrame:
         """Add what is known about each row's user and item, and about all training ratings."""
         known = pairs.join(self.tables["item"], "item_id", "left")

@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlore.functions.scalars import sql_double
-from playlore.functions.vectors import dot, vector
+from playlore.functions.vectors import blend, dot, vector
 from playlore.models.base import BASELINE, Learned, Model, Predictor
 from playlore.operators.biases import BiasOptions, ids_with_bias, residual_cells
 from playlore.operators.factorisation import FactorOptions, factorise
-from playlore.operators.matrix import SIDES, RatingMatrix
+from playlore.operators.matrix import OTHER_SIDE, SIDES, RatingMatrix
+from playlore.operators.ridge import solve_per_id
 from playlore.scratch import materialize
 
+# The typical length of the random implicit vectors that ``SVDpp`` starts from, at unit scale.
+START_LENGTH = 0.1
+
 
 @dataclass(frozen=True)
 class FactorPredictor(Predictor):
@@ -41,7 +45,7 @@ class FactorPredictor(Predictor):
     @property
     def affinity(self) -> str:
         """SQL for the dot product of a user's and an item's vector."""
-        return dot("user_factors", "item_factors", self.n_factors)
+        return dot("user_factors", "item_factors")
 
 
 @dataclass(frozen=True)
@@ -60,13 +64,6 @@ class NMF(FactorPredictor):
         return pairs.withColumn("estimate", F.expr(self.affinity))
 
 
-def _residual_factors(
-    matrix: RatingMatrix, biases: BiasOptions, options: FactorOptions
-) -> dict[str, DataFrame]:
-    cells = matrix.derive(residual_cells, biases)
-    return factorise(matrix, cells, "residual", matrix.std or 1.0, options)
-
-
 @dataclass(frozen=True)
 class SVD(FactorPredictor):
     """Mean and biases, plus a dot product fitted to what they leave. An unknown side adds 0."""
@@ -81,7 +78,8 @@ class SVD(FactorPredictor):
 
     def factors(self, matrix: RatingMatrix) -> dict[str, DataFrame]:
         """``<side>_no, <side>_factors`` for both sides."""
-        return matrix.derive(_residual_factors, self.biases, self.options())
+        cells = matrix.derive(residual_cells, self.biases)
+        return factorise(matrix, cells, "residual", matrix.std or 1.0, self.options())
 
     def learn(self, matrix: RatingMatrix) -> Learned:
         return Learned(
@@ -102,63 +100,63 @@ class SVDpp(SVD):
     A user's vector is ``own_factors + sum(implicit_factors) / sqrt(n)`` over their n items. Only
     the own part is penalised, so a user with few ratings leans towards those who rated the same.
 
-    The fit starts from ``SVD``. Each epoch takes a full-batch gradient step on the items and
-    then on the users. Every vector's step is divided by a bound on its curvature, so the loss
-    cannot rise and there is no learning rate to choose.
+    Each sweep solves the item vectors, moves the implicit vectors towards what their raters
+    needed an own part for, and solves the own parts again. None of these can raise the loss.
     """
 
-    epochs: int = 3
+    sweeps: int = 5
     implicit_damping: float = 10.0
 
     def factors(self, matrix: RatingMatrix) -> dict[str, DataFrame]:
-        start = super().factors(matrix)
-        cells = matrix.derive(residual_cells, self.biases)
-        users = start["user"].withColumn("own_factors", F.col("user_factors"))
-        items = start["item"].withColumn("implicit_factors", F.expr(self._vector("0D")))
-        penalty = sql_double(self.regularisation * (matrix.std or 1.0))
-        for _ in range(self.epochs):
-            items = materialize(self._step_items(self._errors(cells, users, items), items, penalty))
-            users = materialize(self._step_users(self._errors(cells, users, items), users, penalty))
-        return {"user": users, "item": items}
-
-    def _vector(self, component: str) -> str:
-        return vector(component, self.n_factors)
-
-    def _errors(self, cells: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-        joined = cells.join(items, "item_no").join(users, "user_no")
-        return joined.withColumn("error", F.expr(f"residual - {self.affinity}"))
-
-    def _step_items(self, errors: DataFrame, items: DataFrame, penalty: str) -> DataFrame:
-        sums = errors.groupBy("item_no").agg(
-            F.expr(f"{self._vector('sum(error * user_factors[{k}])')} AS gradient"),
-            F.expr(f"sum({dot('user_factors', 'user_factors', self.n_factors)}) AS curvature"),
-            F.expr(f"{penalty} * count(*) AS penalty"),
-            F.expr(f"{self._vector('sum(sqrt(user_count) * own_factors[{k}])')} AS unexplained"),
-            F.expr("sum(user_count) AS weight"),
+        unit = matrix.std or 1.0
+        cells = matrix.derive(residual_cells, self.biases).withColumnRenamed("residual", "target")
+        cells = cells.withColumn("penalty", F.lit(self.regularisation * unit))
+
+        def solve(side: str, fixed: DataFrame, hint_weight: str) -> DataFrame:
+            observations = cells.join(fixed, f"{OTHER_SIDE[side]}_no")
+            weighted = observations.withColumn("hint_weight", F.expr(hint_weight))
+            return solve_per_id(matrix, side, weighted, self.n_factors)
+
+        size = sql_double(START_LENGTH * math.sqrt(3 * unit / self.n_factors) / 2**63)
+        start = f"xxhash64({self.seed:d}, item_no, {{k}}) * {size}"
+        users = cells.groupBy("user_no", "user_count").agg(
+            F.expr(f"{vector(f'sum({start}) / sqrt(user_count)', self.n_factors)} AS user_factors"),
+            F.expr(f"{vector('0D', self.n_factors)} AS own_factors"),
         )
-        damping = sql_double(self.implicit_damping)
-        step = "(gradient[{k}] - penalty * item_factors[{k}]) / (curvature + penalty)"
-        implicit = f"(weight * implicit_factors[{{k}}] + unexplained[{{k}}]) / (weight + {damping})"
-        return sums.join(items, "item_no").selectExpr(
-            "item_no",
-            f"{self._vector('item_factors[{k}] + ' + step)} AS item_factors",
-            f"{self._vector(implicit)} AS implicit_factors",
-        )
-
-    def _step_users(self, errors: DataFrame, users: DataFrame, penalty: str) -> DataFrame:
-        sums = errors.groupBy("user_no").agg(
-            F.expr(f"{self._vector('sum(error * item_factors[{k}])')} AS gradient"),
-            F.expr(f"sum({dot('item_factors', 'item_factors', self.n_factors)}) AS curvature"),
-            F.expr(f"{penalty} * count(*) AS penalty"),
-            F.expr(f"{self._vector('sum(implicit_factors[{k}]) / sqrt(count(*))')} AS implied"),
-        )
-        own = (
-            "(curvature * (user_factors[{k}] - implied[{k}]) + gradient[{k}])"
-            " / (curvature + penalty)"
+        items = cells.groupBy("item_no", "item_count").agg(
+            F.expr(f"{vector(start, self.n_factors)} AS implicit_factors"),
+            F.expr("sum(user_count) AS weight"),
         )
-        stepped = sums.join(users, "user_no").withColumn("own_factors", F.expr(self._vector(own)))
-        whole = self._vector("own_factors[{k}] + implied[{k}]")
-        return stepped.selectExpr("user_no", f"{whole} AS user_factors", "own_factors")
+        counts = matrix.ids["user"].select("user_no", "user_count")
+        step = f"(weight * x + item_count * y) / (weight + {sql_double(self.implicit_damping)})"
+
+        for _ in range(self.sweeps):
+            raters = _features(users, "user", "transform(own_factors, x -> sqrt(user_count) * x)")
+            items = solve("item", raters, "0D").join(items, "item_no")
+            items = materialize(
+                items.selectExpr(
+                    *("item_no", "item_count", "weight", "solution AS item_factors"),
+                    f"{blend('implicit_factors', 'mean_hint', step)} AS implicit_factors",
+                )
+            )
+            users = solve("user", _features(items, "item", "implicit_factors"), "sqrt(user_count)")
+            users = users.join(counts, "user_no").selectExpr(
+                *("user_no", "user_count", "solution AS own_factors"),
+                f"{blend('solution', 'mean_hint', 'x + sqrt(user_count) * y')} AS user_factors",
+            )
+        return {
+            "user": materialize(users.drop("user_count")),
+            "item": items.drop("item_count", "weight"),
+        }
+
+
+def _features(vectors: DataFrame, side: str, hint: str) -> DataFrame:
+    """One side's vectors as ``solve_per_id`` takes them; single precision halves the shuffle."""
+    return vectors.selectExpr(
+        f"{side}_no",
+        f"CAST({side}_factors AS array<float>) AS features",
+        f"CAST({hint} AS array<float>) AS hint",
+    )
 
 
 def factor_table(model: Model, side: str) -> DataFrame:
@@ -167,7 +165,7 @@ def factor_table(model: Model, side: str) -> DataFrame:
         f"'{side}' AS side",
         f"string({side}_id) AS id",
         f"{side}_count AS n_ratings",
-        f"{sql_double(model.constants['mean'] - model.constants['offset'])} AS global_mean",
+        f"{sql_double(model.mean_rating)} AS global_mean",
         f"{side}_bias AS bias",
         f"{side}_factors AS factors",
     )

@@ -21,13 +21,12 @@ from playlore.models.base import BASELINE, BOTH_KNOWN, Learned, Model, Predictor
 from playlore.operators import overlaps, similarity
 from playlore.operators.biases import BiasOptions, ids_with_bias, residual_cells
 from playlore.operators.joins import lookup, spread
-from playlore.operators.matrix import OTHER_SIDE, SIDES, RatingMatrix
+from playlore.operators.matrix import NUMBERED_PAIR, OTHER_SIDE, SIDES, RatingMatrix
 from playlore.operators.ranking import list_heads, top_per_group, with_rank
 from playlore.operators.similarity import COSINE, PEARSON_BASELINE
 from playlore.scratch import materialize
 
 QUESTION = ["peer", "link"]
-NUMBERED_PAIR = ["user_no", "item_no"]
 
 
 def _correlation_graph(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playlore.functions import vectors
 from playlore.functions.scalars import sql_double
-from playlore.operators.matrix import OTHER_SIDE, SIDES, RatingMatrix
+from playlore.operators.matrix import SIDES, RatingMatrix
 from playlore.operators.ranking import with_position
 from playlore.scratch import materialize
 from playlore.session import concurrently
@@ -77,12 +77,31 @@ def factorise(
     return dict(zip(SIDES, concurrently(spark, write_factors, SIDES)))
 
 
+def has_split_ids(matrix: RatingMatrix, side: str) -> bool:
+    """Tell whether any user, or any item, is too large to be solved in one piece."""
+    large = matrix.ids[side].where(f"{side}_count > {MAX_PIECE_SIZE}")
+    return matrix.size > MAX_PIECE_SIZE and not large.isEmpty()
+
+
+def piece_number(side: str) -> str:
+    """SQL for the piece of its user or item that a cell belongs to.
+
+    Both ids are hashed, so two hits divide their common listeners differently. If they divided
+    them alike, the pieces would form separate matrices whose vectors cannot be averaged.
+    """
+    return f"pmod(xxhash64('{side}', user_no, item_no), {_piece_count(side)})"
+
+
+def _piece_count(side: str) -> str:
+    return f"ceil({side}_count / {MAX_PIECE_SIZE})"
+
+
 def _pieces(matrix: RatingMatrix, side: str) -> DataFrame | None:
     """``<side>_no, piece, position`` for the ids that need splitting, or None if none does."""
-    large = matrix.ids[side].where(f"{side}_count > {MAX_PIECE_SIZE}")
-    if matrix.size <= MAX_PIECE_SIZE or large.isEmpty():
+    if not matrix.derive(has_split_ids, side):
         return None
-    numbers = f"explode(sequence(0, ceil({side}_count / {MAX_PIECE_SIZE}) - 1)) AS piece"
+    large = matrix.ids[side].where(f"{_piece_count(side)} > 1")
+    numbers = f"explode(sequence(0, {_piece_count(side)} - 1)) AS piece"
     return with_position(large.selectExpr(f"{side}_no", numbers), [f"{side}_no", "piece"])
 
 
@@ -90,8 +109,8 @@ def _deal(cells: DataFrame, side: str, pieces: DataFrame | None) -> DataFrame:
     """Renumber the cells of split ids. Pieces take negative numbers, which no id has."""
     if pieces is None:
         return cells
-    piece = f"pmod(xxhash64({OTHER_SIDE[side]}_no), ceil({side}_count / {MAX_PIECE_SIZE}))"
-    dealt = cells.withColumn("piece", F.expr(piece)).join(pieces, [f"{side}_no", "piece"], "left")
+    dealt = cells.withColumn("piece", F.expr(piece_number(side)))
+    dealt = dealt.join(pieces, [f"{side}_no", "piece"], "left")
     renumbered = dealt.withColumn(f"{side}_no", F.expr(f"coalesce(-position, {side}_no)"))
     return renumbered.drop("piece", "position")
 

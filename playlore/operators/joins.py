@@ -27,5 +27,9 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     The count is explicit because adaptive execution sizes partitions by their input, and would
     merge these however much output they are about to produce.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

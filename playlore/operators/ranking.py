@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlore.operators.joins import lookup
+from playlore.operators.joins import lookup, shuffle_partitions
 from playlore.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -72,20 +72,37 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
 
 def list_heads(
-    readers: DataFrame, lists: DataFrame, keys: Sequence[str], page_size: int = 8
+    readers: DataFrame,
+    lists: DataFrame,
+    keys: Sequence[str],
+    page_size: int = 8,
+    salt_by: str | None = None,
 ) -> DataFrame:
     """Join each reader to the entries of its list whose ``rank`` is within the reader's ``depth``.
 
     Lists are cut into pages and a reader asks only for the pages it needs, so the work follows
-    the depth and not the length of the list.
+    the depth and not the length of the list. Without ``keys`` all read the same list.
+
+    Where a few lists serve all readers, name a reader column as ``salt_by``. The front pages are
+    then copied, the first once per shuffle partition, and the readers share out the copies.
     """
     pages = F.expr(f"explode(sequence(0L, (depth - 1) DIV {page_size:d}))")
     asked = readers.where("depth > 0").withColumn("_page", pages)
     paged = lists.withColumn("_page", F.expr(f"(rank - 1) DIV {page_size:d}"))
-    return asked.join(paged, [*keys, "_page"]).where("rank <= depth").drop("_page", "depth")
-
-
-def with_depth_to_bar(readers: DataFrame, lists: DataFrame, keys: Sequence[str]) -> DataFrame:
+    address = ["_page"]
+    if salt_by:
+        copies = f"ceil({shuffle_partitions(readers)} / (_page + 1))"
+        asked = asked.withColumn("_copy", F.expr(f"pmod(xxhash64({salt_by}), {copies})"))
+        paged = paged.withColumn("_copy", F.expr(f"explode(sequence(0, {copies} - 1))"))
+        address.append("_copy")
+    # Size estimates ignore ``explode``, so the planner must not pick a side to broadcast.
+    read = asked.join(paged.hint("merge"), [*keys, *address])
+    return read.where("rank <= depth").drop(*address, "depth")
+
+
+def with_depth_to_bar(
+    readers: DataFrame, lists: DataFrame, keys: Sequence[str], bar: str = "bar"
+) -> DataFrame:
     """Add the ``depth`` beyond which no ``bound`` in a reader's list reaches the reader's ``bar``.
 
     Each list is summarised by its highest bound in the ranks 1, 2-3, 4-7 and so on, at most 63
@@ -94,9 +111,10 @@ def with_depth_to_bar(readers: DataFrame, lists: DataFrame, keys: Sequence[str])
     tiers = lists.groupBy(*keys, F.expr("length(bin(rank))")).agg(
         F.expr("struct(max(bound) AS bound, max(rank) AS last_rank) AS tier")
     )
-    summaries = tiers.groupBy(*keys).agg(
-        F.expr("max(tier.bound) AS _best"), F.expr("collect_list(tier) AS _tiers")
-    )
-    depth = F.expr("array_max(transform(_tiers, t -> if(t.bound >= bar, t.last_rank, 0)))")
-    reaching = lookup(readers, summaries, keys).where("_best >= bar")
-    return reaching.withColumn("depth", depth).drop("_best", "_tiers")
+    summaries = tiers.groupBy(*keys).agg(F.expr("collect_list(tier) AS _tiers"))
+    if keys:
+        readers = lookup(readers, summaries, keys)
+    else:
+        readers = readers.withColumn("_tiers", summaries.scalar())
+    depth = F.expr(f"array_max(transform(_tiers, t -> if(t.bound >= {bar}, t.last_rank, 0)))")
+    return readers.withColumn("depth", depth).drop("_tiers")

@@ -17,10 +17,8 @@ all_plays AS (
 
 def merge_catalog_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored catalog with the delivered songs that it lacked."""
-    store = Store(spark, new_location(spark, "catalog"))
-    deliveries.start_catalog(store, read_named(spark, sf_dir, "songs"))
-    deliveries.apply_catalog_delivery(store, read_named(spark, sf_dir, "song_lines"))
-    return deliveries.read_catalog(store)
+    songs, lines = (read_named(spark, sf_dir, name) for name in ("songs", "song_lines"))
+    return deliveries.update_catalog(Store(spark, new_location(spark, "catalog")), songs, lines)
 
 
 MERGE_CATALOG_DELIVERY_SQL = sql.statement(
@@ -35,10 +33,8 @@ MERGE_CATALOG_DELIVERY_SQL = sql.statement(
 
 def merge_play_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored play counts with the delivered plays added."""
-    store = Store(spark, new_location(spark, "play-counts"))
-    deliveries.start_play_counts(store, read_named(spark, sf_dir, "plays"))
-    deliveries.apply_play_delivery(store, read_named(spark, sf_dir, "play_lines"))
-    return deliveries.read_play_counts(store)
+    plays, lines = (read_named(spark, sf_dir, name) for name in ("plays", "play_lines"))
+    return deliveries.update_play_counts(Store(spark, new_location(spark, "counts")), plays, lines)
 
 
 MERGE_PLAY_DELIVERY_SQL = sql.statement(
@@ -54,12 +50,8 @@ MERGE_PLAY_DELIVERY_SQL = sql.statement(
 
 def refresh_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored ratings after the delivered plays have moved the totals."""
-    store = Store(spark, new_location(spark, "ratings"))
-    data = listening_data(spark, sf_dir)
-    deliveries.start_ratings(store, data)
-    lines = read_named(spark, sf_dir, "play_lines")
-    deliveries.apply_ratings_delivery(store, lines, data.song_weights())
-    return deliveries.read_ratings(store)
+    data, lines = listening_data(spark, sf_dir), read_named(spark, sf_dir, "play_lines")
+    return deliveries.update_ratings(Store(spark, new_location(spark, "ratings")), data, lines)
 
 
 REFRESH_RATINGS_SQL = sql.statement(

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlore.evaluation.holdout import split_pairs
+from playlore.models import UNIT_SCALE, KNNBaseline, save_model
 from playlore.operators.listens import ListeningData
 from playlore.operators.matrix import RatingMatrix
-from playlore.operators.ratings import PAIR, clean_ratings
+from playlore.operators.ratings import PAIR, clean_ratings, ratings_from_plays
 from playlore.plans.preparation import read_listening_data
+from playlore.scratch import new_location
 from playlore.sources.tables import read_named, table_location
 
 
@@ -32,3 +35,11 @@ def rating_matrix(spark: SparkSession, sf_dir: str) -> RatingMatrix:
 def requested_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct pairs that requests name in full."""
     return read_named(spark, sf_dir, "requests").select(PAIR).dropna().distinct()
+
+
+def save_served_model(spark: SparkSession, sf_dir: str) -> str:
+    """Save the model of ``train_and_save_model`` without testing it, and return its location."""
+    train, _ = split_pairs(ratings_from_plays(listening_data(spark, sf_dir), "rating1"))
+    location = new_location(spark, "model")
+    save_model(KNNBaseline().fit(train, UNIT_SCALE), location)
+    return location

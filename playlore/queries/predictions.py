@@ -67,7 +67,7 @@ def predict_normal(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = models.NormalPredictor().fit(rating_matrix(spark, sf_dir), POINT_SCALE)
     return model.transform(requested_pairs(spark, sf_dir)).select(
         *PAIR,
-        F.lit(model.constants["mean"]).alias("mu"),
+        F.lit(model.mean_rating).alias("mu"),
         F.lit(model.constants["std"]).alias("sigma"),
         F.col("estimate").alias("draw"),
         "prediction",

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playlore.queries import sql
-from playlore.queries.inputs import listening_locations
-from playlore.queries.serving import save_served_model
+from playlore.queries.inputs import listening_locations, save_served_model
 from playlore.scratch import new_location
 from playlore.sources.store import Store
 from playlore.sources.tables import table_location

@@ -55,7 +55,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once into a scratch table and return a scan of it, in ``spark`` if given."""
     spark = spark or rows.sparkSession
     location = new_location(spark, "table")
-    rows.write.parquet(location)
+    # Scratch tables are mostly numbers, on which dictionaries cost more time than they save.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -62,6 +62,8 @@ class Store:
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
         self._manifest = _EMPTY_MANIFEST
+        # What this object has written, each with the last version that needs it.
+        self._written: dict[str, int] = {}
         if self.exists:
             self._manifest = json.loads(files.read_text(spark, self._manifest_file(self.version)))
 
@@ -115,6 +117,14 @@ class Store:
         """Like ``commit``, but afterwards the store holds these tables and properties only."""
         return self._commit(_EMPTY_MANIFEST, tables, properties)
 
+    def discard_own_history(self, keep_versions: int) -> None:
+        """Remove what this object wrote and none of the last ``keep_versions`` versions needs."""
+        for location, last_needed in list(self._written.items()):
+            if last_needed <= self.version - max(keep_versions, 1):
+                system, path = files.resolve(self.spark, location)
+                system.delete(path, True)
+                del self._written[location]
+
     def _commit(self, kept: dict, changes: Mapping[str, Change], properties: dict) -> "Store":
         written = concurrently(self.spark, lambda name: self._write(name, changes[name]), changes)
         manifest = {
@@ -124,6 +134,9 @@ class Store:
         text = json.dumps(manifest, indent=2)
         files.create_text(self.spark, self._manifest_file(self.version + 1), text)
         self.version, self._manifest = self.version + 1, json.loads(text)
+        in_use = {f"{self.location}/{p}" for t in manifest["tables"].values() for p in t["parts"]}
+        for path in (self._manifest_file(self.version), *in_use.intersection(self._written)):
+            self._written[path] = self.version
         return self
 
     def _write(self, name: str, change: Change) -> dict[str, Any]:
@@ -135,8 +148,10 @@ class Store:
             if len(parts) >= MAX_UPSERT_PARTS:
                 rows, parts = rows.unionByName(self.read(name).join(rows, key, "left_anti")), {}
         part = f"{name}/{self.version + 1:08d}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.location}/{part}")
-        size = files.total_bytes(self.spark, f"{self.location}/{part}")
+        folder = f"{self.location}/{part}"
+        rows.write.parquet(folder)
+        self._written[folder] = self.version + 1
+        size = files.total_bytes(self.spark, folder)
         return {"schema": rows.schema.jsonValue(), "key": key, "parts": parts | {part: size}}
 
     def _table(self, name: str) -> dict[str, Any]:

@@ -4,10 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from playlore.scratch import materialize, scratch_scope
-from playlore.sources.store import Change, Store
+from playlore.sources import files
+from playlore.sources.store import Change, Store, StoreError
+
+# A reader of a stream's output has this many batches' time before its files may go.
+KEPT_VERSIONS = 20
 
 
 @dataclass(frozen=True)
@@ -21,14 +25,6 @@ class Pace:
     files_per_batch: int | None = 1000
 
 
-def paced_writer(stream: DataFrame, output: str, pace: Pace) -> DataStreamWriter:
-    """A writer that keeps its progress beside its output, so that a restart resumes."""
-    writer = stream.writeStream.option("checkpointLocation", f"{output}/_progress")
-    if pace.interval:
-        return writer.trigger(processingTime=pace.interval)
-    return writer.trigger(availableNow=True)
-
-
 def stream_to_store(
     stream: DataFrame,
     output: str,
@@ -37,18 +33,24 @@ def stream_to_store(
 ) -> StreamingQuery:
     """Start a stream that commits ``update(batch, store)`` for each micro-batch.
 
-    The batch number is part of the commit. If the job stops after a commit but before Spark has
-    noted it, Spark offers that batch again and it is skipped.
+    Progress is kept beside the output, so starting again resumes. The batch number is part of the
+    commit: if the job stops after a commit but before Spark has noted it, Spark offers that batch
+    again and it is skipped.
     """
     spark = stream.sparkSession
+    store, progress = Store(spark, output), f"{output}/_progress"
+    if store.exists and not files.exists(spark, progress):
+        raise StoreError(f"{output} holds tables, but no progress of a stream to resume from")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             # Writing the batch runs its stateful operators once, also for a batch that is then
             # skipped. Reading it back in the job's own session restores adaptive execution.
             rows = materialize(batch, spark)
-            store = Store(spark, output)
             if batch_id > store.properties.get("batch_id", -1):
                 store.commit(update(rows, store), batch_id=batch_id)
+                store.discard_own_history(KEPT_VERSIONS)
 
-    return paced_writer(stream, output, pace).foreachBatch(apply).start()
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
+    return writer.foreachBatch(apply).start()
