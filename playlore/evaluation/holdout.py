@@ -11,20 +11,31 @@ from pyspark.sql import functions as F
 from playlore.functions.hashing import HOLDOUT_SEED, is_held_out
 from playlore.functions.scalars import clip, power_of_two_floor, rank_key, rmse
 from playlore.models.base import BASELINE, Model
+from playlore.operators.matrix import RatingMatrix
 from playlore.operators.ranking import top_per_group, top_rows
+from playlore.scratch import materialize
 
 
 class Split(NamedTuple):
-    """Ratings to fit on, and ratings to test on."""
+    """Stored ratings to fit on and to test on, one per pair."""
 
     train: DataFrame
     test: DataFrame
 
+    def matrix(self, offset: float = 0.0) -> RatingMatrix:
+        """The training ratings, ready for fitting."""
+        return RatingMatrix(self.train, offset, is_prepared=True)
+
+    def both(self) -> DataFrame:
+        """All ratings, with ``is_test``."""
+        train = self.train.withColumn("is_test", F.lit(False))
+        return train.unionByName(self.test.withColumn("is_test", F.lit(True)))
+
 
 def split_pairs(pairs: DataFrame, test_share: float = 0.25, seed: int = HOLDOUT_SEED) -> Split:
-    """Split by a hash of ``user_id`` and ``item_id``; a pair's side never changes."""
-    held_out = is_held_out(test_share, seed)
-    return Split(pairs.where(~held_out), pairs.where(held_out))
+    """Split cleaned ratings by a hash of ``user_id`` and ``item_id``; a pair never changes side."""
+    marked = materialize(pairs.withColumn("is_test", is_held_out(test_share, seed)))
+    return Split(*(marked.where(side).drop("is_test") for side in ("NOT is_test", "is_test")))
 
 
 def support_counts(train: DataFrame, asked: DataFrame, id_column: str, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlore.functions.scalars import clip
+from playlore.operators.joins import lookup
 from playlore.operators.matrix import RatingMatrix
 
 BOTH_KNOWN = "user_no IS NOT NULL AND item_no IS NOT NULL"
@@ -80,8 +81,8 @@ class Model:
 
     def identify(self, pairs: DataFrame) -> DataFrame:
         """Add what is known about each row's user and item, and about all training ratings."""
-        known = pairs.join(self.tables["item"], "item_id", "left")
-        known = known.join(self.tables["user"], "user_id", "left")
+        known = lookup(pairs, self.tables["item"], ["item_id"], "left")
+        known = lookup(known, self.tables["user"], ["user_id"], "left")
         return known.withColumns(
             {f"global_{name}": F.lit(self.constants[name]) for name in ("mean", "std")}
         )

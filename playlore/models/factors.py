@@ -15,6 +15,7 @@ from playlore.functions.vectors import blend, dot, vector
 from playlore.models.base import BASELINE, Learned, Model, Predictor
 from playlore.operators.biases import BiasOptions, ids_with_bias, residual_cells
 from playlore.operators.factorisation import FactorOptions, factorise
+from playlore.operators.joins import lookup
 from playlore.operators.matrix import OTHER_SIDE, SIDES, RatingMatrix
 from playlore.operators.ridge import solve_per_id
 from playlore.scratch import materialize
@@ -113,7 +114,7 @@ class SVDpp(SVD):
         cells = cells.withColumn("penalty", F.lit(self.regularisation * unit))
 
         def solve(side: str, fixed: DataFrame, hint_weight: str) -> DataFrame:
-            observations = cells.join(fixed, f"{OTHER_SIDE[side]}_no")
+            observations = lookup(cells, fixed, [f"{OTHER_SIDE[side]}_no"])
             weighted = observations.withColumn("hint_weight", F.expr(hint_weight))
             return solve_per_id(matrix, side, weighted, self.n_factors)
 

@@ -135,17 +135,11 @@ class NeighbourPredictor(Predictor):
         asked = lookup(questions.distinct(), tables["peers"], ["peer"], "left")
         asked = materialize(spread(asked.fillna(0, "n_partners"), QUESTION))
 
-        certain = F.lit(1.0)
-        own = asked.selectExpr(*QUESTION, "peer AS neighbour")
-        if self.measure == COSINE:
-            # Each of the peer's partners may stand in the list with a lower, explicit cosine.
-            depth = F.expr(f"least({self.k:d} + n_partners, link_size)")
-            heads = list_heads(asked.withColumn("depth", depth), tables["cliques"], ["link", "clique"])
-            own = own.unionByName(heads.select(own.columns))
-        implied = own.join(tables["votes"], ["neighbour", "link"]).withColumn("similarity", certain)
         partners = overlaps.partners_on_link(asked, tables["similarities"], tables["votes"])
-        candidates = partners.unionByName(implied)
+        alike = self._unpaired_equals(asked, tables).withColumn("similarity", F.lit(1.0))
+        candidates = partners.unionByName(alike.join(tables["votes"], ["neighbour", "link"]))
         if self.measure == COSINE:
+            # A member of the clique who is also a partner counts with the stored, lower cosine.
             candidates = candidates.groupBy(*QUESTION, "neighbour").agg(
                 F.expr("min(similarity) AS similarity"), F.expr("min(deviation) AS deviation")
             )
@@ -154,6 +148,16 @@ class NeighbourPredictor(Predictor):
         best = top_per_group(candidates.where(rank_key("similarity") > 0), QUESTION, order, self.k)
         return best.withColumnsRenamed({"peer": f"{self.side}_no", "link": f"{other}_no"})
 
+    def _unpaired_equals(self, asked: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+        """Who has similarity 1 without a stored pair: the peer itself, and its clique."""
+        own = asked.selectExpr(*QUESTION, "peer AS neighbour")
+        if self.measure != COSINE:
+            return own
+        # Even if all the peer's partners stand first in the list, k others follow within reach.
+        readers = asked.withColumn("depth", F.expr(f"least({self.k:d} + n_partners, link_size)"))
+        heads = list_heads(readers, tables["cliques"], ["link", "clique"])
+        return own.unionByName(heads.select(own.columns))
+
 
 @dataclass(frozen=True)
 class KNNBasic(NeighbourPredictor):
@@ -214,11 +218,9 @@ def explain(model: Model, pairs: DataFrame) -> DataFrame:
         "*", "deviation AS residual", f"{weight} * deviation AS contribution"
     )
     names = model.tables[side].selectExpr(f"{side}_no AS neighbour", f"{side}_id AS neighbour_id")
-    named = (
-        neighbours.join(model.tables["item"], "item_no")
-        .join(model.tables["user"], "user_no")
-        .join(names, "neighbour")
-    )
+    named = lookup(neighbours, names, ["neighbour"])
+    for each in SIDES:
+        named = lookup(named, model.tables[each], [f"{each}_no"])
     return named.select(
         "user_id", "item_id", "position", "neighbour_id", "similarity", "residual", "contribution"
     )

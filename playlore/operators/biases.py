@@ -59,7 +59,7 @@ def ids_with_bias(matrix: RatingMatrix, side: str, options: BiasOptions) -> Data
 def residual_cells(matrix: RatingMatrix, options: BiasOptions) -> DataFrame:
     """The matrix's cells with their ``residual``: what mean and biases leave unexplained."""
     biases = matrix.derive(fit_biases, options)
-    cells = matrix.cells.join(biases["item"], "item_no").join(biases["user"], "user_no")
+    cells = lookup(lookup(matrix.cells, biases["item"], ["item_no"]), biases["user"], ["user_no"])
     baseline = F.lit(matrix.mean) + F.col("user_bias") + F.col("item_bias")
     residual = (F.col("rating") - baseline).alias("residual")
     return materialize(cells.select("user_no", "item_no", "user_count", "item_count", residual))

@@ -54,7 +54,7 @@ def _usable_songs(songs: DataFrame, keep_undated: bool) -> DataFrame:
 def labelled_songs(songs: DataFrame, moods: DataFrame, keep_undated: bool = False) -> DataFrame:
     """One row per complete song and complete label: the catalog data, ``label_seq``, ``mood``."""
     labels = moods.where(COMPLETE_LABEL).selectExpr("title", "seq AS label_seq", "mood")
-    return _usable_songs(songs, keep_undated).join(labels, "title")
+    return lookup(_usable_songs(songs, keep_undated), labels, ["title"])
 
 
 def song_moods(songs: DataFrame, moods: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Any join on a user, song, title or file name that may be hot goes through ``lookup``.
+"""
 
 from collections.abc import Sequence
 
@@ -9,16 +12,15 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table that has just been aggregated by the join keys.
+    """Join rows with possibly hot keys to a summary of those keys, or to any other table.
 
     Adaptive execution broadcasts the summary if it turns out small, and otherwise splits the
-    partitions of hot keys. It can split them only if both sides come straight from a shuffle,
-    whereas Spark would reuse the aggregate's partitioning. ``greatest(key, key)`` is the same
-    key under an expression that the planner does not see through, so that side is shuffled too.
-    Stored tables have no partitioning to reuse and take a plain ``join``.
+    partitions of hot keys. It keeps a hot partition whole, though, if an aggregate just before or
+    after the join shares the join's partitioning. ``greatest(key, key)`` is the same key under an
+    expression that the planner does not see through, so nothing is shared.
     """
-    rekeyed = summary.withColumns({key: F.greatest(key, key) for key in keys})
-    return rows.join(rekeyed, list(keys), how)
+    opaque = {key: F.expr(f"greatest({key}, {key})") for key in keys}
+    return rows.join(summary.withColumns(opaque), list(keys), how).withColumns(opaque)
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

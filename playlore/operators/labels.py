@@ -46,8 +46,11 @@ def attach_moods(
     keys = ["title", "artist_name"] if match_artist else ["title"]
     labels = moods.withColumnsRenamed({"seq": "label_seq", "artist": "artist_name"})
     catalog = first_song_rows(songs.select("seq", "song_id", "title", "artist_name")).drop("seq")
-    labelled = catalog.join(labels.select(*keys, "label_seq", "mood"), keys, "left")
-    return lookup(plays, labelled, ["song_id"], "left").selectExpr(
+    # An outer join could not split the labels of a hot title, so unlabelled songs go separately.
+    labelled = lookup(catalog, labels.select(*keys, "label_seq", "mood"), keys)
+    unlabelled = lookup(catalog, labels.select(keys).distinct(), keys, "left_anti")
+    per_song = labelled.unionByName(unlabelled, allowMissingColumns=True)
+    return lookup(plays, per_song, ["song_id"], "left").selectExpr(
         "seq AS play_seq",
         "label_seq",
         "user_id",

@@ -32,7 +32,7 @@ class ListeningData:
 
     def without_users(self, users: DataFrame) -> "ListeningData":
         """Remove every play of the given users."""
-        return replace(self, plays=self.plays.join(users, "user_id", "left_anti"))
+        return replace(self, plays=lookup(self.plays, users, ["user_id"], "left_anti"))
 
 
 def join_plays(plays: DataFrame, per_song: DataFrame) -> DataFrame:

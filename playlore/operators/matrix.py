@@ -7,8 +7,9 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlore.operators.joins import lookup
 from playlore.operators.ranking import with_position
-from playlore.operators.ratings import clean_ratings
+from playlore.operators.ratings import PAIR, clean_ratings
 from playlore.scratch import materialize
 from playlore.session import concurrently, configure
 
@@ -36,12 +37,14 @@ class RatingMatrix:
 
     ``offset`` is added to every rating, and models take it off their estimates again. Moving a
     scale that starts at 0 up by 1 makes a rating of 0 count in cosines and non-negative factors.
+    ``is_prepared`` promises a stored table with one valid rating per pair, and skips the cleaning.
     """
 
-    def __init__(self, ratings: DataFrame, offset: float = 0.0):
+    def __init__(self, ratings: DataFrame, offset: float = 0.0, is_prepared: bool = False):
         self.spark = configure(ratings.sparkSession)
         self.offset = offset
-        pairs = materialize(clean_ratings(ratings).withColumn("rating", F.col("rating") + offset))
+        pairs = ratings if is_prepared else materialize(clean_ratings(ratings))
+        pairs = pairs.select(*PAIR, (F.col("rating") + offset).alias("rating"))
         users, items, overall = concurrently(
             self.spark,
             lambda side: _number_ids(pairs, side) if side else _describe(pairs),
@@ -49,7 +52,7 @@ class RatingMatrix:
         )
         self.ids = {"user": users, "item": items}
         self.size, self.mean, self.std = overall
-        cells = pairs.join(items, "item_id").join(users, "user_id")
+        cells = lookup(lookup(pairs, items, ["item_id"]), users, ["user_id"])
         self.cells = materialize(cells.drop("user_id", "item_id"))
         self._derived: dict[Hashable, Any] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
@@ -65,7 +68,7 @@ class RatingMatrix:
     def with_id(self, rows: DataFrame, side: str, number: str, name: str) -> DataFrame:
         """Replace the column ``number``, of user or item numbers, by their ids under ``name``."""
         ids = self.ids[side].selectExpr(f"{side}_no AS {number}", f"{side}_id AS {name}")
-        return rows.join(ids, number).drop(number)
+        return lookup(rows, ids, [number]).drop(number)
 
 
 def _describe(pairs: DataFrame) -> tuple[int, float, float]:

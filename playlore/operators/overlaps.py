@@ -136,7 +136,8 @@ def nearby_overlaps(anchored: DataFrame, crowd_size: int) -> DataFrame:
     runs = placed.withColumns(
         {"link": F.expr(f"-(link + position DIV {crowd_size:d})"), "link_size": F.lit(crowd_size)}
     )
-    found = anchored_overlaps(anchored.where(f"NOT {is_crowded}").unionByName(runs.drop("position")))
+    uncut = anchored.where(f"NOT {is_crowded}")
+    found = anchored_overlaps(uncut.unionByName(runs.drop("position")))
 
     # One bit per crowded link: two peers whose masks are disjoint cannot have missed any.
     bit = "shiftleft(1L, int(pmod(xxhash64(link), 64)))"
@@ -165,10 +166,8 @@ def _overlaps_of(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     """The overlaps of given pairs, found by walking the links of the smaller peer."""
     walks = pairs.selectExpr("if(a_is_smaller, a, b) AS peer", "if(a_is_smaller, b, a) AS other")
     theirs = entries.selectExpr("peer AS other", "link", "value AS other_value")
-    common = walks.join(entries.select("peer", "link", "value"), "peer").join(
-        theirs, ["other", "link"]
-    )
-    meetings = common.selectExpr(
+    walked = lookup(walks, entries.select("peer", "link", "value"), ["peer"])
+    meetings = walked.join(theirs, ["other", "link"]).selectExpr(
         "least(peer, other) AS a",
         "greatest(peer, other) AS b",
         "if(peer < other, value, other_value) AS x",
@@ -200,17 +199,10 @@ def partners_on_link(asked: DataFrame, pairs: DataFrame, members: DataFrame) ->
     """
     kept = [name for name in ("peer", *members.columns, *pairs.columns) if name not in ("a", "b")]
     walks_link = F.expr("link_size <= n_partners")
-    by_link = (
-        asked.where(walks_link)
-        .select("peer", "link")
-        .join(members, "link")
-        .selectExpr("*", "least(peer, neighbour) AS a", "greatest(peer, neighbour) AS b")
-        .join(pairs, ["a", "b"])
-    )
-    by_peer = (
-        asked.where(~walks_link)
-        .select("peer", "link")
-        .join(both_ways(pairs), "peer")
-        .join(members, ["neighbour", "link"])
-    )
+    by_link = lookup(asked.where(walks_link).select("peer", "link"), members, ["link"])
+    by_link = by_link.selectExpr(
+        "*", "least(peer, neighbour) AS a", "greatest(peer, neighbour) AS b"
+    ).join(pairs, ["a", "b"])
+    by_peer = lookup(asked.where(~walks_link).select("peer", "link"), both_ways(pairs), ["peer"])
+    by_peer = by_peer.join(members, ["neighbour", "link"])
     return by_link.select(kept).unionByName(by_peer.select(kept))

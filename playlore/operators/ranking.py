@@ -65,6 +65,8 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
     Unlike a window, this lets one key's rows span many tasks.
     """
+    if not keys:
+        return with_position(rows, order, "rank")
     placed = with_position(rows, [*keys, *order], "_position")
     starts = placed.groupBy(*keys).agg(F.expr("min(_position) AS _start"))
     ranked = lookup(placed, starts, keys).withColumn("rank", F.expr("_position - _start + 1"))

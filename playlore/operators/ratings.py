@@ -60,9 +60,9 @@ def user_totals(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _user_sums(data: ListeningData) -> DataFrame:
+def _user_sums(plays: DataFrame, song_weights: DataFrame) -> DataFrame:
     """``user_totals`` without the song count, which saves the shuffle by pair."""
-    users = join_plays(data.plays, data.song_weights()).groupBy("user_id")
+    users = join_plays(plays, song_weights).groupBy("user_id")
     return users.agg(
         F.expr("sum(n_labels * listen_count) AS sum_listen_count"),
         F.expr("sum(n_labels) AS n_rows"),
@@ -85,8 +85,10 @@ def _ratings(count: str, totals: GrandTotals) -> dict[str, Column]:
 
 def rated_listens(data: ListeningData) -> DataFrame:
     """Every listen with its catalog data, mood, user total and three ratings."""
-    users = materialize(_user_sums(data).drop("n_rows"))
-    listens = join_plays(data.plays, data.labelled_songs()).join(users, "user_id")
+    labelled = materialize(data.labelled_songs())
+    weights = labelled.groupBy("song_id").agg(F.expr("count(*) AS n_labels"))
+    users = materialize(_user_sums(data.plays, weights).drop("n_rows"))
+    listens = join_plays(lookup(data.plays, users, ["user_id"]), labelled)
     rated = listens.withColumns(_ratings("listen_count", grand_totals(users)))
     return rated.select(*LISTEN_COLUMNS)
 
@@ -99,21 +101,25 @@ def rate_pairs(pairs: DataFrame, users: DataFrame, totals: GrandTotals) -> DataF
 
 def pair_ratings(data: ListeningData) -> DataFrame:
     """``user_id, item_id, n_rows`` and the three ratings, one row per user and song."""
-    pairs = materialize(pair_totals(data.plays, data.song_weights()))
-    users = materialize(user_totals(pairs))
-    return rate_pairs(pairs, users, grand_totals(users))
+    weights = materialize(data.song_weights())
+    users = materialize(_user_sums(data.plays, weights))
+    return rate_pairs(pair_totals(data.plays, weights), users, grand_totals(users))
 
 
 def ratings_from_plays(data: ListeningData, column: str) -> DataFrame:
     """``user_id, item_id, rating`` under one of the three definitions, where it is defined."""
     if column not in RATING_COLUMNS:
         raise ValueError(f"the rating must be one of {RATING_COLUMNS}, not {column!r}")
-    pairs = materialize(pair_totals(data.plays, data.song_weights()))
-    users = user_totals(pairs).select("user_id", "sum_listen_count")
-    rating = _ratings(MEAN_COUNT, grand_totals(users))[column]
-    if column == "rating3":
-        pairs = lookup(pairs, users, ["user_id"])
-    return pairs.select(*PAIR, rating.alias("rating")).where("rating IS NOT NULL")
+    rated = _shares_of_all(data) if column == "rating1" else pair_ratings(data)
+    return rated.selectExpr(*PAIR, f"{column} AS rating").where("rating IS NOT NULL")
+
+
+def _shares_of_all(data: ListeningData) -> DataFrame:
+    """The pairs with ``rating1`` alone, which needs nothing per user."""
+    weights = materialize(data.song_weights())
+    [total] = join_plays(data.plays, weights).selectExpr("sum(n_labels * listen_count)").first()
+    share = F.try_divide(F.expr(MEAN_COUNT), F.lit(total or 0))
+    return pair_totals(data.plays, weights).withColumn("rating1", share)
 
 
 def mean_counts(data: ListeningData) -> DataFrame:
@@ -147,7 +153,7 @@ def summarize_users(users: DataFrame) -> DataFrame:
 
 def summarize_listens(data: ListeningData) -> DataFrame:
     """One row: listens, users, total plays, plays per user and the mean of each rating."""
-    return summarize_users(_user_sums(data))
+    return summarize_users(_user_sums(data.plays, data.song_weights()))
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ from playlore.operators.factorisation import has_split_ids, piece_number
 from playlore.operators.joins import shuffle_partitions
 from playlore.operators.matrix import RatingMatrix
 
-# A task holds the observations of one block at a time, about this many at most.
+# A task holds the cells of one block at a time, about this many at most.
 BLOCK_SIZE = 200_000
 
 
-def solve_per_id(matrix: RatingMatrix, side: str, observations: DataFrame, length: int) -> DataFrame:
+def solve_per_id(matrix: RatingMatrix, side: str, cells: DataFrame, length: int) -> DataFrame:
     """Return ``<side>_no, mean_hint, solution`` from cells that carry a regression problem.
 
     Each cell has a ``target``, the arrays ``features`` and ``hint``, and its id's ``hint_weight``
@@ -55,8 +55,8 @@ def solve_per_id(matrix: RatingMatrix, side: str, observations: DataFrame, lengt
         arrays = (pa.ListArray.from_arrays(offsets, x.ravel()) for x in (means, solutions))
         return pa.table([ids, sizes, *arrays], names=["id", "size", "mean_hint", "solution"])
 
-    n_blocks = max(4 * shuffle_partitions(observations), math.ceil(matrix.size / BLOCK_SIZE))
-    blocks = observations.selectExpr(
+    n_blocks = max(4 * shuffle_partitions(cells), math.ceil(matrix.size / BLOCK_SIZE))
+    blocks = cells.selectExpr(
         f"pmod(xxhash64({side}_no, {piece_number(side)}), {n_blocks}) AS block",
         f"{side}_no AS id",
         *("target", "features", "hint", "hint_weight", "penalty"),

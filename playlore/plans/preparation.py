@@ -24,7 +24,9 @@ def read_listening_data(
     return data.without_users(first_users(data, skip_first_users)) if skip_first_users else data
 
 
-def write_merged_labels(spark: SparkSession, primary: str, secondary: str, output: str) -> DataFrame:
+def write_merged_labels(
+    spark: SparkSession, primary: str, secondary: str, output: str
+) -> DataFrame:
     """Merge two label tables into one label per title; the primary one wins."""
     sources = (read_table(spark, location, schemas.MOODS) for location in (primary, secondary))
     return publish(labels.merge_labels(*sources), output, "moods")

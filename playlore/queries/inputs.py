@@ -39,7 +39,7 @@ def requested_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def save_served_model(spark: SparkSession, sf_dir: str) -> str:
     """Save the model of ``train_and_save_model`` without testing it, and return its location."""
-    train, _ = split_pairs(ratings_from_plays(listening_data(spark, sf_dir), "rating1"))
+    split = split_pairs(ratings_from_plays(listening_data(spark, sf_dir), "rating1"))
     location = new_location(spark, "model")
-    save_model(KNNBaseline().fit(train, UNIT_SCALE), location)
+    save_model(KNNBaseline().fit(split.matrix(), UNIT_SCALE), location)
     return location

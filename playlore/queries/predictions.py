@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from playlore import models
 from playlore.evaluation.holdout import split_pairs
-from playlore.functions.hashing import is_held_out
 from playlore.models import POINT_SCALE, Predictor
 from playlore.models.neighbours import explain
 from playlore.operators.biases import bias_report
@@ -30,8 +29,8 @@ def _score_requested(
 def _score_held_out(
     spark: SparkSession, sf_dir: str, predictor: Predictor, *details: str
 ) -> DataFrame:
-    train, test = split_pairs(rated_pairs(spark, sf_dir))
-    scored = predictor.fit(train, POINT_SCALE).transform(test)
+    split = split_pairs(rated_pairs(spark, sf_dir))
+    scored = predictor.fit(split.matrix(), POINT_SCALE).transform(split.test)
     return scored.selectExpr(*PAIR, "rating", "prediction", *details)
 
 
@@ -200,9 +199,8 @@ def predict_nmf(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def predict_coclustering(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All ratings with the clusters and predictions learned from the training part."""
-    pairs = rated_pairs(spark, sf_dir)
-    model = models.CoClustering().fit(split_pairs(pairs).train, POINT_SCALE)
-    scored = model.transform(pairs.withColumn("is_test", is_held_out()))
+    split = split_pairs(rated_pairs(spark, sf_dir))
+    scored = models.CoClustering().fit(split.matrix(), POINT_SCALE).transform(split.both())
     return scored.select(*PAIR, "rating", "is_test", "user_cluster", "item_cluster", "prediction")
 
 

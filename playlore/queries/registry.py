@@ -16,11 +16,11 @@ from playlore.queries import (
     streams,
 )
 
-_MODULES = (preparation, charts, deliveries, similarities, predictions, evaluation, serving, streams)
+_TOPICS = (preparation, charts, deliveries, similarities, predictions, evaluation, serving, streams)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in _TOPICS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -90,6 +90,7 @@ def maintain_user_shares(
         pairs = materialize(pairs)
         totals = ratings.user_totals(pairs).select("user_id", "sum_listen_count")
         share = F.expr(f"try_divide({ratings.MEAN_COUNT}, sum_listen_count)")
-        return {"shares": Upsert(lookup(pairs, totals, ["user_id"]).withColumn("rating3", share), key)}
+        shares = lookup(pairs, totals, ["user_id"]).withColumn("rating3", share)
+        return {"shares": Upsert(shares, key)}
 
     return stream_to_store(_arriving_plays(spark, plays, pace), output, update, pace)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlore.models import load_model
+from playlore.operators.joins import lookup
 from playlore.operators.ratings import PAIR, valid_ratings
 from playlore.plans.serving import answer, distinct_requests
 from playlore.scratch import materialize
@@ -58,7 +59,7 @@ def count_coverage(
 
     def update(batch: DataFrame, store: Store) -> dict[str, Change]:
         for name, ids in known.items():
-            batch = batch.join(ids, name, "left")
+            batch = lookup(batch, ids, [name], "left")
         counts = batch.groupBy(hour.alias("hour_start")).agg(
             *(F.expr(f"count_if({test}) AS {name}") for name, test in COVERAGE_COUNTS.items())
         )

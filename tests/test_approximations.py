@@ -80,7 +80,8 @@ def test_nearby_neighbours_are_nearly_as_similar_as_the_nearest(matrix, two_hits
         compare = partial(exact_similarity, own, shrunk=True)
         exact[user] = {other: compare(residuals[other]) for other in residuals if other != user}
         best_total += sum(value for value in sorted(exact[user].values())[-10:] if value > 0)
-    assert np.allclose([r.similarity for r in found], [exact[r.user_id][r.neighbour_id] for r in found])
+    for row in found:
+        assert row.similarity == pytest.approx(exact[row.user_id][row.neighbour_id])
     assert 0.95 * best_total < sum(row.similarity for row in found) < best_total
 
 

@@ -52,7 +52,7 @@ def test_from_raw_files_to_answered_requests(spark, tmp_path):
     plain = BruteForce({p: n / 12 for p, n in counts.items() if pair_hash(42, *p) >= 2**30})
     assert_rows(
         Store(spark, tmp_path / "scores").read().select("request_id", "prediction"),
-        [(n, plain.predict(KNNBaseline(), user, item, (0, 1))[0]) for n, _, user, item in asked[1:]],
+        [(n, plain.predict(KNNBaseline(), *pair, (0, 1))[0]) for n, _, *pair in asked[1:]],
     )
 
 

@@ -42,7 +42,7 @@ JOINS = {
     "catalog": lambda data: catalog.attach_catalog(data.plays, data.songs),
     "labels": lambda data: join_plays(data.plays, data.labelled_songs()),
     "pair totals": lambda data: ratings.pair_totals(data.plays, data.song_weights()),
-    "own counts": lambda data: lookup(data.plays, data.plays.groupBy("song_id").count(), ["song_id"]),
+    "counts": lambda data: lookup(data.plays, data.plays.groupBy("song_id").count(), ["song_id"]),
 }
 
 
