@@ -81,7 +81,7 @@ def parse_scale(text: str) -> Scale:
 # How to read the parameters that are not plain values. Any others keep their defaults.
 _OPTIONS = {
     "predictor": {"type": parse_predictor, "metavar": "NAME[:JSON]"},
-    "predictors": {"type": parse_predictor, "metavar": "NAME[:JSON]", "nargs": "+"},
+    "predictors": {"type": parse_predictor, "metavar": "NAME[:JSON]", "nargs": "+", "help": None},
     "scale": {"type": parse_scale, "metavar": "LOW,HIGH"},
     "pace": {"type": Pace, "metavar": "INTERVAL"},
     "rating": {"choices": RATING_COLUMNS},
@@ -109,8 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{parameter.name.replace('_', '-')}",
                 required=is_required,
                 default=argparse.SUPPRESS,
-                help=None if is_required else f"default: {parameter.default}",
-                **settings,
+                **{"help": None if is_required else f"default: {parameter.default}"} | settings,
             )
     return parser
 

@@ -33,6 +33,11 @@ def rmse(prediction: Column | str = "prediction") -> Column:
     return F.sqrt(F.avg(error * error))
 
 
+def stable_sum(column: str, unit: float) -> Column:
+    """Aggregate: a sum of numbers of about the size ``unit`` that is the same in any row order."""
+    return F.sum((F.col(column) / unit).cast("decimal(38, 20)")).cast("double") * unit
+
+
 def sql_double(value: float) -> str:
     """Write a finite float as a SQL literal of exactly the same value."""
     return f"({float(value)!r}D)"

@@ -1,21 +1,18 @@
 """Eleven rating predictors: ``predictor.fit(ratings, scale).transform(pairs)``."""
 
+from playlore.models.algorithms import ALGORITHMS, DEFAULT_PREDICTORS, EXACT_PREDICTORS
 from playlore.models.base import POINT_SCALE, UNIT_SCALE, Model, Predictor, Scale
 from playlore.models.baselines import BaselineOnly, NormalPredictor
 from playlore.models.coclustering import CoClustering
 from playlore.models.factors import NMF, SVD, SVDpp
 from playlore.models.neighbours import KNNBaseline, KNNBasic, KNNWithMeans, KNNWithZScore
-from playlore.models.persistence import (
-    ALGORITHMS,
-    ModelError,
-    default_predictors,
-    load_model,
-    save_model,
-)
+from playlore.models.persistence import ModelError, load_model, save_model
 from playlore.models.slope_one import SlopeOne
 
 __all__ = [
     "ALGORITHMS",
+    "DEFAULT_PREDICTORS",
+    "EXACT_PREDICTORS",
     "NMF",
     "POINT_SCALE",
     "SVD",
@@ -33,7 +30,6 @@ __all__ = [
     "SVDpp",
     "Scale",
     "SlopeOne",
-    "default_predictors",
     "load_model",
     "save_model",
 ]

@@ -15,16 +15,17 @@ from playlore.operators.ratings import RATING_COLUMNS
 PERMILLES = (10, 250, 500, 750, 900, 990, 999)
 
 
-def audience_sizes(data: ListeningData, log2_registers: int = 13) -> DataFrame:
+def audience_sizes(data: ListeningData, log2_size: int = 13) -> DataFrame:
     """Estimate the distinct ``listeners`` per artist, per mood and overall; ``n_rows`` is exact.
 
-    Plays are reduced to one HyperLogLog sketch per song before the join, and the sketches are
-    merged from there. The default size gives a standard error of about 1.2%.
+    Plays are reduced to one theta sketch per song before the join, and the sketches are merged
+    from there. A sketch keeps the smallest hashes, so neither repeats nor row order affect it. At
+    the default size it is exact up to 8,192 listeners, with a standard error of 1.1% beyond.
     """
     plays = data.plays.where(COMPLETE_PLAY)
     songs = plays.groupBy("song_id").agg(
         F.expr("count(*) AS n_plays"),
-        F.hll_sketch_agg(F.xxhash64("user_id"), log2_registers).alias("sketch"),
+        F.expr(f"theta_sketch_agg(xxhash64(user_id), {log2_size:d}) AS sketch"),
     )
     levels = songs.join(data.song_moods(), "song_id").selectExpr(
         "stack(3, 'artist', artist_name, 'mood', mood, 'all', 'all') AS (level, name)",
@@ -33,7 +34,7 @@ def audience_sizes(data: ListeningData, log2_registers: int = 13) -> DataFrame:
     )
     return levels.groupBy("level", "name").agg(
         F.expr("sum(n_rows) AS n_rows"),
-        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS listeners"),
+        F.expr(f"theta_sketch_estimate(theta_union_agg(sketch, {log2_size:d})) AS listeners"),
     )
 
 

@@ -12,8 +12,8 @@ from playlore.sources.store import Store
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read Parquet files, or the main table of another job's output, and check the columns."""
-    store = Store(configure(spark), location)
-    rows = store.read() if store.exists else spark.read.parquet(location)
+    store = None if files.is_file(configure(spark), location) else Store(spark, location)
+    rows = store.read() if store and store.exists else spark.read.parquet(location)
     return schemas.conform(rows, schema, location)
 
 

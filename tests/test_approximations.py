@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -11,9 +12,10 @@ from playlore.models import KNNBaseline
 from playlore.operators import similarity, sketches
 from playlore.operators.matrix import RatingMatrix
 from playlore.queries import charts, sql
+from playlore.queries.inputs import listening_data
 from tests.brute_force import BruteForce
 from tests.brute_force import similarity as exact_similarity
-from tests.support import pairs_table, ratings_table, run_sql, settings, table
+from tests.support import assert_rows, pairs_table, ratings_table, run_sql, settings, table
 
 
 def test_audience_sizes(spark, small_tables):
@@ -30,6 +32,13 @@ def test_audience_sizes(spark, small_tables):
     assert (abs(both.listeners - both.truth) <= np.maximum(0.05 * both.truth, 1)).all()
 
 
+def test_repeated_and_reordered_plays_never_change_an_audience(spark, small_tables):
+    data = listening_data(spark, small_tables)
+    doubled = replace(data, plays=data.plays.union(data.plays).repartition(7))
+    once, twice = (sketches.audience_sizes(each, log2_size=6) for each in (data, doubled))
+    assert_rows(twice, once.withColumn("n_rows", 2 * once.n_rows))
+
+
 def test_rating_quantiles(spark, small_tables):
     listens = run_sql(small_tables, sql.statement(sql.LISTENS, "FROM rated_listens")).to_pandas()
     estimates = charts.approx_rating_quantiles(spark, small_tables).collect()

@@ -56,6 +56,21 @@ def test_from_raw_files_to_answered_requests(spark, tmp_path):
     )
 
 
+def test_a_model_is_retrained_from_stored_and_from_refreshed_ratings(spark, tmp_path):
+    tables = {
+        name: write_table(tmp_path / f"{name}.parquet", rows, schemas.BY_TABLE_NAME[name])
+        for name, rows in (("plays", PLAYS), ("songs", SONGS), ("moods", MOODS))
+    }
+    delivery = write_files(tmp_path / "delivery", {"1.tsv": "new\ts1\t2\n"})
+    run("ratings", **tables, output=tmp_path / "stored")
+    run("deliver-ratings", **tables, folder=delivery, output=tmp_path / "refreshed")
+
+    options = {"model": tmp_path / "model", "predictor": "NormalPredictor", "rating": "rating1"}
+    for source, mean in (("stored", 14 / 18 / 4), ("refreshed", 16 / 20 / 5)):
+        run("train-from-ratings", ratings=tmp_path / source, **options)
+        assert load_model(spark, str(tmp_path / "model")).mean_rating == pytest.approx(mean)
+
+
 def test_a_query_is_stored_and_shown(spark, tiny_tables, tmp_path, capsys):
     run("query", query="listen_summary", tables=tiny_tables, output=tmp_path)
     run("show", location=tmp_path)

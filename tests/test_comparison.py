@@ -13,7 +13,7 @@ from playlore.models import (
     SlopeOne,
     load_model,
 )
-from playlore.plans.comparison import compare_on_listens, publish_best
+from playlore.plans.comparison import RATING_SCHEMES, compare_on_listens, publish_best
 from playlore.queries.inputs import listening_locations
 from playlore.queries.preparation import RATINGS_TABLE_SQL
 from playlore.sources.store import Store
@@ -22,7 +22,7 @@ from tests.samples import skewed_ratings
 from tests.support import assert_rows, ratings_table, run_sql
 
 RATINGS = skewed_ratings(6)
-SCHEMES = [Scheme("rating", Scale(0, 5)), Scheme("rating", Scale(1, 2))]
+SCHEMES = [Scheme("wide", "rating", Scale(0, 5)), Scheme("narrow", "rating", Scale(1, 2))]
 
 
 @dataclass
@@ -73,7 +73,7 @@ def test_a_restart_keeps_finished_fits_unless_the_ratings_changed(spark, tmp_pat
 
     def run(ratings):
         rated = ratings_table(spark, ratings)
-        return cross_validate(rated, [flaky, steady], SCHEMES, 3, str(tmp_path), parallelism=1)
+        return cross_validate(rated, [steady, flaky], SCHEMES, 3, str(tmp_path), parallelism=1)
 
     with pytest.raises(InterruptedError):
         run(RATINGS)
@@ -105,6 +105,16 @@ def test_each_rating_scheme_gets_its_own_leaderboard(spark, tiny_tables, tmp_pat
     assert summary.n_users == pairs.user_id.nunique()
 
 
+def test_sharing_the_fits_of_proportional_ratings_changes_no_error(spark, tiny_tables, tmp_path):
+    def errors(*predictors):
+        output, schemes = str(tmp_path / str(len(predictors))), RATING_SCHEMES[1:3]
+        inputs = listening_locations(tiny_tables)
+        board = compare_on_listens(spark, *inputs, output, predictors, schemes, n_folds=2)
+        return board.where("algorithm = 'SlopeOne'").select("scheme", "test_rmse")
+
+    assert_rows(errors(SlopeOne()), errors(SlopeOne(), Constant("prevents sharing", 0.0)))
+
+
 def test_the_winner_is_refitted_on_all_ratings_and_served(spark, tiny_tables, tmp_path):
     model, output = str(tmp_path / "model"), str(tmp_path / "comparison")
     predictors = [NormalPredictor(), CoClustering(1, 1, max_epochs=1)]
