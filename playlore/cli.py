@@ -16,6 +16,7 @@ from playlore.queries.registry import QUERIES
 from playlore.session import build_session
 from playlore.sources.schemas import SchemaError
 from playlore.sources.store import Store, StoreError, publish
+from playlore.sources.tables import read_location
 from playlore.streaming import plays, requests
 from playlore.streaming.runner import Pace
 
@@ -28,7 +29,7 @@ def run_query(spark: SparkSession, query: str, tables: str, output: str | None =
 
 def read_output(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
     """Show a table of a job's output, by default its main one."""
-    return Store(spark, location).read(table)
+    return Store(spark, location).read(table) if table else read_location(spark, location)
 
 
 JOBS: dict[str, Callable] = {

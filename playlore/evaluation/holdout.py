@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from playlore.functions.hashing import HOLDOUT_SEED, is_held_out
 from playlore.functions.scalars import clip, power_of_two_floor, rank_key, rmse
 from playlore.models.base import BASELINE, Model
+from playlore.operators.listens import ListeningData
 from playlore.operators.matrix import RatingMatrix
 from playlore.operators.ranking import top_per_group, top_rows
+from playlore.operators.ratings import ratings_from_plays
 from playlore.scratch import materialize
 
 
@@ -22,6 +24,11 @@ class Split(NamedTuple):
     train: DataFrame
     test: DataFrame
 
+    @classmethod
+    def of(cls, marked: DataFrame) -> "Split":
+        """Divide stored ratings by their column ``is_test``."""
+        return cls(*(marked.where(side).drop("is_test") for side in ("NOT is_test", "is_test")))
+
     def matrix(self, offset: float = 0.0) -> RatingMatrix:
         """The training ratings, ready for fitting."""
         return RatingMatrix(self.train, offset, is_prepared=True)
@@ -34,8 +41,12 @@ class Split(NamedTuple):
 
 def split_pairs(pairs: DataFrame, test_share: float = 0.25, seed: int = HOLDOUT_SEED) -> Split:
     """Split cleaned ratings by a hash of ``user_id`` and ``item_id``; a pair never changes side."""
-    marked = materialize(pairs.withColumn("is_test", is_held_out(test_share, seed)))
-    return Split(*(marked.where(side).drop("is_test") for side in ("NOT is_test", "is_test")))
+    return Split.of(materialize(pairs.withColumn("is_test", is_held_out(test_share, seed))))
+
+
+def split_listens(data: ListeningData, rating: str = "rating1", test_share: float = 0.25) -> Split:
+    """Derive ratings from plays, and split them as ``split_pairs`` does."""
+    return Split.of(ratings_from_plays(data, rating, is_test=is_held_out(test_share)))
 
 
 def support_counts(train: DataFrame, asked: DataFrame, id_column: str, name: str) -> DataFrame:

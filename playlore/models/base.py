@@ -1,7 +1,7 @@
 """What all rating predictors share: fitting, scoring, the cold-start fallback and clipping."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from playlore.functions.scalars import clip
 from playlore.operators.joins import lookup
-from playlore.operators.matrix import RatingMatrix
+from playlore.operators.matrix import SIDES, RatingMatrix
+from playlore.scratch import materialize
 
 BOTH_KNOWN = "user_no IS NOT NULL AND item_no IS NOT NULL"
 BASELINE = "global_mean + coalesce(user_bias, 0) + coalesce(item_bias, 0)"
 
+# A batch of pairs is small up to this many rows, and up to this share of the training ratings.
+SMALL_BATCH_ROWS = 250_000
+SMALL_BATCH_SHARE = 0.05
+
 
 class Scale(NamedTuple):
     """The range that predictions are clipped to. True ratings are never clipped."""
@@ -64,6 +69,10 @@ class Predictor(ABC):
     def estimate(self, model: "Model", pairs: DataFrame) -> DataFrame:
         """Add ``estimate`` to the rows of ``Model.identify``, null where none can be made."""
 
+    def narrow(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Drop from the learned tables what the few ids in ``user`` and ``item`` do not need."""
+        return tables
+
 
 @dataclass(frozen=True)
 class Model:
@@ -79,6 +88,21 @@ class Model:
         """The mean of the training ratings, as they were given."""
         return self.constants["mean"] - self.constants["offset"]
 
+    def narrowed_to(self, batch: DataFrame) -> "Model":
+        """The part of the model that it takes to score a stored batch of pairs.
+
+        Scoring shuffles the model's tables, which dwarf a batch of requests. A batch that is
+        counted to be small is therefore broadcast, and picks its rows while the tables are
+        scanned. A larger batch gets the whole model.
+        """
+        if batch.count() > min(SMALL_BATCH_ROWS, SMALL_BATCH_SHARE * self.constants["size"]):
+            return self
+        tables = dict(self.tables)
+        for side in SIDES:
+            asked = F.broadcast(batch.select(f"{side}_id"))
+            tables[side] = materialize(tables[side].join(asked, f"{side}_id", "left_semi"))
+        return replace(self, tables=self.predictor.narrow(tables))
+
     def identify(self, pairs: DataFrame) -> DataFrame:
         """Add what is known about each row's user and item, and about all training ratings."""
         known = lookup(pairs, self.tables["item"], ["item_id"], "left")

@@ -25,6 +25,7 @@ from playlore.operators.matrix import NUMBERED_PAIR, OTHER_SIDE, SIDES, RatingMa
 from playlore.operators.ranking import list_heads, top_per_group, with_rank
 from playlore.operators.similarity import COSINE, PEARSON_BASELINE
 from playlore.scratch import materialize
+from playlore.session import concurrently
 
 QUESTION = ["peer", "link"]
 
@@ -37,19 +38,26 @@ def _correlation_graph(
     return {"similarities": pairs, "peers": overlaps.partner_counts(pairs)}
 
 
-def _cosine_graph(matrix: RatingMatrix, side: str) -> dict[str, DataFrame]:
+def _clique_entries(matrix: RatingMatrix, side: str) -> DataFrame:
     entries = matrix.derive(similarity.anchored_entries, side, COSINE)
+    return entries.withColumn("clique", F.expr("nullif(anchor * bigint(signum(anchor_value)), 0)"))
+
+
+def _cosine_graph(matrix: RatingMatrix, side: str) -> dict[str, DataFrame]:
+    entries = _clique_entries(matrix, side)
     # Cosines of 0 and below are kept as well: they overrule the 1 of a shared clique.
     pairs = similarity.with_similarity(overlaps.anchored_overlaps(entries), COSINE)
     pairs = materialize(pairs.drop("n_common"))
-    entries = entries.withColumn("clique", F.expr("anchor * bigint(signum(anchor_value))"))
     peers = entries.where("link = anchor").select("peer", "clique")
-    members = entries.where("clique != 0").selectExpr("link", "clique", "peer AS neighbour")
-    return {
-        "similarities": pairs,
-        "peers": peers.join(overlaps.partner_counts(pairs), "peer", "left"),
-        "cliques": with_rank(members, ["link", "clique"], ["neighbour"]),
-    }
+    counted = peers.join(overlaps.partner_counts(pairs), "peer", "left")
+    return {"similarities": pairs, "peers": materialize(counted)}
+
+
+def _clique_lists(matrix: RatingMatrix, side: str, k: int) -> DataFrame:
+    """The members of each clique in order of id, on every link with more than ``k`` members."""
+    members = _clique_entries(matrix, side).where(f"clique IS NOT NULL AND link_size > {k:d}")
+    members = members.selectExpr("link", "clique", "peer AS neighbour")
+    return with_rank(members, ["link", "clique"], ["neighbour"])
 
 
 @dataclass(frozen=True)
@@ -102,14 +110,19 @@ class NeighbourPredictor(Predictor):
         return f"{self.centre} + {self.spread} * coalesce({pull}, 0)"
 
     def learn(self, matrix: RatingMatrix) -> Learned:
-        if self.measure == COSINE:
-            graph = matrix.derive(_cosine_graph, self.side)
-        else:
-            graph = matrix.derive(_correlation_graph, self.side, self.crowd_size)
         votes = self.deviations(matrix).selectExpr(
             f"{self.side}_no AS neighbour", f"{OTHER_SIDE[self.side]}_no AS link", "deviation"
         )
-        return Learned(graph | {"votes": votes})
+        if self.measure != COSINE:
+            graph = matrix.derive(_correlation_graph, self.side, self.crowd_size)
+            return Learned(graph | {"votes": votes})
+        steps = [(_cosine_graph, self.side), (_clique_lists, self.side, self.k)]
+        graph, lists = concurrently(matrix.spark, lambda step: matrix.derive(*step), steps)
+        cliques = graph["peers"].selectExpr("peer AS neighbour", "clique AS neighbour_clique")
+        return Learned(graph | {"votes": lookup(votes, cliques, ["neighbour"]), "cliques": lists})
+
+    def narrow(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return overlaps.narrow(tables, self.side)
 
     def estimate(self, model: Model, pairs: DataFrame) -> DataFrame:
         pulls = self.pulls(model, pairs)
@@ -135,28 +148,41 @@ class NeighbourPredictor(Predictor):
         asked = lookup(questions.distinct(), tables["peers"], ["peer"], "left")
         asked = materialize(spread(asked.fillna(0, "n_partners"), QUESTION))
 
-        partners = overlaps.partners_on_link(asked, tables["similarities"], tables["votes"])
-        alike = self._unpaired_equals(asked, tables).withColumn("similarity", F.lit(1.0))
-        candidates = partners.unionByName(alike.join(tables["votes"], ["neighbour", "link"]))
-        if self.measure == COSINE:
-            # A member of the clique who is also a partner counts with the stored, lower cosine.
-            candidates = candidates.groupBy(*QUESTION, "neighbour").agg(
-                F.expr("min(similarity) AS similarity"), F.expr("min(deviation) AS deviation")
-            )
-
+        # Each question walks the shorter list, so a hit costs no more than the peer has partners.
+        is_small = F.expr(f"link_size <= n_partners + {self.k:d}")
+        candidates = self._among_members(asked.where(is_small), tables).unionByName(
+            self._among_partners(asked.where(~is_small), tables)
+        )
         order = [rank_key("similarity").desc(), "neighbour"]
         best = top_per_group(candidates.where(rank_key("similarity") > 0), QUESTION, order, self.k)
         return best.withColumnsRenamed({"peer": f"{self.side}_no", "link": f"{other}_no"})
 
-    def _unpaired_equals(self, asked: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-        """Who has similarity 1 without a stored pair: the peer itself, and its clique."""
-        own = asked.selectExpr(*QUESTION, "peer AS neighbour")
+    def _among_members(self, asked: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+        """The candidates on a small link: all its members."""
+        is_alike = F.expr("peer = neighbour")
+        if self.measure == COSINE:
+            is_alike |= F.expr("clique = neighbour_clique")
+        members = overlaps.walk_links(asked, tables["votes"], tables["similarities"], "left")
+        weight = F.coalesce("similarity", F.when(is_alike, 1.0))
+        return members.select(*QUESTION, "neighbour", weight.alias("similarity"), "deviation")
+
+    def _among_partners(self, asked: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+        """The candidates on a large link: the peer, its partners and the head of its clique."""
+        own = asked.selectExpr(*QUESTION, "peer AS neighbour", "1D AS similarity")
+        partners = overlaps.walk_partners(asked.select(QUESTION), tables["similarities"])
+        known = own.unionByName(partners)
         if self.measure != COSINE:
-            return own
+            return known.join(tables["votes"], ["neighbour", "link"])
+
         # Even if all the peer's partners stand first in the list, k others follow within reach.
-        readers = asked.withColumn("depth", F.expr(f"least({self.k:d} + n_partners, link_size)"))
-        heads = list_heads(readers, tables["cliques"], ["link", "clique"])
-        return own.unionByName(heads.select(own.columns))
+        readers = asked.withColumn("depth", F.col("n_partners") + self.k)
+        heads = list_heads(readers, tables["cliques"], ["link", "clique"], page_size=self.k)
+        heads = heads.selectExpr(*QUESTION, "neighbour", "1D AS similarity")
+        members = known.unionByName(heads).join(tables["votes"], ["neighbour", "link"])
+        # A member of the clique who is also a partner counts with the stored, lower cosine.
+        return members.groupBy(*QUESTION, "neighbour").agg(
+            F.expr("min(similarity) AS similarity"), F.expr("min(deviation) AS deviation")
+        )
 
 
 @dataclass(frozen=True)

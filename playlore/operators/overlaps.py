@@ -190,6 +190,20 @@ def partner_counts(pairs: DataFrame) -> DataFrame:
     return both_ways(pairs.select("a", "b")).groupBy("peer").agg(F.expr("count(*) AS n_partners"))
 
 
+def walk_links(
+    asked: DataFrame, members: DataFrame, pairs: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """List the ``members`` of each asked link, and look up their pairs with the asking peer."""
+    met = lookup(asked, members, ["link"])
+    ordered = met.selectExpr("*", "least(peer, neighbour) AS a", "greatest(peer, neighbour) AS b")
+    return ordered.join(pairs, ["a", "b"], how).drop("a", "b")
+
+
+def walk_partners(asked: DataFrame, pairs: DataFrame) -> DataFrame:
+    """List the partners of each asking peer, as ``neighbour``."""
+    return lookup(asked, both_ways(pairs), ["peer"])
+
+
 def partners_on_link(asked: DataFrame, pairs: DataFrame, members: DataFrame) -> DataFrame:
     """For each asked ``peer, link``, find the peer's partners among the link's members.
 
@@ -197,12 +211,29 @@ def partners_on_link(asked: DataFrame, pairs: DataFrame, members: DataFrame) ->
     question walks the shorter list, by its ``link_size`` and ``n_partners``, and probes the other.
     Asking about a hit song thus costs no more than the user has partners.
     """
-    kept = [name for name in ("peer", *members.columns, *pairs.columns) if name not in ("a", "b")]
-    walks_link = F.expr("link_size <= n_partners")
-    by_link = lookup(asked.where(walks_link).select("peer", "link"), members, ["link"])
-    by_link = by_link.selectExpr(
-        "*", "least(peer, neighbour) AS a", "greatest(peer, neighbour) AS b"
-    ).join(pairs, ["a", "b"])
-    by_peer = lookup(asked.where(~walks_link).select("peer", "link"), both_ways(pairs), ["peer"])
-    by_peer = by_peer.join(members, ["neighbour", "link"])
-    return by_link.select(kept).unionByName(by_peer.select(kept))
+    is_small = F.expr("link_size <= n_partners")
+    small, large = (asked.where(side).select("peer", "link") for side in (is_small, ~is_small))
+    on_large = walk_partners(large, pairs).join(members, ["neighbour", "link"])
+    return walk_links(small, members, pairs).unionByName(on_large)
+
+
+def narrow(tables: dict[str, DataFrame], side: str) -> dict[str, DataFrame]:
+    """Cut tables of pairs, links and peers down to the ids in the tables ``user`` and ``item``.
+
+    Those two are broadcast, so their size must have been checked.
+    """
+    peers, links = (
+        F.broadcast(tables[each].selectExpr(f"{each}_no AS asked"))
+        for each in (side, OTHER_SIDE[side])
+    )
+
+    def needed(rows: DataFrame) -> DataFrame:
+        if "link" in rows.columns:
+            return rows.where(F.col("link").isin(links))
+        if "peer" in rows.columns:
+            return rows.where(F.col("peer").isin(peers))
+        if "a" in rows.columns:
+            return rows.where(F.col("a").isin(peers) | F.col("b").isin(peers))
+        return rows
+
+    return {name: needed(rows) for name, rows in tables.items()}

@@ -106,20 +106,27 @@ def pair_ratings(data: ListeningData) -> DataFrame:
     return rate_pairs(pair_totals(data.plays, weights), users, grand_totals(users))
 
 
-def ratings_from_plays(data: ListeningData, column: str) -> DataFrame:
-    """``user_id, item_id, rating`` under one of the three definitions, where it is defined."""
+def ratings_from_plays(data: ListeningData, column: str, **marks: Column) -> DataFrame:
+    """``user_id, item_id, rating`` under one of the three definitions, where it is defined.
+
+    The result is stored, and so cheap to read again. ``marks`` are further columns to compute
+    from the two ids and to store along.
+    """
     if column not in RATING_COLUMNS:
         raise ValueError(f"the rating must be one of {RATING_COLUMNS}, not {column!r}")
-    rated = _shares_of_all(data) if column == "rating1" else pair_ratings(data)
-    return rated.selectExpr(*PAIR, f"{column} AS rating").where("rating IS NOT NULL")
+    if column == "rating1":
+        rated = _shares_of_all(data, marks)
+    else:
+        rated = materialize(pair_ratings(data).select(*PAIR, column).withColumns(marks))
+    return rated.selectExpr(*PAIR, f"{column} AS rating", *marks).where("rating IS NOT NULL")
 
 
-def _shares_of_all(data: ListeningData) -> DataFrame:
-    """The pairs with ``rating1`` alone, which needs nothing per user."""
+def _shares_of_all(data: ListeningData, marks: dict[str, Column]) -> DataFrame:
+    """The pairs with ``rating1`` alone, which needs nothing per user and reads the plays once."""
     weights = materialize(data.song_weights())
-    [total] = join_plays(data.plays, weights).selectExpr("sum(n_labels * listen_count)").first()
-    share = F.try_divide(F.expr(MEAN_COUNT), F.lit(total or 0))
-    return pair_totals(data.plays, weights).withColumn("rating1", share)
+    pairs = materialize(pair_totals(data.plays, weights).withColumns(marks))
+    [total] = pairs.selectExpr("coalesce(sum(listen_sum), 0)").first()
+    return pairs.withColumn("rating1", F.try_divide(F.expr(MEAN_COUNT), F.lit(total)))
 
 
 def mean_counts(data: ListeningData) -> DataFrame:

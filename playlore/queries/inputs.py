@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlore.evaluation.holdout import split_pairs
+from playlore.evaluation.holdout import split_listens
 from playlore.models import UNIT_SCALE, KNNBaseline, save_model
 from playlore.operators.listens import ListeningData
 from playlore.operators.matrix import RatingMatrix
@@ -32,6 +32,11 @@ def rating_matrix(spark: SparkSession, sf_dir: str) -> RatingMatrix:
     return RatingMatrix(read_named(spark, sf_dir, "ratings"))
 
 
+def listening_matrix(spark: SparkSession, sf_dir: str, rating: str) -> RatingMatrix:
+    """All ratings that one definition derives from the plays, ready for fitting."""
+    return RatingMatrix(ratings_from_plays(listening_data(spark, sf_dir), rating), is_prepared=True)
+
+
 def requested_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct pairs that requests name in full."""
     return read_named(spark, sf_dir, "requests").select(PAIR).dropna().distinct()
@@ -39,7 +44,7 @@ def requested_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def save_served_model(spark: SparkSession, sf_dir: str) -> str:
     """Save the model of ``train_and_save_model`` without testing it, and return its location."""
-    split = split_pairs(ratings_from_plays(listening_data(spark, sf_dir), "rating1"))
+    split = split_listens(listening_data(spark, sf_dir))
     location = new_location(spark, "model")
     save_model(KNNBaseline().fit(split.matrix(), UNIT_SCALE), location)
     return location

@@ -8,15 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from playlore.queries import sql
 from playlore.queries.inputs import listening_locations, save_served_model
 from playlore.scratch import new_location
-from playlore.sources.store import Store
-from playlore.sources.tables import table_location
+from playlore.sources.tables import read_location, table_location
 from playlore.streaming import plays, requests
 
 
 def _run(spark: SparkSession, start: Callable[..., StreamingQuery], *inputs: str) -> DataFrame:
     output = new_location(spark, start.__name__)
     start(spark, *inputs, output).awaitTermination()
-    return Store(spark, output).read()
+    return read_location(spark, output)
 
 
 def stream_listens(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,16 @@ from pyspark.sql import SparkSession
 Task = TypeVar("Task")
 Result = TypeVar("Result")
 
+# These can only be given when a session is created.
+START_SETTINGS = {
+    # A comparison repeats several hundred different stages; keep all their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has its application to itself, so compiled code needs no class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every column costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RUNTIME_SETTINGS = {
     # Joins on a hit song or a very active user are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
@@ -43,7 +53,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "playlore") -> SparkSession:
     """Return a configured session. Master and resources come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map=START_SETTINGS)
+    return configure(builder.getOrCreate())
 
 
 def is_local(spark: SparkSession) -> bool:

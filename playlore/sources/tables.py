@@ -10,11 +10,15 @@ from playlore.sources import files, schemas
 from playlore.sources.store import Store
 
 
-def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read Parquet files, or the main table of another job's output, and check the columns."""
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    """Read Parquet files, or the main table of a job's output."""
     store = None if files.is_file(configure(spark), location) else Store(spark, location)
-    rows = store.read() if store and store.exists else spark.read.parquet(location)
-    return schemas.conform(rows, schema, location)
+    return store.read() if store and store.exists else spark.read.parquet(location)
+
+
+def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Read what ``read_location`` reads, and check the columns."""
+    return schemas.conform(read_location(spark, location), schema, location)
 
 
 def table_location(folder: str, name: str) -> str:

@@ -8,9 +8,11 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from decimal import Decimal
+from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +49,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of workbooks as ``file_name, content``."""
-    return configure(spark).read.format("binaryFile").load(folder).selectExpr(FILE_NAME, "content")
+    scan = configure(spark).read.format("binaryFile").load(folder)
+    filled = scan.selectExpr(FILE_NAME, "content")
+    # The scan lists empty files but gives them no row, and they must still reach the quarantine.
+    names = pa.array([unquote(posixpath.basename(path)) for path in scan.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file_name": names}))
+    empty = listed.join(filled, "file_name", "left_anti").selectExpr("*", "X'' AS content")
+    return filled.unionByName(empty)
 
 
 def parse_workbooks(workbooks: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:

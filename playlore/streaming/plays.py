@@ -13,9 +13,9 @@ from playlore.operators.joins import lookup
 from playlore.operators.listens import join_plays
 from playlore.scratch import materialize
 from playlore.sources import schemas
-from playlore.sources.store import Append, Change, Store, Upsert
+from playlore.sources.store import Change, Store, Upsert
 from playlore.sources.tables import read_table, stream_table
-from playlore.streaming.runner import Pace, stream_to_store
+from playlore.streaming.runner import Pace, stream_to_parquet, stream_to_store
 
 LISTEN_COLUMNS = (
     "play_seq",
@@ -41,13 +41,10 @@ def _songs_and_moods(spark: SparkSession, songs: str, moods: str) -> tuple[DataF
 def append_listens(
     spark: SparkSession, plays: str, songs: str, moods: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Enrich and clean plays as they arrive, and append them to the table ``listens``."""
+    """Enrich and clean plays as they arrive, and append them to a Parquet table of listens."""
     labelled = materialize(catalog.labelled_songs(*_songs_and_moods(spark, songs, moods)))
-
-    def update(batch: DataFrame, store: Store) -> dict[str, Change]:
-        return {"listens": Append(join_plays(batch, labelled).select(*LISTEN_COLUMNS))}
-
-    return stream_to_store(_arriving_plays(spark, plays, pace), output, update, pace)
+    listens = join_plays(_arriving_plays(spark, plays, pace), labelled)
+    return stream_to_parquet(listens.select(*LISTEN_COLUMNS), output, pace)
 
 
 def maintain_chart(
@@ -67,7 +64,7 @@ def maintain_chart(
             counts = both.groupBy("song", "mood").agg(F.expr("sum(listen_count) AS listen_count"))
         return {"chart": charts.with_popularity(materialize(counts))}
 
-    return stream_to_store(_arriving_plays(spark, plays, pace), output, update, pace)
+    return stream_to_store(_arriving_plays(spark, plays, pace).drop("seq"), output, update, pace)
 
 
 def maintain_user_shares(
@@ -93,4 +90,4 @@ def maintain_user_shares(
         shares = lookup(pairs, totals, ["user_id"]).withColumn("rating3", share)
         return {"shares": Upsert(shares, key)}
 
-    return stream_to_store(_arriving_plays(spark, plays, pace), output, update, pace)
+    return stream_to_store(_arriving_plays(spark, plays, pace).drop("seq"), output, update, pace)

@@ -38,10 +38,11 @@ def answer_requests(
     frozen = load_model(spark, model)
 
     def update(batch: DataFrame, store: Store) -> dict[str, Change]:
-        return {"scores": Append(answer(frozen, batch))}
+        return {"scores": Append(answer(frozen.narrowed_to(batch), batch))}
 
     arriving = stream_table(spark, requests, schemas.REQUESTS, pace.files_per_batch)
-    return stream_to_store(distinct_requests(arriving, *PAIR), output, update, pace)
+    distinct = distinct_requests(arriving, *PAIR)
+    return stream_to_store(distinct, output, update, pace, is_stateful=True)
 
 
 def count_coverage(
@@ -58,9 +59,12 @@ def count_coverage(
     hour = F.timestamp_micros(instant - F.pmod(instant, F.lit(MICROSECONDS_PER_HOUR)))
 
     def update(batch: DataFrame, store: Store) -> dict[str, Change]:
+        flagged = batch
         for name, ids in known.items():
-            batch = lookup(batch, ids, [name], "left")
-        counts = batch.groupBy(hour.alias("hour_start")).agg(
+            # The semi-join lets a small batch pick its ids without shuffling all known ones.
+            asked = ids.join(batch.select(name).distinct(), name, "left_semi")
+            flagged = lookup(flagged, asked, [name], "left")
+        counts = flagged.groupBy(hour.alias("hour_start")).agg(
             *(F.expr(f"count_if({test}) AS {name}") for name, test in COVERAGE_COUNTS.items())
         )
         if store.exists:
@@ -70,4 +74,4 @@ def count_coverage(
 
     arriving = stream_table(spark, requests, schemas.REQUESTS, pace.files_per_batch)
     timed = distinct_requests(arriving.where("requested_at IS NOT NULL"), "requested_at", *PAIR)
-    return stream_to_store(timed, output, update, pace)
+    return stream_to_store(timed, output, update, pace, is_stateful=True)

@@ -1,10 +1,10 @@
-"""Run a stream into a store, applying each micro-batch exactly once."""
+"""Run a stream into its output, applying each micro-batch exactly once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playlore.scratch import materialize, scratch_scope
 from playlore.sources import files
@@ -25,32 +25,43 @@ class Pace:
     files_per_batch: int | None = 1000
 
 
+def _writer(stream: DataFrame, output: str, pace: Pace) -> DataStreamWriter:
+    """A writer that keeps its progress beside the output, so that starting again resumes."""
+    spark, progress = stream.sparkSession, f"{output}/_progress"
+    if files.list_names(spark, output) and not files.exists(spark, progress):
+        raise StoreError(f"{output} is in use, but holds no progress of a stream to resume from")
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
+
+
+def stream_to_parquet(stream: DataFrame, output: str, pace: Pace) -> StreamingQuery:
+    """Start appending a stream to a Parquet folder, whose log shows each micro-batch once."""
+    return _writer(stream, output, pace).format("parquet").start(output)
+
+
 def stream_to_store(
     stream: DataFrame,
     output: str,
     update: Callable[[DataFrame, Store], dict[str, Change]],
     pace: Pace,
+    is_stateful: bool = False,
 ) -> StreamingQuery:
     """Start a stream that commits ``update(batch, store)`` for each micro-batch.
 
-    Progress is kept beside the output, so starting again resumes. The batch number is part of the
-    commit: if the job stops after a commit but before Spark has noted it, Spark offers that batch
-    again and it is skipped.
+    The batch number is part of the commit: if the job stops after a commit but before Spark has
+    noted it, Spark offers that batch again and it is skipped.
     """
     spark = stream.sparkSession
-    store, progress = Store(spark, output), f"{output}/_progress"
-    if store.exists and not files.exists(spark, progress):
-        raise StoreError(f"{output} holds tables, but no progress of a stream to resume from")
+    store = Store(spark, output)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            # Writing the batch runs its stateful operators once, also for a batch that is then
-            # skipped. Reading it back in the job's own session restores adaptive execution.
-            rows = materialize(batch, spark)
+            if is_stateful:
+                # Writing the batch updates the state once, also for a batch that is then skipped.
+                # Reading it back in the job's own session restores adaptive execution.
+                batch = materialize(batch, spark)
             if batch_id > store.properties.get("batch_id", -1):
-                store.commit(update(rows, store), batch_id=batch_id)
+                store.commit(update(batch, store), batch_id=batch_id)
                 store.discard_own_history(KEPT_VERSIONS)
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
-    return writer.foreachBatch(apply).start()
+    return _writer(stream, output, pace).foreachBatch(apply).start()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from playlore.scratch import CHECKPOINT_SETTING
-from playlore.session import configure
+from playlore.session import START_SETTINGS, configure
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.buffer.pageSize", "1m")
+        .config(map=START_SETTINGS)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -2,14 +2,15 @@
 
 import pytest
 
+from playlore.models import KNNWithMeans
 from playlore.operators import catalog, ranking, ratings
 from playlore.operators.joins import lookup
 from playlore.operators.listens import ListeningData, join_plays
 from playlore.queries.inputs import listening_data
 from playlore.session import configure
 from playlore.sources import schemas
-from tests.samples import MOODS, SONGS
-from tests.support import settings, table
+from tests.samples import MOODS, SONGS, skewed_ratings
+from tests.support import assert_rows, pairs_table, ratings_table, settings, table
 
 # Make a few thousand rows behave as a few billion would.
 AS_IF_LARGE = {
@@ -57,6 +58,18 @@ def test_long_top_lists_are_cut_before_the_shuffle(with_a_hit, capsys):
     assert plan.index("Exchange") < plan.index("row_number(), 2000, Partial")
 
 
+def test_a_small_batch_picks_its_similarities_without_shuffling_the_model(spark, capsys):
+    ratings = skewed_ratings(1)
+    model = KNNWithMeans().fit(ratings_table(spark, ratings), (0, 5))
+    with settings(spark, AS_IF_LARGE):
+        picked = model.narrowed_to(pairs_table(spark, [("u2", "i0")])).tables["similarities"]
+        assert "Exchange hashpartitioning" not in final_plan(picked, capsys)
+    number = model.tables["user"].where("user_id = 'u2'").first().user_no
+    assert_rows(picked, model.tables["similarities"].where(f"{number} IN (a, b)"))
+    assert 0 < picked.count() < model.tables["similarities"].count() / 5
+    assert model.narrowed_to(pairs_table(spark, ratings)) is model
+
+
 def test_filters_and_columns_reach_the_scan_of_plays(spark, tiny_tables, capsys):
     data = listening_data(spark, tiny_tables)
     plan = final_plan(ratings.pair_totals(data.plays, data.song_weights()), capsys)

@@ -11,6 +11,7 @@ from playlore.plans.serving import write_scores
 from playlore.queries import streams
 from playlore.sources import schemas
 from playlore.sources.store import Store, StoreError, publish
+from playlore.sources.tables import read_location
 from playlore.streaming import plays, requests
 from playlore.streaming.runner import Pace
 from tests.samples import MOODS, PLAYS, SONGS
@@ -53,21 +54,41 @@ def feed(start, folder: Path, schema, files, output: Path) -> None:
     run().awaitTermination()
 
 
+@pytest.fixture
+def songs_and_moods(tmp_path) -> tuple[str, str]:
+    """The static tables, beside one table of all the plays that are going to arrive."""
+    write_table(tmp_path / "plays.parquet", sum(PLAY_FILES, []), schemas.PLAYS)
+    songs = write_table(tmp_path / "songs.parquet", SONGS, schemas.SONGS)
+    return songs, write_table(tmp_path / "moods.parquet", MOODS, schemas.MOODS)
+
+
+def test_listens_are_appended_once_across_restarts(spark, tmp_path, songs_and_moods):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    run = partial(plays.append_listens, spark, str(inbox), *songs_and_moods, str(output))
+    # As if the job had stopped once after a batch became visible, and once just before.
+    unwritten_logs = [["_progress/commits"], ["_progress/commits", "_spark_metadata"], []]
+    for number, (rows, logs) in enumerate(zip(PLAY_FILES, unwritten_logs)):
+        write_table(inbox / f"{number}.parquet", rows, schemas.PLAYS)
+        run().awaitTermination()
+        for log in logs:
+            (output / log / str(number)).unlink()
+            (output / log / f".{number}.crc").unlink(missing_ok=True)
+
+    assert_rows(read_location(spark, str(output)), run_sql(tmp_path, streams.STREAM_LISTENS_SQL))
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
-        pytest.param(plays.append_listens, streams.STREAM_LISTENS_SQL, id="listens"),
         pytest.param(plays.maintain_chart, streams.STREAM_SONG_CHART_SQL, id="chart"),
         pytest.param(plays.maintain_user_shares, streams.STREAM_USER_SHARES_SQL, id="shares"),
     ],
 )
-def test_play_streams(spark, tmp_path, job, statement):
-    write_table(tmp_path / "plays.parquet", sum(PLAY_FILES, []), schemas.PLAYS)
-    songs = write_table(tmp_path / "songs.parquet", SONGS, schemas.SONGS)
-    moods = write_table(tmp_path / "moods.parquet", MOODS, schemas.MOODS)
+def test_play_streams(spark, tmp_path, songs_and_moods, job, statement):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
+    start = partial(job, spark, str(inbox), *songs_and_moods)
 
-    feed(partial(job, spark, str(inbox), songs, moods), inbox, schemas.PLAYS, PLAY_FILES, output)
+    feed(start, inbox, schemas.PLAYS, PLAY_FILES, output)
 
     expected, store = run_sql(tmp_path, statement), Store(spark, output)
     assert store.version == 3
