@@ -11,7 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlore.models import ALGORITHMS, ModelError, Predictor, Scale
 from playlore.operators.ratings import RATING_COLUMNS
-from playlore.plans import comparison, deliveries, ingest, preparation, serving, training
+from playlore.plans import (
+    comparison,
+    deliveries,
+    ingest,
+    monitoring,
+    preparation,
+    serving,
+    training,
+)
 from playlore.queries.registry import QUERIES
 from playlore.session import build_session
 from playlore.sources.schemas import SchemaError
@@ -53,6 +61,9 @@ JOBS: dict[str, Callable] = {
     "publish-best": comparison.publish_best,
     "score": serving.write_scores,
     "recommend": serving.write_recommendations,
+    "check-labels": monitoring.check_labels,
+    "check-delivery": monitoring.check_delivery,
+    "check-recommendations": monitoring.check_recommendations,
     "stream-listens": plays.append_listens,
     "stream-chart": plays.maintain_chart,
     "stream-shares": plays.maintain_user_shares,

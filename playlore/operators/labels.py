@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlore.operators.catalog import first_song_rows
+from playlore.operators.catalog import COMPLETE_LABEL, COMPLETE_PLAY, first_song_rows
 from playlore.operators.joins import lookup
 from playlore.operators.ranking import first_per_key
 
@@ -35,6 +35,28 @@ def find_conflicts(primary: DataFrame, secondary: DataFrame) -> DataFrame:
     return titles.where("size(mood_list) > 1")
 
 
+def find_near_misses(plays: DataFrame, songs: DataFrame, moods: DataFrame) -> DataFrame:
+    """List the played titles that have no label, but would if spelling were judged leniently.
+
+    Titles must match exactly, so these plays never become listens. Here case, outer blanks and
+    Unicode form are ignored, while accents count. ``n_labels`` counts the labels that would then
+    match, and ``label_title`` is their commonest spelling.
+    """
+    per_song = plays.where(COMPLETE_PLAY).groupBy("song_id").agg(F.expr("count(*) AS n_plays"))
+    played = first_song_rows(songs.select("seq", "song_id", "title")).join(per_song, "song_id")
+    titles = played.groupBy("title").agg(
+        F.expr("count(*) AS n_songs"), F.expr("sum(n_plays) AS n_plays")
+    )
+    spellings = moods.where(COMPLETE_LABEL).groupBy("title").agg(F.expr("count(*) AS n_labels"))
+    lenient = F.collate(F.trim("title"), "UNICODE_CI").alias("lenient")
+    alike = spellings.groupBy(lenient).agg(
+        F.expr("sum(n_labels) AS n_labels"),
+        F.expr("min_by(title, struct(-n_labels, title)) AS label_title"),
+    )
+    unlabelled = titles.join(spellings, "title", "left_anti").select("*", lenient)
+    return lookup(unlabelled, alike, ["lenient"]).drop("lenient")
+
+
 def attach_moods(
     plays: DataFrame, songs: DataFrame, moods: DataFrame, match_artist: bool = False
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlore.operators.catalog import COMPLETE_PLAY
 from playlore.operators.joins import lookup
 from playlore.operators.listens import ListeningData, join_plays
 from playlore.scratch import materialize
@@ -74,6 +75,13 @@ def grand_totals(users: DataFrame) -> GrandTotals:
     return GrandTotals(*users.selectExpr("coalesce(sum(sum_listen_count), 0)", "count(*)").first())
 
 
+def total_listens(data: ListeningData) -> int:
+    """The plays in all listens. They are added up per song first, so none is shuffled."""
+    songs = data.plays.where(COMPLETE_PLAY).groupBy("song_id").agg(F.sum("listen_count").alias("n"))
+    weighted = songs.join(data.song_weights(), "song_id")
+    return weighted.selectExpr("coalesce(sum(n * n_labels), 0)").first()[0]
+
+
 def _ratings(count: str, totals: GrandTotals) -> dict[str, Column]:
     divisors = (
         F.lit(totals.listens),

@@ -9,6 +9,7 @@ from playlore.queries import (
     charts,
     deliveries,
     evaluation,
+    monitoring,
     predictions,
     preparation,
     serving,
@@ -16,7 +17,17 @@ from playlore.queries import (
     streams,
 )
 
-_TOPICS = (preparation, charts, deliveries, similarities, predictions, evaluation, serving, streams)
+_TOPICS = (
+    preparation,
+    charts,
+    deliveries,
+    similarities,
+    predictions,
+    evaluation,
+    serving,
+    monitoring,
+    streams,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
