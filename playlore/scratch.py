@@ -43,6 +43,9 @@ def _application_folder(spark: SparkSession) -> str:
             system.mkdirs(path)
             system.deleteOnExit(path)
             _application_folders[application] = folder
+            if spark.sparkContext.getCheckpointDir() is None:
+                # Without this, MLlib would silently skip its checkpoints.
+                spark.sparkContext.setCheckpointDir(folder)
         return _application_folders[application]
 
 

@@ -15,6 +15,7 @@ USERS, ITEMS = (sorted(set(side)) for side in zip(*RATINGS))
 
 METHODS = {
     "adding up": {},
+    "few staples": {"n_staples": 5},
     "pruning": {"max_reach": -1},
     "both": {"max_partner_size": 30},
 }
