@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 Task = TypeVar("Task")
 Result = TypeVar("Result")
 
+# Unless its owner says otherwise, a session on a cluster shuffles into this many partitions.
+PARTITIONS_PER_CORE = 4
+MIN_PARTITIONS = 200
+
 # These can only be given when a session is created.
 START_SETTINGS = {
     # A comparison repeats several hundred different stages; keep all their compiled code.
@@ -44,9 +48,9 @@ RUNTIME_SETTINGS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``RUNTIME_SETTINGS`` to a session, leaving alone whatever its owner has set."""
-    settings = dict(RUNTIME_SETTINGS)
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(PARTITIONS_PER_CORE * cores, MIN_PARTITIONS)
+    settings = RUNTIME_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
