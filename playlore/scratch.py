@@ -5,16 +5,15 @@ from which Spark decides what it may broadcast. Each application works in a fold
 making, which goes away when the application exits.
 """
 
-import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlore.session import is_local
+from playlore.session import dropping_shuffle_files, is_local
 from playlore.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -25,13 +24,16 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that all executors can reach. Only a local session may leave it unset."""
+    """Return the folder that all executors can reach.
+
+    Only a local session may leave it unset, and then works in its warehouse folder.
+    """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return tempfile.gettempdir()
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -57,9 +59,20 @@ def new_location(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it, in ``spark`` if given."""
     spark = spark or rows.sparkSession
+    return _write(spark, rows, new_location(spark, "table"))
+
+
+def keep_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free every scratch table it made on the way."""
     location = new_location(spark, "table")
-    # Scratch tables are mostly numbers, on which dictionaries cost more time than they save.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(location)
+    with scratch_scope(spark):
+        return _write(spark, compute(), location)
+
+
+def _write(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
+    with dropping_shuffle_files(rows.sparkSession):
+        # Scratch tables are mostly numbers, on which dictionaries cost more time than they save.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -1,7 +1,10 @@
 """Session settings that the jobs rely on, and a way to run Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -39,12 +42,18 @@ RUNTIME_SETTINGS = {
     # Iterative fits repeat the same stages: compile them once and describe them briefly.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
+    # Rows may be large, so what a Python worker holds at once is bounded in bytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Request ids are remembered for good, so streaming state must be able to leave the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_blocks: Counter[SparkSession] = Counter()
+_cleanup_lock = threading.Lock()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``RUNTIME_SETTINGS`` to a session, leaving alone whatever its owner has set."""
@@ -69,6 +78,29 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's writes as soon as each is complete.
+
+    They would otherwise fill the executors' disks until the next garbage collection. Blocks may
+    overlap between threads. A session whose owner has chosen the setting keeps that choice.
+    """
+    with _cleanup_lock:
+        is_ours = spark in _cleanup_blocks or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _cleanup_blocks[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            if is_ours:
+                _cleanup_blocks[spark] -= 1
+                if not _cleanup_blocks[spark]:
+                    del _cleanup_blocks[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def concurrently(
     spark: SparkSession, run: Callable[[Task], Result], tasks: Iterable[Task], parallelism: int = 8
 ) -> list[Result]:
