@@ -58,7 +58,8 @@ def approximate_top_k(
     places = keep_result(items.sparkSession, lambda: place_on_curves(given, n_curves, seed))
     gaps = neighbour_gaps(given, places, n_probes, seed)
     reach = max(k + 1, int(gaps[math.ceil(recall * len(gaps)) - 1]) if len(gaps) else 0)
-    logger.info("windows of %d items hold %d of %d true neighbours", 2 * reach, (gaps <= reach).sum(), len(gaps))
+    n_found = np.count_nonzero(gaps <= reach)
+    logger.info("a reach of %d finds %d of %d true neighbours", reach, n_found, len(gaps))
     return search_windows(given, places, reach)
 
 

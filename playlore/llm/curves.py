@@ -50,7 +50,7 @@ class Curves:
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_curves: int, seed: int) -> "Curves":
-        """Draw random directions, orthogonal as far as there is room, and scale them to a sample."""
+        """Draw random directions, orthogonal where there is room, and scale them to a sample."""
         random, dimension = np.random.default_rng(seed), sample.shape[1]
         needed = N_AXES * n_curves
         bases = [

@@ -36,8 +36,8 @@ def exact_top_k(
 ) -> DataFrame:
     """Each query's ``k`` items with the highest inner product, or all if there are fewer.
 
-    See ``vectors`` for columns and odd rows. Vectors of whole numbers get whole scores. ``bits`` per
-    dimension and the rows per block, ``block_size``, affect only the cost.
+    See ``vectors`` for columns and odd rows. Vectors of whole numbers get whole scores. ``bits``
+    per dimension and the rows per block, ``block_size``, affect only the cost.
     """
     return search_exactly(prepare(queries, items, k), bits, block_size)
 
@@ -105,7 +105,9 @@ def _scan(given: SearchInput, file: DataFrame, marks, n_blocks: int, block_size:
         f"explode(sequence(0L, {n_blocks - 1}L)) AS block",
         *("id", "vector"),
     )
-    items = file.selectExpr(f"explode(sequence(0L, {n_batches - 1}L)) AS batch", "block", "id", "cells")
+    items = file.selectExpr(
+        f"explode(sequence(0L, {n_batches - 1}L)) AS batch", "block", "id", "cells"
+    )
     tiles = spread(queries, tile).groupBy(tile).cogroup(spread(items, tile).groupBy(tile))
     return tiles.applyInArrow(scan, "id bigint, block bigint, upper double, lowers array<double>")
 
@@ -126,7 +128,8 @@ def _refine(given: SearchInput, file: DataFrame, marks, visits: DataFrame) -> Da
         for items, queries in _with_their_block(batches):
             ids, vectors = items["id"].to_numpy(), matrix_of(items["vector"])
             for asked, _, upper in _bounds(queries, items, marks.value):
-                rows = zip(matrix_of(asked["vector"]).astype(number), upper, asked["floor"].to_numpy())
+                exact = matrix_of(asked["vector"]).astype(number)
+                rows = zip(exact, upper, asked["floor"].to_numpy())
                 found, scores = zip(*(_read_in_bound_order(*row, ids, vectors, k) for row in rows))
                 askers = asked["id"].to_numpy().repeat(list(map(len, found)))
                 columns = [askers, np.concatenate(found), np.concatenate(scores)]

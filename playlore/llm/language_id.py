@@ -57,7 +57,7 @@ def page_evidence() -> list[Column]:
 
 def document_evidence(source: str = "source") -> list[Column]:
     """``text, host, declared`` of a document: its source is its host, and it declares nothing."""
-    return [F.col("text"), F.col(source).alias("host"), F.lit(None).cast("string").alias("declared")]
+    return [F.col("text"), F.col(source).alias("host"), F.expr("string(NULL) AS declared")]
 
 
 def identify_languages(
@@ -85,6 +85,7 @@ def identify_languages(
     rows = materialize(rows.withColumn("votes", F.arrow_udf(_votes, "array<double>")("logs")))
 
     summed = F.expr(vector("sum(votes[{k}])", len(languages))).alias("votes")
+    # The votes by declared language. The last row, number -1, is for texts that declare none.
     by_claim = np.zeros((len(languages) + 1, len(languages)))
     for claim, votes in rows.groupBy("claim").agg(summed).collect():
         by_claim[claim] = votes
@@ -119,7 +120,8 @@ def keep_identified(
 
     def rejected() -> DataFrame:
         evidence = rows.select(*key, *document_evidence("row.source"))
-        return identify_languages(evidence, profiles, min_confidence).where("NOT accepted").select(key)
+        judged = identify_languages(evidence, profiles, min_confidence)
+        return judged.where("NOT accepted").select(key)
 
     return unpacked(rows.join(keep_result(docs.sparkSession, rejected), key, "left_anti"))
 
@@ -160,7 +162,8 @@ def _fuse(
 
     is_claimed = claims[:, None] == np.arange(len(names))
     expected = np.where(is_claimed, TRUST, (1 - TRUST) / max(len(names) - 1, 1))
-    same_claim, any_claim = (np.maximum(v - own, 0) for v in (by_claim[claims], by_claim[:-1].sum(0)))
+    same_claim = np.maximum(by_claim[claims] - own, 0)
+    any_claim = np.maximum(by_claim[:-1].sum(axis=0) - own, 0)
     declared = (same_claim + SMOOTHING * expected) / (any_claim + SMOOTHING)
     declared[claims < 0] = 1
 

@@ -99,8 +99,8 @@ def train_language_model(
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def merged(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("n", "sum")])
-        return sums.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
+        by_word = pa.concat_tables(tables).group_by("word", use_threads=False)
+        return by_word.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
     held = []
     for batch in batches:

@@ -77,9 +77,9 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     is_letter = (data >= 0x80) | (data >= ord("a")) & (data <= ord("z"))
-    letters = np.insert(data * is_letter, offsets, 0)
+    letters = np.insert(data * is_letter, offsets, 0).astype(np.uint32)
     [places] = np.nonzero(letters[1:-1])
-    packed = letters[:-2].astype(np.uint32) << 16 | letters[1:-1].astype(np.uint32) << 8 | letters[2:]
+    packed = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
     # The multiplier is 2^32 over the golden ratio.
     hashes = packed[places] * np.uint32(0x9E3779B1) >> np.uint32(32 - HASH_BITS)
     return hashes.astype(np.int64), np.searchsorted(places, offsets + np.arange(len(offsets)))

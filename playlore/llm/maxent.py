@@ -10,7 +10,7 @@ word before, skipping those between. Each feature is hashed, together with the c
 to one column of weights (Mikolov et al., 2011). With all weights 0 the model is the unigram model.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ class MaxEntOptions:
     damping: float = 100.0
 
     def __post_init__(self):
-        if min(self.fan_out - 1, self.depth, self.table_bits, self.learning_rate, self.damping) <= 0:
+        if self.fan_out < 2 or min(astuple(self)) <= 0:
             raise ValueError(f"need a fan-out of at least 2 and positive settings: {self}")
 
     def zero_weights(self) -> np.ndarray:

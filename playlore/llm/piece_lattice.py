@@ -108,7 +108,7 @@ class Lattice:
         char_stop[chars[:-1]] = chars[1:]
         char_stop[start[stop == char_stop[start]]] = 0
         [unknown] = np.nonzero(char_stop)
-        piece = np.append(self._ids, self._model.unknown_id).repeat(np.append(n_found, len(unknown)))
+        piece = np.append(self._ids.repeat(n_found), np.full(len(unknown), self._model.unknown_id))
         return np.append(start, unknown), np.append(stop, char_stop[unknown]), piece
 
     def _relax_scores(self, edges, is_start: bytes, last_piece: array, last_start: array) -> None:
@@ -138,8 +138,8 @@ class Lattice:
 
     def _may_follow(self, before: int, piece: int) -> bool:
         """Tell whether merging the characters of two pieces gives those two pieces."""
-        model = self._model
-        pair = [model.surfaces[p] for p in (before, piece) if p not in (_UNREACHED, model.unknown_id)]
+        model, no_piece = self._model, (_UNREACHED, self._model.unknown_id)
+        pair = [model.surfaces[each] for each in (before, piece) if each not in no_piece]
         symbols = [char.encode() for char in b"".join(pair).decode()]
         while len(symbols) > 1:
             merges = [

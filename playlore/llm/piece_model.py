@@ -64,7 +64,7 @@ def parse_model(proto: bytes) -> PieceModel:
         surfaces=surfaces,
         byte_ids=sorted((i for i in ids if types[i] == _BYTE), key=surfaces.__getitem__),
         unknown_id=library.unk_id(),
-        hides_first_space=bool(normalizer.get(_DUMMY_PREFIX, 1) or normalizer.get(_TRIMS_SPACES, 1)),
+        hides_first_space=any(normalizer.get(field, 1) for field in (_DUMMY_PREFIX, _TRIMS_SPACES)),
     )
 
 

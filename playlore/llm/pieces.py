@@ -86,7 +86,8 @@ class PieceCodec:
 
     def _encode_chunk(self, texts: pa.Array) -> pa.Array:
         """Cut the texts where no piece can reach across, and index each distinct stretch once."""
-        normal = [self._normalize(text or "").replace(SPACE_MARK, " ") for text in texts.to_pylist()]
+        marked = map(self._normalize, texts.fill_null("").to_pylist())
+        normal = [text.replace(SPACE_MARK, " ") for text in marked]
         data, offsets = flat_bytes(pa.array(normal, pa.large_string()))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = ~self._is_joint.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]

@@ -42,7 +42,8 @@ def standard_mix(docs: DataFrame) -> Mix:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when all passages of 400 bytes that occur twice are removed."""
     cut = remove_repeats(read(spark, sf_dir, "documents").select("doc_id", "text"), min_length=400)
-    return cut.selectExpr("doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) kept_sha256")
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -200,7 +200,7 @@ def _repeated_windows(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, np
 
 
 def _sorted_runs(strings: np.ndarray):
-    """Sort the rows of a byte matrix; return a function that numbers them by their first n bytes."""
+    """Sort rows of bytes, and return a function that numbers them by their first n bytes."""
     width = strings.shape[1]
     order = np.argsort(strings.view(f"S{width}").ravel())
     rank = np.argsort(order)
@@ -221,5 +221,5 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return len(data) - len(kept), len(pieces) - 1, kept, text
 
     pairs = zip(texts.to_pylist(), spans.to_pylist())
-    fields = {"n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary(), "text": pa.utf8()}
+    fields = dict(n_removed=pa.int64(), n_spans=pa.int64(), kept=pa.binary(), text=pa.string())
     return pa.array([removed and cut(data, removed) for data, removed in pairs], pa.struct(fields))

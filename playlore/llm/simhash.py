@@ -63,8 +63,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``: one with its smallest id."""
     order = F.struct(F.isnull("doc_id"), *DOC_KEY)
-    firsts = _members(docs, shingle_length, max_distance).groupBy("root").agg(F.min(order).alias("k"))
-    keepers = materialize(firsts.select(*(f"k.{name}" for name in DOC_KEY)))
+    groups = _members(docs, shingle_length, max_distance).groupBy("root")
+    keepers = materialize(groups.agg(*(F.min(order)[name].alias(name) for name in DOC_KEY)))
     kept = keyed(docs).select(*DOC_KEY, "row").join(keepers, DOC_KEY, "left_semi")
     return unpacked(kept.dropDuplicates(DOC_KEY))
 

@@ -12,7 +12,7 @@ one (Bentley and Saxe, 1980). After n batches there are at most log2(n) + 1 leve
 has been rewritten more than log2(n) times.
 
 Every level is bucketed and sorted by prefix in the same way, so scans and merges shuffle nothing.
-Equal prefixes are folded into one entry, so a passage that most documents share weighs on no bucket.
+Equal prefixes are folded into one entry, so a passage in most documents weighs on no bucket.
 """
 
 from collections.abc import Iterator
@@ -114,8 +114,7 @@ class SuffixIndex:
         left = older.entries.selectExpr("prefix", "struct(place) AS older")
         right = newer.entries.selectExpr("prefix", "struct(place) AS newer")
         merged = left.join(right.hint("merge"), "prefix", "full").selectExpr(
-            "prefix",
-            "CASE WHEN older IS NULL THEN newer.place WHEN newer IS NULL THEN older.place END place",
+            "prefix", "if(older IS NULL OR newer IS NULL, nvl(older, newer).place, NULL) AS place"
         )
         level = self._store(merged, older.n_batches + newer.n_batches)
         self._discard(older.location)
@@ -147,7 +146,8 @@ def _sampled_suffixes(
         anchor, first, last = _elect(data, min_length, depth)
         # The texts were sampled as one string; only the windows within one text count.
         doc = np.searchsorted(offsets, anchor, "right") - 1
-        first, last = np.maximum(first, offsets[doc]), np.minimum(last, offsets[doc + 1] - min_length)
+        first = np.maximum(first, offsets[doc])
+        last = np.minimum(last, offsets[doc + 1] - min_length)
         anchor, first, last, doc = (values[first <= last] for values in (anchor, first, last, doc))
         prefixes = windows(data, depth)[anchor].ravel()
         numbers = (anchor - offsets[doc], anchor - last, anchor - first)

@@ -78,7 +78,7 @@ def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def best_per_query(found: DataFrame, k: int) -> DataFrame:
-    """Merge partial lists of ``query_id, vec_id, score``, which may repeat a pair, and rank them."""
+    """Merge and rank partial lists of ``query_id, vec_id, score``, which may repeat a pair."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score").distinct()

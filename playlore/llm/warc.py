@@ -57,9 +57,9 @@ def write_warc(
     """
     spark = configure(pages.sparkSession)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
+    url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank")).alias("url")
     rows = pages.select(
-        F.struct(F.isnull("page_id").alias("is_unnamed"), "page_id", url.alias("url")).alias("page"),
+        F.struct(F.isnull("page_id").alias("is_unnamed"), "page_id", url).alias("page"),
         F.sha2(payload, 256).alias("digest"),
         payload.alias("payload"),
     )
@@ -194,7 +194,9 @@ def _name_archives(spark: SparkSession, folder: str) -> None:
     concurrently(spark, rename, enumerate(written), parallelism=32)
 
 
-def _read_archives(batches: Iterator[pa.RecordBatch], keep_payload: bool) -> Iterator[pa.RecordBatch]:
+def _read_archives(
+    batches: Iterator[pa.RecordBatch], keep_payload: bool
+) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):

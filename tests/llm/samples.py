@@ -36,9 +36,8 @@ ODD_TEXTS = [
 
 
 def prose(seed: int, n_words: int, language: str = "en") -> str:
-    draw = random.Random(seed)
-    words = ("".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words))
-    return " ".join(words)
+    draw, syllables = random.Random(seed), SYLLABLES[language]
+    return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words))
 
 
 def texts_table(spark: SparkSession, rows) -> DataFrame:

@@ -22,7 +22,8 @@ AMBIGUOUS = "xkx"
 @pytest.fixture(scope="module")
 def profiles(spark):
     rows = [(f"{prose(n, 60, lang)} {AMBIGUOUS}", lang) for lang in SYLLABLES for n in range(30)]
-    return train_profiles(table(spark, [*rows, (None, "en"), ("a", None)], "text string, lang string"))
+    rows += [(None, "en"), ("a", None)]
+    return train_profiles(table(spark, rows, "text string, lang string"))
 
 
 def page(text, declared=None):
@@ -47,7 +48,8 @@ def test_each_kind_of_evidence_decides_an_unclear_text_and_yields_to_a_clear_one
         "foreign": ("http://c.test/", page("это совсем другой язык"), "und"),
         "null": ("not a url", None, "und"),
     }
-    pages = table(spark, rows + [(name, url, html) for name, (url, html, _) in probes.items()], PAGES)
+    rows += [(name, url, html) for name, (url, html, _) in probes.items()]
+    pages = table(spark, rows, PAGES)
     found = identify_languages(pages.select("name", *page_evidence()), profiles)
     expected = [(name, language) for name, (_, _, language) in probes.items()]
     assert_rows(found.where("name IS NOT NULL").select("name", "language"), expected)
@@ -56,7 +58,8 @@ def test_each_kind_of_evidence_decides_an_unclear_text_and_yields_to_a_clear_one
 def test_only_undetermined_rows_are_dropped(spark, profiles):
     kept = [(1, prose(1, 30), "s"), (1, prose(1, 30), "s"), (None, prose(2, 200_000, "de"), None)]
     gone = [(1, None, "s"), (2, "", None), (None, "12 - 34", "s"), (3, "日本語のテキストです", "s")]
-    docs = with_clashing_columns(table(spark, kept + gone, "doc_id bigint, text string, source string"))
+    docs = table(spark, kept + gone, "doc_id bigint, text string, source string")
+    docs = with_clashing_columns(docs)
     result = keep_identified(docs, profiles)
     assert result.columns == docs.columns
     assert_rows(result.select("doc_id", "text", "source"), kept)

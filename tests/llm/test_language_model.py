@@ -27,7 +27,8 @@ def unigram_scores(training, rows):
     total = counts.total() + len(counts) + 1
     for key, text in rows:
         seen = [counts[token] for token in tokens_of(text)]
-        yield key, len(seen), sum(c > 0 for c in seen), sum(math.log10((c + 1) / total) for c in seen)
+        score = sum(math.log10((count + 1) / total) for count in seen)
+        yield key, len(seen), sum(count > 0 for count in seen), score
 
 
 def test_counts_are_exact_beyond_the_shortlist_and_for_odd_rows(spark):
@@ -57,7 +58,8 @@ def test_merged_updates_learn_word_order_and_stay_a_distribution(spark, monkeypa
 
     endings = Tokens.of(pa.array([f"w3 w4 {word}" for word in [*words, ""]]))
     maxent = MaxEnt(SMALL, model.bounds, model.masses, model.weights)
-    symbols, logs = (values[endings.offsets[:-1] + 2] for values in maxent.log_probabilities(endings))
+    third = endings.offsets[:-1] + 2
+    symbols, logs = (values[third] for values in maxent.log_probabilities(endings))
     assert sum(dict(zip(symbols, np.exp(logs))).values()) == pytest.approx(1, 1e-5)
 
 

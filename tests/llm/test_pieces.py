@@ -28,7 +28,7 @@ def field(number: int, content: bytes) -> bytes:
 
 
 def piece(name: str, score: float, kind: int = 1) -> bytes:
-    return field(1, field(1, name.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+    return field(1, field(1, name.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
 
 def unigram_model() -> bytes:
@@ -67,7 +67,8 @@ def test_suffixes_are_sorted_to_the_depth_asked(values, depth):
 def test_pieces_may_cross_the_edge_of_a_slab():
     text = prose(1, 60, "fr") + " 日本語 " + "=" * 40
     data = np.frombuffer(f" {text}".encode(), np.uint8)
-    ids, _ = Lattice(parse_model(bpe_model()), slab_bytes=13).best_cut(data, np.array([0, len(data)]))
+    lattice = Lattice(parse_model(bpe_model()), slab_bytes=13)
+    ids, _ = lattice.best_cut(data, np.array([0, len(data)]))
     assert ids.tolist() == SentencePieceProcessor(model_proto=bpe_model()).encode(text)
 
 
@@ -83,7 +84,8 @@ def test_odd_rows_and_empty_tables_make_the_round_trip(spark):
     docs = with_clashing_columns(texts_table(spark, rows))
     assert_rows(docs.select("doc_id", there_and_back), [(key, text or "") for key, text in rows])
     assert texts_table(spark, []).select(there_and_back).collect() == []
-    assert spark.sql("SELECT CAST(NULL AS array<int>) ids").select(tokenizer.decode("ids")).first()[0] == ""
+    no_ids = spark.sql("SELECT CAST(NULL AS array<int>) AS ids")
+    assert_rows(no_ids.select(tokenizer.decode("ids")), [("",)])
 
 
 def test_the_query_on_sample_documents(spark, tiny_tables):

@@ -49,7 +49,7 @@ def test_all_stages_but_the_last_keep_the_columns(outputs):
     for result in outputs[1:-1]:
         assert result.schema.names == outputs[0].schema.names
         assert result.schema.types == outputs[0].schema.types
-        assert {row[name] for row in result.to_pylist() for name in ("epoch", "kept", "row")} == {"mine"}
+        assert all(set(result[name].to_pylist()) == {"mine"} for name in ("epoch", "kept", "row"))
         assert all(row["n_chars"] == len(row["text"]) for row in result.to_pylist())
 
 

@@ -18,7 +18,8 @@ UNUSABLE = [(90, None), (91, [1.0, None]), (92, [np.nan, 1.0]), (93, [np.inf, 0.
 
 def brute_force(asked, items, k):
     for query_id, query in asked:
-        scores = [(-sum(np.multiply(query, v).tolist()), key) for key, v in items if key != query_id]
+        others = [(key, vector) for key, vector in items if key != query_id]
+        scores = [(-sum(np.multiply(query, vector).tolist()), key) for key, vector in others]
         for rank, (score, key) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, key, -score
 
@@ -41,7 +42,7 @@ def test_exact_search_with_ties_and_a_third_of_copies(spark, kind, bits, block_s
 
 @pytest.mark.parametrize("search", [exact_top_k, approximate_top_k])
 def test_odd_vectors_short_lists_and_empty_tables(spark, search):
-    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [-1.0, 0.5]), (4, [0.0, 0.0]), (5, [])]
+    rows = [(1, [1.0, 2.0])] * 2 + [(2, [3.0]), (3, [-1.0, 0.5]), (4, [0.0, 0.0]), (5, [])]
     usable = [(1, [1.0, 2.0]), (2, [3.0, 0.0]), (3, [-1.0, 0.5])]
     if search is exact_top_k:
         usable += [(4, [0.0, 0.0]), (5, [0.0, 0.0])]
@@ -86,4 +87,5 @@ def test_the_queries_on_sample_vectors(spark, tiny_tables):
     found = rows_of(queries.approximate_neighbours(spark, tiny_tables))
     assert recall(found, brute_force([row for row in rows if row[0] % 20 == 0], rows, 20)) >= 0.9
     vectors = dict(rows)
-    assert all(score == pytest.approx(np.dot(vectors[a], vectors[b]), 1e-12) for a, _, b, score in found)
+    for query_id, _, vec_id, score in found:
+        assert score == pytest.approx(np.dot(vectors[query_id], vectors[vec_id]), 1e-12)

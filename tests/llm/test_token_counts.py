@@ -25,7 +25,8 @@ def length():
 @pytest.fixture(scope="module")
 def counter(length):
     table = build_table({part.encode(): length(part) for part in PARTS})
-    return TokenCounter(Tokenizer.from_file(tokenizer_file(queries.BYTE_BPE_FILE)).to_str(), table, 7)
+    definition = Tokenizer.from_file(tokenizer_file(queries.BYTE_BPE_FILE)).to_str()
+    return TokenCounter(definition, table, cache_size=7)
 
 
 @settings(max_examples=600, deadline=None)
