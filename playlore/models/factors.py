@@ -11,42 +11,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlore.functions.scalars import sql_double
-from playlore.functions.vectors import blend, dot, vector
+from playlore.functions.vectors import dot
 from playlore.models.base import BASELINE, Learned, Model, Predictor
-from playlore.operators.biases import BiasOptions, ids_with_bias, residual_cells
-from playlore.operators.factorisation import FactorOptions, factorise
-from playlore.operators.joins import lookup
-from playlore.operators.matrix import OTHER_SIDE, SIDES, RatingMatrix
-from playlore.operators.ridge import solve_per_id
-from playlore.scratch import materialize
+from playlore.operators.factorisation import Convergence, factorise
+from playlore.operators.matrix import SIDES, RatingMatrix
+from playlore.operators.ridge import ImplicitRidge, NonNegativeRidge, Ridge
 
-# The typical length of the random implicit vectors that ``SVDpp`` starts from, at unit scale.
-START_LENGTH = 0.1
+AFFINITY = dot("user_factors", "item_factors")
 
 
 @dataclass(frozen=True)
 class FactorPredictor(Predictor):
-    """Parameters of the three factorisations."""
+    """Parameters of the three factorisations.
+
+    A fit ends when a half-sweep moves the estimates by less than ``tolerance`` times the typical
+    size of what is fitted. ``max_sweeps`` only guards against one that does not settle.
+    """
 
     n_factors: int = 20
     regularisation: float = 0.1
-    sweeps: int = 8
+    tolerance: float = 0.01
+    max_sweeps: int = 60
     seed: int = 0
 
     def __post_init__(self):
-        if self.n_factors < 1 or self.sweeps < 1 or self.regularisation <= 0:
+        if self.n_factors < 1 or self.max_sweeps < 1 or self.regularisation <= 0:
             raise ValueError(f"factors, sweeps and regularisation must be positive: {self}")
 
-    def options(self, nonnegative: bool = False) -> FactorOptions:
-        """The settings for ``factorise``."""
-        return FactorOptions(
-            self.n_factors, self.regularisation, self.sweeps, self.seed, nonnegative
-        )
+    def _learn_around(self, centre: float, matrix: RatingMatrix, rule: Ridge) -> Learned:
+        """Fit the ratings' distance from ``centre`` at unit scale, and scale the records back."""
+        unit = math.hypot(matrix.mean - centre, matrix.std) or 1.0
+        until = Convergence(self.tolerance, self.max_sweeps)
+        records = factorise(matrix, (F.col("rating") - centre) / unit, rule, until)
+        factors = F.transform(F.slice("record", 2, self.n_factors), lambda x: x * math.sqrt(unit))
+
+        def table(side: str) -> DataFrame:
+            learned = records.where(F.col("side") == side).select(
+                F.col("id").alias(f"{side}_no"),
+                (F.col("record")[0] * unit).alias(f"{side}_bias"),
+                factors.alias(f"{side}_factors"),
+            )
+            return matrix.ids[side].join(learned, f"{side}_no")
 
-    @property
-    def affinity(self) -> str:
-        """SQL for the dot product of a user's and an item's vector."""
-        return dot("user_factors", "item_factors")
+        return Learned({side: table(side) for side in SIDES})
 
 
 @dataclass(frozen=True)
@@ -55,109 +62,46 @@ class NMF(FactorPredictor):
 
     n_factors: int = 15
     regularisation: float = 0.03
+    # Whole ratings are fitted here, which are several times larger than their deviations.
+    tolerance: float = 0.004
 
     def learn(self, matrix: RatingMatrix) -> Learned:
-        unit = math.hypot(matrix.mean, matrix.std) or 1.0
-        factors = factorise(matrix, matrix.cells, "rating", unit, self.options(nonnegative=True))
-        return Learned({side: matrix.ids[side].join(factors[side], f"{side}_no") for side in SIDES})
+        rule = NonNegativeRidge(self.n_factors, self.regularisation, self.seed)
+        return self._learn_around(0.0, matrix, rule)
 
     def estimate(self, model: Model, pairs: DataFrame) -> DataFrame:
-        return pairs.withColumn("estimate", F.expr(self.affinity))
+        return pairs.withColumn("estimate", F.expr(AFFINITY))
 
 
 @dataclass(frozen=True)
 class SVD(FactorPredictor):
-    """Mean and biases, plus a dot product fitted to what they leave. An unknown side adds 0."""
+    """The mean, plus biases and a dot product that are fitted together. An unknown side adds 0."""
 
-    bias_sweeps: int = 2
-    bias_damping: float = 4.0
-
-    @property
-    def biases(self) -> BiasOptions:
-        """The settings for the biases."""
-        return BiasOptions(self.bias_sweeps, self.bias_damping, self.bias_damping)
-
-    def factors(self, matrix: RatingMatrix) -> dict[str, DataFrame]:
-        """``<side>_no, <side>_factors`` for both sides."""
-        cells = matrix.derive(residual_cells, self.biases)
-        return factorise(matrix, cells, "residual", matrix.std or 1.0, self.options())
+    bias_damping: float = 2.0
 
     def learn(self, matrix: RatingMatrix) -> Learned:
-        return Learned(
-            {
-                side: ids_with_bias(matrix, side, self.biases).join(factors, f"{side}_no")
-                for side, factors in self.factors(matrix).items()
-            }
-        )
+        rule = Ridge(self.n_factors, self.regularisation, self.seed, self.bias_damping)
+        return self._learn_around(matrix.mean, matrix, rule)
 
     def estimate(self, model: Model, pairs: DataFrame) -> DataFrame:
-        return pairs.withColumn("estimate", F.expr(f"{BASELINE} + coalesce({self.affinity}, 0)"))
+        return pairs.withColumn("estimate", F.expr(f"{BASELINE} + coalesce({AFFINITY}, 0)"))
 
 
 @dataclass(frozen=True)
 class SVDpp(SVD):
     """``SVD`` that also learns from which items a user chose to rate.
 
-    A user's vector is ``own_factors + sum(implicit_factors) / sqrt(n)`` over their n items. Only
-    the own part is penalised, so a user with few ratings leans towards those who rated the same.
-
-    Each sweep solves the item vectors, moves the implicit vectors towards what their raters
-    needed an own part for, and solves the own parts again. None of these can raise the loss.
+    A user's vector is their own part plus ``sum(implicit vectors) / sqrt(n)`` over their n items.
+    Only the own part is penalised, so a user with few ratings leans towards those with the same.
     """
 
-    sweeps: int = 5
-    implicit_damping: float = 10.0
+    implicit_damping: float = 100.0
 
-    def factors(self, matrix: RatingMatrix) -> dict[str, DataFrame]:
-        unit = matrix.std or 1.0
-        cells = matrix.derive(residual_cells, self.biases).withColumnRenamed("residual", "target")
-        cells = cells.withColumn("penalty", F.lit(self.regularisation * unit))
-
-        def solve(side: str, fixed: DataFrame, hint_weight: str) -> DataFrame:
-            observations = lookup(cells, fixed, [f"{OTHER_SIDE[side]}_no"])
-            weighted = observations.withColumn("hint_weight", F.expr(hint_weight))
-            return solve_per_id(matrix, side, weighted, self.n_factors)
-
-        size = sql_double(START_LENGTH * math.sqrt(3 * unit / self.n_factors) / 2**63)
-        start = f"xxhash64({self.seed:d}, item_no, {{k}}) * {size}"
-        users = cells.groupBy("user_no", "user_count").agg(
-            F.expr(f"{vector(f'sum({start}) / sqrt(user_count)', self.n_factors)} AS user_factors"),
-            F.expr(f"{vector('0D', self.n_factors)} AS own_factors"),
-        )
-        items = cells.groupBy("item_no", "item_count").agg(
-            F.expr(f"{vector(start, self.n_factors)} AS implicit_factors"),
-            F.expr("sum(user_count) AS weight"),
+    def learn(self, matrix: RatingMatrix) -> Learned:
+        rule = ImplicitRidge(
+            self.n_factors, self.regularisation, self.seed, self.bias_damping, self.implicit_damping
         )
-        counts = matrix.ids["user"].select("user_no", "user_count")
-        step = f"(weight * x + item_count * y) / (weight + {sql_double(self.implicit_damping)})"
-
-        for _ in range(self.sweeps):
-            raters = _features(users, "user", "transform(own_factors, x -> sqrt(user_count) * x)")
-            items = solve("item", raters, "0D").join(items, "item_no")
-            items = materialize(
-                items.selectExpr(
-                    *("item_no", "item_count", "weight", "solution AS item_factors"),
-                    f"{blend('implicit_factors', 'mean_hint', step)} AS implicit_factors",
-                )
-            )
-            users = solve("user", _features(items, "item", "implicit_factors"), "sqrt(user_count)")
-            users = users.join(counts, "user_no").selectExpr(
-                *("user_no", "user_count", "solution AS own_factors"),
-                f"{blend('solution', 'mean_hint', 'x + sqrt(user_count) * y')} AS user_factors",
-            )
-        return {
-            "user": materialize(users.drop("user_count")),
-            "item": items.drop("item_count", "weight"),
-        }
-
-
-def _features(vectors: DataFrame, side: str, hint: str) -> DataFrame:
-    """One side's vectors as ``solve_per_id`` takes them; single precision halves the shuffle."""
-    return vectors.selectExpr(
-        f"{side}_no",
-        f"CAST({side}_factors AS array<float>) AS features",
-        f"CAST({hint} AS array<float>) AS hint",
-    )
+        return self._learn_around(matrix.mean, matrix, rule)
 
 
 def factor_table(model: Model, side: str) -> DataFrame:

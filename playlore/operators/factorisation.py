@@ -1,123 +1,103 @@
-"""Matrix factorisation by MLlib's alternating least squares, made safe for hit songs."""
+"""Matrix factorisation by alternating least squares over blocks of users and of items.
 
+The ratings are laid out twice, in blocks by user and in blocks by item. In each half-sweep, which
+is one shuffle, a block solves its own ids and sends each record once to every block of the other
+side that needs it.
+
+The ratings of a hit song or a very active user are dealt to several blocks. These only add up
+their share of the id's normal equations, and the id is solved once from the total. The model is
+therefore the same however the ratings are divided.
+"""
+
+import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlore.functions import vectors
-from playlore.functions.scalars import sql_double
-from playlore.operators.matrix import SIDES, RatingMatrix
-from playlore.operators.ranking import with_position
-from playlore.scratch import materialize
+from playlore.operators.factor_blocks import PARCEL_SCHEMA, HalfSweep, pack_cells, unpack_records
+from playlore.operators.matrix import OTHER_SIDE, SIDES, RatingMatrix
+from playlore.operators.ridge import OVERSHOOT, Ridge
+from playlore.scratch import keep_result, materialize
 from playlore.session import concurrently
 
-# ALS solves each id in one task. An id with more ratings than this is solved in pieces.
-MAX_PIECE_SIZE = 100_000
-# Ratings per ALS block: enough to be worth a task, few enough to fit one.
+logger = logging.getLogger(__name__)
+
+# An id with more ratings than this is dealt to blocks in pieces of about this size.
+MAX_PIECE_SIZE = 50_000
+# A block has enough ratings to be worth a task, and few enough that their records fit in one.
 MIN_BLOCK_SIZE = 25_000
-MAX_BLOCK_SIZE = 5_000_000
+MAX_BLOCK_NUMBERS = 20_000_000
+# Sweeps between two written states; a lost executor costs no more than these.
+SWEEPS_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
-class FactorOptions:
-    """The settings of one factorisation. ``regularisation`` applies to values of unit size."""
+class Convergence:
+    """Stop once solving the items moves the estimates by less than ``tolerance``.
 
-    n_factors: int
-    regularisation: float
-    sweeps: int
-    seed: int
-    nonnegative: bool = False
+    The move is a root mean square over all ratings, at unit scale.
+    """
 
+    tolerance: float
+    max_sweeps: int
 
-def factorise(
-    matrix: RatingMatrix, cells: DataFrame, column: str, unit: float, options: FactorOptions
-) -> dict[str, DataFrame]:
-    """Return ``<side>_no, <side>_factors`` whose dot products approximate a column of ``cells``.
 
-    Values are divided by their typical size, ``unit``, for the fit. One regularisation then
-    suits any rating scale, and shares of a huge total survive ALS's single precision.
+def factorise(matrix: RatingMatrix, rating: Column, rule: Ridge, until: Convergence) -> DataFrame:
+    """Return ``side, id, record`` for the numbered users and items; see ``ridge`` for records.
 
-    The ratings of a very large id are dealt at random to pieces that are fitted as separate ids,
-    and its vector is the mean of theirs. Each piece is so large that they nearly coincide.
+    ``rating`` is what is fitted: an expression over the matrix's cells, of about unit size.
     """
-    if matrix.size == 0:
-        empty = "CAST(array() AS array<double>)"
-        return {s: cells.selectExpr(f"{s}_no", f"{empty} AS {s}_factors") for s in SIDES}
-
     spark = matrix.spark
-    pieces = {side: _pieces(matrix, side) for side in SIDES}
-    for side in SIDES:
-        cells = _deal(cells, side, pieces[side])
     useful_blocks = min(matrix.size // MIN_BLOCK_SIZE, spark.sparkContext.defaultParallelism)
-    blocks = max(useful_blocks, math.ceil(matrix.size / MAX_BLOCK_SIZE))
-    fitted = ALS(
-        userCol="user_no",
-        itemCol="item_no",
-        rank=options.n_factors,
-        regParam=options.regularisation,
-        maxIter=options.sweeps,
-        nonnegative=options.nonnegative,
-        seed=options.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=5,
-    ).fit(cells.select("user_no", "item_no", (F.col(column) / unit).alias("rating")))
-
-    solved = {"user": fitted.userFactors, "item": fitted.itemFactors}
-    component = f"double(features[{{k}}]) * {sql_double(math.sqrt(unit))}"
-
-    def write_factors(side: str) -> DataFrame:
-        merged = _merge(solved[side], side, pieces[side], options.n_factors)
-        scaled = f"{vectors.vector(component, options.n_factors)} AS {side}_factors"
-        return materialize(merged.selectExpr(f"{side}_no", scaled))
-
-    return dict(zip(SIDES, concurrently(spark, write_factors, SIDES)))
-
-
-def has_split_ids(matrix: RatingMatrix, side: str) -> bool:
-    """Tell whether any user, or any item, is too large to be solved in one piece."""
-    large = matrix.ids[side].where(f"{side}_count > {MAX_PIECE_SIZE}")
-    return matrix.size > MAX_PIECE_SIZE and not large.isEmpty()
-
-
-def piece_number(side: str) -> str:
-    """SQL for the piece of its user or item that a cell belongs to.
-
-    Both ids are hashed, so two hits divide their common listeners differently. If they divided
-    them alike, the pieces would form separate matrices whose vectors cannot be averaged.
-    """
-    return f"pmod(xxhash64('{side}', user_no, item_no), {_piece_count(side)})"
-
-
-def _piece_count(side: str) -> str:
-    return f"ceil({side}_count / {MAX_PIECE_SIZE})"
-
-
-def _pieces(matrix: RatingMatrix, side: str) -> DataFrame | None:
-    """``<side>_no, piece, position`` for the ids that need splitting, or None if none does."""
-    if not matrix.derive(has_split_ids, side):
-        return None
-    large = matrix.ids[side].where(f"{_piece_count(side)} > 1")
-    numbers = f"explode(sequence(0, {_piece_count(side)} - 1)) AS piece"
-    return with_position(large.selectExpr(f"{side}_no", numbers), [f"{side}_no", "piece"])
-
-
-def _deal(cells: DataFrame, side: str, pieces: DataFrame | None) -> DataFrame:
-    """Renumber the cells of split ids. Pieces take negative numbers, which no id has."""
-    if pieces is None:
-        return cells
-    dealt = cells.withColumn("piece", F.expr(piece_number(side)))
-    dealt = dealt.join(pieces, [f"{side}_no", "piece"], "left")
-    renumbered = dealt.withColumn(f"{side}_no", F.expr(f"coalesce(-position, {side}_no)"))
-    return renumbered.drop("piece", "position")
-
-
-def _merge(solved: DataFrame, side: str, pieces: DataFrame | None, length: int) -> DataFrame:
-    if pieces is None:
-        return solved.selectExpr(f"bigint(id) AS {side}_no", "features")
-    owned = solved.join(pieces, F.expr("id = -position"), "left")
-    mean = F.expr(f"{vectors.vector('avg(features[{k}])', length)} AS features")
-    return owned.groupBy(F.expr(f"coalesce({side}_no, id) AS {side}_no")).agg(mean)
+    n_blocks = max(useful_blocks, math.ceil(matrix.size * rule.width / MAX_BLOCK_NUMBERS), 1)
+
+    def in_blocks(rows: DataFrame, task) -> DataFrame:
+        return rows.repartitionById(n_blocks, F.expr("int(block)")).mapInArrow(task, PARCEL_SCHEMA)
+
+    def lay_out(side: str) -> tuple[DataFrame, bool]:
+        cells = matrix.cells.withColumn("rating", rating).selectExpr(
+            f"{_block(side, n_blocks)} AS block",
+            f"{side}_no AS id",
+            f"bigint({side}_count > {MAX_PIECE_SIZE}) AS is_split",
+            f"{OTHER_SIDE[side]}_no AS other",
+            f"{_block(OTHER_SIDE[side], n_blocks)} AS other_block",
+            "rating",
+        )
+        has_split_ids = not matrix.ids[side].where(f"{side}_count > {MAX_PIECE_SIZE}").isEmpty()
+        return materialize(in_blocks(cells, pack_cells)), has_split_ids
+
+    def take_turn(turn: HalfSweep, parcels: DataFrame, has_split_ids: bool) -> DataFrame:
+        parcels = in_blocks(parcels, turn.solve_block)
+        if not has_split_ids:
+            return parcels
+        parcels, goes_home = materialize(parcels), f"kind IN ('partial', 'split {turn.side}')"
+        solved = in_blocks(parcels.where(goes_home), turn.solve_split_ids)
+        return parcels.where(f"NOT {goes_home}").union(solved)
+
+    def alternate() -> DataFrame:
+        layouts = concurrently(spark, lay_out, SIDES)
+        parcels = layouts[0][0].limit(0)
+        for sweep in range(1, until.max_sweeps + 1):
+            for side, (cells, has_split_ids) in zip(SIDES, layouts):
+                turn = HalfSweep(rule, side, OVERSHOOT if sweep > 1 else 1.0, n_blocks)
+                parcels = take_turn(turn, parcels.union(cells), has_split_ids)
+            if sweep % SWEEPS_PER_CHECKPOINT == 0:
+                parcels = materialize(parcels)
+                [change] = parcels.where("kind LIKE '% item'").agg(F.sum("change")).first()
+                if (change or 0.0) <= until.tolerance**2 * matrix.size:
+                    logger.info("%s converged in %d sweeps", rule, sweep)
+                    break
+        else:
+            logger.warning("%s was stopped after %d sweeps", rule, until.max_sweeps)
+        records = parcels.where("kind != 'sent'")
+        return records.mapInArrow(unpack_records, "side string, id bigint, record array<double>")
+
+    return keep_result(spark, alternate)
+
+
+def _block(side: str, n_blocks: int) -> str:
+    """SQL for the block of one side that a cell lies in."""
+    piece = f"pmod(xxhash64(user_no, item_no), ceil({side}_count / {MAX_PIECE_SIZE}))"
+    return f"pmod(xxhash64({side}_no, {piece}), {n_blocks})"

@@ -1,71 +1,153 @@
-"""One ridge regression per user or per item: a half-step of alternating least squares.
+"""The arithmetic of alternating least squares: one small regression per user or item.
 
-MLlib's ALS shrinks every vector towards 0. This step can shrink it towards a centre of its own.
+Every id has a *record*: its bias, its factors and, for some models, *hints* for the other side. Its
+next record follows from its last one and from sums over its ratings. Sums can be taken in any
+number of pieces and added up, so how the ratings are divided never changes a record.
+
+Ratings are expected at unit scale, which lets one regularisation suit them all.
 """
 
-import math
+import sys
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
+
+# This code travels with its tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Each step goes this many times the way to its optimum. Below 2 that still lowers the loss, and it
+# saves about half of the sweeps.
+OVERSHOOT = 1.5
+# The typical length of the random vectors that a fit starts from.
+START_LENGTH = 0.3
+# Passes of coordinate descent per non-negative step, which starts from the last solution.
+DESCENT_PASSES = 4
+
+
+class Sums(NamedTuple):
+    """Per id, over its ratings: the Gram matrix of ``1, factors, target``, and the sum of hints.
+
+    Factors and hints are the other side's, and the target is the rating less that side's bias.
+    """
+
+    gram: np.ndarray
+    hints: np.ndarray
+
+    @property
+    def counts(self) -> np.ndarray:
+        """The number of ratings, as a column."""
+        return self.gram[:, 0, :1]
+
+
+@dataclass(frozen=True)
+class Ridge:
+    """A bias and factors. Each rating adds ``regularisation`` to the penalty on the factors."""
+
+    n_factors: int
+    regularisation: float
+    seed: int
+    bias_damping: float = 0.0
 
-from playlore.functions.vectors import vector
-from playlore.operators.factorisation import has_split_ids, piece_number
-from playlore.operators.joins import shuffle_partitions
-from playlore.operators.matrix import RatingMatrix
+    @property
+    def factors(self) -> slice:
+        """Where a record holds the factors."""
+        return slice(1, self.n_factors + 1)
 
-# A task holds the cells of one block at a time, about this many at most.
-BLOCK_SIZE = 200_000
+    @property
+    def width(self) -> int:
+        """The length of a record."""
+        return self.n_factors + 1
 
+    def start(self, ids: np.ndarray) -> np.ndarray:
+        """Records with random factors that depend on nothing but the seed and the id."""
+        records = np.zeros((len(ids), self.width))
+        spread = START_LENGTH * np.sqrt(12 / self.n_factors)
+        records[:, self.factors] = (self._draws(ids) - 0.5) * spread
+        return records
 
-def solve_per_id(matrix: RatingMatrix, side: str, cells: DataFrame, length: int) -> DataFrame:
-    """Return ``<side>_no, mean_hint, solution`` from cells that carry a regression problem.
+    def add_up(self, others: np.ndarray, ratings: np.ndarray, sizes: np.ndarray) -> Sums:
+        """The sums of ids whose ratings lie in runs of ascending ``sizes``."""
+        targets = ratings - others[:, 0]
+        design = np.column_stack([np.ones(len(others)), others[:, self.factors], targets])
+        starts, grams = np.cumsum(sizes) - sizes, []
+        # Ids with equally many ratings are multiplied as one stack.
+        for size, first, n_ids in zip(*np.unique(sizes, return_index=True, return_counts=True)):
+            stack = design[starts[first] :][: size * n_ids].reshape(n_ids, size, -1)
+            grams.append(stack.swapaxes(1, 2) @ stack)
+        return Sums(np.concatenate(grams), np.add.reduceat(others[:, self.factors.stop :], starts))
 
-    Each cell has a ``target``, the arrays ``features`` and ``hint``, and its id's ``hint_weight``
-    and ``penalty``. The solution minimises, over the id's cells, the mean of
-    ``(target - features . (hint_weight * mean_hint + solution))^2 + penalty * |solution|^2``.
+    def solve(self, side: str, sums: Sums, last: np.ndarray, overshoot: float) -> np.ndarray:
+        """The next records."""
+        return last + overshoot * (self._shrunk_towards(0.0, sums) - last)
 
-    A very large id is solved in random pieces, whose results are averaged.
+    def change(self, sums: Sums, last: np.ndarray, new: np.ndarray) -> float:
+        """The sum of squares by which new records move the estimates of their ratings."""
+        step = (new - last)[:, None, : self.factors.stop]
+        return float((step @ sums.gram[:, :-1, :-1] * step).sum())
+
+    def _shrunk_towards(self, centres: np.ndarray | float, sums: Sums) -> np.ndarray:
+        gram, moments = sums.gram[:, :-1, :-1].copy(), sums.gram[:, :-1, -1].copy()
+        diagonal = np.arange(1, self.factors.stop)
+        gram[:, 0, 0] += self.bias_damping
+        gram[:, diagonal, diagonal] += self.regularisation * sums.counts
+        moments[:, self.factors] += self.regularisation * sums.counts * centres
+        return np.linalg.solve(gram, moments[..., None])[..., 0]
+
+    def _draws(self, ids: np.ndarray) -> np.ndarray:
+        """Uniform draws by hashing; the multiplier is 2^64 over the golden ratio."""
+        mixed = np.zeros((1, 1), np.uint64)
+        for part in (self.seed, ids[:, None], np.arange(self.n_factors), 1, 1):
+            mixed = (mixed + np.asarray(part).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(32)
+        return mixed / 2.0**64
+
+
+@dataclass(frozen=True)
+class NonNegativeRidge(Ridge):
+    """Factors that are never negative, and no bias."""
+
+    def start(self, ids: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.zeros(len(ids)), self._draws(ids) * np.sqrt(3 / self.n_factors)])
+
+    def solve(self, side: str, sums: Sums, last: np.ndarray, overshoot: float) -> np.ndarray:
+        records, penalties = last.copy(), self.regularisation * sums.counts[:, 0]
+        for k in list(range(1, self.width)) * DESCENT_PASSES:
+            row = sums.gram[:, k]
+            pull = row[:, -1] - np.einsum("ij,ij->i", row[:, :-1], records)
+            best = (pull + row[:, k] * records[:, k]) / (row[:, k] + penalties)
+            records[:, k] = np.maximum(best, 0)
+        return np.maximum(last + overshoot * (records - last), 0)
+
+
+@dataclass(frozen=True)
+class ImplicitRidge(Ridge):
+    """A user's factors are shrunk towards the sum of their n items' implicit vectors over sqrt(n).
+
+    An item's hint is its implicit vector. A user's is what their factors add to that centre, times
+    sqrt(n), followed by n; the implicit vectors move to take it over.
     """
 
-    def solve(block: pa.Table) -> pa.Table:
-        block = block.sort_by("id").combine_chunks()
-        features, hints = (
-            block[name].chunk(0).flatten().to_numpy().reshape(-1, length).astype(float)
-            for name in ("features", "hint")
-        )
-        ids, targets, weights, penalties = (
-            block[name].to_numpy() for name in ("id", "target", "hint_weight", "penalty")
-        )
-        ids, starts, sizes = np.unique(ids, return_index=True, return_counts=True)
-        means = np.add.reduceat(hints, starts) / sizes[:, None]
-        targets = targets - weights * np.einsum("ij,ij->i", features, means.repeat(sizes, axis=0))
-
-        # Ids with equally many cells are solved as one stack of systems.
-        solutions = np.empty_like(means)
-        for size in np.unique(sizes):
-            rows = starts[sizes == size, None] + np.arange(size)
-            design = features[rows]
-            ridge = size * penalties[rows[:, :1], None] * np.eye(length)
-            gram, moments = (design.swapaxes(1, 2) @ x for x in (design, targets[rows, None]))
-            solutions[sizes == size] = np.linalg.solve(gram + ridge, moments)[..., 0]
-
-        offsets = np.arange(len(ids) + 1) * length
-        arrays = (pa.ListArray.from_arrays(offsets, x.ravel()) for x in (means, solutions))
-        return pa.table([ids, sizes, *arrays], names=["id", "size", "mean_hint", "solution"])
-
-    n_blocks = max(4 * shuffle_partitions(cells), math.ceil(matrix.size / BLOCK_SIZE))
-    blocks = cells.selectExpr(
-        f"pmod(xxhash64({side}_no, {piece_number(side)}), {n_blocks}) AS block",
-        f"{side}_no AS id",
-        *("target", "features", "hint", "hint_weight", "penalty"),
-    ).groupBy("block")
-    schema = "id bigint, size bigint, mean_hint array<double>, solution array<double>"
-    solved = blocks.applyInArrow(solve, schema)
-    if matrix.derive(has_split_ids, side):
-        solved = solved.groupBy("id").agg(
-            F.expr(vector("sum(size * mean_hint[{k}]) / sum(size)", length)).alias("mean_hint"),
-            F.expr(vector("sum(size * solution[{k}]) / sum(size)", length)).alias("solution"),
-        )
-    return solved.selectExpr(f"id AS {side}_no", "mean_hint", "solution")
+    implicit_damping: float = 0.0
+
+    @property
+    def width(self) -> int:
+        return 2 * self.n_factors + 2
+
+    def start(self, ids: np.ndarray) -> np.ndarray:
+        records = super().start(ids)
+        records[:, self.factors.stop : -1] = records[:, self.factors]
+        return records
+
+    def solve(self, side: str, sums: Sums, last: np.ndarray, overshoot: float) -> np.ndarray:
+        hints, roots = sums.hints[:, :-1], np.sqrt(sums.counts)
+        centres = hints / roots if side == "user" else 0.0
+        solved, implicit = last[:, : self.factors.stop], last[:, self.factors.stop : -1]
+        solved = solved + overshoot * (self._shrunk_towards(centres, sums) - solved)
+        if side == "user":
+            hints = roots * (solved[:, self.factors] - centres)
+        else:
+            weights = sums.hints[:, -1:]
+            hints = (weights * implicit + hints) / (weights + self.implicit_damping)
+        return np.column_stack([solved, hints, sums.counts])

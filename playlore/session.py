@@ -26,8 +26,6 @@ START_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python call site of every column costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Let Spark remove the checkpoints of finished factorisations.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 RUNTIME_SETTINGS = {

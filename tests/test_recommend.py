@@ -52,7 +52,7 @@ def test_neighbour_lists_equal_scoring_the_whole_catalog(neighbour_lists, method
 
 
 def test_factor_lists_equal_scoring_the_whole_catalog(spark, matrix):
-    model = SVD(n_factors=3, sweeps=3).fit(matrix, (0, 5))
+    model = SVD(n_factors=3, max_sweeps=3).fit(matrix, (0, 5))
     users = {row.user_id: row for row in model.tables["user"].collect()}
     items = {row.item_id: row for row in model.tables["item"].collect()}
 
