@@ -9,16 +9,20 @@ The terms *peer*, *link* and *anchor* are explained in ``operators.overlaps``. P
 only their anchor are never paired. Their correlation is 0, so it is not missed. Their cosine is
 1 if both anchor values have the same sign; such peers form a *clique*, and since ties go by id,
 only the head of the clique's id-ordered list of members can ever be among the neighbours.
+
+Nor are peers paired on further hits; ``operators.hits`` finds such neighbours when they are asked
+for. A model therefore grows in proportion to the ratings.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlore.functions.scalars import rank_key
 from playlore.models.base import BASELINE, BOTH_KNOWN, Learned, Model, Predictor
-from playlore.operators import overlaps, similarity
+from playlore.operators import hits, overlaps, similarity
 from playlore.operators.biases import BiasOptions, ids_with_bias, residual_cells
 from playlore.operators.joins import lookup, spread
 from playlore.operators.matrix import NUMBERED_PAIR, OTHER_SIDE, SIDES, RatingMatrix
@@ -33,9 +37,11 @@ QUESTION = ["peer", "link"]
 def _correlation_graph(
     matrix: RatingMatrix, side: str, crowd_size: int | None
 ) -> dict[str, DataFrame]:
-    pairs = similarity.supported_pairs(matrix, side, PEARSON_BASELINE, crowd_size)
-    pairs = materialize(pairs.where(rank_key("similarity") > 0).drop("n_common"))
-    return {"similarities": pairs, "peers": overlaps.partner_counts(pairs)}
+    found = similarity.supported_pairs(matrix, side, PEARSON_BASELINE, crowd_size)
+    # A correlation of 0 or below is needed only to overrule what two profiles would imply.
+    pairs = found.pairs if found.tables else found.pairs.where(rank_key("similarity") > 0)
+    pairs = materialize(pairs.drop("n_common"))
+    return {"similarities": pairs, "peers": overlaps.partner_counts(pairs)} | found.tables
 
 
 def _clique_entries(matrix: RatingMatrix, side: str) -> DataFrame:
@@ -46,11 +52,11 @@ def _clique_entries(matrix: RatingMatrix, side: str) -> DataFrame:
 def _cosine_graph(matrix: RatingMatrix, side: str) -> dict[str, DataFrame]:
     entries = _clique_entries(matrix, side)
     # Cosines of 0 and below are kept as well: they overrule the 1 of a shared clique.
-    pairs = similarity.with_similarity(overlaps.anchored_overlaps(entries), COSINE)
-    pairs = materialize(pairs.drop("n_common"))
+    found = hits.bounded_overlaps(entries)
+    pairs = materialize(similarity.with_similarity(found.pairs, COSINE).drop("n_common"))
     peers = entries.where("link = anchor").select("peer", "clique")
     counted = peers.join(overlaps.partner_counts(pairs), "peer", "left")
-    return {"similarities": pairs, "peers": materialize(counted)}
+    return {"similarities": pairs, "peers": materialize(counted)} | found.tables
 
 
 def _clique_lists(matrix: RatingMatrix, side: str, k: int) -> DataFrame:
@@ -148,15 +154,30 @@ class NeighbourPredictor(Predictor):
         asked = lookup(questions.distinct(), tables["peers"], ["peer"], "left")
         asked = materialize(spread(asked.fillna(0, "n_partners"), QUESTION))
 
+        found = []
+        if "profiles" in tables:
+            fans, asked = hits.split_off_fans(asked, tables["profiles"])
+            found.append(self._for_fans(fans, tables))
         # Each question walks the shorter list, so a hit costs no more than the peer has partners.
         is_small = F.expr(f"link_size <= n_partners + {self.k:d}")
-        candidates = self._among_members(asked.where(is_small), tables).unionByName(
-            self._among_partners(asked.where(~is_small), tables)
-        )
+        found.append(self._among_members(asked.where(is_small), tables))
+        found.append(self._among_partners(asked.where(~is_small), tables))
+        candidates = reduce(DataFrame.unionByName, found)
         order = [rank_key("similarity").desc(), "neighbour"]
         best = top_per_group(candidates.where(rank_key("similarity") > 0), QUESTION, order, self.k)
         return best.withColumnsRenamed({"peer": f"{self.side}_no", "link": f"{other}_no"})
 
+    def _for_fans(self, asked: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+        """The candidates of a fan: itself, its partners and the best of each tile of the others."""
+        votes, columns = tables["votes"], [*QUESTION, "neighbour", "similarity", "deviation"]
+        own = asked.selectExpr(*QUESTION, "peer AS neighbour", "1D AS similarity")
+        partners = overlaps.partners_on_link(asked, tables["similarities"], votes).select(columns)
+        known = materialize(partners.union(own.join(votes, ["neighbour", "link"]).select(columns)))
+        nearest = similarity.nearest_by(self.measure, self.k)
+        tiled = hits.compare_profiles(asked, votes, known, tables["profiles"], nearest)
+        best = top_per_group(tiled, QUESTION, [rank_key("similarity").desc(), "neighbour"], self.k)
+        return known.union(lookup(best, votes, ["neighbour", "link"]).select(columns))
+
     def _among_members(self, asked: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         """The candidates on a small link: all its members."""
         is_alike = F.expr("peer = neighbour")
@@ -232,6 +253,20 @@ class KNNBaseline(NeighbourPredictor):
         return Learned(super().learn(matrix).tables | biased)
 
 
+def correlated_peers(model: Model) -> DataFrame:
+    """``peer, neighbour, similarity`` for all positive correlations of a model, in both directions.
+
+    Unlike the model itself, this lists the pairs of fans, whose number may be quadratic.
+    """
+    pairs = model.tables["similarities"]
+    if "profiles" not in model.tables:
+        return overlaps.both_ways(pairs)
+    found = hits.Overlaps(pairs, model.tables["profiles"])
+    implied = hits.nearest_fans(found, similarity.nearest_by(PEARSON_BASELINE, None))
+    stored = overlaps.both_ways(pairs.where(rank_key("similarity") > 0))
+    return stored.unionByName(materialize(implied.drop("n_common")))
+
+
 def explain(model: Model, pairs: DataFrame) -> DataFrame:
     """List the neighbours behind each distinct pair's score under a neighbour model.
 

@@ -49,15 +49,23 @@ def with_anchors(entries: DataFrame) -> DataFrame:
     return materialize(lookup(entries, anchors, ["peer"]))
 
 
-def anchored_overlaps(anchored: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def open_sizes(anchored: DataFrame) -> DataFrame:
+    """``link, open_size``: a link is *open* for those of its peers that it does not anchor."""
+    return anchored.where("link != anchor").groupBy("link").agg(F.expr("count(*) AS open_size"))
+
+
+def anchored_overlaps(
+    anchored: DataFrame, tile_size: int = TILE_SIZE, links: DataFrame | None = None
+) -> DataFrame:
     """The overlaps of all peers that share anything besides a common anchor.
 
     That includes every pair with two or more common links. ``anchor_difference`` is the common
-    anchor's part of ``difference``, and null if the anchors differ.
+    anchor's part of ``difference``, and null if the anchors differ. Given some rows of
+    ``open_sizes`` as ``links``, peers meet on those alone.
     """
     entries = anchored.withColumn("is_open", F.expr("link != anchor"))
-    open_sizes = entries.where("is_open").groupBy("link").agg(F.expr("count(*) AS open_size"))
-    return _add_up(_meetings(lookup(entries, open_sizes, ["link"]), tile_size))
+    links = open_sizes(anchored) if links is None else links
+    return _add_up(_meetings(lookup(entries, links, ["link"]), tile_size))
 
 
 def all_overlaps(entries: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -158,16 +166,21 @@ def nearby_overlaps(anchored: DataFrame, crowd_size: int) -> DataFrame:
         "a_size <= b_size AS a_is_smaller",
     )
     found = materialize(flagged.where("in_doubt OR n_common > 1"))
-    redone = _overlaps_of(found.where("in_doubt"), anchored)
+    redone = overlaps_of(found.where("in_doubt"), anchored)
     return found.where("NOT in_doubt").select(redone.columns).unionByName(redone)
 
 
-def _overlaps_of(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+def overlaps_of(
+    pairs: DataFrame, anchored: DataFrame, with_common_anchor: bool = True
+) -> DataFrame:
     """The overlaps of given pairs, found by walking the links of the smaller peer."""
     walks = pairs.selectExpr("if(a_is_smaller, a, b) AS peer", "if(a_is_smaller, b, a) AS other")
-    theirs = entries.selectExpr("peer AS other", "link", "value AS other_value")
-    walked = lookup(walks, entries.select("peer", "link", "value"), ["peer"])
-    meetings = walked.join(theirs, ["other", "link"]).selectExpr(
+    entries = anchored.select("peer", "link", "value", "anchor")
+    theirs = entries.toDF("other", "link", "other_value", "other_anchor")
+    met = lookup(walks, entries, ["peer"]).join(theirs, ["other", "link"])
+    if not with_common_anchor:
+        met = met.where("link != anchor OR link != other_anchor")
+    meetings = met.selectExpr(
         "least(peer, other) AS a",
         "greatest(peer, other) AS b",
         "if(peer < other, value, other_value) AS x",

@@ -7,11 +7,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlore.functions.scalars import rank_key
-from playlore.operators import overlaps
+from playlore.functions.scalars import RANK_STEP, rank_key
+from playlore.operators import hits, overlaps
 from playlore.operators.biases import BiasOptions, residual_cells
 from playlore.operators.matrix import RatingMatrix
+from playlore.operators.profile_tiles import Nearest
 from playlore.operators.ranking import top_per_group
+from playlore.scratch import materialize
 
 COSINE = "cosine"
 PEARSON_BASELINE = "pearson_baseline"
@@ -39,19 +41,25 @@ def with_similarity(sums: DataFrame, measure: str) -> DataFrame:
     return sums.selectExpr("a", "b", "n_common", f"{MEASURES[measure]} AS similarity")
 
 
+def nearest_by(measure: str, k: int | None, **options) -> Nearest:
+    """How to keep the best neighbours of a tile under a measure."""
+    return Nearest(k, 0 if measure == COSINE else SHRINKAGE, RANK_STEP, **options)
+
+
 def supported_pairs(
     matrix: RatingMatrix, side: str, measure: str, crowd_size: int | None = None
-) -> DataFrame:
+) -> hits.Overlaps:
     """``a, b, n_common, similarity`` of the numbered peers with at least two common links.
 
-    All of them by default. With a ``crowd_size``, those that ``overlaps.nearby_overlaps`` finds.
+    By default all that the profiles do not imply. With a ``crowd_size``, those that
+    ``overlaps.nearby_overlaps`` finds, and no profiles.
     """
     entries = matrix.derive(anchored_entries, side, measure).where("peer_size > 1")
     if crowd_size is None:
-        sums = overlaps.anchored_overlaps(entries)
+        sums, profiles = hits.bounded_overlaps(entries)
     else:
-        sums = overlaps.nearby_overlaps(entries, crowd_size)
-    return with_similarity(sums.where("n_common > 1"), measure)
+        sums, profiles = overlaps.nearby_overlaps(entries, crowd_size), None
+    return hits.Overlaps(with_similarity(sums.where("n_common > 1"), measure), profiles)
 
 
 def _with_pair_ids(matrix: RatingMatrix, pairs: DataFrame, side: str) -> DataFrame:
@@ -63,7 +71,9 @@ def _with_pair_ids(matrix: RatingMatrix, pairs: DataFrame, side: str) -> DataFra
 
 def similarity_table(matrix: RatingMatrix, side: str, measure: str) -> DataFrame:
     """``<side>_a, <side>_b, n_common, similarity`` of all pairs with two or more common links."""
-    return _with_pair_ids(matrix, supported_pairs(matrix, side, measure), side)
+    entries = matrix.derive(anchored_entries, side, measure).where("peer_size > 1")
+    sums = overlaps.anchored_overlaps(entries).where("n_common > 1")
+    return _with_pair_ids(matrix, with_similarity(sums, measure), side)
 
 
 def item_cosines(matrix: RatingMatrix) -> DataFrame:
@@ -87,8 +97,14 @@ def most_similar(
     Returns ``<side>_id, position, neighbour_id, n_common, similarity``. A cosine says nothing of
     its support, so equal cosines go by ``n_common`` first; remaining ties go to the smaller id.
     """
-    pairs = supported_pairs(matrix, side, measure, crowd_size)
-    candidates = overlaps.both_ways(pairs.where(rank_key("similarity") > 0))
+    pairs, profiles = supported_pairs(matrix, side, measure, crowd_size)
+    if profiles is None:
+        candidates = overlaps.both_ways(pairs)
+    else:
+        found = hits.Overlaps(materialize(pairs), profiles)
+        nearest = nearest_by(measure, n, min_common=2, by_support=measure == COSINE)
+        candidates = overlaps.both_ways(found.pairs).unionByName(hits.nearest_fans(found, nearest))
+    candidates = candidates.where(rank_key("similarity") > 0)
     support = [F.desc("n_common")] if measure == COSINE else []
     order = [rank_key("similarity").desc(), *support, "neighbour"]
     best = top_per_group(candidates, ["peer"], order, n)
