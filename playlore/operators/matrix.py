@@ -1,6 +1,7 @@
 """The sparse rating matrix that similarities and predictors are computed from."""
 
 import threading
+import time
 from collections.abc import Callable, Hashable
 from typing import Any, TypeVar
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from playlore.operators.joins import lookup
 from playlore.operators.ranking import with_position
 from playlore.operators.ratings import PAIR, clean_ratings
-from playlore.scratch import materialize
+from playlore.scratch import current_folder, materialize, working_in
 from playlore.session import concurrently, configure
+from playlore.timing import billed, charge
 
 Derived = TypeVar("Derived")
 
@@ -54,16 +56,24 @@ class RatingMatrix:
         self.size, self.mean, self.std = overall
         cells = lookup(lookup(pairs, items, ["item_id"]), users, ["user_id"])
         self.cells = materialize(cells.drop("user_id", "item_id"))
-        self._derived: dict[Hashable, Any] = {}
+        self._folder = current_folder(self.spark)
+        self._derived: dict[Hashable, tuple[Any, dict[Hashable, float]]] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
 
     def derive(self, compute: Callable[..., Derived], *arguments: Hashable) -> Derived:
-        """Return ``compute(self, *arguments)``, computed once for all fits on this matrix."""
-        key = (compute, arguments)
+        """Return ``compute(self, *arguments)``, computed once for all fits on this matrix.
+
+        Its scratch tables last as long as the matrix's own, and each caller is charged its time.
+        """
+        key, asked_at = (compute, arguments), time.perf_counter()
         with self._locks.setdefault(key, threading.Lock()):
             if key not in self._derived:
-                self._derived[key] = compute(self, *arguments)
-            return self._derived[key]
+                with billed() as bill, working_in(self._folder):
+                    value = compute(self, *arguments)
+                self._derived[key] = value, bill.steps | {key: bill.own_seconds}
+        value, steps = self._derived[key]
+        charge(steps, asked_at)
+        return value
 
     def with_id(self, rows: DataFrame, side: str, number: str, name: str) -> DataFrame:
         """Replace the column ``number``, of user or item numbers, by their ids under ``name``."""

@@ -9,6 +9,7 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +46,17 @@ def _application_folder(spark: SparkSession) -> str:
             system.mkdirs(path)
             system.deleteOnExit(path)
             _application_folders[application] = folder
-            if spark.sparkContext.getCheckpointDir() is None:
-                # Without this, MLlib would silently skip its checkpoints.
-                spark.sparkContext.setCheckpointDir(folder)
         return _application_folders[application]
 
 
+def current_folder(spark: SparkSession) -> str:
+    """The folder that scratch tables now go to: that of the innermost scope, if there is one."""
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def new_location(spark: SparkSession, label: str) -> str:
     """Return an unused scratch location."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{current_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -82,9 +85,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     folder = new_location(spark, "scope")
     system, path = files.resolve(spark, folder)
     system.mkdirs(path)
+    try:
+        with working_in(folder):
+            yield
+    finally:
+        system.delete(path, True)
+
+
+@contextmanager
+def working_in(folder: str) -> Iterator[None]:
+    """Put a block's scratch tables into a folder that ``current_folder`` has returned."""
     token = _scope_folder.set(folder)
     try:
         yield
     finally:
         _scope_folder.reset(token)
-        system.delete(path, True)
+
+
+def frees_scratch(job: Callable) -> Callable:
+    """Run ``job(spark, ...)`` in a scope of its own. It must return nothing that reads scratch."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options):
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped

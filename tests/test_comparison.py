@@ -1,3 +1,4 @@
+import time
 from dataclasses import dataclass, field
 from statistics import fmean
 
@@ -5,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlore.evaluation.cross_validation import Scheme, cross_validate, rank_algorithms
+from playlore.evaluation.holdout import split_pairs
+from playlore.evaluation.tuning import search_neighbour_counts
 from playlore.models import (
     CoClustering,
     KNNBaseline,
@@ -13,10 +16,11 @@ from playlore.models import (
     SlopeOne,
     load_model,
 )
-from playlore.plans.comparison import RATING_SCHEMES, compare_on_listens, publish_best
+from playlore.plans.comparison import compare_on_listens, publish_best
 from playlore.queries.inputs import listening_locations
 from playlore.queries.preparation import RATINGS_TABLE_SQL
 from playlore.sources.store import Store
+from playlore.timing import billed
 from tests.brute_force import BruteForce, pair_hash, rmse
 from tests.samples import skewed_ratings
 from tests.support import assert_rows, ratings_table, run_sql
@@ -68,6 +72,12 @@ def test_fold_errors_equal_brute_force_under_each_scale(spark):
         assert row.n_scored == len(RATINGS) and min(row.fit_time, row.test_time) > 0
 
 
+def test_every_neighbour_count_gets_a_row_even_if_nothing_is_held_out(spark):
+    split = split_pairs(ratings_table(spark, RATINGS), test_share=0)
+    expected = [(k, 0, None, None, k == 1) for k in (1, 5, 10, 20, 40, 80)]
+    assert_rows(search_neighbour_counts(split, Scale(0, 5)), expected)
+
+
 def test_a_restart_keeps_finished_fits_unless_the_ratings_changed(spark, tmp_path):
     flaky, steady = Constant("flaky", 1.0, fails=True), Constant("steady", 2.0)
 
@@ -105,14 +115,35 @@ def test_each_rating_scheme_gets_its_own_leaderboard(spark, tiny_tables, tmp_pat
     assert summary.n_users == pairs.user_id.nunique()
 
 
-def test_sharing_the_fits_of_proportional_ratings_changes_no_error(spark, tiny_tables, tmp_path):
-    def errors(*predictors):
-        output, schemes = str(tmp_path / str(len(predictors))), RATING_SCHEMES[1:3]
-        inputs = listening_locations(tiny_tables)
-        board = compare_on_listens(spark, *inputs, output, predictors, schemes, n_folds=2)
-        return board.where("algorithm = 'SlopeOne'").select("scheme", "test_rmse")
+def slow_step(matrix):
+    time.sleep(0.5)
+
+
+def step_on_top(matrix):
+    matrix.derive(slow_step)
+    time.sleep(0.2)
+
+
+@pytest.mark.parametrize("order", [(slow_step, step_on_top), (step_on_top, slow_step)])
+def test_a_shared_step_counts_once_for_every_fit_that_uses_it(spark, order):
+    matrix = RatingMatrix(ratings_table(spark, RATINGS))
+    for steps in (order[:1], order[1:], order):
+        with billed() as bill:
+            for step in steps:
+                matrix.derive(step)
+        assert bill.seconds == pytest.approx(0.7 if step_on_top in steps else 0.5, abs=0.1)
+
+
+def test_a_rating_offset_reaches_the_fits(spark):
+    class Probe(NormalPredictor):
+        def learn(self, matrix):
+            offsets.append(matrix.offset)
+            matrix.derive(slow_step)
+            return super().learn(matrix)
 
-    assert_rows(errors(SlopeOne()), errors(SlopeOne(), Constant("prevents sharing", 0.0)))
+    offsets = []
+    folds = cross_validate(ratings_table(spark, RATINGS), [Probe()], SCHEMES, 2, rating_offset=1.0)
+    assert offsets == [1.0, 1.0] and all(row.fit_time > 0.5 for row in folds.collect())
 
 
 def test_the_winner_is_refitted_on_all_ratings_and_served(spark, tiny_tables, tmp_path):
