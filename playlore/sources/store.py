@@ -10,23 +10,26 @@ A location has one writer at a time. Earlier versions stay in place for readers
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlore.operators.ranking import first_per_key
+from playlore.scratch import materialize
 from playlore.session import concurrently
 from playlore.sources import files
 
-# Upserts are folded into one folder once a table consists of this many.
-MAX_UPSERT_PARTS = 16
+# A table, or each of its buckets, consists of at most this many folders; then some are folded.
+MAX_PARTS = 16
 
+_BUCKET_FOLDER = "/_bucket="
 _EMPTY_MANIFEST = {"tables": {}, "properties": {}}
 
 
@@ -43,24 +46,29 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Rows that take the place of the stored rows with the same non-null key, or are new."""
+    """Rows that take the place of the stored rows with the same non-null key, or are new.
+
+    A new table with ``n_buckets`` stores its rows, for good, by a hash of the key's first
+    column. Reading and folding then touch only the buckets that are concerned.
+    """
 
     rows: DataFrame
     key: Sequence[str]
+    n_buckets: int | None = None
 
 
 Change = DataFrame | Append | Upsert
 
 
 class Store:
-    """The tables at one location, as of the last commit before it was opened."""
+    """The tables at one location, as of a ``version`` or else of the latest when opened."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None):
         self.spark = spark
         self.location = str(location).rstrip("/")
         names = files.list_names(spark, f"{self.location}/_commits")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(versions, default=0)
+        self.version = version or max(versions, default=0)
         self._manifest = _EMPTY_MANIFEST
         # What this object has written, each with the last version that needs it.
         self._written: dict[str, int] = {}
@@ -82,17 +90,31 @@ class Store:
         """The stored tables. The first is the job's main output."""
         return list(self._manifest["tables"])
 
-    def read(self, name: str | None = None) -> DataFrame:
-        """Read a table, by default the main one."""
+    def read(self, name: str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """Read a table, by default the main one.
+
+        Of a bucketed table, ``near`` selects the buckets that its rows would go to.
+        """
         table = self._table(name or next(iter(self.table_names), "any"))
+        if near is None or not table.get("n_buckets"):
+            return self._read_parts(table, table["parts"])
+        buckets = _buckets_of(near, table)
+        return self._read_parts(table, [p for p in table["parts"] if _bucket(p) in buckets])
+
+    def _read_parts(self, table: dict[str, Any], parts: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        folders = [f"{self.location}/{part}" for part in table["parts"]]
-        if not table["key"] or len(folders) == 1:
-            return reader.parquet(*folders)
-        base = reader.parquet(folders[0])
+
+        def scan(layer: Collection[str | None]) -> DataFrame:
+            return reader.parquet(*(f"{self.location}/{part}" for part in layer if part))
+
+        # Buckets share no keys, so the n-th parts of all of them are read as one layer.
+        layers = list(zip_longest(*_by_bucket(parts).values()))
+        if not table["key"] or len(layers) <= 1:
+            return scan(parts)
+        base = scan(layers[0])
         upserts = [
-            reader.parquet(folder).withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(folders[1:]))
+            scan(layer).withColumn("_age", F.lit(age))
+            for age, layer in enumerate(reversed(layers[1:]))
         ]
         newest = reduce(DataFrame.unionByName, upserts)
         if len(upserts) > 1:
@@ -134,25 +156,61 @@ class Store:
         text = json.dumps(manifest, indent=2)
         files.create_text(self.spark, self._manifest_file(self.version + 1), text)
         self.version, self._manifest = self.version + 1, json.loads(text)
-        in_use = {f"{self.location}/{p}" for t in manifest["tables"].values() for p in t["parts"]}
+        in_use = {
+            f"{self.location}/{part.partition(_BUCKET_FOLDER)[0]}"
+            for table in manifest["tables"].values()
+            for part in table["parts"]
+        }
         for path in (self._manifest_file(self.version), *in_use.intersection(self._written)):
             self._written[path] = self.version
         return self
 
     def _write(self, name: str, change: Change) -> dict[str, Any]:
-        rows, key, parts = change, [], {}
+        rows, table = change, {"key": [], "parts": {}}
         if isinstance(change, Append | Upsert):
-            rows, parts = change.rows, self._manifest["tables"].get(name, {}).get("parts", {})
+            rows, table = change.rows, dict(self._manifest["tables"].get(name, table))
         if isinstance(change, Upsert):
-            key = list(change.key)
-            if len(parts) >= MAX_UPSERT_PARTS:
-                rows, parts = rows.unionByName(self.read(name).join(rows, key, "left_anti")), {}
+            n_buckets = table.get("n_buckets") if table["parts"] else change.n_buckets
+            table |= {"key": list(change.key), "n_buckets": n_buckets}
+        table["schema"] = rows.schema.jsonValue()
+        rows, folded = (self._fold_upserts if table["key"] else self._fold_appends)(rows, table)
+
         part = f"{name}/{self.version + 1:08d}-{uuid4().hex[:8]}"
-        folder = f"{self.location}/{part}"
-        rows.write.parquet(folder)
+        folder, written = f"{self.location}/{part}", [part]
+        if table.get("n_buckets"):
+            bucketed = rows.withColumn("_bucket", _bucket_number(table))
+            bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
+            written = filter(_bucket, (f"{part}/{n}" for n in files.list_names(self.spark, folder)))
+        else:
+            rows.write.parquet(folder)
         self._written[folder] = self.version + 1
-        size = files.total_bytes(self.spark, folder)
-        return {"schema": rows.schema.jsonValue(), "key": key, "parts": parts | {part: size}}
+        kept = {part: size for part, size in table["parts"].items() if part not in folded}
+        sizes = {part: files.total_bytes(self.spark, f"{self.location}/{part}") for part in written}
+        return table | {"parts": kept | sizes}
+
+    def _fold_appends(self, rows: DataFrame, table: dict[str, Any]) -> tuple[DataFrame, list[str]]:
+        """Take along the newest parts, back to the first that the later ones together outweigh.
+
+        A large part is thus rewritten only when the table has grown by as much again.
+        """
+        parts, sizes = list(table["parts"]), list(table["parts"].values())
+        if len(parts) < MAX_PARTS:
+            return rows, []
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        folded = parts[next(outweighed, -1) :]
+        return self._read_parts(table, folded).unionByName(rows).hint("rebalance"), folded
+
+    def _fold_upserts(self, rows: DataFrame, table: dict[str, Any]) -> tuple[DataFrame, list[str]]:
+        """Take along all parts of the full buckets that the rows go to."""
+        buckets = _by_bucket(table["parts"])
+        full = {bucket: parts for bucket, parts in buckets.items() if len(parts) >= MAX_PARTS}
+        if not full:
+            return rows, []
+        rows = materialize(rows)
+        touched = _buckets_of(rows, table) if table.get("n_buckets") else full
+        folded = [part for bucket, parts in full.items() if bucket in touched for part in parts]
+        kept = self._read_parts(table, folded).join(rows, table["key"], "left_anti")
+        return rows.unionByName(kept), folded
 
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self._manifest["tables"]:
@@ -163,6 +221,26 @@ class Store:
         return f"{self.location}/_commits/{version:08d}.json"
 
 
+def _bucket_number(table: dict[str, Any]) -> Column:
+    return F.pmod(F.xxhash64(table["key"][0]), F.lit(table["n_buckets"]))
+
+
+def _buckets_of(rows: DataFrame, table: dict[str, Any]) -> set[str]:
+    return {str(number) for [number] in rows.select(_bucket_number(table)).distinct().collect()}
+
+
+def _bucket(part: str) -> str:
+    """The bucket that a part holds; empty if its table has none."""
+    return part.partition(_BUCKET_FOLDER)[2]
+
+
+def _by_bucket(parts: Collection[str]) -> dict[str, list[str]]:
+    grouped = {}
+    for part in parts:
+        grouped.setdefault(_bucket(part), []).append(part)
+    return grouped
+
+
 def publish(rows: DataFrame, location: str, name: str) -> DataFrame:
     """Replace one table at a location and return a scan of what was written."""
     return Store(rows.sparkSession, location).replace({name: rows}).read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlore.operators import catalog, charts, ratings
-from playlore.operators.joins import lookup
+from playlore.operators.joins import lookup, shuffle_partitions
 from playlore.operators.listens import join_plays
 from playlore.scratch import materialize
 from playlore.sources import schemas
@@ -68,11 +68,18 @@ def maintain_chart(
 
 
 def maintain_user_shares(
-    spark: SparkSession, plays: str, songs: str, moods: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    plays: str,
+    songs: str,
+    moods: str,
+    output: str,
+    pace: Pace = Pace(),
+    n_buckets: int = 0,
 ) -> StreamingQuery:
     """Keep each user's total, and each song's share of it, current in the table ``shares``.
 
-    A batch upserts the rows of the users that it names and leaves all others alone.
+    Users are stored in ``n_buckets``, by default one per shuffle partition. A batch reads only the
+    buckets of the users that it names, and upserts only their rows.
     """
     weights = materialize(catalog.song_weights(*_songs_and_moods(spark, songs, moods)))
     key = ["user_id", "song_id"]
@@ -81,13 +88,13 @@ def maintain_user_shares(
         pairs = ratings.pair_totals(batch, weights).withColumnRenamed("item_id", "song_id")
         if store.exists:
             affected = batch.select("user_id").distinct()
-            stored = lookup(store.read("shares"), affected, ["user_id"], "left_semi")
+            stored = lookup(store.read("shares", near=affected), affected, ["user_id"], "left_semi")
             both = pairs.unionByName(stored.select(pairs.columns)).groupBy(key)
             pairs = both.agg(*(F.sum(name).alias(name) for name in ("n_rows", "listen_sum")))
         pairs = materialize(pairs)
         totals = ratings.user_totals(pairs).select("user_id", "sum_listen_count")
         share = F.expr(f"try_divide({ratings.MEAN_COUNT}, sum_listen_count)")
         shares = lookup(pairs, totals, ["user_id"]).withColumn("rating3", share)
-        return {"shares": Upsert(shares, key)}
+        return {"shares": Upsert(shares, key, n_buckets or shuffle_partitions(weights))}
 
     return stream_to_store(_arriving_plays(spark, plays, pace).drop("seq"), output, update, pace)

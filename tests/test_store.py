@@ -30,7 +30,7 @@ def test_tables_change_together_or_not_at_all(spark, rows, tmp_path):
 
 
 def test_the_last_upsert_of_a_key_wins_before_and_after_folding(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 3)
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     store, expected = Store(spark, tmp_path), {}
     for change in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"c": 3}, {"a": 4, "d": 4}, {"b": 5}):
         expected |= change
@@ -38,6 +38,33 @@ def test_the_last_upsert_of_a_key_wins_before_and_after_folding(spark, rows, tmp
     assert len({Path(name).parent for name in store.read().inputFiles()}) == 2
 
 
+def test_a_hundred_appends_leave_few_parts_and_rarely_rewrite_the_first(spark, tmp_path):
+    store, first_parts = Store(spark, tmp_path), set()
+    for batch in range(100):
+        store.commit({"log": Append(spark.range(500 * batch, 500 * (batch + 1), 1, 1))})
+        parts = {Path(name).parent for name in store.read().inputFiles()}
+        first_parts.add(min(parts))
+        assert len(parts) <= store_module.MAX_PARTS
+    assert len(first_parts) <= 5
+    assert_rows(store.read(), zip(range(50_000)))
+
+
+def test_a_change_to_one_key_reads_and_rewrites_only_its_bucket(spark, rows, tmp_path, monkeypatch):
+    def buckets(names):
+        return {Path(name).parent.name for name in names}
+
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    expected = {f"k{number}": 0 for number in range(40)}
+    store = Store(spark, tmp_path).commit({"t": Upsert(rows(**expected), ["key"], n_buckets=4)})
+    at_first = set(store.read().inputFiles())
+    for value in range(1, 5):
+        store.commit({"t": Upsert(rows(k7=value), ["key"], n_buckets=4)})
+        assert_rows(store.read(), (expected | {"k7": value}).items())
+    read = store.read("t", near=rows(k7=0)).inputFiles()
+    assert len(buckets(at_first)) == 4 and len(buckets(read)) == 1 and len(read) == 2
+    assert buckets(at_first ^ set(store.read().inputFiles())) == buckets(read)
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, rows, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit({"t": rows(a=1)})
