@@ -2,6 +2,7 @@
 
 Each job replaces two tables at its output: the accepted records, with a ``seq`` that keeps file
 order, and ``quarantine``, with what was rejected and why. It returns the verdict on each record.
+Files may lie in sub-folders, and are named and ordered by their path within the folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from playlore.sources.store import Store
 def _ingest_text(
     spark: SparkSession, folder: str, output: str, form: LineFormat, table: str
 ) -> DataFrame:
-    parsed = materialize(lines.parse_lines(lines.read_lines(spark, folder), form))
+    parsed = lines.read_records(spark, folder, form)
     Store(spark, output).replace(
         {table: lines.accepted_in_order(parsed), "quarantine": lines.rejected_lines(parsed)}
     )
@@ -23,10 +24,10 @@ def _ingest_text(
 
 
 def ingest_plays(
-    spark: SparkSession, folder: str, output: str, form: LineFormat = lines.PLAY_FILES
+    spark: SparkSession, folder: str, output: str, plays_have_header: bool = False
 ) -> DataFrame:
     """Load tab-separated files of user id, song id and play count."""
-    return _ingest_text(spark, folder, output, form, "plays")
+    return _ingest_text(spark, folder, output, lines.play_format(plays_have_header), "plays")
 
 
 def ingest_songs(
@@ -51,8 +52,8 @@ def ingest_workbooks(
     parsed = materialize(workbooks.parse_workbooks(contents, header_row))
     Store(spark, output).replace(
         {
-            "moods": lines.accepted_in_order(parsed, "row_no"),
-            "quarantine": workbooks.rejected_workbooks(parsed, contents),
+            "moods": lines.accepted_in_order(parsed.drop("content"), "row_no"),
+            "quarantine": workbooks.rejected_workbooks(parsed),
         }
     )
-    return parsed.drop("reason")
+    return parsed.drop("reason", "content")

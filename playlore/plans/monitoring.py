@@ -6,7 +6,8 @@ from playlore.evaluation.monitoring import catalog_coverage, delivery_errors
 from playlore.models import load_model
 from playlore.operators.labels import find_near_misses
 from playlore.plans.preparation import read_listening_data
-from playlore.sources.lines import PLAY_FILES, parse_lines, read_lines
+from playlore.scratch import frees_scratch
+from playlore.sources.lines import PLAY_FILES, read_records
 from playlore.sources.store import publish
 from playlore.sources.tables import read_location
 
@@ -17,12 +18,13 @@ def check_labels(spark: SparkSession, plays: str, songs: str, moods: str, output
     return publish(find_near_misses(data.plays, data.songs, data.moods), output, "near_misses")
 
 
+@frees_scratch
 def check_delivery(
     spark: SparkSession, model: str, plays: str, songs: str, moods: str, folder: str, output: str
 ) -> DataFrame:
     """Report how well the model that was trained on ``plays`` predicts a folder of new ones."""
     data = read_listening_data(spark, plays, songs, moods)
-    delivered = parse_lines(read_lines(spark, folder), PLAY_FILES).where("accepted")
+    delivered = read_records(spark, folder, PLAY_FILES).where("accepted")
     return publish(delivery_errors(load_model(spark, model), data, delivered), output, "errors")
 
 

@@ -8,17 +8,14 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from decimal import Decimal
-from urllib.parse import unquote
 from xml.etree import ElementTree
 
 import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from playlore.operators.joins import spread
-from playlore.session import configure
-from playlore.sources.lines import FILE_NAME
+from playlore.sources import inbox
+from playlore.sources.inbox import HIDDEN
 
 # The layout of a label sheet: a preamble, then these headings in columns A to D.
 HEADER_ROW = 16
@@ -27,7 +24,7 @@ LABEL_COLUMNS = "ABCD"
 
 PARSED_SCHEMA = (
     "file_name string, row_no int, accepted boolean,"
-    " label_id string, artist string, title string, mood string, reason string"
+    " label_id string, artist string, title string, mood string, reason string, content binary"
 )
 
 # What a cut, encrypted or malformed archive raises on the way from bytes to cells.
@@ -48,43 +45,42 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of workbooks as ``file_name, content``."""
-    scan = configure(spark).read.format("binaryFile").load(folder)
-    filled = scan.selectExpr(FILE_NAME, "content")
-    # The scan lists empty files but gives them no row, and they must still reach the quarantine.
-    names = pa.array([unquote(posixpath.basename(path)) for path in scan.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
-    empty = listed.join(filled, "file_name", "left_anti").selectExpr("*", "X'' AS content")
-    return filled.unionByName(empty)
+    """Read a folder of workbooks as ``file_name, content``; a hidden file's content is null."""
+    scan = inbox.reader(spark).load(folder, "binaryFile")
+    filled = scan.select(inbox.file_name(spark, folder), "content")
+    empty = inbox.empty_files(spark, folder).selectExpr("*", "X'' AS content")
+    hidden = inbox.hidden_files(spark, folder)
+    return filled.unionByName(empty).unionByName(hidden, allowMissingColumns=True)
 
 
 def parse_workbooks(workbooks: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     """One row per label on each workbook's first sheet, under the CSV labels' column names.
 
     ``row_no`` is the sheet's own row number. A workbook that cannot be read, or lacks the header,
-    gives one row with ``row_no`` 0, ``accepted`` false and a ``reason``.
+    gives one row with ``row_no`` 0, ``accepted`` false, a ``reason`` and its ``content``.
     """
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (name, *row)
+                (name, *row, content if row[-1] else None)
                 for name, content in zip(batch["file_name"], batch["content"])
                 for row in _label_rows(content, header_row)
             ]
             if rows:
                 yield pd.DataFrame(rows)
 
-    files = spread(workbooks.select("file_name", "content"), ["file_name"])
-    return files.mapInPandas(decode, PARSED_SCHEMA)
+    return workbooks.select("file_name", "content").mapInPandas(decode, PARSED_SCHEMA)
 
 
-def rejected_workbooks(parsed: DataFrame, workbooks: DataFrame) -> DataFrame:
+def rejected_workbooks(parsed: DataFrame) -> DataFrame:
     """The workbooks to quarantine, with their content and the reason."""
-    return workbooks.join(parsed.where("NOT accepted").select("file_name", "reason"), "file_name")
+    return parsed.where("NOT accepted").select("file_name", "content", "reason")
 
 
-def _label_rows(content: bytes, header_row: int) -> list[tuple]:
+def _label_rows(content: bytes | None, header_row: int) -> list[tuple]:
+    if content is None:
+        return [(0, False, None, None, None, None, HIDDEN)]
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             rows = dict(_first_sheet_rows(archive))

@@ -45,6 +45,7 @@ def write_table(path: Path, rows: Iterable[tuple], schema: StructType) -> str:
 def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
     return str(folder)
 
