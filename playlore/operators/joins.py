@@ -6,7 +6,8 @@ Any join on a user, song, title or file name that may be hot goes through ``look
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+_MORE_THAN_ANY_SHUFFLE = 1 << 24
 
 
 def lookup(
@@ -15,12 +16,11 @@ def lookup(
     """Join rows with possibly hot keys to a summary of those keys, or to any other table.
 
     Adaptive execution broadcasts the summary if it turns out small, and otherwise splits the
-    partitions of hot keys. It keeps a hot partition whole, though, if an aggregate just before or
-    after the join shares the join's partitioning. ``greatest(key, key)`` is the same key under an
-    expression that the planner does not see through, so nothing is shared.
+    partitions of hot keys. It keeps a hot partition whole, though, if the summary's aggregate
+    shares the join's partitioning. A ``coalesce`` that merges nothing makes the planner forget that
+    partitioning, and still lets filters on the keys through to both scans.
     """
-    opaque = {key: F.expr(f"greatest({key}, {key})") for key in keys}
-    return rows.join(summary.withColumns(opaque), list(keys), how).withColumns(opaque)
+    return rows.join(summary.coalesce(_MORE_THAN_ANY_SHUFFLE), list(keys), how)
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlore.operators import charts, labels, ratings
 from playlore.operators.listens import ListeningData, first_users
+from playlore.scratch import frees_scratch
 from playlore.sources import schemas
 from playlore.sources.store import publish
 from playlore.sources.tables import read_table
@@ -32,6 +33,7 @@ def write_merged_labels(
     return publish(labels.merge_labels(*sources), output, "moods")
 
 
+@frees_scratch
 def write_listens(
     spark: SparkSession, plays: str, songs: str, moods: str, output: str, skip_first_users: int = 0
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def write_listens(
     return publish(ratings.rated_listens(data), output, "listens")
 
 
+@frees_scratch
 def write_ratings(
     spark: SparkSession, plays: str, songs: str, moods: str, output: str, skip_first_users: int = 0
 ) -> DataFrame:
@@ -48,6 +51,7 @@ def write_ratings(
     return publish(ratings.pair_ratings(data), output, "ratings")
 
 
+@frees_scratch
 def write_chart(
     spark: SparkSession, plays: str, songs: str, moods: str, output: str, skip_first_users: int = 0
 ) -> DataFrame:

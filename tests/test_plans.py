@@ -6,9 +6,11 @@ from playlore.models import KNNWithMeans
 from playlore.operators import catalog, ranking, ratings
 from playlore.operators.joins import lookup
 from playlore.operators.listens import ListeningData, join_plays
+from playlore.plans.training import train_from_ratings
 from playlore.queries.inputs import listening_data
+from playlore.scratch import current_folder, scratch_scope
 from playlore.session import configure
-from playlore.sources import schemas
+from playlore.sources import files, schemas
 from tests.samples import MOODS, SONGS, skewed_ratings
 from tests.support import assert_rows, pairs_table, ratings_table, settings, table
 
@@ -78,6 +80,18 @@ def test_filters_and_columns_reach_the_scan_of_plays(spark, tiny_tables, capsys)
     assert scan.endswith("struct<user_id:string,song_id:string,listen_count:bigint>")
 
 
+def test_a_filter_on_a_join_key_reaches_both_scans(spark, tiny_tables, capsys):
+    data = listening_data(spark, tiny_tables)
+    catalog.attach_catalog(data.plays, data.songs).where("song_id = 'X'").explain()
+    assert capsys.readouterr().out.count("EqualTo(song_id,X)") == 2
+
+
+def test_a_job_leaves_no_scratch_table_behind(spark, tiny_tables, tmp_path):
+    with scratch_scope(spark):
+        train_from_ratings(spark, f"{tiny_tables}/ratings.parquet", str(tmp_path), KNNWithMeans())
+        assert files.list_names(spark, current_folder(spark)) == []
+
+
 def test_settings_of_the_sessions_owner_are_respected(spark):
     with settings(spark, {"spark.sql.ui.explainMode": "formatted"}):
         assert configure(spark).conf.get("spark.sql.ui.explainMode") == "formatted"
