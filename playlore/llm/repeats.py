@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playlore.llm.arrays import flat_bytes, padded
 from playlore.llm.corpus import DOC_KEY, keyed, unpacked
-from playlore.llm.suffix_index import PLACE, SuffixIndex
+from playlore.llm.suffix_index import PLACE, PLACE_SCHEMA, SuffixIndex
 from playlore.operators.joins import spread
 from playlore.scratch import keep_result, materialize
 
@@ -26,6 +26,7 @@ GROUP_SIZE = 8192
 # Each further round cuts the contexts of such a prefix into this many ranges of leads.
 _FAN_OUT = 8
 
+_CONTEXT_SCHEMA = f"{PLACE_SCHEMA}, context binary"
 _CUT_SCHEMA = "n_removed bigint, n_spans bigint, kept binary, text string"
 
 
@@ -100,12 +101,23 @@ def _contexts(index: SuffixIndex, docs: DataFrame) -> DataFrame:
     anchors = index.matches.groupBy(DOC_KEY).agg(
         F.expr("collect_set(struct(anchor, least_lead, most_lead)) AS anchors")
     )
-    texts = keyed(docs).selectExpr(*DOC_KEY, "binary(text) AS data").join(anchors, DOC_KEY)
-    size = f"a.most_lead - a.least_lead + {index.min_length:d}"
-    context = f"substr(data, a.anchor - a.most_lead + 1, {size}) AS context"
-    fields = f"a.anchor AS anchor, a.least_lead AS least_lead, a.most_lead AS most_lead, {context}"
-    contexts = f"inline(transform(anchors, a -> struct({fields})))"
-    return materialize(texts.selectExpr(*DOC_KEY, contexts))
+    texts = keyed(docs).select(*DOC_KEY, "text").join(anchors, DOC_KEY)
+    return materialize(texts.mapInArrow(partial(_copy_contexts, index.min_length), _CONTEXT_SCHEMA))
+
+
+def _copy_contexts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = flat_bytes(batch["text"])
+        view, owners = memoryview(data), pc.list_parent_indices(batch["anchors"])
+        keys, anchors = batch.select(DOC_KEY).take(owners), batch["anchors"].flatten().flatten()
+        places = pa.record_batch(keys.columns + anchors, PLACE)
+        anchor, least, most = (column.to_numpy() for column in anchors)
+        starts = offsets[owners.to_numpy()] + anchor - most
+        stops = starts + most - least + length
+        for first in range(0, len(starts), GROUP_SIZE):
+            part = slice(first, first + GROUP_SIZE)
+            copies = [view[start:stop].tobytes() for start, stop in zip(starts[part], stops[part])]
+            yield places[part].append_column("context", pa.array(copies, pa.binary()))
 
 
 def _narrowed(contexts: DataFrame, length: int, width: int) -> DataFrame:
@@ -142,8 +154,7 @@ def _compare_round(contexts: DataFrame, length: int, width: int, group_size: int
         "substr(context, 1, most_lead) AS before",
         "substr(context, most_lead + 1) AS after",
     )
-    schema = contexts.select(*PLACE, "context").schema.toNullable()
-    return halves.mapInArrow(partial(_compare_groups, length=length), schema)
+    return halves.mapInArrow(partial(_compare_groups, length=length), _CONTEXT_SCHEMA)
 
 
 def _compare_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

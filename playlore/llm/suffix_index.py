@@ -35,7 +35,7 @@ from playlore.sources import files
 # An anchor with the windows that elected it: these start from ``most_lead`` to ``least_lead``
 # bytes before it.
 PLACE = [*DOC_KEY, "anchor", "least_lead", "most_lead"]
-_PLACE_SCHEMA = "key_id bigint, key_hash int, anchor int, least_lead int, most_lead int"
+PLACE_SCHEMA = "key_id bigint, key_hash int, anchor int, least_lead int, most_lead int"
 
 # Windows are sampled in slabs of this many, which fit the processor's cache.
 _SLAB = 1 << 16
@@ -68,7 +68,7 @@ class SuffixIndex:
         self.min_length = min_length
         self.depth = min(depth, (min_length + 1) // 2)
         self.levels: list[Level] = []
-        self._matches = [spark.createDataFrame([], _PLACE_SCHEMA).limit(0)]
+        self._matches = [spark.createDataFrame([], PLACE_SCHEMA).limit(0)]
         self._n_buckets = n_buckets or shuffle_partitions(self._matches[0])
 
     @property
@@ -81,7 +81,7 @@ class SuffixIndex:
         sample = partial(_sampled_suffixes, min_length=self.min_length, depth=self.depth)
         texts = keyed(docs).where(F.octet_length("text") >= self.min_length)
         suffixes = texts.select(*DOC_KEY, "text").mapInArrow(
-            sample, f"prefix binary, {_PLACE_SCHEMA}"
+            sample, f"prefix binary, {PLACE_SCHEMA}"
         )
         suffixes = suffixes.withColumn("batch", F.pmod(F.hash(*DOC_KEY), F.lit(n_batches)))
         location = new_location(self.spark, "suffixes")
