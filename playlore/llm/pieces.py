@@ -18,6 +18,11 @@ from playlore.llm.piece_lattice import Lattice
 from playlore.llm.piece_model import SPACE_MARK, parse_model
 from playlore.session import configure
 
+# A worker remembers the ids of the first stretches that it meets, up to this many bytes of them.
+REMEMBERED_BYTES = 1 << 22
+
+_ID_LIST = pa.list_(pa.int32())
+
 
 class PieceTokenizer:
     """A SentencePiece model, sent once to each executor."""
@@ -57,6 +62,7 @@ class PieceCodec:
         self._model = model = parse_model(proto)
         self._normalize = SentencePieceProcessor(model_proto=proto).normalize
         self._lattice = Lattice(model)
+        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], _ID_LIST)
         self._surfaces = pa.array(model.surfaces, pa.large_binary())
         self._opens_word = np.zeros(len(model.surfaces), bool)
         self._opens_word[[i for piece, i in model.pieces.items() if piece.startswith(b" ")]] = True
@@ -69,7 +75,7 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         encoded = [self._encode_chunk(chunk) for chunk in chunks(texts.cast(pa.large_string()))]
-        return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+        return pa.chunked_array(encoded, _ID_LIST).combine_chunks()
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Bytes that form no character become U+FFFD."""
@@ -85,7 +91,7 @@ class PieceCodec:
         return pa.array(texts, pa.string())
 
     def _encode_chunk(self, texts: pa.Array) -> pa.Array:
-        """Cut the texts where no piece can reach across, and index each distinct stretch once."""
+        """Cut the texts where no piece can reach across, and index each new stretch once."""
         marked = map(self._normalize, texts.fill_null("").to_pylist())
         normal = [text.replace(SPACE_MARK, " ") for text in marked]
         data, offsets = flat_bytes(pa.array(normal, pa.large_string()))
@@ -93,8 +99,7 @@ class PieceCodec:
         is_cut[1:-1] = ~self._is_joint.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        stretches = pc.dictionary_encode(binary_array(data, cuts))
-        encoded = self._encode_stretches(stretches.dictionary).take(stretches.indices)
+        encoded = self._ids_of(binary_array(data, cuts))
         first_id = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         ids = encoded.flatten().to_numpy()
         if not self._model.byte_ids:
@@ -105,6 +110,15 @@ class PieceCodec:
             ids, first_id = ids[is_kept[:-1]], offsets_of(is_kept[:-1])[first_id]
         return list_array(pa.array(ids, pa.int32()), first_id)
 
+    def _ids_of(self, stretches: pa.Array) -> pa.Array:
+        n_known = len(self._known)
+        coded = pc.dictionary_encode(pa.concat_arrays([self._known, stretches]))
+        new_ids = self._encode_stretches(coded.dictionary[n_known:])
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        n_kept = np.searchsorted(flat_bytes(coded.dictionary)[1][1:], REMEMBERED_BYTES)
+        self._known, self._known_ids = coded.dictionary[:n_kept], ids[:n_kept]
+        return ids.take(coded.indices[n_known:])
+
     def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(stretches)
         ids, cuts = self._lattice.best_cut(data, offsets)
