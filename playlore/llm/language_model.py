@@ -29,6 +29,8 @@ TOKENS_PER_UPDATE = 2_500_000
 _MAX_LISTED_BYTES = 64
 # A task sends its counts on once it holds this many words.
 _MAX_HELD_WORDS = 1 << 20
+# Updates of the weights are added up in this many shards.
+_N_SHARDS = 256
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ def train_language_model(
 
     The documents are dealt to ``rounds`` by a hash. In each round all tasks start from the same
     weights and follow the gradient over their own documents; their steps are then merged, each
-    weighted by how often its task used the column. Without documents the model is uniform.
+    weighted by how often its task used the row. Without documents the model is uniform.
     """
     configure(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().alias("text"))
@@ -139,40 +141,38 @@ def _symbol_masses(vocabulary: DataFrame, bounds: np.ndarray, options: MaxEntOpt
 
 
 def _trained_weights(model: LanguageModel, texts: DataFrame) -> np.ndarray:
-    """The weights after one round. Updates are added up on the executors, row by row."""
+    """The weights after one round. Updates are added up on the executors, shard by shard."""
     options, spark = model.options, texts.sparkSession
     shared = spark.sparkContext.broadcast((model.bounds, model.masses, model.weights))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds, masses, start = shared.value
-        local = MaxEnt(options, bounds, masses, start.copy())
+        local = MaxEnt(options, bounds, masses, start)
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 local.learn(Tokens.of(chunk))
         update = local.weights - start
-        update[:, :, :-1] *= options.damping + local.weights[:, :, -1:]
-        for number, row in enumerate(update.reshape(-1, update.shape[-1])):
-            yield pa.record_batch([[number], [row.tobytes()]], ["number", "row"])
+        update[..., :-1] *= options.damping + start[..., -1:] + update[..., -1:]
+        for number, shard in enumerate(np.array_split(update.ravel(), _N_SHARDS)):
+            yield pa.record_batch([[number], [shard.tobytes()]], ["number", "shard"])
 
-    schema = "number bigint, row binary"
-    updates = spread(texts.mapInArrow(train, schema), ["number"]).mapInArrow(_add_rows, schema)
+    schema = "number bigint, shard binary"
+    shards = spread(texts.mapInArrow(train, schema), ["number"]).mapInArrow(_add_shards, schema)
     with dropping_shuffle_files(spark):
-        sums = updates.toArrow()
+        sums = b"".join(shard for _, shard in sorted(shards.collect()))
     shared.destroy()
-    update = np.zeros_like(model.weights)
-    for number, row in zip(sums["number"].to_pylist(), sums["row"]):
-        update.reshape(-1, update.shape[-1])[number] = np.frombuffer(row.as_buffer(), "f4")
-    update[:, :, :-1] /= options.damping + model.weights[:, :, -1:] + update[:, :, -1:]
+    update = np.frombuffer(sums, "f4").reshape(model.weights.shape).copy()
+    update[..., :-1] /= options.damping + model.weights[..., -1:] + update[..., -1:]
     return model.weights + update
 
 
-def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(np.float64)
     for batch in batches:
-        for number, row in zip(batch["number"].to_pylist(), batch["row"]):
-            sums[number] += np.frombuffer(row.as_buffer(), "f4")
-    for number, row in sums.items():
-        yield pa.record_batch([[number], [row.astype("f4").tobytes()]], ["number", "row"])
+        for number, shard in zip(batch["number"].to_pylist(), batch["shard"]):
+            sums[number] += np.frombuffer(shard.as_buffer(), "f4")
+    for number, shard in sums.items():
+        yield pa.record_batch([[number], [shard.astype("f4").tobytes()]], ["number", "shard"])
 
 
 def _score_listed(model: LanguageModel, docs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ level, by one small softmax each, times its share of the counts in its symbol.
 
 **Features** are the word before, the two words before, and the class of the second and of the third
 word before, skipping those between. Each feature is hashed, together with the class chosen so far,
-to one column of weights (Mikolov et al., 2011). With all weights 0 the model is the unigram model.
+to one row of weights (Mikolov et al., 2011). With all weights 0 the model is the unigram model.
 """
 
 from dataclasses import astuple, dataclass
@@ -23,29 +23,31 @@ N_FEATURES = 4
 END = ""
 
 _TOKENS_AT_ONCE = 1 << 13
+# Keeps every probability finite and above 0 in single precision.
+_MAX_LOGIT = 25.0
 
 
 @dataclass(frozen=True)
 class MaxEntOptions:
     """The shape of the model and the pace of its training.
 
-    There are ``fan_out ** depth`` symbols, and ``2 ** table_bits`` columns per feature and level.
-    A column that has been used n times takes steps of ``learning_rate / (damping + n)``.
+    There are ``fan_out ** depth`` symbols, and ``2 ** table_bits`` rows per feature and level.
+    A row that has been used n times takes steps of ``learning_rate / (damping + n)``.
     """
 
     fan_out: int = 16
     depth: int = 3
     table_bits: int = 14
     learning_rate: float = 8.0
-    damping: float = 100.0
+    damping: float = 30.0
 
     def __post_init__(self):
-        if self.fan_out < 2 or min(astuple(self)) <= 0:
-            raise ValueError(f"need a fan-out of at least 2 and positive settings: {self}")
+        if self.fan_out % 2 or min(astuple(self)) <= 0:
+            raise ValueError(f"need an even fan-out and positive settings: {self}")
 
     def zero_weights(self) -> np.ndarray:
-        """Per level and feature: a row of weights per choice, and a last row that counts uses."""
-        return np.zeros((self.depth, N_FEATURES, self.fan_out + 1, 1 << self.table_bits), "f4")
+        """Per level, feature and hash: a weight for each choice, then how often they were used."""
+        return np.zeros((self.depth, N_FEATURES, 1 << self.table_bits, self.fan_out + 1), "f4")
 
 
 @dataclass(frozen=True)
@@ -92,39 +94,40 @@ class MaxEnt:
     def __init__(
         self, options: MaxEntOptions, bounds: np.ndarray, masses: np.ndarray, weights: np.ndarray
     ):
-        self.options, self.bounds, self.weights = options, bounds, weights
+        self.options, self.bounds = options, bounds
+        self._tables, self._uses = weights[..., :-1].copy(), weights[..., -1].copy()
         self._priors = []
         for level in range(options.depth):
-            choices = masses.reshape(options.fan_out**level, options.fan_out, -1).sum(axis=2).T
-            with np.errstate(divide="ignore"):
-                shares = np.log(choices / np.maximum(choices.sum(axis=0), 1))
-            self._priors.append(np.ascontiguousarray(shares, "f4"))
+            choices = masses.reshape(options.fan_out**level, options.fan_out, -1).sum(axis=2)
+            totals = np.maximum(choices.sum(axis=1, keepdims=True), 1)
+            self._priors.append((choices / totals).astype("f4"))
+
+    @property
+    def weights(self) -> np.ndarray:
+        """The weights as they stand, in the form of ``MaxEntOptions.zero_weights``."""
+        return np.concatenate([self._tables, self._uses[..., None]], axis=-1)
 
     def log_probabilities(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of each token, and its natural log probability after the words before it."""
         symbols, contexts = self._events(tokens)
         logs = np.zeros(len(symbols))
         for batch, level in self._steps(len(symbols)):
-            _, logits, chosen = self._logits(symbols[batch], contexts[:, batch], level)
-            logs[batch] += logits[chosen] - np.log(np.exp(logits).sum(axis=0))
+            _, probabilities, chosen = self._softmax(symbols[batch], contexts[:, batch], level)
+            logs[batch] += np.log(probabilities[chosen])
         return symbols, logs
 
     def learn(self, tokens: Tokens) -> None:
-        """Follow the gradient of the log-likelihood, in small batches that touch few columns."""
+        """Follow the gradient of the log-likelihood, in small batches that touch few rows."""
         symbols, contexts = self._events(tokens)
         for batch, level in self._steps(len(symbols)):
-            columns, logits, chosen = self._logits(symbols[batch], contexts[:, batch], level)
-            gradient = np.exp(logits)
-            gradient /= -gradient.sum(axis=0)
-            gradient[chosen] += 1
-            for table, column in zip(self.weights[level], columns):
-                uses = np.bincount(column, minlength=table.shape[1]).astype("f4")
-                table[-1] += uses
-                pace = self.options.learning_rate / (self.options.damping + table[-1])
-                # A column that is used often in one batch must not overshoot.
-                steps = gradient * np.minimum(pace, 1 / np.maximum(uses, 1)).take(column)
-                for row, step in zip(table, steps):
-                    np.add.at(row, column, step)
+            rows, errors, chosen = self._softmax(symbols[batch], contexts[:, batch], level)
+            errors[chosen] -= 1
+            for table, uses, row in zip(self._tables[level], self._uses[level], rows):
+                in_batch = np.bincount(row, minlength=len(uses)).astype("f4")
+                uses += in_batch
+                # A row that is used often in one batch must not overshoot.
+                inertia = (self.options.damping + uses[row]) / self.options.learning_rate
+                _add_to_rows(table, row, errors / -np.maximum(inertia, in_batch[row])[:, None])
 
     def _steps(self, n_tokens: int):
         for start in range(0, n_tokens, _TOKENS_AT_ONCE):
@@ -140,14 +143,23 @@ class MaxEnt:
         features = [first, first + (second << 32), second // fan_out, third // fan_out]
         return symbols, np.stack([scramble(feature) for feature in features])
 
-    def _logits(self, symbols: np.ndarray, contexts: np.ndarray, level: int) -> tuple:
-        """The columns in use, a matrix of choices by tokens, and where in it the true ones are."""
+    def _softmax(self, symbols: np.ndarray, contexts: np.ndarray, level: int) -> tuple:
+        """The rows in use, each token's probability of each choice, and where the true ones are."""
         fan_out, depth = self.options.fan_out, self.options.depth
         parents, choices = np.divmod(symbols // fan_out ** (depth - 1 - level), fan_out)
         hashes = scramble(contexts + parents.astype(np.uint64))
-        columns = (hashes >> np.uint64(64 - self.options.table_bits)).astype(np.int64)
-        logits = self._priors[level].take(parents, axis=1)
-        for table, column in zip(self.weights[level], columns):
-            logits += table[:-1].take(column, axis=1)
-        logits -= logits.max(axis=0)
-        return columns, logits, (choices, np.arange(len(symbols)))
+        rows = (hashes >> np.uint64(64 - self.options.table_bits)).astype(np.int64)
+        logits = np.zeros((len(symbols), fan_out), "f4")
+        for table, row in zip(self._tables[level], rows):
+            logits += table.take(row, axis=0)
+        odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        odds *= self._priors[level].take(parents, axis=0)
+        odds /= (odds @ np.ones(fan_out, "f4"))[:, None]
+        return rows, odds, (np.arange(len(symbols)), choices)
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """``table[rows] += steps`` with repeats. Pairs viewed as complex numbers go twice as fast."""
+    width = table.shape[1] // 2
+    cells = (rows * width)[:, None] + np.arange(width)
+    np.add.at(table.view("c8").ravel(), cells.ravel(), steps.view("c8").ravel())
