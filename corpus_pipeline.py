@@ -1,8 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes what the one before it kept, and all but the last return the columns they were
-given. Any column may be null, rows may repeat, and an empty table stays empty. Where a stage changes
-a text it also corrects ``n_chars``.
+given. Any column may be null, rows may repeat, and an empty table stays empty. Where a stage
+changes a text it also corrects ``n_chars``.
 """
 
 from functools import partial
