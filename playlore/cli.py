@@ -17,11 +17,13 @@ from playlore.plans import (
     ingest,
     monitoring,
     preparation,
+    retraining,
     serving,
     training,
 )
 from playlore.queries.registry import QUERIES
 from playlore.session import build_session
+from playlore.sources.lines import Delivery
 from playlore.sources.schemas import SchemaError
 from playlore.sources.store import Store, StoreError, publish
 from playlore.sources.tables import read_location
@@ -55,6 +57,7 @@ JOBS: dict[str, Callable] = {
     "train": training.train_from_tables,
     "train-from-files": training.train_from_files,
     "train-from-ratings": training.train_from_ratings,
+    "retrain": retraining.retrain,
     "factors": training.write_factors,
     "compare": comparison.compare_on_listens,
     "compare-on-ratings": comparison.compare_on_ratings,
@@ -97,9 +100,10 @@ _OPTIONS = {
     "scale": {"type": parse_scale, "metavar": "LOW,HIGH"},
     "pace": {"type": Pace, "metavar": "INTERVAL"},
     "rating": {"choices": RATING_COLUMNS},
+    "plays_have_header": {"action": "store_true"},
     "query": {"choices": QUERIES},
 }
-_PLAIN_TYPES = {str: str, str | None: str, int: int, float: float}
+_PLAIN_TYPES = {str: str, str | None: str, Delivery: str, int: int, float: float}
 
 
 def build_parser() -> argparse.ArgumentParser:
