@@ -30,7 +30,7 @@ class FactorPredictor(Predictor):
 
     n_factors: int = 20
     regularisation: float = 0.1
-    tolerance: float = 0.01
+    tolerance: float = 0.006
     max_sweeps: int = 60
     seed: int = 0
 

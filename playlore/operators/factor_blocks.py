@@ -116,14 +116,16 @@ class HalfSweep:
             yield from (_parcel(target, "sent", ids, solved) for target in range(self.n_blocks))
 
     def _records(self, wanted: np.ndarray, parcels: list[tuple]) -> np.ndarray:
-        """The records of the wanted ids; before anything was sent, those that they start from."""
-        if not parcels:
+        """The wanted ids' records out of parcels; without any, those that they start from.
+
+        A block keeps no record of a split id, and never uses what is returned for it.
+        """
+        if not any(len(ids) for ids, _ in parcels):
             return self.rule.start(wanted)
         ids, values = map(np.concatenate, zip(*parcels))
-        records, order = np.zeros((len(wanted), self.rule.width)), np.argsort(wanted)
-        rows = order[np.searchsorted(wanted, ids, sorter=order)]
-        records[rows] = values.reshape(-1, self.rule.width)
-        return records
+        order = np.argsort(ids)
+        rows = order.take(np.searchsorted(ids, wanted, sorter=order), mode="clip")
+        return values.reshape(len(ids), -1)[rows].astype(np.float64)
 
 
 def _precision(kind: str) -> type:

@@ -11,6 +11,8 @@ from playlore.session import START_SETTINGS, configure
 
 pytest.register_assert_rewrite("tests.support")
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +20,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs never repay the optimising compiler.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.buffer.pageSize", "1m")
         .config(map=START_SETTINGS)
         .config("spark.sql.session.timeZone", "UTC")
