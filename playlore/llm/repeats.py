@@ -79,7 +79,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     Adds ``n_bytes`` before the cut, ``n_removed``, the number of maximal removed runs ``n_spans``,
     and the remaining bytes as ``kept``. These may hold parts of characters, which ``text`` lacks.
     """
-    per_doc = spans.groupBy(DOC_KEY).agg(F.expr("collect_list(array(start, stop)) AS spans"))
+    per_doc = spans.groupBy(DOC_KEY).agg(F.expr("collect_set(array(start, stop)) AS spans"))
     rows = keyed(docs).drop("text").join(per_doc, DOC_KEY, "left")
     data = F.expr("coalesce(binary(string(row.text)), X'')")
     is_cut = F.col("spans").isNotNull()

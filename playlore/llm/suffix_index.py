@@ -16,8 +16,9 @@ Equal prefixes are folded into one entry, so a passage in most documents weighs
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from uuid import uuid4
 
 import numpy as np
@@ -31,6 +32,7 @@ from playlore.operators.joins import shuffle_partitions
 from playlore.scratch import materialize, new_location
 from playlore.session import configure, dropping_shuffle_files
 from playlore.sources import files
+from playlore.sources.store import Append, Store
 
 # An anchor with the windows that elected it: these start from ``most_lead`` to ``least_lead``
 # bytes before it.
@@ -49,32 +51,52 @@ class Level:
     """
 
     n_batches: int
+    folder: str
     entries: DataFrame
-    location: str
 
 
 class SuffixIndex:
     """The levels over all documents added so far, and the matches found between them.
 
-    The index lives in scratch tables. ``depth`` and ``n_buckets`` affect only its cost.
+    An index with a ``location`` is opened again from there, and otherwise lives in scratch tables.
+    Each batch is committed in one step. Adding documents again, as after a stop, costs time but
+    changes no result; nor do ``depth`` and ``n_buckets``, which an index keeps from its start.
     """
 
     def __init__(
-        self, spark: SparkSession, min_length: int, depth: int = 48, n_buckets: int | None = None
+        self,
+        spark: SparkSession,
+        min_length: int,
+        location: str | None = None,
+        depth: int = 48,
+        n_buckets: int | None = None,
     ):
         if min(min_length, depth) < 1:
             raise ValueError(f"min_length and depth must be positive, not {min_length}, {depth}")
         self.spark = configure(spark)
+        self._no_matches = spark.createDataFrame([], PLACE_SCHEMA).limit(0)
+        system, path = files.resolve(spark, location or new_location(spark, "suffix-index"))
+        self._store = Store(spark, system.makeQualified(path).toString())
+        if not self._store.exists:
+            self._store.commit(
+                {},
+                min_length=min_length,
+                depth=min(depth, (min_length + 1) // 2),
+                n_buckets=n_buckets or shuffle_partitions(self._no_matches),
+                levels=[],
+            )
+        saved = self._store.properties
+        if saved["min_length"] != min_length:
+            raise ValueError(f"the index at {location} has min_length {saved['min_length']}")
         self.min_length = min_length
-        self.depth = min(depth, (min_length + 1) // 2)
-        self.levels: list[Level] = []
-        self._matches = [spark.createDataFrame([], PLACE_SCHEMA).limit(0)]
-        self._n_buckets = n_buckets or shuffle_partitions(self._matches[0])
+        self.depth, self._n_buckets = saved["depth"], saved["n_buckets"]
+        self.levels = [self._open(*level) for level in saved["levels"]]
+        self._own_folders: set[str] = set()
 
     @property
     def matches(self) -> DataFrame:
         """The ``PLACE`` of every anchor whose prefix also starts at another anchor."""
-        return reduce(DataFrame.unionByName, self._matches)
+        return self._store.read("matches") if self.levels else self._no_matches
 
     def add(self, docs: DataFrame, n_batches: int = 1) -> "SuffixIndex":
         """Index more documents. They are read once, and sorted in ``n_batches`` equal batches."""
@@ -89,13 +111,13 @@ class SuffixIndex:
         stored = self.spark.read.schema(suffixes.schema).parquet(location)
         for batch in range(n_batches):
             self._add_batch(stored.where(F.col("batch") == batch))
-        self._discard(location)
+        self._delete(location)
         return self
 
     def _add_batch(self, suffixes: DataFrame) -> None:
         only_place = F.when(F.count("*") == 1, F.struct(*(F.min(c).alias(c) for c in PLACE)))
         entries = suffixes.groupBy("prefix").agg(only_place.alias("place"))
-        fresh = self._store(entries.repartition(self._n_buckets, "prefix"), 1)
+        fresh = self._write(entries.repartition(self._n_buckets, "prefix"), 1)
 
         repeated = fresh.entries.where("place IS NULL")
         for level in self.levels:
@@ -104,11 +126,20 @@ class SuffixIndex:
         repeated = materialize(repeated)
         earlier = repeated.where("place IS NOT NULL").select("place.*")
         new = suffixes.join(repeated, "prefix", "left_semi").select(PLACE)
-        self._matches.append(materialize(earlier.unionByName(new)))
 
-        while self.levels and self.levels[-1].n_batches == fresh.n_batches:
-            fresh = self._merge(self.levels.pop(), fresh)
-        self.levels.append(fresh)
+        levels = list(self.levels)
+        while levels and levels[-1].n_batches == fresh.n_batches:
+            fresh = self._merge(levels.pop(), fresh)
+        levels.append(fresh)
+        self._store.commit(
+            {"matches": Append(earlier.unionByName(new))},
+            levels=[(level.n_batches, level.folder) for level in levels],
+        )
+        self.levels = levels
+        # Levels from earlier runs stay in place for whoever still reads them.
+        for folder in self._own_folders - {level.folder for level in levels}:
+            self._delete(f"{self._store.location}/{folder}")
+            self._own_folders.remove(folder)
 
     def _merge(self, older: Level, newer: Level) -> Level:
         left = older.entries.selectExpr("prefix", "struct(place) AS older")
@@ -116,22 +147,37 @@ class SuffixIndex:
         merged = left.join(right.hint("merge"), "prefix", "full").selectExpr(
             "prefix", "if(older IS NULL OR newer IS NULL, nvl(older, newer).place, NULL) AS place"
         )
-        level = self._store(merged, older.n_batches + newer.n_batches)
-        self._discard(older.location)
-        self._discard(newer.location)
-        return level
+        return self._write(merged, older.n_batches + newer.n_batches)
 
-    def _store(self, entries: DataFrame, n_batches: int) -> Level:
-        name, location = f"suffix_level_{uuid4().hex}", new_location(self.spark, "level")
+    def _write(self, entries: DataFrame, n_batches: int) -> Level:
+        folder = f"levels/{uuid4().hex}"
         writer = entries.write.bucketBy(self._n_buckets, "prefix").sortBy("prefix")
-        with dropping_shuffle_files(self.spark):
-            writer.saveAsTable(name, "parquet", path=location, compression="zstd")
-        # A scan learns about buckets only from the catalog, and needs the entry no longer after.
-        level = Level(n_batches, self.spark.table(name), location)
-        self.spark.sql(f"DROP TABLE {name}")
-        return level
-
-    def _discard(self, own_location: str) -> None:
+        with dropping_shuffle_files(self.spark), self._table_name() as name:
+            path = f"{self._store.location}/{folder}"
+            writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+        self._own_folders.add(folder)
+        return self._open(n_batches, folder)
+
+    def _open(self, n_batches: int, folder: str) -> Level:
+        with self._table_name() as name:
+            self.spark.sql(
+                f"""CREATE TABLE {name} (prefix binary, place struct<{PLACE_SCHEMA}>) USING parquet
+                    CLUSTERED BY (prefix) SORTED BY (prefix) INTO {self._n_buckets:d} BUCKETS
+                    LOCATION {{path}}""",
+                path=f"{self._store.location}/{folder}",
+            )
+            return Level(n_batches, folder, self.spark.table(name))
+
+    @contextmanager
+    def _table_name(self) -> Iterator[str]:
+        """A plan learns about buckets only from the catalog, and then needs the entry no longer."""
+        name = f"suffix_level_{uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _delete(self, own_location: str) -> None:
         system, path = files.resolve(self.spark, own_location)
         system.delete(path, True)
 

@@ -44,15 +44,16 @@ def test_passages_and_odd_rows(spark):
     assert [left[key] for key in (0, 4, 5, 8)] == ["<>", "123", "", None]
 
 
-def test_levels_merge_geometrically_and_common_prefixes_take_rounds(spark):
+def test_levels_merge_geometrically_and_common_prefixes_take_rounds(spark, tmp_path):
     draw, shared = random.Random(0), prose(0, 12)
 
     def noise():
         return "".join(draw.choices("ab\0", k=draw.randint(0, 40)))
 
     rows = [(key, noise() + shared[: draw.choice([14, 17, 60])] + noise()) for key in range(150)]
-    index, sizes = SuffixIndex(spark, min_length=20, depth=4, n_buckets=3), []
+    sizes = []
     for start in range(0, 150, 50):
+        index = SuffixIndex(spark, 20, str(tmp_path / "an index"), depth=4, n_buckets=3)
         index.add(texts_table(spark, rows[start : start + 50]))
         sizes.append([level.n_batches for level in index.levels])
     assert sizes == [[1], [2], [2, 1]]
