@@ -21,18 +21,20 @@ from playlore.llm.arrays import lists_of, matrix_of
 from playlore.llm.curves import Curves, on_sphere
 from playlore.llm.exact_search import search_exactly
 from playlore.llm.prefix_sums import with_totals_before
-from playlore.llm.vectors import SearchInput, best_per_query, inner_products, prepare
-from playlore.operators.joins import lookup, spread
+from playlore.llm.vectors import (
+    PAIRS_AT_ONCE,
+    SearchInput,
+    best_per_query,
+    inner_products,
+    prepare,
+    visit_blocks,
+)
 from playlore.scratch import keep_result, materialize
 
 logger = logging.getLogger(__name__)
 
-# A task holds one page of items and one group of queries, each with at most this many components.
-PAGE_COMPONENTS = 1 << 20
 # The curves are centred and scaled on this many items.
 FIT_SAMPLE_SIZE = 2048
-_PAIRS_AT_ONCE = 1 << 20
-_PAGE = ["curve", "page"]
 
 
 def approximate_top_k(
@@ -100,29 +102,20 @@ def search_windows(
     given: SearchInput, places: DataFrame, reach: int, max_rows: int | None = None
 ) -> DataFrame:
     """Rerank the items within ``reach`` places of each query, and the rest of their pages."""
-    k, max_rows = given.k, max_rows or max(PAGE_COMPONENTS // given.dimension, 1)
+    k, max_rows = given.k, max_rows or given.block_size
     size = min(reach, max_rows)
     first, last = f"greatest(place - {reach}, 0)", f"least(place + {reach}, {given.n_items - 1})"
     visits = places.where("is_query").selectExpr(
         "curve", "id", f"explode(sequence({first} DIV {size}, {last} DIV {size})) AS page"
     )
-    # A page that many queries visit is copied, and they share out the copies.
-    loads = materialize(visits.groupBy(_PAGE).agg(F.expr(f"ceil(count(*) / {max_rows}) AS n")))
-    visits = lookup(visits, loads, _PAGE).withColumn("copy", F.expr("pmod(xxhash64(id), n)"))
     members = places.where("NOT is_query").selectExpr("curve", "id", f"place DIV {size} AS page")
-    members = members.join(loads, _PAGE).withColumn("copy", F.expr("explode(sequence(0, n - 1))"))
 
     def rerank(queries: pa.Table, items: pa.Table) -> pa.Table:
         return _best_in_page(queries, items, k)
 
-    def grouped(rows: DataFrame, vectors: DataFrame):
-        tile = [*_PAGE, "copy"]
-        # Aliases give each side columns of its own, although both come from one table.
-        columns = [F.col(name).alias(name) for name in (*tile, "id", "vector")]
-        return spread(rows.join(vectors, "id").select(columns), tile).groupBy(tile)
-
-    tiles = grouped(visits, given.queries).cogroup(grouped(members, given.items))
-    found = tiles.applyInArrow(rerank, "query_id bigint, vec_id bigint, score double")
+    visits, members = visits.join(given.queries, "id"), members.join(given.items, "id")
+    schema = "query_id bigint, vec_id bigint, score double"
+    found = visit_blocks(visits, members, ["curve", "page"], max_rows, rerank, schema)
     return best_per_query(found, k)
 
 
@@ -137,7 +130,7 @@ def _best_in_page(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     if len(queries) and len(items):
         ids, vectors = items["id"].to_numpy(), matrix_of(items["vector"]).astype(float)
         longest = np.linalg.norm(vectors, axis=1).max()
-        for batch in queries.to_batches(max(_PAIRS_AT_ONCE // len(items), 1)):
+        for batch in queries.to_batches(max(PAIRS_AT_ONCE // len(items), 1)):
             askers, asked = batch["id"].to_numpy(), matrix_of(batch["vector"]).astype(float)
             # A matrix product rounds unevenly; whatever comes near the k-th is scored again.
             rough, is_other = asked @ vectors.T, askers[:, None] != ids
@@ -145,7 +138,7 @@ def _best_in_page(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
             bar = np.partition(np.where(is_other, rough, -np.inf), -n_kept, axis=1)[:, -n_kept]
             bar = bar - 1e-12 * longest * np.linalg.norm(asked, axis=1)
             row, column = np.nonzero((rough >= bar[:, None]) & is_other)
-            for start in range(0, len(row), step := max(_PAIRS_AT_ONCE // asked.shape[1], 1)):
+            for start in range(0, len(row), step := max(PAIRS_AT_ONCE // asked.shape[1], 1)):
                 a, b = row[start : start + step], column[start : start + step]
                 found.append((askers[a], ids[b], inner_products(asked[a], vectors[b])))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])

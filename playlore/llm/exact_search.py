@@ -16,19 +16,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playlore.llm.arrays import binary_array, flat_bytes, lists_of, matrix_of
-from playlore.llm.vectors import SearchInput, best_per_query, inner_products, prepare
-from playlore.operators.joins import spread
+from playlore.llm.vectors import (
+    PAIRS_AT_ONCE,
+    SearchInput,
+    best_per_query,
+    in_tiles,
+    inner_products,
+    prepare,
+    visit_blocks,
+)
 from playlore.operators.ranking import top_per_group
 from playlore.scratch import materialize
 
-# A task holds one block of queries and one of items, each with about this many components at most.
-BLOCK_COMPONENTS = 1 << 20
-# Bounds are computed for this many pairs of a query and an item at a time.
-_PAIRS_AT_ONCE = 1 << 20
+_BOUNDS = pa.schema(
+    dict(id=pa.int64(), block=pa.int64(), upper=pa.float64(), lowers=pa.list_(pa.float64()))
+)
 
 
 def exact_top_k(
@@ -49,7 +57,7 @@ def search_exactly(given: SearchInput, bits: int = 8, block_size: int | None = N
     if not given.n_queries or not given.n_items:
         return given.no_results(given.score_type)
     context = given.items.sparkSession.sparkContext
-    block_size = block_size or max(BLOCK_COMPONENTS // given.dimension, 1)
+    block_size = block_size or given.block_size
     n_blocks = max(math.ceil(given.n_items / block_size), context.defaultParallelism)
     marks = context.broadcast(_cell_marks(given, 1 << bits))
 
@@ -67,7 +75,8 @@ def search_exactly(given: SearchInput, bits: int = 8, block_size: int | None = N
     )
     file = materialize(file)
     bounds = materialize(_scan(given, file, marks, n_blocks, block_size))
-    return best_per_query(_refine(given, file, marks, _visits(bounds, given.k)), given.k)
+    visits = materialize(_visits(bounds, given.k))
+    return best_per_query(_refine(given, file, marks, visits, block_size), given.k)
 
 
 def _cell_marks(given: SearchInput, n_cells: int) -> np.ndarray:
@@ -80,26 +89,22 @@ def _cell_marks(given: SearchInput, n_cells: int) -> np.ndarray:
     return np.array([[low, *inner, high] for _, low, inner, high in sorted(summary.collect())])
 
 
-def _scan(given: SearchInput, file: DataFrame, marks, n_blocks: int, block_size: int) -> DataFrame:
+def _scan(
+    given: SearchInput, file: DataFrame, marks: Broadcast, n_blocks: int, block_size: int
+) -> DataFrame:
     """Per query and block: the highest upper bound, and the k highest lower bounds."""
     k = given.k
 
     def scan(queries: pa.Table, items: pa.Table) -> pa.Table:
-        found = [pa.schema(schema).empty_table()]
+        found = [_BOUNDS.empty_table()]
         for asked, lower, upper in _bounds(queries, items, marks.value):
             n_kept = min(k, len(items))
             lowers = lists_of(np.partition(lower, -n_kept, axis=1)[:, -n_kept:])
             block = np.full(len(asked), items["block"][0].as_py())
-            found.append(pa.table([asked["id"], block, upper.max(axis=1), lowers], list(schema)))
+            found.append(pa.table([asked["id"], block, upper.max(axis=1), lowers], _BOUNDS.names))
         return pa.concat_tables(found)
 
-    schema = {
-        "id": pa.int64(),
-        "block": pa.int64(),
-        "upper": pa.float64(),
-        "lowers": pa.list_(pa.float64()),
-    }
-    n_batches, tile = math.ceil(given.n_queries / block_size), ["batch", "block"]
+    n_batches = math.ceil(given.n_queries / block_size)
     queries = given.queries.selectExpr(
         f"pmod(xxhash64(id), {n_batches}) AS batch",
         f"explode(sequence(0L, {n_blocks - 1}L)) AS block",
@@ -108,8 +113,7 @@ def _scan(given: SearchInput, file: DataFrame, marks, n_blocks: int, block_size:
     items = file.selectExpr(
         f"explode(sequence(0L, {n_batches - 1}L)) AS batch", "block", "id", "cells"
     )
-    tiles = spread(queries, tile).groupBy(tile).cogroup(spread(items, tile).groupBy(tile))
-    return tiles.applyInArrow(scan, "id bigint, block bigint, upper double, lowers array<double>")
+    return in_tiles(queries, items, ["batch", "block"], scan, from_arrow_schema(_BOUNDS))
 
 
 def _visits(bounds: DataFrame, k: int) -> DataFrame:
@@ -120,39 +124,25 @@ def _visits(bounds: DataFrame, k: int) -> DataFrame:
     return floored.where("upper >= floor").select("id", "block", "floor")
 
 
-def _refine(given: SearchInput, file: DataFrame, marks, visits: DataFrame) -> DataFrame:
+def _refine(
+    given: SearchInput, file: DataFrame, marks: Broadcast, visits: DataFrame, block_size: int
+) -> DataFrame:
     """``query_id, vec_id, score``: each visit's best k by exact score."""
-    k, number = given.k, np.int64 if given.score_type == "bigint" else np.float64
-
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for items, queries in _with_their_block(batches):
-            ids, vectors = items["id"].to_numpy(), matrix_of(items["vector"])
-            for asked, _, upper in _bounds(queries, items, marks.value):
-                exact = matrix_of(asked["vector"]).astype(number)
-                rows = zip(exact, upper, asked["floor"].to_numpy())
-                found, scores = zip(*(_read_in_bound_order(*row, ids, vectors, k) for row in rows))
-                askers = asked["id"].to_numpy().repeat(list(map(len, found)))
-                columns = [askers, np.concatenate(found), np.concatenate(scores)]
-                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
-    # A block's items come first, and any number of visitors stream past them.
-    rows = file.unionByName(visits.join(given.queries, "id"), allowMissingColumns=True)
-    rows = spread(rows, ["block"]).sortWithinPartitions("block", F.isnull("cells"))
-    return rows.mapInArrow(refine, f"query_id bigint, vec_id bigint, score {given.score_type}")
-
-
-def _with_their_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table]]:
-    block, items = None, []
-    for batch in batches:
-        for number, first, size in zip(*np.unique(batch["block"], True, return_counts=True)):
-            if number != block:
-                block, items = number, []
-            rows = batch.slice(first, size)
-            n_items = size - rows["cells"].null_count
-            if n_items:
-                items.append(rows.slice(0, n_items))
-            if n_items < size:
-                yield pa.Table.from_batches(items), pa.Table.from_batches([rows.slice(n_items)])
+    k, number = given.k, pa.int64() if given.score_type == "bigint" else pa.float64()
+    schema = pa.schema(dict(query_id=pa.int64(), vec_id=pa.int64(), score=number))
+
+    def refine(queries: pa.Table, items: pa.Table) -> pa.Table:
+        ids, vectors, lists = items["id"].to_numpy(), matrix_of(items["vector"]), []
+        for asked, _, upper in _bounds(queries, items, marks.value):
+            exact = matrix_of(asked["vector"]).astype(number.to_pandas_dtype())
+            rows = zip(exact, upper, asked["floor"].to_numpy())
+            found, scores = zip(*(_read_in_bound_order(*row, ids, vectors, k) for row in rows))
+            askers = asked["id"].to_numpy().repeat(list(map(len, found)))
+            lists.append(pa.table([askers, *map(np.concatenate, (found, scores))], schema=schema))
+        return pa.concat_tables(lists)
+
+    visitors = visits.join(given.queries, "id")
+    return visit_blocks(visitors, file, ["block"], block_size, refine, from_arrow_schema(schema))
 
 
 def _bounds(queries: pa.Table, items: pa.Table, marks: np.ndarray) -> Iterator[tuple]:
@@ -164,7 +154,7 @@ def _bounds(queries: pa.Table, items: pa.Table, marks: np.ndarray) -> Iterator[t
     low, high = marks[axes, cells], marks[axes, cells + 1]
     # The cells are widened by far more than rounding can move a sum.
     centres, radii = (high + low) / 2, (high - low) / 2 + 1e-10 * (abs(high) + abs(low))
-    step = max(_PAIRS_AT_ONCE // len(items), 1)
+    step = max(PAIRS_AT_ONCE // len(items), 1)
     for first in range(0, len(queries), step):
         asked = queries.slice(first, step)
         vectors = matrix_of(asked["vector"]).astype(np.float64)

@@ -8,17 +8,28 @@ A row takes no part if its id or vector is null, or a component is null or not f
 id count once, with the smallest of their vectors. Shorter vectors are filled up with zeros.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from playlore.operators.joins import lookup, spread
 from playlore.operators.ranking import top_per_group
 from playlore.scratch import materialize
 from playlore.session import concurrently, configure
 
+# A task holds one block of queries and one of items, each with about this many components at most.
+BLOCK_COMPONENTS = 1 << 20
+# It works on this many pairs of a query and an item at a time.
+PAIRS_AT_ONCE = 1 << 20
+
+# What a task makes of one block of queries and one of items.
+TileTask = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class SearchInput:
@@ -31,6 +42,11 @@ class SearchInput:
     dimension: int
     k: int
 
+    @property
+    def block_size(self) -> int:
+        """The number of vectors that make a block."""
+        return max(BLOCK_COMPONENTS // self.dimension, 1)
+
     @property
     def score_type(self) -> str:
         """Whole numbers are scored as such, all others in double precision."""
@@ -72,6 +88,26 @@ def prepare(queries: DataFrame, items: DataFrame, k: int) -> SearchInput:
     return SearchInput(queries, items, queries.count(), items.count(), dimension, k)
 
 
+def in_tiles(
+    queries: DataFrame, items: DataFrame, tile: list[str], task: TileTask, schema: str
+) -> DataFrame:
+    """Run a task on the queries and the items that agree in the columns ``tile``."""
+    # Aliases give the items columns of their own, even if both sides come from one table.
+    items = items.select([F.col(name).alias(name) for name in items.columns])
+    tiles = spread(queries, tile).groupBy(tile).cogroup(spread(items, tile).groupBy(tile))
+    return tiles.applyInArrow(task, schema)
+
+
+def visit_blocks(
+    visits: DataFrame, items: DataFrame, block: list[str], limit: int, task: TileTask, schema: str
+) -> DataFrame:
+    """``in_tiles``, but a block is copied until no copy has much over ``limit`` visits."""
+    loads = materialize(visits.groupBy(block).agg(F.expr(f"ceil(count(*) / {limit:d}) AS n")))
+    visits = lookup(visits, loads, block).withColumn("copy", F.expr("pmod(hash(id), n)"))
+    items = items.join(loads, block).withColumn("copy", F.expr("explode(sequence(0, n - 1))"))
+    return in_tiles(visits, items, [*block, "copy"], task, schema)
+
+
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row, summed in the order of the components, so that equal vectors tie exactly."""
     return np.cumsum(left * right, axis=-1)[..., -1]
