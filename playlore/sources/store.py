@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from playlore.operators.ranking import first_per_key
 from playlore.scratch import materialize
-from playlore.session import concurrently
+from playlore.session import concurrently, dropping_shuffle_files
 from playlore.sources import files
 
 # A table, or each of its buckets, consists of at most this many folders; then some are folded.
@@ -148,7 +148,8 @@ class Store:
                 del self._written[location]
 
     def _commit(self, kept: dict, changes: Mapping[str, Change], properties: dict) -> "Store":
-        written = concurrently(self.spark, lambda name: self._write(name, changes[name]), changes)
+        with dropping_shuffle_files(self.spark):
+            written = concurrently(self.spark, lambda item: self._write(*item), changes.items())
         manifest = {
             "tables": kept["tables"] | dict(zip(changes, written)),
             "properties": kept["properties"] | properties,
