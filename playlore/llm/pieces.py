@@ -43,6 +43,11 @@ class PieceTokenizer:
         """
         return self._column(PieceCodec.decode, "string", ids)
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """``token_ids``, and as ``round_trip`` whether they decode to the text, from one worker."""
+        schema = "token_ids array<int>, round_trip boolean"
+        return self._column(PieceCodec.encode_checked, schema, text)
+
     def _column(self, method, result_type: str, argument: Column | str) -> Column:
         shared = self._shared
 
@@ -90,6 +95,12 @@ class PieceCodec:
         texts = (data[a:b].tobytes().decode(errors="replace") for a, b in zip(starts, stops))
         return pa.array(texts, pa.string())
 
+    def encode_checked(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, and whether decoding gives it back."""
+        ids = self.encode(texts)
+        is_same = pc.equal(self.decode(ids), texts.fill_null(""))
+        return pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trip"])
+
     def _encode_chunk(self, texts: pa.Array) -> pa.Array:
         """Cut the texts where no piece can reach across, and index each new stretch once."""
         marked = map(self._normalize, texts.fill_null("").to_pylist())

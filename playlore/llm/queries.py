@@ -101,11 +101,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     tokenizer = PieceTokenizer(spark, tokenizer_file(PIECE_MODEL_FILE))
-    docs = read(spark, sf_dir, "documents").select("doc_id", whole_text().alias("text"))
-    return docs.withColumn("token_ids", tokenizer.encode("text")).select(
-        *("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids"),
-        (tokenizer.decode("token_ids") == F.col("text")).alias("round_trip"),
-    )
+    docs = read(spark, sf_dir, "documents")
+    encoded = docs.select("doc_id", tokenizer.encode_checked("text").alias("pieces"))
+    return encoded.selectExpr("doc_id", "bigint(size(pieces.token_ids)) AS n_tokens", "pieces.*")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
