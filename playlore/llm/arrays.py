@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 # Tasks work on about this many bytes of text at a time, or on one text if that is longer.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -39,7 +39,7 @@ SUFFIX_LANGUAGES = {
 }
 
 _LEVELS = ("suffix", "domain", "host")
-_VERDICT_SCHEMA = "language string, confidence double, accepted boolean, text_language string"
+_RESULT_SCHEMA = "language string, confidence double, accepted boolean, text_language string"
 
 
 def page_evidence() -> list[Column]:
@@ -97,15 +97,15 @@ def identify_languages(
 
     fuse = partial(_fuse, languages, by_claim, min_confidence)
 
-    def verdict(logs: pa.Array, around: pa.Array, suffix: pa.Array, claim: pa.Array) -> pa.Array:
+    def decide(logs: pa.Array, around: pa.Array, suffix: pa.Array, claim: pa.Array) -> pa.Array:
         return fuse(matrix_of(logs), matrix_of(around), suffix.to_pylist(), claim.to_numpy())
 
     around = F.coalesce("around", F.array_repeat(F.lit(0.0), len(_LEVELS) * len(languages)))
     judged = lookup(rows, hosts, ["host"], "left").withColumn(
-        "verdict", F.arrow_udf(verdict, _VERDICT_SCHEMA)("logs", around, "suffix", "claim")
+        "result", F.arrow_udf(decide, _RESULT_SCHEMA)("logs", around, "suffix", "claim")
     )
-    names = judged.schema["verdict"].dataType.names
-    return unpacked(judged, {name: F.col("verdict")[name] for name in names})
+    names = judged.schema["result"].dataType.names
+    return unpacked(judged, {name: F.col("result")[name] for name in names})
 
 
 def keep_identified(

@@ -87,10 +87,12 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, offsets = _trigrams(batch["text"])
-        languages = batch["language"].to_numpy()[owners_of(offsets)]
-        counted = np.unique(languages << HASH_BITS | hashes, return_counts=True)
-        yield pa.record_batch(list(counted), ["cell", "n"])
+        languages = batch["language"].to_numpy()
+        for texts in chunks(batch["text"], _CHUNK_BYTES):
+            hashes, offsets = _trigrams(texts)
+            cells = languages[owners_of(offsets)] << HASH_BITS | hashes
+            yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "n"])
+            languages = languages[len(texts) :]
 
 
 def _sum_ratios(texts: pa.Array, log_ratios: np.ndarray) -> np.ndarray:

@@ -20,11 +20,11 @@ from playlore.llm.arrays import ranges, windows
 from playlore.llm.piece_model import PieceModel
 
 # Text is indexed in slabs of this many bytes, so memory does not depend on its length.
-SLAB_BYTES = 1 << 18
+SLAB_BYTES = 1 << 17
 # What a unigram model scores an unknown character below its worst piece.
 UNKNOWN_PENALTY = 10.0
 
-_VERDICT_CACHE_SIZE = 1 << 19
+_MAX_TESTED_PAIRS = 1 << 18
 _EDGES_AT_ONCE = 1 << 16
 _UNREACHED = -1
 
@@ -61,7 +61,7 @@ class Lattice:
             np.array([piece.ljust(self._depth, fill) for piece in model.pieces], f"S{self._depth}")
             for fill in (b"\x00", b"\xff")
         )
-        self._verdicts: dict[int, bool] = {}
+        self._tested: dict[int, bool] = {}
 
     def best_cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces of all texts, and the offsets between those pieces in ``data``.
@@ -123,16 +123,16 @@ class Lattice:
                     best[stop], last_piece[stop], last_start[stop] = score, piece, start
 
     def _relax_merges(self, edges, is_start: bytes, last_piece: array, last_start: array) -> None:
-        verdicts, n_ids = self._verdicts, len(self._model.scores)
+        tested, n_ids = self._tested, len(self._model.scores)
         for run in edges:
-            if len(verdicts) > _VERDICT_CACHE_SIZE:
-                verdicts.clear()
+            if len(tested) > _MAX_TESTED_PAIRS:
+                tested.clear()
             for start, stop, piece in run:
                 if last_piece[stop] == _UNREACHED:
                     before = _UNREACHED if is_start[start] else last_piece[start]
-                    follows = verdicts.get(pair := before * n_ids + piece)
+                    follows = tested.get(pair := before * n_ids + piece)
                     if follows is None:
-                        follows = verdicts[pair] = self._may_follow(before, piece)
+                        follows = tested[pair] = self._may_follow(before, piece)
                     if follows:
                         last_piece[stop], last_start[stop] = piece, start
 

@@ -19,7 +19,7 @@ from playlore.llm.piece_model import SPACE_MARK, parse_model
 from playlore.session import configure
 
 # A worker remembers the ids of the first stretches that it meets, up to this many bytes of them.
-REMEMBERED_BYTES = 1 << 22
+REMEMBERED_BYTES = 2_000_000
 
 _ID_LIST = pa.list_(pa.int32())
 
