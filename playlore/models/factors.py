@@ -63,7 +63,7 @@ class NMF(FactorPredictor):
     n_factors: int = 15
     regularisation: float = 0.03
     # Whole ratings are fitted here, which are several times larger than their deviations.
-    tolerance: float = 0.004
+    tolerance: float = 0.0025
 
     def learn(self, matrix: RatingMatrix) -> Learned:
         rule = NonNegativeRidge(self.n_factors, self.regularisation, self.seed)
