@@ -161,6 +161,8 @@ def _trained_weights(model: LanguageModel, texts: DataFrame) -> np.ndarray:
     with dropping_shuffle_files(spark):
         sums = b"".join(shard for _, shard in sorted(shards.collect()))
     shared.destroy()
+    if not sums:
+        return model.weights
     update = np.frombuffer(sums, "f4").reshape(model.weights.shape).copy()
     update[..., :-1] /= options.damping + model.weights[..., -1:] + update[..., -1:]
     return model.weights + update
