@@ -1,16 +1,26 @@
-"""Regularised user and item biases, fitted by alternating least squares (Koren, 2010)."""
+"""Regularised user and item biases, fitted by alternating least squares (Koren, 2010).
 
+The ratings are shuffled twice, into a layout by user and one by item, and stay there for all
+sweeps. Only biases and partial sums travel. A hit song or a very active user lies in several
+pieces, each of which gets a copy of its bias, so the layout never changes a result.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlore.operators.joins import lookup
-from playlore.operators.matrix import OTHER_SIDE, SIDES, RatingMatrix
+from playlore.operators.joins import lookup, spread
+from playlore.operators.matrix import NUMBERED_PAIR, SIDES, RatingMatrix
 from playlore.scratch import materialize
+from playlore.session import concurrently
 
 # Sweeps between two written tables; a lost executor costs no more than these.
 SWEEPS_PER_CHECKPOINT = 5
+# An id with more ratings than this is laid out in pieces of about this size.
+MAX_PIECE_SIZE = 250_000
 
 
 @dataclass(frozen=True)
@@ -26,29 +36,67 @@ class BiasOptions:
             raise ValueError(f"need at least one sweep and no negative damping: {self}")
 
 
+class Layout:
+    """Each rating's ``gap`` to the mean, cached in partitions by the ids of one side.
+
+    Partitions that are lost with an executor are rebuilt from the matrix's stored cells.
+    """
+
+    def __init__(self, matrix: RatingMatrix, side: str):
+        self.side, self.keys = side, [f"{side}_no"]
+        cells = matrix.cells.select(
+            *NUMBERED_PAIR,
+            *(F.expr(f"ceil({each}_count / {MAX_PIECE_SIZE}) AS {each}_pieces") for each in SIDES),
+            (F.col("rating") - matrix.mean).alias("gap"),
+        )
+        split_ids = matrix.ids[side].where(f"{side}_count > {MAX_PIECE_SIZE}")
+        if matrix.size > MAX_PIECE_SIZE and not split_ids.isEmpty():
+            cells = cells.selectExpr("*", f"pmod(xxhash64(user_no, item_no), {side}_pieces) piece")
+            self.keys.append("piece")
+        self.cells = spread(cells, self.keys).persist()
+        # The planner relies on the partitioning of a cached table only once that is filled.
+        self.cells.write.format("noop").mode("append").save()
+
+    def less(self, biases: DataFrame) -> DataFrame:
+        """The cells, where they lie, with this side's biases taken off their gaps."""
+        if "piece" in self.keys:
+            biases = biases.selectExpr("*", f"explode(sequence(0, {self.side}_pieces - 1)) piece")
+        biases = biases.select(*self.keys, f"{self.side}_bias").hint("shuffle_hash")
+        gap = F.col("gap") - F.col(f"{self.side}_bias")
+        return self.cells.join(biases, self.keys).withColumn("gap", gap)
+
+
+@contextmanager
+def laid_out(matrix: RatingMatrix) -> Iterator[list[Layout]]:
+    """The layouts by user and by item, which are freed when the block ends."""
+    layouts = concurrently(matrix.spark, lambda side: Layout(matrix, side), SIDES)
+    try:
+        yield layouts
+    finally:
+        for layout in layouts:
+            layout.cells.unpersist()
+
+
+def damped_means(cells: DataFrame, side: str, damping: float) -> DataFrame:
+    """Each id's mean gap as ``<side>_bias``, counting ``damping`` further gaps of 0."""
+    bias = F.expr(f"sum(gap) / ({damping}D + count(*)) AS {side}_bias")
+    return cells.groupBy(f"{side}_no").agg(bias, F.max(f"{side}_pieces").alias(f"{side}_pieces"))
+
+
 def fit_biases(matrix: RatingMatrix, options: BiasOptions) -> dict[str, DataFrame]:
     """Return ``<side>_no, <side>_bias`` for both sides.
 
     Biases start at 0. Each sweep solves the items given the users, then the users given the items.
     """
-    cells = matrix.cells.select("user_no", "item_no", (F.col("rating") - matrix.mean).alias("gap"))
-
-    def solve(side: str, damping: float, fixed: DataFrame | None) -> DataFrame:
-        other = OTHER_SIDE[side]
-        if fixed is None:
-            rows = cells.withColumn(f"{other}_bias", F.lit(0.0))
-        else:
-            rows = lookup(cells, fixed, [f"{other}_no"])
-        bias = f"sum(gap - {other}_bias) / ({damping}D + count(*)) AS {side}_bias"
-        return rows.groupBy(f"{side}_no").agg(F.expr(bias))
-
-    users = None
-    for sweeps_left in reversed(range(options.sweeps)):
-        items = solve("item", options.item_damping, users)
-        if sweeps_left % SWEEPS_PER_CHECKPOINT == 0:
-            items = materialize(items)
-        users = solve("user", options.user_damping, items)
-    return {"user": materialize(users), "item": items}
+    with laid_out(matrix) as (by_user, by_item):
+        gaps = by_item.cells
+        for sweeps_left in reversed(range(options.sweeps)):
+            items = damped_means(gaps, "item", options.item_damping)
+            if sweeps_left % SWEEPS_PER_CHECKPOINT == 0:
+                items = materialize(items)
+            users = damped_means(by_item.less(items), "user", options.user_damping)
+            gaps = by_user.less(users)
+        return {"user": materialize(users.drop("user_pieces")), "item": items.drop("item_pieces")}
 
 
 def ids_with_bias(matrix: RatingMatrix, side: str, options: BiasOptions) -> DataFrame:
