@@ -1,7 +1,8 @@
 """What all rating predictors share: fitting, scoring, the cold-start fallback and clipping."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -69,9 +70,12 @@ class Predictor(ABC):
     def estimate(self, model: "Model", pairs: DataFrame) -> DataFrame:
         """Add ``estimate`` to the rows of ``Model.identify``, null where none can be made."""
 
-    def narrow(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Drop from the learned tables what the few ids in ``user`` and ``item`` do not need."""
-        return tables
+    def lookup_keys(self, table: DataFrame) -> dict[str, str]:
+        """The columns by which scoring finds a learned table's rows, and the side that each holds.
+
+        A row is needed if any of them names an asked id. Without such columns, all rows are.
+        """
+        return {}
 
 
 @dataclass(frozen=True)
@@ -92,16 +96,33 @@ class Model:
         """The part of the model that it takes to score a stored batch of pairs.
 
         Scoring shuffles the model's tables, which dwarf a batch of requests. A batch that is
-        counted to be small is therefore broadcast, and picks its rows while the tables are
-        scanned. A larger batch gets the whole model.
+        counted to be small is therefore broadcast, and picks its rows while they are scanned; of
+        a saved model it scans only the buckets of its ids. A larger batch gets the whole model.
         """
         if batch.count() > min(SMALL_BATCH_ROWS, SMALL_BATCH_SHARE * self.constants["size"]):
             return self
         tables = dict(self.tables)
         for side in SIDES:
-            asked = F.broadcast(batch.select(f"{side}_id"))
-            tables[side] = materialize(tables[side].join(asked, f"{side}_id", "left_semi"))
-        return replace(self, tables=self.predictor.narrow(tables))
+            tables[side] = materialize(self._picked(side, [batch.select(f"{side}_id")]))
+        for name, rows in self.tables.items():
+            keys = self.predictor.lookup_keys(rows).items()
+            if asked := [tables[side].selectExpr(f"{side}_no AS {key}") for key, side in keys]:
+                tables[name] = self._picked(name, asked)
+        return Model(self.predictor, self.scale, tables, self.constants)
+
+    def rows_near(self, name: str, values: DataFrame) -> DataFrame:
+        """At least those rows of a table that match the one column of ``values``."""
+        return self.tables[name]
+
+    def _picked(self, name: str, asked: list[DataFrame]) -> DataFrame:
+        """The rows of a table that match any of some small one-column tables, each row once."""
+        parts = []
+        for number, values in enumerate(asked):
+            rows = self.rows_near(name, values).join(F.broadcast(values), values.columns, "semi")
+            for earlier in asked[:number]:
+                rows = rows.join(F.broadcast(earlier), earlier.columns, "anti")
+            parts.append(rows.select(self.tables[name].columns))
+        return reduce(DataFrame.union, parts)
 
     def identify(self, pairs: DataFrame) -> DataFrame:
         """Add what is known about each row's user and item, and about all training ratings."""

@@ -127,8 +127,8 @@ class NeighbourPredictor(Predictor):
         cliques = graph["peers"].selectExpr("peer AS neighbour", "clique AS neighbour_clique")
         return Learned(graph | {"votes": lookup(votes, cliques, ["neighbour"]), "cliques": lists})
 
-    def narrow(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return overlaps.narrow(tables, self.side)
+    def lookup_keys(self, table: DataFrame) -> dict[str, str]:
+        return overlaps.lookup_keys(table, self.side)
 
     def estimate(self, model: Model, pairs: DataFrame) -> DataFrame:
         pulls = self.pulls(model, pairs)

@@ -230,23 +230,9 @@ def partners_on_link(asked: DataFrame, pairs: DataFrame, members: DataFrame) ->
     return walk_links(small, members, pairs).unionByName(on_large)
 
 
-def narrow(tables: dict[str, DataFrame], side: str) -> dict[str, DataFrame]:
-    """Cut tables of pairs, links and peers down to the ids in the tables ``user`` and ``item``.
-
-    Those two are broadcast, so their size must have been checked.
-    """
-    peers, links = (
-        F.broadcast(tables[each].selectExpr(f"{each}_no AS asked"))
-        for each in (side, OTHER_SIDE[side])
-    )
-
-    def needed(rows: DataFrame) -> DataFrame:
-        if "link" in rows.columns:
-            return rows.where(F.col("link").isin(links))
-        if "peer" in rows.columns:
-            return rows.where(F.col("peer").isin(peers))
-        if "a" in rows.columns:
-            return rows.where(F.col("a").isin(peers) | F.col("b").isin(peers))
-        return rows
-
-    return {name: needed(rows) for name, rows in tables.items()}
+def lookup_keys(table: DataFrame, side: str) -> dict[str, str]:
+    """The key columns of a table of links, peers or pairs, when the peers are of ``side``."""
+    for keys in ({"link": OTHER_SIDE[side]}, {"peer": side}, {"a": side, "b": side}):
+        if set(keys) <= set(table.columns):
+            return keys
+    return {}

@@ -57,7 +57,16 @@ class Upsert:
     n_buckets: int | None = None
 
 
-Change = DataFrame | Append | Upsert
+@dataclass(frozen=True)
+class Bucketed:
+    """Rows that replace a table and are stored by a hash of a column, whose values may repeat."""
+
+    rows: DataFrame
+    column: str
+    n_buckets: int
+
+
+Change = DataFrame | Bucketed | Append | Upsert
 
 
 class Store:
@@ -135,7 +144,7 @@ class Store:
         """
         return self._commit(self._manifest, changes, properties)
 
-    def replace(self, tables: Mapping[str, DataFrame], **properties: Any) -> "Store":
+    def replace(self, tables: Mapping[str, DataFrame | Bucketed], **properties: Any) -> "Store":
         """Like ``commit``, but afterwards the store holds these tables and properties only."""
         return self._commit(_EMPTY_MANIFEST, tables, properties)
 
@@ -173,6 +182,9 @@ class Store:
         if isinstance(change, Upsert):
             n_buckets = table.get("n_buckets") if table["parts"] else change.n_buckets
             table |= {"key": list(change.key), "n_buckets": n_buckets}
+        if isinstance(change, Bucketed):
+            rows = change.rows
+            table |= {"key": [change.column], "n_buckets": change.n_buckets}
         table["schema"] = rows.schema.jsonValue()
         rows, folded = (self._fold_upserts if table["key"] else self._fold_appends)(rows, table)
 
