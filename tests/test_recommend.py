@@ -3,9 +3,9 @@ from functools import partial
 import numpy as np
 import pytest
 
-from playlore.models import SVD, BaselineOnly, KNNBaseline, KNNWithMeans
+from playlore.models import SVD, BaselineOnly, KNNBaseline, KNNWithMeans, Model
 from playlore.operators.matrix import RatingMatrix
-from playlore.recommend import top_by_factors, top_by_mood, top_by_neighbours
+from playlore.recommend import by_factors, top_by_factors, top_by_mood, top_by_neighbours
 from tests.brute_force import BruteForce
 from tests.samples import skewed_ratings
 from tests.support import assert_rows, ratings_table, run_together, table
@@ -64,6 +64,38 @@ def test_factor_lists_equal_scoring_the_whole_catalog(spark, matrix):
     assert_rows(lists, best_of_all(score, 3))
 
 
+def with_four_tastes(spark, size: int) -> Model:
+    draw = np.random.default_rng(0)
+    users = draw.normal(size=(4, 3))[np.arange(size) % 4] + draw.normal(0, 0.2, (size, 3))
+    tables = {
+        side: table(
+            spark,
+            [(str(n), n, 0.0, vector) for n, vector in enumerate(vectors.tolist(), 1)],
+            f"{side}_id string, {side}_no bigint, {side}_bias double, {side}_factors array<double>",
+        )
+        for side, vectors in {"user": users, "item": draw.normal(size=(size, 3))}.items()
+    }
+    return Model(SVD(n_factors=3), (0, 5), tables, {"mean": 0.0, "std": 1.0, "offset": 0.0})
+
+
+def test_no_page_is_scored_twice_and_the_scored_share_falls_with_size(spark, monkeypatch):
+    tile_size, pages, shares, score = 16, [], [], by_factors._best_in_tiles
+
+    def noting_pages(users, *arguments):
+        for user, first, depth in users.select("user_no", "first_page", "depth").collect():
+            pages.extend((user, page) for page in range(first, (depth - 1) // tile_size + 1))
+        return score(users, *arguments)
+
+    monkeypatch.setattr(by_factors, "_best_in_tiles", noting_pages)
+    for size in (200, 1600):
+        pages.clear()
+        rated = ratings_table(spark, {("1", "1"): 1.0})
+        top_by_factors(with_four_tastes(spark, size), rated, n=5, tile_size=tile_size)
+        assert len(set(pages)) == len(pages) > size
+        shares.append(len(pages) * tile_size / size**2)
+    assert shares[1] < shares[0] / 1.5
+
+
 def test_equal_scores_go_to_the_smallest_ids(spark):
     ratings = {(f"u{number % 2}", f"i{number:02d}"): 0.1 for number in range(30)}
     model = KNNBaseline().fit(ratings_table(spark, ratings), (0, 1))
