@@ -72,6 +72,22 @@ def keep_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFr
         return _write(spark, compute(), location)
 
 
+class RollingTable:
+    """A scratch table that each step of a loop replaces. Only its latest version is kept."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._location = spark, None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, which may read the version before, and return a scan of them."""
+        outdated, self._location = self._location, new_location(self._spark, "table")
+        written = _write(self._spark, rows, self._location)
+        if outdated:
+            system, path = files.resolve(self._spark, outdated)
+            system.delete(path, True)
+        return written
+
+
 def _write(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
     with dropping_shuffle_files(rows.sparkSession):
         # Scratch tables are mostly numbers, on which dictionaries cost more time than they save.
