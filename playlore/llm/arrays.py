@@ -4,10 +4,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Tasks work on about this many bytes of text at a time, or on one text if that is longer.
 CHUNK_BYTES = 2 << 20
 
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and the offsets between them. Nulls are empty."""
@@ -58,6 +61,34 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Copies of stretches of ``data``, which may overlap."""
+    return binary_array(data[ranges(starts, lengths)], offsets_of(lengths))
+
+
+def slice_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash over all bytes of each stretch of ``data``, taken eight at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+    def term(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        held = eights[places] & _LOW_BYTES[np.minimum(n_left, 8)]
+        return scramble(scramble(held) + n_left.astype(np.uint64))
+
+    hashes, [long] = term(starts, lengths), np.nonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, n_more), 8 * ranges(np.ones_like(n_more), n_more)
+    np.add.at(hashes, owners, term(starts[owners] + skipped, lengths[owners] - skipped))
+    return hashes
+
+
+def runs_of(batch: pa.RecordBatch, column: str) -> Iterator[tuple[object, pa.RecordBatch]]:
+    """Cut a batch wherever a column changes: each value with its rows."""
+    runs, start = pc.run_end_encode(batch[column]), 0
+    for value, stop in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+        yield value, batch[start:stop]
+        start = stop
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Cut an array into slices of whole texts, each of at most ``max_bytes`` or of one text."""
     offsets, start = flat_bytes(texts)[1], 0
