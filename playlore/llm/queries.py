@@ -4,9 +4,12 @@ Where SQL can state a result, a brute-force DuckDB statement stands beside the q
 compare the two.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlore.llm.collocations import best_per_language, find_collocations
 from playlore.llm.corpus import tokenizer_file, whole_text
 from playlore.llm.curve_search import approximate_top_k
 from playlore.llm.exact_search import exact_top_k
@@ -16,10 +19,13 @@ from playlore.llm.language_profiles import train_profiles
 from playlore.llm.mixing import Mix, cycled_weights, plan_mix, take_census
 from playlore.llm.pieces import PieceTokenizer
 from playlore.llm.repeats import remove_repeats
+from playlore.llm.secret_scan import KNOWN_KINDS, find_secrets, printed
 from playlore.llm.simhash import near_duplicate_groups
 from playlore.llm.token_counts import count_tokens
+from playlore.llm.vector_codes import compress_vectors
 from playlore.llm.vectors import is_finite
 from playlore.llm.warc import read_warc, resolve_revisits, write_warc
+from playlore.operators.joins import lookup
 from playlore.scratch import keep_result, new_location
 from playlore.sources.tables import read_location, table_location
 
@@ -147,3 +153,68 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
         pages.select(no_id.alias("doc_id"), "page_id", *page_evidence())
     )
     return identify_languages(evidence, train_profiles(docs))
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets: those of a known form counted and digested, and all listed."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return find_secrets(read(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KNOWN_KINDS),
+        F.sha2(printed(of_kinds(*KNOWN_KINDS)), 256).alias("base_sha256"),
+        printed(F.col("spans")).alias("spans"),
+    )
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding in four bytes, with the error that this costs it and its label."""
+    vectors = read(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label")
+    compressed = compress_vectors(vectors, n_parts=4, n_entries=256, rounds=4, scale=1024)
+    codes = compressed.codes.withColumn("label", F.struct("label"))
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel())).encode()).hexdigest()
+    return lookup(codes, labels, ["label"]).selectExpr(
+        *("vec_id", "lower(hex(code)) AS code", "error", "label_error"),
+        f"'{digest}' AS codebooks_sha256",
+    )
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two to five words that occur a hundred times."""
+    found = find_collocations(read(spark, sf_dir, "documents"), min_count=100, max_words=5)
+    return best_per_language(found, 2000)
+
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+split AS MATERIALIZED (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang),
+counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)])
+          FROM split, range(1, 6) sizes(size)) phrases(lang, words)
+    GROUP BY ALL HAVING f >= 100),
+candidates AS MATERIALIZED (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM counts WHERE len(words) > 1),
+scored AS (
+    SELECT c.lang, phrase, c.f AS a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM candidates c JOIN totals USING (lang) JOIN range(1, 5) cuts(k) ON k < len(c.words)
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    WHERE NOT EXISTS (
+        FROM candidates longer
+        WHERE longer.lang = c.lang AND longer.f >= c.f AND longer.phrase != c.phrase
+            AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
