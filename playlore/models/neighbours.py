@@ -10,8 +10,8 @@ only their anchor are never paired. Their correlation is 0, so it is not missed.
 1 if both anchor values have the same sign; such peers form a *clique*, and since ties go by id,
 only the head of the clique's id-ordered list of members can ever be among the neighbours.
 
-Nor are peers paired on further hits; ``operators.hits`` finds such neighbours when they are asked
-for. A model therefore grows in proportion to the ratings.
+Nor are peers paired on further hits; ``operators.hit_index`` finds such neighbours when they are
+asked for. A model therefore grows in proportion to the ratings.
 """
 
 from dataclasses import dataclass
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from playlore.functions.scalars import rank_key
 from playlore.models.base import BASELINE, BOTH_KNOWN, Learned, Model, Predictor
-from playlore.operators import hits, overlaps, similarity
+from playlore.operators import hit_index, hits, overlaps, similarity
 from playlore.operators.biases import BiasOptions, ids_with_bias, residual_cells
+from playlore.operators.hit_index import QUESTION
 from playlore.operators.joins import lookup, spread
 from playlore.operators.matrix import NUMBERED_PAIR, OTHER_SIDE, SIDES, RatingMatrix
 from playlore.operators.ranking import list_heads, top_per_group, with_rank
@@ -31,8 +32,6 @@ from playlore.operators.similarity import COSINE, PEARSON_BASELINE
 from playlore.scratch import materialize
 from playlore.session import concurrently
 
-QUESTION = ["peer", "link"]
-
 
 def _correlation_graph(
     matrix: RatingMatrix, side: str, crowd_size: int | None
@@ -156,8 +155,11 @@ class NeighbourPredictor(Predictor):
 
         found = []
         if "profiles" in tables:
-            fans, asked = hits.split_off_fans(asked, tables["profiles"])
-            found.append(self._for_fans(fans, tables))
+            profiles = tables["profiles"]
+            if self.measure != COSINE:
+                profiles = profiles.where(hits.HAS_OPEN_HIT)
+            fans, asked = hits.split_off_fans(asked, profiles)
+            found.append(self._for_fans(fans, tables | {"profiles": profiles}))
         # Each question walks the shorter list, so a hit costs no more than the peer has partners.
         is_small = F.expr(f"link_size <= n_partners + {self.k:d}")
         found.append(self._among_members(asked.where(is_small), tables))
@@ -168,13 +170,13 @@ class NeighbourPredictor(Predictor):
         return best.withColumnsRenamed({"peer": f"{self.side}_no", "link": f"{other}_no"})
 
     def _for_fans(self, asked: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-        """The candidates of a fan: itself, its partners and the best of each tile of the others."""
+        """The candidates of a fan: itself, its partners and the best of those its profile meets."""
         votes, columns = tables["votes"], [*QUESTION, "neighbour", "similarity", "deviation"]
         own = asked.selectExpr(*QUESTION, "peer AS neighbour", "1D AS similarity")
         partners = overlaps.partners_on_link(asked, tables["similarities"], votes).select(columns)
         known = materialize(partners.union(own.join(votes, ["neighbour", "link"]).select(columns)))
         nearest = similarity.nearest_by(self.measure, self.k)
-        tiled = hits.compare_profiles(asked, votes, known, tables["profiles"], nearest)
+        tiled = hit_index.nearest_members(asked, votes, known, tables["profiles"], nearest)
         best = top_per_group(tiled, QUESTION, [rank_key("similarity").desc(), "neighbour"], self.k)
         return known.union(lookup(best, votes, ["neighbour", "link"]).select(columns))
 
@@ -253,20 +255,6 @@ class KNNBaseline(NeighbourPredictor):
         return Learned(super().learn(matrix).tables | biased)
 
 
-def correlated_peers(model: Model) -> DataFrame:
-    """``peer, neighbour, similarity`` for all positive correlations of a model, in both directions.
-
-    Unlike the model itself, this lists the pairs of fans, whose number may be quadratic.
-    """
-    pairs = model.tables["similarities"]
-    if "profiles" not in model.tables:
-        return overlaps.both_ways(pairs)
-    found = hits.Overlaps(pairs, model.tables["profiles"])
-    implied = hits.nearest_fans(found, similarity.nearest_by(PEARSON_BASELINE, None))
-    stored = overlaps.both_ways(pairs.where(rank_key("similarity") > 0))
-    return stored.unionByName(materialize(implied.drop("n_common")))
-
-
 def explain(model: Model, pairs: DataFrame) -> DataFrame:
     """List the neighbours behind each distinct pair's score under a neighbour model.
 

@@ -1,28 +1,33 @@
-"""Exact neighbours without a quadratic table, when many peers share several links.
+"""Exact overlaps without a quadratic table, when many peers share several links.
 
 Anchors (see ``overlaps``) disarm one large link per peer. A link that is still open for more than
 ``MAX_PAIRED`` peers is a *hit*, and those who have it are its *fans*. Hits form no pairs, so the
 stored pairs number at most ``MAX_PAIRED`` per entry. A pair that meets on a smaller link has its
 hits added, and its sums are exact.
 
-All other pairs have only hits or an anchor in common. Their sums follow from the two *profiles*,
-each peer's values on its anchor and hits. They are computed when a fan asks for them, in tiles of
-matrix products that pass on only a short list or a total, and are never stored.
+All other pairs have only hits or an anchor in common. Their sums follow from the two *profiles*:
+each peer's values on its hits and its anchor, from the smallest link to the largest. They are never
+stored; ``hit_index`` computes those that a question needs.
 """
 
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlore.operators import overlaps
-from playlore.operators.joins import lookup, spread
-from playlore.operators.profile_tiles import Deviations, Nearest
+from playlore.operators.joins import lookup
 from playlore.scratch import materialize
 
 MAX_PAIRED = 1024
 
+# An aggregate over one peer's entries.
+PROFILE = """transform(
+    sort_array(collect_list(struct(link_size, link, value))),
+    entry -> struct(entry.link AS link, entry.value AS value))"""
+# Only two such profiles can have more than one link in common.
+HAS_OPEN_HIT = "size(profile) > 1"
+
 
 class Overlaps(NamedTuple):
     """The pairs that are formed, and ``owner, profile, is_fan`` if there is any hit."""
@@ -37,18 +42,20 @@ class Overlaps(NamedTuple):
 
 
 def bounded_overlaps(anchored: DataFrame) -> Overlaps:
-    """``overlaps.anchored_overlaps`` without the pairs that only hits would form."""
+    """``overlaps.anchored_overlaps`` without the pairs that only hits would form.
+
+    ``implied_deviation`` is the mean of x - y over the links that the two profiles share, if any.
+    """
     sizes = materialize(overlaps.open_sizes(anchored))
     hits = sizes.where(F.col("open_size") > MAX_PAIRED)
     sums = overlaps.anchored_overlaps(anchored, links=sizes.where(F.col("open_size") <= MAX_PAIRED))
     if hits.isEmpty():
-        return Overlaps(sums, None)
+        return Overlaps(sums.withColumnRenamed("anchor_difference", "implied_deviation"), None)
 
     marked = lookup(anchored, hits, ["link"], "left")
     marked = materialize(marked.where("open_size IS NOT NULL OR link = anchor"))
     profiles = marked.groupBy(F.col("peer").alias("owner")).agg(
-        F.expr("collect_list(struct(link, value)) AS profile"),
-        F.expr("count(open_size) > 0 AS is_fan"),
+        F.expr(f"{PROFILE} AS profile"), F.expr("count(open_size) > 0 AS is_fan")
     )
     profiles, sums = materialize(profiles), materialize(sums)
     pairs, fans = sums.select("a", "b"), profiles.where("is_fan").select("owner", F.size("profile"))
@@ -62,64 +69,14 @@ def bounded_overlaps(anchored: DataFrame) -> Overlaps:
     names = on_hits.drop("a", "b").columns
     both = sums.join(on_hits.select("a", "b", F.struct(*names).alias("more")), ["a", "b"], "left")
     added = {name: F.expr(f"{name} + coalesce(more.{name}, 0)") for name in names}
-    return Overlaps(both.withColumns(added).drop("more"), profiles)
+    added["implied_deviation"] = F.try_divide(
+        F.expr("coalesce(anchor_difference, 0) + coalesce(more.difference, 0)"),
+        F.expr("int(anchor_difference IS NOT NULL) + coalesce(more.n_common, 0)"),
+    )
+    return Overlaps(both.withColumns(added).drop("more", "anchor_difference"), profiles)
 
 
 def split_off_fans(asked: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide rows by whether their ``peer`` is a fan. The others have all their pairs formed."""
     fans = profiles.where("is_fan").selectExpr("owner AS peer")
     return tuple(materialize(lookup(asked, fans, ["peer"], how)) for how in ("semi", "anti"))
-
-
-def compare_profiles(
-    asked: DataFrame,
-    members: DataFrame,
-    known: DataFrame,
-    profiles: DataFrame,
-    summary: Nearest | Deviations,
-) -> DataFrame:
-    """For each asked ``peer, link, link_size``, summarise the link's members tile by tile.
-
-    ``members`` has ``neighbour, link``. The ``known`` rows of ``peer, link, neighbour`` have exact
-    sums elsewhere, and are left out.
-    """
-    size, tile = overlaps.TILE_SIZE, ["link", "tile_row", "tile_column"]
-    grid = asked.groupBy("link").agg(
-        F.expr(f"ceil(count(*) / {size}) AS n_rows"),
-        F.expr(f"ceil(max(link_size) / {size}) AS n_columns"),
-    )
-    grid, column = materialize(grid), F.expr("pmod(xxhash64(neighbour), n_columns) AS tile_column")
-    skipped = lookup(known.select("peer", "link", "neighbour"), grid, ["link"])
-    skipped = skipped.groupBy("peer", "link", column)
-    skipped = skipped.agg(F.collect_list("neighbour").alias("known"))
-
-    def with_profile(rows: DataFrame, name: str) -> DataFrame:
-        gridded = lookup(rows.select(name, "link"), grid, ["link"])
-        return lookup(gridded, profiles.selectExpr(f"owner AS {name}", "profile"), [name])
-
-    left = with_profile(asked, "peer").selectExpr(
-        *("peer", "link", "profile", "pmod(xxhash64(peer), n_rows) AS tile_row"),
-        "explode(sequence(0, n_columns - 1)) AS tile_column",
-    )
-    left = left.join(skipped, ["peer", "link", "tile_column"], "left")
-    # Aliases give this side columns of its own, although both sides come from the same tables.
-    right = with_profile(members, "neighbour").select(
-        *(F.col(name).alias(name) for name in ("neighbour", "link", "profile")),
-        *(F.expr("explode(sequence(0, n_rows - 1)) AS tile_row"), column),
-    )
-
-    def summarise(peers: pa.Table, neighbours: pa.Table) -> pa.Table:
-        return summary.summarise(peers, neighbours)
-
-    tiles = spread(left, tile).groupBy(tile).cogroup(spread(right, tile).groupBy(tile))
-    return tiles.applyInArrow(summarise, summary.schema)
-
-
-def nearest_fans(found: Overlaps, nearest: Nearest) -> DataFrame:
-    """``peer, neighbour, n_common, similarity``: each fan's best unpaired fans per tile."""
-    fans = found.profiles.where("is_fan")
-    asked = fans.selectExpr("owner AS peer", "0L AS link", f"{fans.count()} AS link_size")
-    members = fans.selectExpr("owner AS neighbour", "0L AS link")
-    known = overlaps.both_ways(found.pairs.select("a", "b")).union(fans.select("owner", "owner"))
-    known = known.selectExpr("*", "0L AS link")
-    return compare_profiles(asked, members, known, found.profiles, nearest).drop("link")

@@ -3,9 +3,14 @@
 Any join on a user, song, title or file name that may be hot goes through ``lookup``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# What a task makes of the two sides of one tile.
+TileTask = Callable[[pa.Table, pa.Table], pa.Table]
 
 _MORE_THAN_ANY_SHUFFLE = 1 << 24
 
@@ -32,6 +37,16 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def in_tiles(
+    left: DataFrame, right: DataFrame, tile: list[str], task: TileTask, schema: str
+) -> DataFrame:
+    """Run a task on the rows of both sides that agree in ``tile``, which must be few enough."""
+    # Aliases give one side columns of its own, even if both come from one table.
+    right = right.select([F.col(name).alias(name) for name in right.columns])
+    tiles = spread(left, tile).groupBy(tile).cogroup(spread(right, tile).groupBy(tile))
+    return tiles.applyInArrow(task, schema)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,4 +1,4 @@
-"""Comparing a tile of peers with a tile of neighbours on their profiles; see ``hits``."""
+"""What one task makes of a tile: some peers against some neighbours, compared on their profiles."""
 
 import sys
 from dataclasses import dataclass
@@ -11,18 +11,108 @@ from pyspark import cloudpickle
 # This code travels with its tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The ``via`` of a tile whose pairs meet nowhere else. No link has this number.
+UNINDEXED = 0
+
 _LINKS_AT_ONCE = 512
+# A link that joins more than this share of a tile's pairs is cheaper in a matrix product.
+_DENSE_SHARE = 0.005
+
+
+def unnested(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    """For lists of structs: the row that each struct is in, and then each of their fields."""
+    lists = lists.combine_chunks()
+    return [part.to_numpy() for part in (pc.list_parent_indices(lists), *lists.flatten().flatten())]
+
+
+def highest(keys: np.ndarray, n: int) -> np.ndarray:
+    """Mark the ``n`` highest keys of each row; of equal ones, those furthest left."""
+    if keys.shape[1] <= n:
+        return np.ones(keys.shape, bool)
+    bar = np.partition(keys, -n, axis=1)[:, [-n]]
+    above, level = keys > bar, keys == bar
+    return above | level & (level.cumsum(axis=1) <= n - above.sum(axis=1, keepdims=True))
+
+
+class Profiles:
+    """The entries of a table's profiles, sorted by link."""
+
+    def __init__(self, table: pa.Table):
+        self.size = len(table)
+        rows, links, values = unnested(table["profile"])
+        self._places = np.argsort(links, kind="stable")
+        self.rows, self.links, self.values = (each[self._places] for each in (rows, links, values))
+        self.ones = np.ones(len(links))
+
+    def before(self, via: int) -> np.ndarray:
+        """1 for the entries that stand before the link ``via`` in their profile."""
+        limits, is_via = np.zeros(self.size, int), self.links == via
+        limits[self.rows[is_via]] = self._places[is_via]
+        return (self._places < limits[self.rows]).astype(float)
+
+    def on(self, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All entries of each of ``links`` in turn: the link's place there, and the entry."""
+        starts, stops = (np.searchsorted(self.links, links, side) for side in ("left", "right"))
+        which = np.repeat(np.arange(len(links)), stops - starts)
+        return which, np.arange(len(which)) + (stops - np.cumsum(stops - starts))[which]
+
+    def dense(self, links: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """Per row of ``factors``, which have one number per entry, a matrix of owners by links."""
+        columns, entries = self.on(links)
+        matrices = np.zeros((len(factors), self.size, len(links)))
+        matrices[:, self.rows[entries], columns] = factors[:, entries]
+        return matrices
+
+
+def common_sums(x: Profiles, y: Profiles, *terms: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Per term and pair of owners, the sum over common links of the term's two factors' product."""
+    left, right = (np.stack(factors) for factors in zip(*terms))
+    sums = np.zeros((len(terms), x.size, y.size))
+    (links, n_left), (others, n_right) = (np.unique_counts(side.links) for side in (x, y))
+    common, here, there = np.intersect1d(links, others, assume_unique=True, return_indices=True)
+    is_dense = n_left[here] * n_right[there] > _DENSE_SHARE * x.size * y.size
+    for start in range(0, len(common), _LINKS_AT_ONCE):
+        part = slice(start, start + _LINKS_AT_ONCE)
+        if len(dense := common[part][is_dense[part]]):
+            sums += x.dense(dense, left) @ y.dense(dense, right).mT
+        _, mine = x.on(common[part][~is_dense[part]])
+        which, theirs = y.on(x.links[mine])
+        cells = x.rows[mine[which]] * y.size + y.rows[theirs]
+        for total, products in zip(sums, left[:, mine[which]] * right[:, theirs]):
+            np.add.at(total.ravel(), cells, products)
+    return sums
+
+
+def similarities(x: Profiles, y: Profiles, shrinkage: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair the number of common links, and the cosine over them, shrunk if they are few."""
+    n, xy, xx, yy = common_sums(
+        x, y, (x.ones, y.ones), (x.values, y.values), (x.values**2, y.ones), (x.ones, y.values**2)
+    )
+    norms = np.sqrt(xx * yy)
+    similarity = np.divide(xy, norms, out=np.zeros_like(xy), where=norms > 0)
+    if shrinkage:
+        similarity *= (n - 1) / (n - 1 + shrinkage)
+    return n, similarity
+
+
+def _via(peers: pa.Table) -> int:
+    return peers["via"][0].as_py() if len(peers) else UNINDEXED
+
+
+def _meet_here(x: Profiles, y: Profiles, via: int) -> np.ndarray:
+    """Mark the pairs that share no smaller link than ``via``, and so count in no other tile."""
+    return common_sums(x, y, (x.before(via), y.ones))[0] == 0
 
 
 @dataclass(frozen=True)
 class Nearest:
-    """Keeps each peer's ``k`` most similar neighbours, or all, if their similarity is above 0.
+    """Keeps each peer's ``k`` most similar neighbours, if their similarity is above 0.
 
     Similarities are ranked in whole ``step``s; ties go by id, with ``by_support`` only after
-    ``n_common``. A ``shrinkage`` of 0 gives the plain cosine.
+    ``n_common``. A ``shrinkage`` of 0 gives the plain cosine. A peer's ``known`` ones are left out.
     """
 
-    k: int | None
+    k: int
     shrinkage: float
     step: float
     min_common: int = 1
@@ -32,60 +122,38 @@ class Nearest:
 
     def summarise(self, peers: pa.Table, neighbours: pa.Table) -> pa.Table:
         neighbours = neighbours.sort_by("neighbour")
-        n, xy, xx, yy = _sums(peers, neighbours, [(1, 1), (2, 0), (0, 2)])
-        norms = np.sqrt(xx * yy)
-        similarity = np.divide(xy, norms, out=np.zeros_like(xy), where=norms > 0)
-        if self.shrinkage:
-            similarity *= (n - 1) / (n - 1 + self.shrinkage)
-        keys = np.where(n >= self.min_common, np.rint(similarity * round(1 / self.step)), 0)
-        columns = np.lexsort([-n, -keys] if self.by_support else [-keys])[:, : self.k]
-        rows, places = np.nonzero(np.take_along_axis(keys, columns, axis=1) > 0)
-        best = rows, columns[rows, places]
-        found = [neighbours["neighbour"].take(best[1]), n[best].astype(np.int64), similarity[best]]
-        asked = peers.select(["peer", "link"]).take(rows).columns
+        x, y = Profiles(peers), Profiles(neighbours)
+        n, similarity = similarities(x, y, self.shrinkage)
+        n, keys = n.astype(np.int64), np.rint(similarity * round(1 / self.step)).astype(np.int64)
+        counts = (keys > 0) & (n >= self.min_common) & _meet_here(x, y, _via(peers))
+
+        known = peers["known"].combine_chunks()
+        columns = pc.index_in(known.flatten(), neighbours["neighbour"])
+        rows = pc.list_parent_indices(known).filter(columns.is_valid())
+        counts[rows.to_numpy(), columns.drop_null().to_numpy()] = False
+
+        if self.by_support:
+            keys = keys * (n.max(initial=0) + 1) + n
+        best = np.nonzero(counts & highest(keys * counts, self.k))
+        found = [neighbours["neighbour"].take(best[1]), n[best], similarity[best]]
+        asked = peers.select(["peer", "link"]).take(best[0]).columns
         return pa.table(asked + found, ["peer", "link", "neighbour", "n_common", "similarity"])
 
 
 class Deviations:
-    """Counts each peer's neighbours with a common link, and adds up its mean lead over each."""
+    """Counts each peer's neighbours with a common link, and adds up its mean lead over each.
+
+    The totals of indexed lists have counted a pair once per common link; that is taken off again.
+    """
 
     schema = "peer bigint, link bigint, n_items bigint, total double"
 
     def summarise(self, peers: pa.Table, neighbours: pa.Table) -> pa.Table:
-        n, x, y = _sums(peers, neighbours, [(1, 0), (0, 1)])
-        totals = np.divide(x - y, n, out=np.zeros_like(n), where=n > 0).sum(axis=1)
-        columns = [peers["peer"], peers["link"], np.count_nonzero(n, axis=1), totals]
+        x, y, via = Profiles(peers), Profiles(neighbours), _via(peers)
+        sums = common_sums(x, y, (x.ones, y.ones), (x.values, y.ones), (x.ones, y.values))
+        n, own, other = sums * _meet_here(x, y, via)
+        n_items, totals = np.count_nonzero(n, axis=1), (own - other) / np.maximum(n, 1)
+        if via != UNINDEXED:
+            n_items, totals = n_items - n.sum(axis=1).astype(np.int64), totals - (own - other)
+        columns = [peers["peer"], peers["link"], n_items, totals.sum(axis=1)]
         return pa.table(columns, ["peer", "link", "n_items", "total"])
-
-
-def _sums(peers: pa.Table, neighbours: pa.Table, powers: list[tuple[int, int]]) -> np.ndarray:
-    """Per pair the number of common links, then the sum of ``x ** p * y ** q`` for each power.
-
-    Pairs that a peer lists as ``known`` are given no common links.
-    """
-    sides = []
-    for table in (peers, neighbours):
-        profiles = table["profile"].combine_chunks()
-        owners = pc.list_parent_indices(profiles)
-        sides.append((len(table), *(x.to_numpy() for x in (owners, *profiles.flatten().flatten()))))
-    common = np.intersect1d(*(links for _, _, links, _ in sides))
-    sums = np.zeros((1 + len(powers), len(peers), len(neighbours)))
-    for start in range(0, len(common), _LINKS_AT_ONCE):
-        x, y = (_dense_powers(*side, common[start : start + _LINKS_AT_ONCE]) for side in sides)
-        for total, (p, q) in zip(sums, [(0, 0), *powers]):
-            total += x[p] @ y[q].T
-    known = peers["known"].combine_chunks()
-    columns = pc.index_in(known.flatten(), neighbours["neighbour"])
-    rows = pc.list_parent_indices(known).filter(columns.is_valid())
-    sums[0, rows.to_numpy(), columns.drop_null().to_numpy()] = 0
-    return sums
-
-
-def _dense_powers(
-    n_rows: int, rows: np.ndarray, links: np.ndarray, values: np.ndarray, wanted: np.ndarray
-) -> np.ndarray:
-    """Three matrices over the wanted links: 1 where there is a value, the value, and its square."""
-    matrices, is_wanted = np.zeros((3, n_rows, len(wanted))), np.isin(links, wanted)
-    columns = np.searchsorted(wanted, links[is_wanted])
-    matrices[:, rows[is_wanted], columns] = values[is_wanted] ** np.arange(3)[:, None]
-    return matrices

@@ -4,11 +4,13 @@
 ``pearson_baseline``  the same on baseline residuals, shrunk where there are few common entries
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlore.functions.scalars import RANK_STEP, rank_key
-from playlore.operators import hits, overlaps
+from playlore.operators import hit_index, hits, overlaps
 from playlore.operators.biases import BiasOptions, residual_cells
 from playlore.operators.matrix import RatingMatrix
 from playlore.operators.profile_tiles import Nearest
@@ -41,9 +43,11 @@ def with_similarity(sums: DataFrame, measure: str) -> DataFrame:
     return sums.selectExpr("a", "b", "n_common", f"{MEASURES[measure]} AS similarity")
 
 
-def nearest_by(measure: str, k: int | None, **options) -> Nearest:
-    """How to keep the best neighbours of a tile under a measure."""
-    return Nearest(k, 0 if measure == COSINE else SHRINKAGE, RANK_STEP, **options)
+def nearest_by(measure: str, k: int) -> Nearest:
+    """How to keep the best neighbours of a tile. One common link gives no correlation."""
+    if measure == COSINE:
+        return Nearest(k, 0, RANK_STEP)
+    return Nearest(k, SHRINKAGE, RANK_STEP, min_common=2)
 
 
 def supported_pairs(
@@ -102,8 +106,9 @@ def most_similar(
         candidates = overlaps.both_ways(pairs)
     else:
         found = hits.Overlaps(materialize(pairs), profiles)
-        nearest = nearest_by(measure, n, min_common=2, by_support=measure == COSINE)
-        candidates = overlaps.both_ways(found.pairs).unionByName(hits.nearest_fans(found, nearest))
+        nearest = replace(nearest_by(measure, n), min_common=2, by_support=measure == COSINE)
+        implied = hit_index.nearest_fans(found, nearest)
+        candidates = overlaps.both_ways(found.pairs).unionByName(implied)
     candidates = candidates.where(rank_key("similarity") > 0)
     support = [F.desc("n_common")] if measure == COSINE else []
     order = [rank_key("similarity").desc(), *support, "neighbour"]
