@@ -64,6 +64,7 @@ JOBS: dict[str, Callable] = {
     "publish-best": comparison.publish_best,
     "score": serving.write_scores,
     "recommend": serving.write_recommendations,
+    "recommend-newcomers": serving.welcome_newcomers,
     "check-labels": monitoring.check_labels,
     "check-delivery": monitoring.check_delivery,
     "check-recommendations": monitoring.check_recommendations,

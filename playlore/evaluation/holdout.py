@@ -3,6 +3,7 @@
 The reports take the output of ``Model.transform`` on pairs that still have their ``rating``.
 """
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlore.functions.hashing import HOLDOUT_SEED, is_held_out
 from playlore.functions.scalars import clip, power_of_two_floor, rank_key, rmse
-from playlore.models.base import BASELINE, Model
+from playlore.models.base import BASELINE, Model, Predictor, Scale
 from playlore.operators.listens import ListeningData
 from playlore.operators.matrix import RatingMatrix
 from playlore.operators.ranking import top_per_group, top_rows
@@ -33,6 +34,11 @@ class Split(NamedTuple):
         """The training ratings, ready for fitting."""
         return RatingMatrix(self.train, offset, is_prepared=True)
 
+    def fit(self, predictor: Predictor, scale: Scale, offset: float = 0.0) -> Model:
+        """Fit on the training ratings. The model keeps what their metadata says of their unit."""
+        model = predictor.fit(self.matrix(offset), scale)
+        return replace(model, constants=model.constants | self.train.schema["rating"].metadata)
+
     def both(self) -> DataFrame:
         """All ratings, with ``is_test``."""
         train = self.train.withColumn("is_test", F.lit(False))

@@ -35,6 +35,8 @@ LISTEN_COLUMNS = (
     "sum_listen_count",
 )
 MEAN_COUNT = "listen_sum / n_rows"
+# The key under which the metadata of ``rating1``, and a model of it, keep its divisor.
+PLAY_TOTAL = "play_total"
 
 
 class GrandTotals(NamedTuple):
@@ -134,7 +136,8 @@ def _shares_of_all(data: ListeningData, marks: dict[str, Column]) -> DataFrame:
     weights = materialize(data.song_weights())
     pairs = materialize(pair_totals(data.plays, weights).withColumns(marks))
     [total] = pairs.selectExpr("coalesce(sum(listen_sum), 0)").first()
-    return pairs.withColumn("rating1", F.try_divide(F.expr(MEAN_COUNT), F.lit(total)))
+    share = F.try_divide(F.expr(MEAN_COUNT), F.lit(total))
+    return pairs.select("*", share.alias("rating1", metadata={PLAY_TOTAL: total}))
 
 
 def mean_counts(data: ListeningData) -> DataFrame:

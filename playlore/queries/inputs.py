@@ -46,5 +46,5 @@ def save_served_model(spark: SparkSession, sf_dir: str) -> str:
     """Save the model of ``train_and_save_model`` without testing it, and return its location."""
     split = split_listens(listening_data(spark, sf_dir))
     location = new_location(spark, "model")
-    save_model(KNNBaseline().fit(split.matrix(), UNIT_SCALE), location)
+    save_model(split.fit(KNNBaseline(), UNIT_SCALE), location)
     return location

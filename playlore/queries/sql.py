@@ -211,3 +211,11 @@ MOOD_RECORDS = _records(
     "true",
     {"label_id": "TEXT", "artist": "TEXT", "title": "TEXT", "mood": "TEXT"},
 )
+
+# A whole statement: the mean count, ``played``, of each delivered pair.
+DELIVERED_COUNTS = statement(
+    PLAY_RECORDS,
+    "delivered AS (SELECT *, line_no AS seq FROM play_records WHERE accepted)",
+    listens("delivered"),
+    "SELECT user_id, song_id AS item_id, avg(listen_count) AS played FROM listens GROUP BY ALL",
+)

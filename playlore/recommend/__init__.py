@@ -8,5 +8,6 @@ the head of that list, down to the bar, can still get in.
 from playlore.recommend.by_factors import top_by_factors
 from playlore.recommend.by_mood import top_by_mood
 from playlore.recommend.by_neighbours import top_by_neighbours
+from playlore.recommend.newcomers import top_for_newcomers
 
-__all__ = ["top_by_factors", "top_by_mood", "top_by_neighbours"]
+__all__ = ["top_by_factors", "top_by_mood", "top_by_neighbours", "top_for_newcomers"]

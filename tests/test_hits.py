@@ -6,16 +6,22 @@ from itertools import product
 
 import pytest
 
-from playlore.models import KNNBaseline, KNNBasic, KNNWithMeans, SlopeOne
-from playlore.operators import hits, overlaps
+from playlore.models import KNNBaseline, KNNBasic, KNNWithMeans, KNNWithZScore, SlopeOne
+from playlore.operators import hit_index, hits, overlaps
 from playlore.operators.matrix import RatingMatrix
 from playlore.operators.similarity import COSINE, PEARSON_BASELINE, most_similar
-from playlore.recommend import top_by_neighbours
-from tests.brute_force import BruteForce
-from tests.support import assert_rows, pairs_table, ratings_table, run_together
+from playlore.recommend import by_circles, top_by_neighbours, top_for_newcomers
+from tests.brute_force import BruteForce, profiles, similarity
+from tests.support import assert_rows, pairs_table, ratings_table, run_together, settings
 
 SCALE = (0, 5)
-PREDICTORS = [SlopeOne(), KNNBasic(k=3), KNNWithMeans(k=3), KNNBaseline(k=3)]
+SERVED = KNNBaseline(k=3)
+PREDICTORS = [SlopeOne(), KNNBasic(k=3), KNNWithMeans(k=3), KNNWithZScore(k=3), SERVED]
+
+
+def rated(pairs, draw, prefix="u") -> dict[tuple[str, str], float]:
+    values = [-1, 0, 1, 2, 3, 4.5]
+    return {(f"{prefix}{u}", f"i{i}"): float(draw.choice(values)) for u, i in sorted(pairs)}
 
 
 def with_three_hits_and_two_heavy_users(size: int) -> dict[tuple[str, str], float]:
@@ -24,48 +30,113 @@ def with_three_hits_and_two_heavy_users(size: int) -> dict[tuple[str, str], floa
         pairs |= {(number, hit) for hit in range(3) if draw.random() < 0.6}
         pairs |= {(heavy, number) for heavy in range(2) if draw.random() < 0.7}
         pairs |= {(number, draw.randrange(size)) for _ in range(2)}
-    return {(f"u{u}", f"i{i}"): float(draw.choice([-1, 0, 1, 2, 3, 4.5])) for u, i in sorted(pairs)}
+    return rated(pairs, draw)
+
 
+def with_many_hits_and_heavy_users(size: int) -> dict[tuple[str, str], float]:
+    """Most have the top song and one or two of ten hits; the same holds with the sides swapped."""
+    draw, pairs = random.Random(size), set()
+    for number, order in product(range(11, size), (1, -1)):
+        links = draw.sample(range(1, 11), draw.choice([0, 1, 1, 1, 2, 2, 4]))
+        links += [0] * (draw.random() < 0.8) + [draw.randrange(size)] * (draw.random() < 0.5)
+        pairs |= {(number, link)[::order] for link in links}
+    return rated(pairs, draw)
 
-RATINGS = with_three_hits_and_two_heavy_users(40)
-ASKED = list(product(*(sorted(set(side)) for side in zip(*RATINGS))))
 
+TABLES = {
+    "few": with_three_hits_and_two_heavy_users(40),
+    "many": with_many_hits_and_heavy_users(110),
+}
+NEW_PAIRS = {(n, song) for n in range(25) for song in (0, n % 4, n % 7, 3 * n, 999)[: 1 + n % 5]}
+NEWCOMERS = rated(NEW_PAIRS, random.Random(0), "new")
 
-def lists_of(matrix):
-    return {
-        "users": lambda: most_similar(matrix, "user", PEARSON_BASELINE, 4).toArrow(),
-        "items": lambda: most_similar(matrix, "item", COSINE, 4).toArrow(),
-        "top": lambda: top_by_neighbours(KNNBaseline(k=3).fit(matrix, SCALE), 3).toArrow(),
-    }
+
+def all_pairs(ratings):
+    return list(product(*(sorted(set(side)) for side in zip(*ratings))))
+
+
+def ranked(owner, rows, key, n):
+    return [(owner, position, *row) for position, row in enumerate(sorted(rows, key=key)[:n], 1)]
+
+
+@pytest.fixture(scope="module", params=TABLES)
+def ratings(request):
+    return TABLES[request.param]
 
 
 @pytest.fixture(scope="module")
-def tiled(spark):
-    """Everything computed with limits so low that this small table has hits and many tiles."""
+def tiled(spark, ratings):
+    """Everything computed with limits so low that a small table has hits, tiers and many tiles."""
 
     def score(predictor):
         model = predictor.fit(matrix, SCALE)
         assert "profiles" in model.tables
         columns = ("user_id", "item_id", "prediction", "was_impossible", *predictor.details)
-        return model.transform(pairs_table(spark, ASKED)).select(*columns).toArrow()
-
-    matrix = RatingMatrix(ratings_table(spark, RATINGS))
-    with pytest.MonkeyPatch.context() as patch:
+        return model.transform(pairs_table(spark, all_pairs(ratings))).select(*columns).toArrow()
+
+    delivered = ratings_table(spark, NEWCOMERS | {("u0", "i0"): 5, ("stranger", "i999"): 1})
+    lists = {
+        "top": lambda: top_by_neighbours(SERVED.fit(matrix, SCALE), 3).toArrow(),
+        "new": lambda: top_for_newcomers(SERVED.fit(matrix, SCALE), delivered, 3).toArrow(),
+        "user": lambda: most_similar(matrix, "user", PEARSON_BASELINE, 4).toArrow(),
+        "item": lambda: most_similar(matrix, "item", COSINE, 4).toArrow(),
+    }
+    few_partitions = settings(spark, {"spark.sql.shuffle.partitions": "2"})
+    with few_partitions, pytest.MonkeyPatch.context() as patch:
         patch.setattr(hits, "MAX_PAIRED", 8)
+        patch.setattr(hit_index, "MAX_INDEXED", 4)
         patch.setattr(overlaps, "TILE_SIZE", 16)
-        return run_together(lists_of(matrix) | {each: partial(score, each) for each in PREDICTORS})
+        patch.setattr(by_circles, "VOTES_PER_TILE", 12)
+        patch.setattr(by_circles, "FIRST_TIER_SIZE", 20)
+        matrix = RatingMatrix(ratings_table(spark, ratings))
+        return run_together(lists | {each: partial(score, each) for each in PREDICTORS})
 
 
 @pytest.mark.parametrize("predictor", PREDICTORS, ids=lambda predictor: predictor.name)
-def test_predictions_equal_brute_force(tiled, predictor):
-    plain = BruteForce(RATINGS)
-    expected = [(*pair, *plain.predict(predictor, *pair, SCALE)) for pair in ASKED]
+def test_predictions_equal_brute_force(ratings, tiled, predictor):
+    plain = BruteForce(ratings)
+    expected = [(*pair, *plain.predict(predictor, *pair, SCALE)) for pair in all_pairs(ratings)]
     assert_rows(tiled[predictor].result(), expected)
 
 
-def test_lists_equal_those_from_all_pairs(spark, tiled):
-    for name, paired in run_together(lists_of(RatingMatrix(ratings_table(spark, RATINGS)))).items():
-        assert_rows(tiled[name].result(), paired.result())
+@pytest.mark.parametrize("side", ["user", "item"])
+def test_neighbour_lists_equal_brute_force(ratings, tiled, side):
+    plain, by_user, expected = BruteForce(ratings), side == "user", []
+    peers = plain.residuals[True] if by_user else plain.rated[False]
+
+    def order(row):
+        return -round(row[2], 9), 0 if by_user else -row[1], row[0]
+
+    for peer, own in peers.items():
+        rows = [(p, len(own.keys() & v), similarity(own, v, by_user)) for p, v in peers.items()]
+        rows = [row for row in rows if row[0] != peer and row[1] > 1 and round(row[2], 9) > 0]
+        expected += ranked(peer, rows, order, 4)
+    assert_rows(tiled[side].result(), expected)
+
+
+def test_recommendations_equal_brute_force(ratings, tiled):
+    plain, expected = BruteForce(ratings), []
+    for user, heard in plain.rated[True].items():
+        rows = [(i, *plain.estimate(SERVED, user, i)) for i in plain.rated[False].keys() - heard]
+        expected += ranked(user, rows, lambda row: (-round(row[1], 9), row[0]), 3)
+    assert_rows(tiled["top"].result(), expected)
+
+
+def test_recommendations_for_newcomers_equal_brute_force(ratings, tiled):
+    plain, expected = BruteForce(ratings), []
+    for user, heard in profiles(NEWCOMERS, by_user=True).items():
+        gaps = {i: r - plain.baseline(user, i) for i, r in heard.items() if i in plain.rated[False]}
+        bias = sum(gaps.values()) / (15 + len(gaps))
+        own, rows = {item: gap - bias for item, gap in gaps.items()}, []
+        weights = {other: similarity(own, v, True) for other, v in plain.residuals[True].items()}
+        for item in plain.rated[False].keys() - heard:
+            votes = plain.residuals[False][item]
+            chosen = sorted(votes, key=lambda other: (-round(weights[other], 9), other))[: SERVED.k]
+            chosen = [other for other in chosen if round(weights[other], 9) > 0]
+            pull = sum(weights[o] * votes[o] for o in chosen) / (sum(map(weights.get, chosen)) or 1)
+            rows.append((item, plain.baseline(user, item) + bias + pull, len(chosen)))
+        expected += ranked(user, rows, lambda row: (-round(row[1], 6), row[0]), 3)
+    assert_rows(tiled["new"].result(), expected)
 
 
 def test_twice_the_ratings_make_twice_the_model(spark, monkeypatch):
