@@ -15,40 +15,49 @@ from playlore.llm.language_id import keep_identified
 from playlore.llm.language_profiles import train_profiles
 from playlore.llm.pieces import PieceTokenizer
 from playlore.llm.queries import PIECE_MODEL_FILE, read, standard_mix
-from playlore.llm.repeats import remove_repeats
+from playlore.llm.repeats import PASSAGE_BYTES, remove_repeats
 from playlore.llm.simhash import drop_near_duplicates
 from playlore.scratch import keep_result
 
-# Fifty words of five bytes, blanks included: any longer passage of prose counts as a repeat.
-MIN_PASSAGE_BYTES = 250
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is in none of the languages that the documents in ``sf_dir`` are labelled with.
 
-    That includes null texts and texts without letters.
+    That includes null texts and texts without letters. A very long text is judged whole.
     """
     return keep_identified(docs, train_profiles(read(spark, sf_dir, "documents")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies or repeated rows."""
+    """Keep one row, with the smallest id, of each group of near copies or repeated rows.
+
+    A very long text is fingerprinted whole, a bounded stretch at a time.
+    """
     return drop_near_duplicates(docs, shingle_length=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, and drop the rows that this leaves empty."""
-    cut = remove_repeats(_boxed(docs), MIN_PASSAGE_BYTES)
+    """Cut out every passage that occurs twice, and drop the rows that this leaves empty.
+
+    A very long text is searched whole, in slabs; one that only repeats itself is left empty.
+    """
+    cut = remove_repeats(_boxed(docs), PASSAGE_BYTES)
     return _unboxed(cut.where("n_removed = 0 OR text != ''"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its share of words: rows appear once per epoch, and not without words."""
+    """Give each source its share of words: rows appear once per epoch, and not without words.
+
+    A text that crosses its source's budget, as a very long one may, is cut there in that epoch.
+    """
     return _unboxed(standard_mix(docs).apply(_boxed(docs)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, source, token_ids, n_tokens`` for every row; a null text has no tokens."""
+    """``doc_id, source, token_ids, n_tokens`` for every row; a null text has no tokens.
+
+    A very long text is encoded whole, into one list.
+    """
     tokenizer = PieceTokenizer(spark, tokenizer_file(PIECE_MODEL_FILE))
     encoded = docs.select("doc_id", "source", tokenizer.encode("text").alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))

@@ -18,7 +18,7 @@ from playlore.llm.language_model import train_language_model
 from playlore.llm.language_profiles import train_profiles
 from playlore.llm.mixing import Mix, cycled_weights, plan_mix, take_census
 from playlore.llm.pieces import PieceTokenizer
-from playlore.llm.repeats import remove_repeats
+from playlore.llm.repeats import PASSAGE_BYTES, remove_repeats
 from playlore.llm.secret_scan import KNOWN_KINDS, find_secrets, printed
 from playlore.llm.simhash import near_duplicate_groups
 from playlore.llm.token_counts import count_tokens
@@ -46,10 +46,15 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses when all passages of 400 bytes that occur twice are removed."""
-    cut = remove_repeats(read(spark, sf_dir, "documents").select("doc_id", "text"), min_length=400)
-    digest = F.sha2("kept", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+    """What each document loses when all passages of 400 bytes that occur twice are removed.
+
+    Fifty words are less than that, so the last two columns measure the shorter passages as well.
+    """
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, min_length=400, report_length=PASSAGE_BYTES).selectExpr(
+        *("doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256"),
+        *("n_repeated", "longest_repeat"),
+    )
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,7 +133,9 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         return read_warc(spark, folder, keep_payload=False)
 
     records = resolve_revisits(keep_result(spark, write_and_read))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return records.select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error"
+    )
 
 
 ARCHIVED_PAGES_SQL = """
@@ -137,7 +144,8 @@ firsts AS (
     SELECT *, if(strlen(payload) >= 100, min(page_id) OVER (PARTITION BY payload), page_id) AS first
     FROM payloads)
 SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
-    if(first = page_id, 'response', 'revisit') AS record_type, nullif(first, page_id) AS refers_to
+    if(first = page_id, 'response', 'revisit') AS record_type, nullif(first, page_id) AS refers_to,
+    NULL::TEXT AS error
 FROM firsts
 """
 

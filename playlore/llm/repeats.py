@@ -1,236 +1,88 @@
-"""Exact removal of passages that occur more than once (Lee et al., 2022).
+"""Exact removal of passages that occur more than once (Lee et al., 2022)."""
 
-``SuffixIndex`` finds the anchors whose first bytes repeat. Here the text around each of them, its
-*context*, is compared byte by byte with the other contexts of the same prefix, which tells exactly
-which windows repeat. A window is named by its *lead*, the number of its bytes before the anchor.
-Hashes only choose anchors and route rows; no result rests on one.
-"""
+from collections.abc import Iterable
 
-from collections.abc import Iterator
-from functools import partial, reduce
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from playlore.llm.arrays import flat_bytes, padded
 from playlore.llm.corpus import DOC_KEY, keyed, unpacked
-from playlore.llm.suffix_index import PLACE, PLACE_SCHEMA, SuffixIndex
-from playlore.operators.joins import spread
-from playlore.scratch import keep_result, materialize
+from playlore.llm.suffix_index import SuffixIndex
+from playlore.scratch import keep_result
 
-# About this many contexts are compared at once. A prefix with more is compared in rounds.
-GROUP_SIZE = 8192
-# Each further round cuts the contexts of such a prefix into this many ranges of leads.
-_FAN_OUT = 8
+# Fifty words of five bytes, blanks included: any longer passage of prose has this many bytes.
+PASSAGE_BYTES = 250
 
-_CONTEXT_SCHEMA = f"{PLACE_SCHEMA}, context binary"
-_CUT_SCHEMA = "n_removed bigint, n_spans bigint, kept binary, text string"
+_COUNTS = ("n_removed", "n_spans", "n_repeated", "longest_repeat")
+_CUT = pa.struct({"kept": pa.binary(), "text": pa.string()} | dict.fromkeys(_COUNTS, pa.int64()))
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, n_batches: int = 4) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, n_batches: int = 4, report_length: int | None = None
+) -> DataFrame:
     """Remove every byte that lies in a string of ``min_length`` bytes which also starts elsewhere.
 
     Texts are compared as UTF-8. The other place may be in any document or in the same one, and
-    may overlap; all occurrences go. Null and short texts stay as they are, and repeated rows are
-    copies like any other. See ``cut_spans`` for the result.
+    may overlap; all occurrences go. Repeats down to a shorter ``report_length`` are measured too,
+    but stay. See ``cut_spans`` for the result.
+
+    Null and short texts stay as they are, repeated rows are copies like any other, and an empty
+    table stays empty. A very long text, also a periodic one, is searched whole in slabs of bounded
+    size; only the final cut holds it in one piece.
     """
 
     def find() -> DataFrame:
-        index = SuffixIndex(docs.sparkSession, min_length).add(docs, n_batches)
-        return repeated_spans(index, docs)
+        index = SuffixIndex(docs.sparkSession, [min_length, report_length or min_length])
+        return index.add(docs, n_batches).spans
 
-    return cut_spans(docs, keep_result(docs.sparkSession, find))
+    return cut_spans(docs, keep_result(docs.sparkSession, find), min_length)
 
 
-def repeated_spans(index: SuffixIndex, docs: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
-    """``DOC_KEY, start, stop``: byte ranges that together cover just the repeated windows.
+def cut_spans(docs: DataFrame, spans: DataFrame, min_length: int = 0) -> DataFrame:
+    """Return every row of ``docs`` with the spans from ``min_length`` up cut out of its ``text``.
 
-    ``docs`` are all the documents that were added to the index.
-
-    The contexts of a common prefix are dealt to groups of bounded size. Each group reports its own
-    repeats and passes on one copy of each context. In the next round these are cut into narrower
-    ranges of leads, whose windows have more bytes in common and so fall into more groups.
+    Adds ``n_bytes`` before the cut, ``n_removed``, the number of maximal removed runs ``n_spans``,
+    the bytes in spans of any length as ``n_repeated`` with the longest run of them as
+    ``longest_repeat``, and the remaining bytes as ``kept``. These may hold parts of characters,
+    which ``text`` lacks.
     """
-    length, core = index.min_length, index.depth
-    contexts, spans = _contexts(index, docs), []
-    while True:
-        width = length - core + 1
-        compare = partial(_compare_round, contexts, length, width, group_size)
-        found = keep_result(index.spark, compare)
-        spans.append(found.where("context IS NULL"))
-        contexts = found.where("context IS NOT NULL")
-        if contexts.isEmpty():
-            break
-        # The first round only thins out copies, which is usually all that a common prefix needs.
-        if len(spans) > 1:
-            width = -(-width // _FAN_OUT)
-            contexts, core = _narrowed(contexts, length, width), length - width + 1
-    return reduce(DataFrame.unionByName, spans).selectExpr(
-        *DOC_KEY, "anchor - most_lead AS start", f"anchor - least_lead + {length:d} AS stop"
-    )
-
 
-def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Return every row of ``docs`` with the spans cut out of its ``text``.
+    def cut_all(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), lists.to_pylist())
+        return pa.array([found and _cut(data, found, min_length) for data, found in pairs], _CUT)
 
-    Adds ``n_bytes`` before the cut, ``n_removed``, the number of maximal removed runs ``n_spans``,
-    and the remaining bytes as ``kept``. These may hold parts of characters, which ``text`` lacks.
-    """
-    per_doc = spans.groupBy(DOC_KEY).agg(F.expr("collect_set(array(start, stop)) AS spans"))
+    # The index has merged the spans that touch, so a document's list is far smaller than its text.
+    per_doc = spans.groupBy(DOC_KEY).agg(F.expr("collect_set(array(start, stop, length)) AS spans"))
     rows = keyed(docs).drop("text").join(per_doc, DOC_KEY, "left")
     data = F.expr("coalesce(binary(string(row.text)), X'')")
-    is_cut = F.col("spans").isNotNull()
-    cut = F.arrow_udf(_cut, _CUT_SCHEMA)(F.when(is_cut, data), "spans")
+    cut = F.arrow_udf(cut_all, from_arrow_type(_CUT))(F.when(F.isnotnull("spans"), data), "spans")
     return unpacked(
         rows.withColumn("cut", cut),
         {
             "text": F.expr("coalesce(cut.text, row.text)"),
             "n_bytes": F.octet_length(data).cast("bigint"),
-            "n_removed": F.expr("coalesce(cut.n_removed, 0)"),
-            "n_spans": F.expr("coalesce(cut.n_spans, 0)"),
+            **{name: F.expr(f"coalesce(cut.{name}, 0)") for name in _COUNTS},
             "kept": F.coalesce("cut.kept", data),
         },
     )
 
 
-def _contexts(index: SuffixIndex, docs: DataFrame) -> DataFrame:
-    """``PLACE, context``: the bytes of all windows that elected each matched anchor."""
-    anchors = index.matches.groupBy(DOC_KEY).agg(
-        F.expr("collect_set(struct(anchor, least_lead, most_lead)) AS anchors")
-    )
-    texts = keyed(docs).select(*DOC_KEY, "text").join(anchors, DOC_KEY)
-    return materialize(texts.mapInArrow(partial(_copy_contexts, index.min_length), _CONTEXT_SCHEMA))
-
-
-def _copy_contexts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = flat_bytes(batch["text"])
-        view, owners = memoryview(data), pc.list_parent_indices(batch["anchors"])
-        keys, anchors = batch.select(DOC_KEY).take(owners), batch["anchors"].flatten().flatten()
-        places = pa.record_batch(keys.columns + anchors, PLACE)
-        anchor, least, most = (column.to_numpy() for column in anchors)
-        starts = offsets[owners.to_numpy()] + anchor - most
-        stops = starts + most - least + length
-        for first in range(0, len(starts), GROUP_SIZE):
-            part = slice(first, first + GROUP_SIZE)
-            copies = [view[start:stop].tobytes() for start, stop in zip(starts[part], stops[part])]
-            yield places[part].append_column("context", pa.array(copies, pa.binary()))
-
-
-def _narrowed(contexts: DataFrame, length: int, width: int) -> DataFrame:
-    """Cut contexts so that the leads of each lie between two multiples of ``width``."""
-    bands = f"explode(sequence(least_lead DIV {width}, most_lead DIV {width})) AS band"
-    banded = contexts.selectExpr("*", bands).selectExpr(
-        "*",
-        f"int(greatest(least_lead, band * {width})) AS low",
-        f"int(least(most_lead, (band + 1) * {width} - 1)) AS high",
-    )
-    return banded.selectExpr(
-        *DOC_KEY,
-        *("anchor", "low AS least_lead", "high AS most_lead"),
-        f"substr(context, most_lead - high + 1, high - low + {length}) AS context",
-    )
-
-
-def _compare_round(contexts: DataFrame, length: int, width: int, group_size: int) -> DataFrame:
-    """The repeated windows as rows without ``context``, and the contexts that need more rounds."""
-    # All windows with leads in one band of ``width`` hold these bytes, so equal ones share a key.
-    lowest = f"int(least_lead DIV {width} * {width})"
-    key = f"xxhash64({lowest}, substr(context, most_lead - {lowest} + 1, {length - width + 1}))"
-    contexts = contexts.withColumn("key", F.expr(key))
-    crowds = contexts.groupBy("key").agg(F.expr(f"ceil(count(*) / {group_size:d}) AS n_groups"))
-    crowds = materialize(crowds.where("n_groups > 1"))
-    dealt = contexts.join(crowds, "key", "left").selectExpr(
-        *PLACE,
-        "context",
-        "xxhash64(key, pmod(xxhash64(key_id, key_hash, anchor), n_groups)) AS group",
-        "n_groups IS NOT NULL AS is_partial",
-    )
-    halves = spread(dealt, ["group"]).sortWithinPartitions("group").selectExpr(
-        "* EXCEPT (context)",
-        "substr(context, 1, most_lead) AS before",
-        "substr(context, most_lead + 1) AS after",
-    )
-    return halves.mapInArrow(partial(_compare_groups, length=length), _CONTEXT_SCHEMA)
-
-
-def _compare_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_groups(batches):
-        is_repeated, is_first_copy = _repeated_windows(rows, length)
-        edges = np.diff(is_repeated.view(np.int8), axis=1, prepend=np.int8(0), append=np.int8(0))
-        row, lead = np.nonzero(edges)
-        found = rows.select([*DOC_KEY, "anchor"]).take(row[::2]).columns
-        leads = (pa.array(values, pa.int32()) for values in (lead[::2], lead[1::2] - 1))
-        names = [*PLACE, "context"]
-        yield pa.record_batch([*found, *leads, pa.nulls(len(row) // 2, pa.binary())], names)
-
-        again = rows.filter(pc.and_(rows["is_partial"], is_first_copy))
-        context = pc.binary_join_element_wise(again["before"], again["after"], b"")
-        yield pa.record_batch([*again.select(PLACE).columns, context], names)
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by ``group`` so that no group spans two of them."""
-    pending = []
-    for batch in batches:
-        groups = batch["group"].to_numpy()
-        if len(groups) and (last_start := np.searchsorted(groups, groups[-1])):
-            yield pa.concat_batches([*pending, batch.slice(0, last_start)])
-            pending = [batch.slice(last_start)]
-        elif len(groups):
-            pending.append(batch)
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def _repeated_windows(rows: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Whether the window of each row and lead is in another row too; and the distinct rows.
-
-    The rows are sorted by the bytes after their anchor, and backwards by those before it. Two
-    windows are equal just if their rows lie in one run of long enough common prefixes in both.
-    """
-    least, most = (rows[name].to_numpy() for name in ("least_lead", "most_lead"))
-    before = _sorted_runs(padded(pc.binary_reverse(rows["before"]), length))
-    after = _sorted_runs(padded(rows["after"], length))
-
-    is_first_copy = np.zeros(len(rows), bool)
-    whole = np.stack([before(length), after(length), least, most], axis=1)
-    _, firsts, copy_of, n_copies = np.unique(whole, True, True, True, axis=0)
-    is_first_copy[firsts] = True
-
-    is_repeated = np.zeros((len(firsts), most.max() + 1), bool)
-    for lead in range(least.min(), most.max() + 1):
-        [held] = np.nonzero((least[firsts] <= lead) & (lead <= most[firsts]))
-        names = before(lead)[firsts[held]] * len(rows) + after(length - lead)[firsts[held]]
-        _, window, n_rows = np.unique(names, return_inverse=True, return_counts=True)
-        is_repeated[held, lead] = (n_rows[window] > 1) | (n_copies[held] > 1)
-    return is_repeated[copy_of.ravel()], is_first_copy
-
-
-def _sorted_runs(strings: np.ndarray):
-    """Sort rows of bytes, and return a function that numbers them by their first n bytes."""
-    width = strings.shape[1]
-    order = np.argsort(strings.view(f"S{width}").ravel())
-    rank = np.argsort(order)
-    differs = strings[order[1:]] != strings[order[:-1]]
-    common = np.append(width, np.where(differs.any(axis=1), differs.argmax(axis=1), width))
-    return lambda n_bytes: np.cumsum(common < n_bytes)[rank]
-
-
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def cut(data: bytes, removed: list[list[int]]) -> tuple[int, int, bytes, str]:
-        pieces, position = [], 0
-        for start, stop in sorted(removed):
-            if start > position or not pieces:
-                pieces.append(data[position:start])
-            position = max(position, stop)
-        pieces.append(data[position:])
-        kept, text = b"".join(pieces), "".join(piece.decode(errors="ignore") for piece in pieces)
-        return len(data) - len(kept), len(pieces) - 1, kept, text
-
-    pairs = zip(texts.to_pylist(), spans.to_pylist())
-    fields = dict(n_removed=pa.int64(), n_spans=pa.int64(), kept=pa.binary(), text=pa.string())
-    return pa.array([removed and cut(data, removed) for data, removed in pairs], pa.struct(fields))
+def _cut(data: bytes, spans: list[list[int]], min_length: int) -> tuple:
+    removed = _edges(span for span in spans if span[2] >= min_length)
+    pieces = [data[a:b] for a, b in zip([0, *removed[1::2]], [*removed[::2], len(data)])]
+    kept, text = b"".join(pieces), "".join(piece.decode(errors="ignore") for piece in pieces)
+    repeated = _edges(spans)
+    sizes = [stop - start for start, stop in zip(repeated[::2], repeated[1::2])]
+    return kept, text, len(data) - len(kept), len(pieces) - 1, sum(sizes), max(sizes)
+
+
+def _edges(spans: Iterable[list[int]]) -> list[int]:
+    """The start and the stop of each maximal run that the spans cover, in order."""
+    edges = []
+    for start, stop, _ in sorted(spans):
+        if edges and start <= edges[-1]:
+            edges[-1] = max(edges[-1], stop)
+        else:
+            edges += [start, stop]
+    return edges

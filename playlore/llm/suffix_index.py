@@ -1,53 +1,54 @@
-"""A growing family of sparse suffix arrays that finds where long repeats may lie.
+"""A growing family of sparse suffix arrays that knows which passages of a corpus repeat.
 
-**Sampling.** A full suffix array is many times larger than its text. Here each window of
-``min_length`` bytes elects one position inside it, its *anchor*: the one whose next ``depth`` bytes
-have the smallest hash (Grabowski and Raniszewski, 2015). Equal windows elect the same place, and
-neighbouring windows mostly agree, so the suffixes that start at anchors are few and yet every
-repeated window shows as two of them with the same ``prefix`` of ``depth`` bytes.
-
-**Levels.** Each new batch of documents gets a suffix array of its own, which is merge-scanned
-against every existing level and then becomes a level. Two levels of equally many batches merge into
-one (Bentley and Saxe, 1980). After n batches there are at most log2(n) + 1 levels, and no suffix
-has been rewritten more than log2(n) times.
+**Levels.** Each new batch of documents gets a suffix array of its own, over the suffixes that
+``anchors`` chooses. It is merge-scanned against every existing level and then becomes a level. Two
+levels of equally many batches merge into one (Bentley and Saxe, 1980). After n batches there are at
+most log2(n) + 1 levels, and no suffix has been rewritten more than log2(n) times.
 
 Every level is bucketed and sorted by prefix in the same way, so scans and merges shuffle nothing.
 Equal prefixes are folded into one entry, so a passage in most documents weighs on no bucket.
+
+**Matches** are extended and stored as spans when their documents are added; see ``matches``. For
+that the index keeps its texts, and for each repeated prefix a few witnesses. Of the earlier
+documents, new ones are compared only with those in which the scan has found a match.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlore.llm.arrays import binary_array, flat_bytes, scramble, windows
-from playlore.llm.corpus import DOC_KEY, keyed
+from playlore.llm import anchors
+from playlore.llm.anchors import PLACE, PLACE_SCHEMA, SAMPLE_SCHEMA, SLAB_KEY, SLAB_SCHEMA
+from playlore.llm.corpus import DOC_KEY
+from playlore.llm.matches import SPAN_SCHEMA, covered_spans, extend_matches
 from playlore.operators.joins import shuffle_partitions
-from playlore.scratch import materialize, new_location
+from playlore.scratch import keep_result, materialize, new_location, scratch_scope
 from playlore.session import configure, dropping_shuffle_files
 from playlore.sources import files
 from playlore.sources.store import Append, Store
 
-# An anchor with the windows that elected it: these start from ``most_lead`` to ``least_lead``
-# bytes before it.
-PLACE = [*DOC_KEY, "anchor", "least_lead", "most_lead"]
-PLACE_SCHEMA = "key_id bigint, key_hash int, anchor int, least_lead int, most_lead int"
+# Up to this many matched documents are fetched by id, which skips all other pages of the texts.
+# For more, the texts are scanned where they lie.
+MAX_FETCHED_IDS = 10_000
 
-# Windows are sampled in slabs of this many, which fit the processor's cache.
-_SLAB = 1 << 16
+# The schema and the sort key of the two kinds of bucketed tables.
+_LAYOUTS = {
+    "levels": (f"prefix binary, place struct<{PLACE_SCHEMA}>", ["prefix"]),
+    "texts": (SLAB_SCHEMA, SLAB_KEY),
+}
+_SMALL_PAGES = {"parquet.page.row.count.limit": 64, "parquet.block.size": 16 << 20}
 
 
 @dataclass(frozen=True)
 class Level:
     """The suffix array of ``n_batches`` batches: ``prefix, place``.
 
-    ``place`` is null for a prefix that is known to repeat; its places are among the matches.
+    ``place`` is null for a prefix that is known to repeat; it then has witnesses.
     """
 
     n_batches: int
@@ -56,90 +57,124 @@ class Level:
 
 
 class SuffixIndex:
-    """The levels over all documents added so far, and the matches found between them.
+    """The levels over all documents added so far, and their repeats of each of some ``lengths``.
 
     An index with a ``location`` is opened again from there, and otherwise lives in scratch tables.
-    Each batch is committed in one step. Adding documents again, as after a stop, costs time but
-    changes no result; nor do ``depth`` and ``n_buckets``, which an index keeps from its start.
+    ``depth`` and ``n_buckets``, which it keeps from its start, change no result.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        min_length: int,
+        lengths: Sequence[int],
         location: str | None = None,
         depth: int = 48,
         n_buckets: int | None = None,
     ):
-        if min(min_length, depth) < 1:
-            raise ValueError(f"min_length and depth must be positive, not {min_length}, {depth}")
-        self.spark = configure(spark)
-        self._no_matches = spark.createDataFrame([], PLACE_SCHEMA).limit(0)
+        self.spark, self.lengths = configure(spark), sorted(set(lengths))
+        if min(*self.lengths, depth) < 1:
+            raise ValueError(f"lengths and depth must be positive, not {lengths}, {depth}")
+        self._no_spans = spark.createDataFrame([], SPAN_SCHEMA).limit(0)
         system, path = files.resolve(spark, location or new_location(spark, "suffix-index"))
         self._store = Store(spark, system.makeQualified(path).toString())
         if not self._store.exists:
             self._store.commit(
                 {},
-                min_length=min_length,
-                depth=min(depth, (min_length + 1) // 2),
-                n_buckets=n_buckets or shuffle_partitions(self._no_matches),
+                lengths=self.lengths,
+                depth=min(depth, (self.lengths[0] + 1) // 2),
+                n_buckets=n_buckets or shuffle_partitions(self._no_spans),
                 levels=[],
+                texts={},
             )
         saved = self._store.properties
-        if saved["min_length"] != min_length:
-            raise ValueError(f"the index at {location} has min_length {saved['min_length']}")
-        self.min_length = min_length
+        if saved["lengths"] != self.lengths:
+            raise ValueError(f"the index at {location} has the lengths {saved['lengths']}")
         self.depth, self._n_buckets = saved["depth"], saved["n_buckets"]
-        self.levels = [self._open(*level) for level in saved["levels"]]
-        self._own_folders: set[str] = set()
+        self.levels = [Level(n, folder, self._open(folder)) for n, folder in saved["levels"]]
+        self._own_levels: set[str] = set()
 
     @property
-    def matches(self) -> DataFrame:
-        """The ``PLACE`` of every anchor whose prefix also starts at another anchor."""
-        return self._store.read("matches") if self.levels else self._no_matches
-
-    def add(self, docs: DataFrame, n_batches: int = 1) -> "SuffixIndex":
-        """Index more documents. They are read once, and sorted in ``n_batches`` equal batches."""
-        sample = partial(_sampled_suffixes, min_length=self.min_length, depth=self.depth)
-        texts = keyed(docs).where(F.octet_length("text") >= self.min_length)
-        suffixes = texts.select(*DOC_KEY, "text").mapInArrow(
-            sample, f"prefix binary, {PLACE_SCHEMA}"
-        )
-        suffixes = suffixes.withColumn("batch", F.pmod(F.hash(*DOC_KEY), F.lit(n_batches)))
-        location = new_location(self.spark, "suffixes")
-        suffixes.write.partitionBy("batch").parquet(location, compression="zstd")
-        stored = self.spark.read.schema(suffixes.schema).parquet(location)
-        for batch in range(n_batches):
-            self._add_batch(stored.where(F.col("batch") == batch))
-        self._delete(location)
+    def spans(self) -> DataFrame:
+        """Rows of ``SPAN_SCHEMA`` for all documents so far. They may overlap.
+
+        The spans of a length and of all longer ones together cover just its repeated strings.
+        """
+        return self._store.read("spans") if self.levels else self._no_spans
+
+    def add(self, docs: DataFrame, n_batches: int = 1, name: str | None = None) -> "SuffixIndex":
+        """Index more documents, sorted in ``n_batches`` equal batches, and settle their repeats.
+
+        All of that is committed in one step, so a stopped call can be repeated. A call with the
+        ``name`` of an earlier one does nothing; without one, documents added twice are copies.
+        """
+        texts = self._store.properties["texts"]
+        if name in texts:
+            return self
+        with scratch_scope(self.spark):
+            slabs = anchors.slabs_of(docs, self.lengths).repartition(self._n_buckets, *SLAB_KEY)
+            folder, levels = self._write("texts", slabs, **_SMALL_PAGES), list(self.levels)
+            slabs = self._open(folder)
+            found = keep_result(self.spark, partial(self._scan, slabs, n_batches, levels))
+            places = found.where("length = 0")
+            earlier = self._earlier_texts(places.where("is_earlier"))
+            repeats, witnesses = extend_matches(places, [slabs, *earlier], self.lengths, self.depth)
+            repeats = repeats.union(found.where("length > 0").select(repeats.columns))
+            self._store.commit(
+                {"spans": Append(covered_spans(repeats)), "witnesses": Append(witnesses)},
+                levels=[(level.n_batches, level.folder) for level in levels],
+                texts=texts | {name or folder: folder},
+            )
+        self.levels = levels
+        self._free_levels(levels)
         return self
 
-    def _add_batch(self, suffixes: DataFrame) -> None:
+    def _scan(self, slabs: DataFrame, n_batches: int, levels: list[Level]) -> DataFrame:
+        """Add the slabs' batches to ``levels``. Returns ``PLACE, length, key`` and two flags.
+
+        These are the places to compare, with a length of 0, and the repeats within single slabs.
+        """
+        settings = dict(lengths=self.lengths, depth=self.depth, slab_bytes=anchors.SLAB_BYTES)
+        sample = slabs.mapInArrow(partial(anchors.sample_slabs, **settings), SAMPLE_SCHEMA)
+        batch = F.when(F.col("length") == 0, F.pmod(F.xxhash64(*DOC_KEY), F.lit(n_batches)))
+        sample, location = sample.withColumn("batch", batch), new_location(self.spark, "suffixes")
+        sample.write.partitionBy("batch").parquet(location, compression="zstd")
+        sample = self.spark.read.schema(sample.schema).parquet(location)
+
+        batches = [sample.where(F.col("batch") == number) for number in range(n_batches)]
+        matched = reduce(DataFrame.union, [self._add_batch(each, levels) for each in batches])
+        suffixes = sample.where("batch IS NOT NULL").selectExpr(*PLACE, "xxhash64(prefix) AS key")
+
+        def flagged(places: DataFrame, is_earlier: bool, is_stored: bool = False) -> DataFrame:
+            flags = (f"{is_earlier} AS is_earlier", f"{is_stored} AS is_stored")
+            return places.selectExpr(*PLACE, "0 AS length", "key", *flags)
+
+        found = [
+            flagged(suffixes.join(matched, "key", "semi"), is_earlier=False),
+            flagged(matched.where("place IS NOT NULL").select("place.*", "key"), is_earlier=True),
+            sample.where("batch IS NULL").select(*PLACE, "length"),
+        ]
+        if self.levels:
+            witnesses = self._store.read("witnesses").join(matched, "key", "semi")
+            found.append(flagged(witnesses, is_earlier=True, is_stored=True))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
+
+    def _add_batch(self, suffixes: DataFrame, levels: list[Level]) -> DataFrame:
+        """Make a batch a level. Returns ``key, place`` of the entries that its suffixes match."""
         only_place = F.when(F.count("*") == 1, F.struct(*(F.min(c).alias(c) for c in PLACE)))
         entries = suffixes.groupBy("prefix").agg(only_place.alias("place"))
-        fresh = self._write(entries.repartition(self._n_buckets, "prefix"), 1)
+        fresh = self._new_level(entries.repartition(self._n_buckets, "prefix"), 1)
 
-        repeated = fresh.entries.where("place IS NULL")
-        for level in self.levels:
-            scanned = level.entries.join(fresh.entries.hint("merge"), "prefix", "left_semi")
-            repeated = repeated.unionByName(scanned)
-        repeated = materialize(repeated)
-        earlier = repeated.where("place IS NOT NULL").select("place.*")
-        new = suffixes.join(repeated, "prefix", "left_semi").select(PLACE)
+        matched = fresh.entries.where("place IS NULL")
+        for level in levels:
+            scanned = level.entries.join(fresh.entries.hint("merge"), "prefix", "semi")
+            matched = matched.union(scanned)
+        matched = materialize(matched.select(F.xxhash64("prefix").alias("key"), "place"))
 
-        levels = list(self.levels)
         while levels and levels[-1].n_batches == fresh.n_batches:
             fresh = self._merge(levels.pop(), fresh)
+            self._free_levels([*levels, fresh])
         levels.append(fresh)
-        self._store.commit(
-            {"matches": Append(earlier.unionByName(new))},
-            levels=[(level.n_batches, level.folder) for level in levels],
-        )
-        self.levels = levels
-        # Levels from earlier runs stay in place for whoever still reads them.
-        for folder in self._own_folders - {level.folder for level in levels}:
-            self._delete(f"{self._store.location}/{folder}")
-            self._own_folders.remove(folder)
+        return matched
 
     def _merge(self, older: Level, newer: Level) -> Level:
         left = older.entries.selectExpr("prefix", "struct(place) AS older")
@@ -147,87 +182,56 @@ class SuffixIndex:
         merged = left.join(right.hint("merge"), "prefix", "full").selectExpr(
             "prefix", "if(older IS NULL OR newer IS NULL, nvl(older, newer).place, NULL) AS place"
         )
-        return self._write(merged, older.n_batches + newer.n_batches)
-
-    def _write(self, entries: DataFrame, n_batches: int) -> Level:
-        folder = f"levels/{uuid4().hex}"
-        writer = entries.write.bucketBy(self._n_buckets, "prefix").sortBy("prefix")
+        return self._new_level(merged, older.n_batches + newer.n_batches)
+
+    def _earlier_texts(self, places: DataFrame) -> list[DataFrame]:
+        """The slabs of earlier calls: at least those of the documents that ``places`` are in."""
+        texts = [self._open(folder) for folder in self._store.properties["texts"].values()]
+        ids = places.select("key_id").distinct().take(MAX_FETCHED_IDS + 1) if texts else []
+        if len(ids) > MAX_FETCHED_IDS:
+            return texts
+        is_matched = f"key_id IN ({', '.join(f'{key}L' for [key] in ids)})"
+        return [slabs.where(is_matched) for slabs in texts if ids]
+
+    def _new_level(self, entries: DataFrame, n_batches: int) -> Level:
+        folder = self._write("levels", entries)
+        self._own_levels.add(folder)
+        return Level(n_batches, folder, self._open(folder))
+
+    def _free_levels(self, pending: list[Level]) -> None:
+        """Remove this object's levels that are neither committed nor pending.
+
+        Those of earlier runs stay in place for whoever still reads them.
+        """
+        for folder in self._own_levels - {level.folder for level in self.levels + pending}:
+            system, path = files.resolve(self.spark, f"{self._store.location}/{folder}")
+            system.delete(path, True)
+            self._own_levels.remove(folder)
+
+    def _write(self, kind: str, rows: DataFrame, **options: int) -> str:
+        folder, (_, key) = f"{kind}/{uuid4().hex}", _LAYOUTS[kind]
+        writer = rows.write.bucketBy(self._n_buckets, key).sortBy(key).options(**options)
         with dropping_shuffle_files(self.spark), self._table_name() as name:
             path = f"{self._store.location}/{folder}"
             writer.saveAsTable(name, "parquet", path=path, compression="zstd")
-        self._own_folders.add(folder)
-        return self._open(n_batches, folder)
+        return folder
 
-    def _open(self, n_batches: int, folder: str) -> Level:
+    def _open(self, folder: str) -> DataFrame:
+        schema, key = _LAYOUTS[folder.partition("/")[0]]
         with self._table_name() as name:
             self.spark.sql(
-                f"""CREATE TABLE {name} (prefix binary, place struct<{PLACE_SCHEMA}>) USING parquet
-                    CLUSTERED BY (prefix) SORTED BY (prefix) INTO {self._n_buckets:d} BUCKETS
-                    LOCATION {{path}}""",
+                f"""CREATE TABLE {name} ({schema}) USING parquet
+                    CLUSTERED BY ({", ".join(key)}) SORTED BY ({", ".join(key)})
+                    INTO {self._n_buckets:d} BUCKETS LOCATION {{path}}""",
                 path=f"{self._store.location}/{folder}",
             )
-            return Level(n_batches, folder, self.spark.table(name))
+            return self.spark.table(name)
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
         """A plan learns about buckets only from the catalog, and then needs the entry no longer."""
-        name = f"suffix_level_{uuid4().hex}"
+        name = f"suffix_index_{uuid4().hex}"
         try:
             yield name
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-    def _delete(self, own_location: str) -> None:
-        system, path = files.resolve(self.spark, own_location)
-        system.delete(path, True)
-
-
-def _sampled_suffixes(
-    batches: Iterator[pa.RecordBatch], min_length: int, depth: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = flat_bytes(batch["text"])
-        if len(data) < min_length:
-            continue
-        anchor, first, last = _elect(data, min_length, depth)
-        # The texts were sampled as one string; only the windows within one text count.
-        doc = np.searchsorted(offsets, anchor, "right") - 1
-        first = np.maximum(first, offsets[doc])
-        last = np.minimum(last, offsets[doc + 1] - min_length)
-        anchor, first, last, doc = (values[first <= last] for values in (anchor, first, last, doc))
-        prefixes = windows(data, depth)[anchor].ravel()
-        numbers = (anchor - offsets[doc], anchor - last, anchor - first)
-        yield pa.record_batch(
-            [
-                binary_array(prefixes, np.arange(len(anchor) + 1) * depth).cast(pa.binary()),
-                *(batch[name].take(doc) for name in DOC_KEY),
-                *(pa.array(values, pa.int32()) for values in numbers),
-            ],
-            names=["prefix", *PLACE],
-        )
-
-
-def _elect(data: np.ndarray, min_length: int, depth: int) -> tuple[np.ndarray, ...]:
-    """Each anchor of ``data``, with the start of the first and last window that elects it."""
-    n_windows, found = len(data) - min_length + 1, []
-    for start in range(0, n_windows, _SLAB):
-        slab = data[start : start + _SLAB + min_length - 1].astype(np.uint64)
-        hashes = scramble(_fold_windows(slab, depth, lambda a, b: scramble(a) + b))
-        # The position in the low bits names the winner, and gives ties to the leftmost.
-        ballots = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
-        winners = _fold_windows(ballots, min_length - depth + 1, np.minimum)
-        changes = np.flatnonzero(np.append(True, winners[1:] != winners[:-1]))
-        found.append(np.stack([winners[changes].astype(np.uint32), changes]) + start)
-    anchor, first = np.concatenate(found, axis=1)
-    is_new = np.append(True, anchor[1:] != anchor[:-1])
-    anchor, first = anchor[is_new], first[is_new]
-    return anchor, first, np.append(first[1:], n_windows) - 1
-
-
-def _fold_windows(values: np.ndarray, width: int, combine) -> np.ndarray:
-    """Combine every ``width`` consecutive values, by doubling the width covered in each pass."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = combine(values[:-step], values[step:]), covered + step
-    return values

@@ -18,8 +18,8 @@ SYLLABLES = {
     "fr": "é è ê ç eau aux oi que ment elle ier".split(),
 }
 # Names that the operators use for columns of their own.
-CLASHING = """row key_id key_hash key size spans cut fingerprint root votes epochs target _source a.b
-    tokens matches number vector part shard phrase n slab"""
+CLASHING = """row key_id key_hash key size spans cut fingerprint root votes epochs target _source
+    a.b tokens matches number vector part shard phrase n offset named original"""
 
 ODD_TEXTS = [
     None,

@@ -19,6 +19,7 @@ PLANTED = [
     *((50, CLEAN[0]), (51, f"{CLEAN[30]} ing"), (2, CLEAN[2])),
     *((60, f"{prose(60, 200)}<{PASSAGE}>"), (61, f"[{PASSAGE}]{prose(61, 200)}")),
     *((62, "then " * 200), (None, prose(70, 80))),
+    (63, "the" * (3 << 20)),
 ]
 
 
@@ -55,7 +56,7 @@ def test_all_stages_but_the_last_keep_the_columns(outputs):
 
 def test_each_filter_drops_its_own_cases_only(outputs):
     assert ids(outputs[1]) == [key for key in ids(outputs[0]) if key not in (40, 41, 42)]
-    assert ids(outputs[2]) == sorted([*CLEAN, 60, 61, 62, None], key=str)
+    assert ids(outputs[2]) == sorted([*CLEAN, 60, 61, 62, 63, None], key=str)
     cut = {60: f"{prose(60, 200)}<>", 61: f"[]{prose(61, 200)}", None: prose(70, 80)}
     assert_rows(outputs[3].select(["doc_id", "text"]), (CLEAN | cut).items())
 

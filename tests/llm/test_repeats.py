@@ -5,27 +5,35 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
-from playlore.llm import queries
-from playlore.llm.repeats import cut_spans, remove_repeats, repeated_spans
+from playlore.llm import anchors, matches, queries, suffix_index
+from playlore.llm.repeats import cut_spans, remove_repeats
 from playlore.llm.suffix_index import SuffixIndex
 from tests.llm.samples import ODD_TEXTS, prose, stored, texts_table, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, stopped_before_commit
 
-COLUMNS = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+COLUMNS = ["doc_id", "n_bytes", "n_removed", "n_spans", "n_repeated", "longest_repeat", "kept"]
 
 
-def brute_force(rows, length):
-    texts = [(key, (text or "").encode()) for key, text in rows]
-    seen = Counter(t[i : i + length] for _, t in texts for i in range(len(t) - length + 1))
-    for key, text in texts:
-        removed = bytearray(len(text))
+def covered(texts, length):
+    seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    for text in texts:
+        flags = bytearray(len(text))
         for i in range(len(text) - length + 1):
             if seen[text[i : i + length]] > 1:
-                removed[i : i + length] = b"\1" * length
-        kept = bytes(byte for byte, is_gone in zip(text, removed) if not is_gone)
-        yield key, len(text), sum(removed), sum(flag for flag, _ in groupby(removed)), kept
+                flags[i : i + length] = b"\1" * length
+        yield flags
+
+
+def brute_force(rows, length, report_length=None):
+    texts = [(text or "").encode() for _, text in rows]
+    both = zip(covered(texts, length), covered(texts, report_length or length))
+    for (key, _), text, flags in zip(rows, texts, both):
+        kept = bytes(byte for byte, is_gone in zip(text, flags[0]) if not is_gone)
+        gone, runs = ([len(list(run)) for flag, run in groupby(f) if flag] for f in flags)
+        yield key, len(text), sum(gone), len(gone), sum(runs), max(runs, default=0), kept
 
 
 def test_passages_and_odd_rows(spark):
@@ -44,7 +52,9 @@ def test_passages_and_odd_rows(spark):
     assert [left[key] for key in (0, 4, 5, 8)] == ["<>", "123", "", None]
 
 
-def test_levels_merge_geometrically_and_common_prefixes_take_rounds(spark, tmp_path):
+def test_levels_merge_geometrically_and_common_prefixes_take_rounds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(matches, "GROUP_SIZE", 16)
+    monkeypatch.setattr(suffix_index, "MAX_FETCHED_IDS", 60)
     draw, shared = random.Random(0), prose(0, 12)
 
     def noise():
@@ -53,28 +63,84 @@ def test_levels_merge_geometrically_and_common_prefixes_take_rounds(spark, tmp_p
     rows = [(key, noise() + shared[: draw.choice([14, 17, 60])] + noise()) for key in range(150)]
     sizes = []
     for start in range(0, 150, 50):
-        index = SuffixIndex(spark, 20, str(tmp_path / "an index"), depth=4, n_buckets=3)
+        index = SuffixIndex(spark, [20, 27], str(tmp_path / "an index"), depth=4, n_buckets=3)
         index.add(texts_table(spark, rows[start : start + 50]))
         sizes.append([level.n_batches for level in index.levels])
     assert sizes == [[1], [2], [2, 1]]
-    assert spark.catalog.listTables(pattern="suffix_level_*") == []
+    assert spark.catalog.listTables(pattern="suffix_index_*") == []
 
     older, newer = (level.entries for level in index.levels)
     plan = older.join(newer.hint("merge"), "prefix")._jdf.queryExecution().executedPlan()
     assert "Exchange" not in plan.toString()
 
-    docs = texts_table(spark, rows)
-    cut = cut_spans(docs, repeated_spans(index, docs, group_size=16))
-    assert_rows(cut.select(COLUMNS), brute_force(rows, 20))
+    for length in index.lengths:
+        cut = cut_spans(texts_table(spark, rows), index.spans, length)
+        assert_rows(cut.select(COLUMNS), brute_force(rows, length, 20))
+
+
+def test_a_new_batch_reads_only_what_it_matches_and_is_added_once(spark, tmp_path, monkeypatch):
+    notice = prose(1000, 40)
+    old = [(key, prose(key, 60)) for key in range(200)] + [(key, notice) for key in range(200, 300)]
+    new = [(300, f"{prose(300, 50)} {old[7][1]}"), (301, notice), (302, prose(302, 60)), old[9]]
+    SuffixIndex(spark, [100], str(tmp_path)).add(texts_table(spark, old), name="old")
+    read = []
+
+    def watched(places, slabs, *arguments):
+        read.extend(row.key_id for earlier in slabs[1:] for row in earlier.collect())
+        return matches.extend_matches(places, slabs, *arguments)
+
+    index = SuffixIndex(spark, [100], str(tmp_path))
+    with stopped_before_commit():
+        index.add(texts_table(spark, new), name="new")
+    monkeypatch.setattr(suffix_index, "extend_matches", watched)
+    for _ in range(2):
+        index.add(texts_table(spark, new), name="new")
+    *copied, witness = sorted(read)
+    assert copied == [7, 9] and 200 <= witness < 300
+    cut = cut_spans(texts_table(spark, old + new), index.spans)
+    assert_rows(cut.select(COLUMNS), brute_force(old + new, 100))
+
+
+def test_periodic_runs_and_passages_across_slabs(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "SLAB_BYTES", 100)
+    draw, passage = random.Random(1), prose(0, 100)
+
+    def piece():
+        unit = "".join(draw.choices("abc- é", k=draw.choice([1, 1, 2, 3, 7, 25, 60])))
+        start, size = draw.randrange(300), draw.choice([5, 29, 30, 31, 44, 45, 46, 47, 150, 500])
+        return draw.choice([unit * 500, passage[start:], prose(draw.random(), 9)])[:size]
+
+    rows = [(key, "".join(piece() for _ in range(draw.randint(1, 6)))) for key in range(60)]
+    cut = remove_repeats(texts_table(spark, rows), 45, n_batches=1, report_length=30)
+    assert_rows(cut.select(COLUMNS), brute_force(rows, 45, 30))
+
+
+@pytest.mark.parametrize("unit", [b"a", b"- ", b"a" * 300 + b"b"])
+def test_a_periodic_slab_leaves_one_period_and_its_edges(unit):
+    run = unit * (60_000 // len(unit))
+    slab = dict(key_id=[1], key_hash=[1], offset=[0], data=[run], copies=[1])
+    suffixes, repeats = anchors.sample_slabs([pa.record_batch(slab)], [400], 48, 1 << 16)
+    assert len(repeats) == 1 and len(suffixes) <= len(unit) + 2
+
+
+def test_megabytes_of_one_period_are_cut_whole(spark):
+    size = 8 << 20
+    docs = texts_table(spark, [(1, "a" * size), (2, "<" + "- " * (size // 2) + ">")])
+    cut = remove_repeats(docs, n_batches=1, report_length=250).select(COLUMNS)
+    one_run = (size, 1, size, size)
+    assert_rows(cut, [(1, size, *one_run, b""), (2, size + 2, *one_run, b"<>")])
 
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(texts_table(spark, []), n_batches=2).count() == 0
     with pytest.raises(ValueError):
-        SuffixIndex(spark, min_length=0)
+        SuffixIndex(spark, lengths=[0])
 
 
 def test_the_query_on_sample_documents(spark, tiny_tables):
     rows = [(doc["doc_id"], doc["text"]) for doc in stored(tiny_tables, "documents")]
-    expected = [(*row, hashlib.sha256(kept).hexdigest()) for *row, kept in brute_force(rows, 400)]
+    expected = [
+        (*row[:4], hashlib.sha256(kept).hexdigest(), *row[4:])
+        for *row, kept in brute_force(rows, 400, 250)
+    ]
     assert_rows(queries.repeated_passages(spark, tiny_tables), expected)
