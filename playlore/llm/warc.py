@@ -1,29 +1,37 @@
 """Web archives: writing pages to ``.warc.gz`` files, and reading such files, one per task."""
 
-import io
 import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from urllib.parse import quote
+from itertools import chain, groupby
+from operator import itemgetter
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playlore.llm.arrays import CHUNK_BYTES
-from playlore.llm.warc_records import gzip_member, pack_record, read_records
+from playlore.llm.arrays import CHUNK_BYTES, flat_bytes, runs_of
+from playlore.llm.corpus import unpacked
+from playlore.llm.warc_records import ArrivingFile, gzip_member, pack_record, read_records
 from playlore.operators.joins import lookup
 from playlore.scratch import materialize
 from playlore.session import concurrently, configure
 from playlore.sources import files
 
-# Archives up to this size are fetched by Spark, from any store that it can read. Larger ones are
-# streamed through Arrow's file systems, so that a task never holds one.
-MAX_FETCHED_BYTES = 64 << 20
+# With these options Spark's text reader hands over a ``.gz`` file as it is stored, from start to
+# end in one task. Cut at its zero bytes, an archive of any size arrives in small pieces, from any
+# store.
+_UNINFLATED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    # Hadoop's shaded client, which Spark ships, knows the setting by this name.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+}
 
 # The standard's name for a revisit whose payload equals an earlier one.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -53,7 +61,8 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
     the response and the others revisit it. Null ids come last, and rows that tie for the smallest
     are all responses. Null html is empty, a null or empty URL is ``about:blank``, and blanks and
-    control characters in a URL are percent-encoded.
+    control characters in a URL are percent-encoded. A very long page is one record like any other,
+    and an empty table gives a folder without records.
     """
     spark = configure(pages.sparkSession)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -87,27 +96,20 @@ def write_warc(
     _name_archives(spark, folder)
 
 
-def read_warc(
-    spark: SparkSession,
-    folder: str,
-    keep_payload: bool = True,
-    max_fetched_bytes: int = MAX_FETCHED_BYTES,
-) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, keep_payload: bool = True) -> DataFrame:
     """One row per record of all ``.warc.gz`` files below a folder, with its digests verified.
 
     The columns are ``file, offset, record_type, record_id, url, page_id``, all ``headers`` by their
     lower-case names, the stored ``payload`` with its ``payload_bytes`` and SHA-256
     ``payload_digest``, and ``error``. A damaged record has an ``error`` and no payload; it does not
-    hide the records after it.
+    hide the records after it. A task holds one payload at a time, and without ``keep_payload`` only
+    a piece of one. A folder without archives gives no rows.
     """
-    reader = configure(spark).read.format("binaryFile")
-    scan = reader.load(folder, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    is_small = F.col("length") <= max_fetched_bytes
-    archives = scan.where(is_small).select("path", "content").unionByName(
-        scan.where(~is_small).select("path"), allowMissingColumns=True
-    )
+    reader = configure(spark).read.options(**_UNINFLATED)
+    scan = reader.text(folder, lineSep="\0", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    pieces = scan.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value) AS piece")
     read = partial(_read_archives, keep_payload=keep_payload)
-    return archives.mapInArrow(read, from_arrow_schema(_RECORD_SCHEMA)).selectExpr(
+    return pieces.mapInArrow(read, from_arrow_schema(_RECORD_SCHEMA)).selectExpr(
         *("file", "offset", "headers['warc-type'] AS record_type"),
         *("headers['warc-record-id'] AS record_id", "headers['warc-target-uri'] AS url"),
         "try_cast(headers['warc-page-id'] AS BIGINT) AS page_id",
@@ -119,22 +121,23 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the ``payload_bytes`` and ``payload_digest`` of the response it names.
 
     ``refers_to`` is that response's ``page_id``. All three are null if the response is missing.
+    Other columns are kept, whatever their names.
     """
     responses = records.where("record_type = 'response' AND error IS NULL")
-    originals = responses.groupBy(F.col("record_id").alias("_named")).agg(
-        F.expr("min(struct(page_id, payload_bytes, payload_digest)) AS _original")
+    originals = responses.groupBy(F.col("record_id").alias("named")).agg(
+        F.expr("min(struct(page_id, payload_bytes, payload_digest)) AS original")
     )
-    named = F.expr("if(record_type = 'revisit', headers['warc-refers-to'], record_id)")
-    joined = lookup(records.withColumn("_named", named), originals, ["_named"], "left")
+    named = "if(record_type = 'revisit', headers['warc-refers-to'], record_id) AS named"
+    joined = lookup(records.selectExpr(named, "struct(*) AS row"), originals, ["named"], "left")
     resolved = {
-        name: F.expr(f"if(record_type = 'revisit', _original.{source}, {own})")
+        name: F.expr(f"if(row.record_type = 'revisit', original.{source}, {own})")
         for name, source, own in (
-            ("payload_bytes", "payload_bytes", "payload_bytes"),
-            ("payload_digest", "payload_digest", "payload_digest"),
+            ("payload_bytes", "payload_bytes", "row.payload_bytes"),
+            ("payload_digest", "payload_digest", "row.payload_digest"),
             ("refers_to", "page_id", "NULL"),
         )
     }
-    return joined.withColumns(resolved).drop("_named", "_original")
+    return unpacked(joined, resolved)
 
 
 def _identified(page: str) -> Column:
@@ -198,18 +201,26 @@ def _read_archives(
     batches: Iterator[pa.RecordBatch], keep_payload: bool
 ) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with io.BytesIO(content.as_buffer()) if content.is_valid else _open(path) as stream:
-                for record in read_records(stream, keep_payload):
-                    rows.append({"file": path, **vars(record)})
-                    size += len(record.payload or b"") + len(str(record.headers)) + len(path)
-                    if size >= CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
-                        rows, size = [], 0
+    for path, stream in _arriving_files(batches):
+        for record in read_records(stream, keep_payload):
+            rows.append({"file": path, **vars(record)})
+            size += len(record.payload or b"") + len(str(record.headers)) + len(path)
+            if size >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
 
 
-def _open(path: str) -> pa.NativeFile:
-    system, location = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
-    return system.open_input_file(location)
+def _arriving_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, ArrivingFile]]:
+    """The path and the content of each file, out of its pieces and the zero bytes between them."""
+
+    def joined(rows: pa.RecordBatch) -> bytes:
+        data, offsets = flat_bytes(rows["piece"])
+        return np.insert(data, offsets[1:], 0).tobytes()
+
+    runs = (run for batch in batches for run in runs_of(batch, "file_path"))
+    for path, of_file in groupby(runs, itemgetter(0)):
+        parts = map(itemgetter(1), of_file)
+        first = next(parts)
+        content = map(joined, chain([first], parts))
+        yield unquote(path), ArrivingFile(content, first["file_size"][0].as_py())

@@ -15,6 +15,8 @@ _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _READ_BYTES = 1 << 14
 _INFLATE_BYTES = 1 << 20
 _MAX_HEADER_BYTES = 1 << 24
+# Damage shows within this many bytes, so the search for the next record never starts further back.
+_LOOK_BACK_BYTES = 1 << 24
 
 
 class DamagedRecord(ValueError):
@@ -37,6 +39,33 @@ class Record:
     error: str | None = None
 
 
+class ArrivingFile:
+    """The first ``size`` bytes of some pieces, as a file that can seek back a bounded distance."""
+
+    def __init__(self, pieces: Iterator[bytes], size: int):
+        self._pieces, self._size = pieces, size
+        self._held, self._start, self._position = bytearray(), 0, 0
+
+    def tell(self) -> int:
+        return self._position
+
+    def seek(self, offset: int) -> int:
+        """Go to ``offset``, or to the earliest byte that is still held, and return the place."""
+        self._position = max(offset, self._start)
+        return self._position
+
+    def read(self, size: int) -> bytes:
+        forgotten = max(self._position - _LOOK_BACK_BYTES - self._start, 0)
+        del self._held[:forgotten]
+        self._start += forgotten
+        stop = min(self._position + size, self._size) - self._start
+        while len(self._held) < stop and (piece := next(self._pieces, None)):
+            self._held += piece
+        data = bytes(self._held[self._position - self._start : stop])
+        self._position += len(data)
+        return data
+
+
 def pack_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """One gzip member with the headers that are not None, the block's length and its digest."""
     digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
@@ -181,7 +210,7 @@ def _read_record(member: _Member, record: Record, keep_payload: bool) -> None:
 def _seek_member(stream: BinaryIO, offset: int) -> int:
     """Move to the first place from ``offset`` on that looks like a gzip member, or to the end."""
     while True:
-        stream.seek(offset)
+        offset = stream.seek(offset)
         data = stream.read(_READ_BYTES)
         found = data.find(_GZIP_START)
         if found >= 0 or len(data) < _READ_BYTES:

@@ -4,14 +4,15 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 
 import pytest
 
-from playlore.llm import queries
+from playlore.llm import queries, warc_records
 from playlore.llm.warc import read_warc, resolve_revisits, write_warc
-from playlore.llm.warc_records import gzip_member, pack_record, read_records
+from playlore.llm.warc_records import ArrivingFile, gzip_member, pack_record, read_records
 from tests.llm.samples import ODD_TEXTS, prose, sql_result, with_clashing_columns
-from tests.support import assert_rows, table
+from tests.support import assert_rows, table, write_files
 
 SCHEMA = "page_id bigint, url string, html string"
 GOOD = pack_record({"WARC-Type": "resource"}, b"some content")
@@ -32,9 +33,9 @@ def test_pages_come_back_whole_and_copies_become_revisits(spark, tmp_path):
         return key, kind, original, len(payload), hashlib.sha256(payload).hexdigest(), held, None
 
     columns = "page_id record_type refers_to payload_bytes payload_digest payload error".split()
-    for max_fetched_bytes in (0, 1 << 20):
-        records = read_warc(spark, folder, max_fetched_bytes=max_fetched_bytes)
-        assert_rows(resolve_revisits(records).select(columns), [expected(k, t) for k, _, t in rows])
+    records = resolve_revisits(with_clashing_columns(read_warc(spark, folder)))
+    assert_rows(records.select(columns), [expected(key, text) for key, _, text in rows])
+    assert_rows(records.select("row", "named", "original").distinct(), [("mine",) * 3])
     urls = records.where("page_id IN (30, 31)").select("url")
     assert_rows(urls, [("a%20b%0D%0AX:%20y",), ("about:blank",)])
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*/*.warc.gz"))
@@ -59,8 +60,12 @@ def altered(old: bytes, new: bytes) -> bytes:
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
-def test_a_damaged_record_is_reported_and_hides_no_other(damaged, error):
-    records = list(read_records(io.BytesIO(GOOD + damaged + GOOD)))
+def test_a_damaged_record_is_reported_and_hides_no_other(damaged, error, monkeypatch):
+    monkeypatch.setattr(warc_records, "_LOOK_BACK_BYTES", 20_000)
+    data = GOOD + damaged + GOOD
+    pieces = (data[start : start + 7] for start in range(0, len(data), 7))
+    records = list(read_records(ArrivingFile(pieces, len(data))))
+    assert records == list(read_records(io.BytesIO(data)))
     assert [record.offset for record in records] == [0, len(GOOD), len(GOOD) + len(damaged)]
     assert [record.payload for record in records] == [b"some content", None, b"some content"]
     assert error in records[1].error
@@ -75,6 +80,22 @@ def test_a_cut_archive_and_the_headers_of_other_writers():
     assert "ends within" in cut.error
 
 
+def test_large_and_damaged_archives_in_a_store_that_only_spark_reaches(spark, tmp_path):
+    payloads = [random.Random(seed).randbytes(35_000) for seed in range(3000)]
+    large = b"".join(pack_record({"WARC-Page-ID": n}, block) for n, block in enumerate(payloads))
+    assert len(large) > 100e6
+    contents = {"large": large, "damaged": GOOD[:-8] + bytes(8) + GOOD + GOOD[:-1], "empty": b""}
+    write_files(tmp_path, {f"{name}.warc.gz": data for name, data in contents.items()})
+    mount = "fs.viewfs.mounttable.archives.link./in"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+
+    records = read_warc(spark, "viewfs://archives/in", keep_payload=False)
+    expected = [(n, hashlib.sha256(block).hexdigest(), False) for n, block in enumerate(payloads)]
+    expected += [(None, hashlib.sha256(b"some content").hexdigest(), False)]
+    expected += [(None, None, True)] * 2
+    assert_rows(records.selectExpr("page_id", "payload_digest", "error IS NOT NULL"), expected)
+
+
 def test_an_empty_table_gives_no_records_and_a_folder_is_never_overwritten(spark, tmp_path):
     folder, empty = str(tmp_path / "archives"), table(spark, [], SCHEMA)
     write_warc(empty, folder)
