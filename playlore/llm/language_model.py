@@ -23,8 +23,6 @@ from playlore.operators.joins import lookup, spread
 from playlore.scratch import materialize
 from playlore.session import configure, dropping_shuffle_files
 
-# A task trains on about this many tokens before its update is merged with the others.
-TOKENS_PER_UPDATE = 2_500_000
 # Longer words stay off the shortlist, which bounds its size in bytes.
 _MAX_LISTED_BYTES = 64
 # A task sends its counts on once it holds this many words.
@@ -51,7 +49,8 @@ class LanguageModel:
 
         ``score`` is the log10 probability of the whole text and its end; a null text is empty.
         ``base_score`` is the same under the unigram model with add-one smoothing, and ``n_known``
-        counts the tokens seen in training. Null and repeated ids make no difference.
+        counts the tokens seen in training. Null and repeated ids make no difference. A very long
+        text is scored whole, in memory proportional to it, and an empty table gives no rows.
         """
         listed = materialize(
             _score_listed(self, docs).withColumn("row", F.monotonically_increasing_id())
@@ -72,12 +71,15 @@ def train_language_model(
     options: MaxEntOptions = MaxEntOptions(),
     rounds: int = 4,
     shortlist_size: int = 1 << 18,
+    tokens_per_group: int = 2_500_000,
 ) -> LanguageModel:
     """Count all tokens of ``doc_id, text``, then learn from each once. A null text is empty.
 
-    The documents are dealt to ``rounds`` by a hash. In each round all tasks start from the same
-    weights and follow the gradient over their own documents; their steps are then merged, each
-    weighted by how often its task used the row. Without documents the model is uniform.
+    Hashes of each document deal it to one of the ``rounds``, there to a group of about
+    ``tokens_per_group``, and give its place in the group. All groups of a round start from the same
+    weights and follow the gradient over their documents; their steps are then merged, each weighted
+    by how often its group used the row. The model therefore depends on the documents and these
+    settings alone, not on the order or the partitions of the rows. Without documents it is uniform.
     """
     configure(docs.sparkSession)
     texts = docs.select("doc_id", whole_text().alias("text"))
@@ -91,14 +93,28 @@ def train_language_model(
         vocabulary, n_tokens, n_words, shortlist, options, bounds, masses, options.zero_weights()
     )
 
-    turn = F.pmod(F.xxhash64("doc_id"), F.lit(rounds))
+    n_groups = max(math.ceil(n_tokens / rounds / tokens_per_group), 1)
+    texts = _with_draws(texts)
     for number in range(rounds):
-        n_tasks = max(math.ceil(n_tokens / rounds / TOKENS_PER_UPDATE), 1)
-        share = texts.where(turn == number).select("text").coalesce(n_tasks)
-        model = replace(model, weights=_trained_weights(model, share))
+        share = texts.where(F.pmod("draw", F.lit(rounds)) == number)
+        groups = share.repartitionById(n_groups, F.pmod(F.hash("draw"), F.lit(n_groups)))
+        ordered = groups.sortWithinPartitions("draw", "text").select("text")
+        model = replace(model, weights=_trained_weights(model, ordered))
     return model
 
 
+def _with_draws(texts: DataFrame) -> DataFrame:
+    """``draw, text``: a hash of each row, which differs even between repeated rows."""
+    drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    repeated = materialize(drawn.groupBy("draw").count().where("count > 1"))
+    if repeated.isEmpty():
+        return drawn
+    copies = drawn.join(repeated, "draw", "semi").groupBy("draw", "text").count()
+    copies = copies.selectExpr("*", "explode(sequence(1, count)) AS copy")
+    redrawn = copies.select(F.xxhash64("draw", "copy"), "text")
+    return drawn.join(repeated, "draw", "anti").union(redrawn)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def merged(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         by_word = pa.concat_tables(tables).group_by("word", use_threads=False)
@@ -141,23 +157,24 @@ def _symbol_masses(vocabulary: DataFrame, bounds: np.ndarray, options: MaxEntOpt
 
 
 def _trained_weights(model: LanguageModel, texts: DataFrame) -> np.ndarray:
-    """The weights after one round. Updates are added up on the executors, shard by shard."""
+    """The weights after one round with a group per partition. Executors add up the updates."""
     options, spark = model.options, texts.sparkSession
     shared = spark.sparkContext.broadcast((model.bounds, model.masses, model.weights))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds, masses, start = shared.value
         local = MaxEnt(options, bounds, masses, start)
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                local.learn(Tokens.of(chunk))
+        for chunk in _steady_chunks(batches):
+            local.learn(Tokens.of(chunk))
         update = local.weights - start
         update[..., :-1] *= options.damping + start[..., -1:] + update[..., -1:]
         for number, shard in enumerate(np.array_split(update.ravel(), _N_SHARDS)):
             yield pa.record_batch([[number], [shard.tobytes()]], ["number", "shard"])
 
     schema = "number bigint, shard binary"
-    shards = spread(texts.mapInArrow(train, schema), ["number"]).mapInArrow(_add_shards, schema)
+    updates = texts.mapInArrow(train, schema).withColumn("group", F.spark_partition_id())
+    in_order = spread(updates, ["number"]).sortWithinPartitions("number", "group")
+    shards = in_order.mapInArrow(_add_shards, schema)
     with dropping_shuffle_files(spark):
         sums = b"".join(shard for _, shard in sorted(shards.collect()))
     shared.destroy()
@@ -168,6 +185,16 @@ def _trained_weights(model: LanguageModel, texts: DataFrame) -> np.ndarray:
     return model.weights + update
 
 
+def _steady_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The texts in chunks that end in the same places wherever the batches do."""
+    unfinished = []
+    for batch in batches:
+        found = list(chunks(pa.concat_arrays([*unfinished, batch["text"]])))
+        yield from found[:-1]
+        unfinished = found[-1:]
+    yield from unfinished
+
+
 def _add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = defaultdict(np.float64)
     for batch in batches:

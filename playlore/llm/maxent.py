@@ -5,9 +5,10 @@ A frequent word has one nearly to itself, and rare words share theirs with words
 Symbols form classes and those larger classes. A word's probability is that of its class at each
 level, by one small softmax each, times its share of the counts in its symbol.
 
-**Features** are the word before, the two words before, and the class of the second and of the third
-word before, skipping those between. Each feature is hashed, together with the class chosen so far,
-to one row of weights (Mikolov et al., 2011). With all weights 0 the model is the unigram model.
+**Features** are the whole word before, the two whole words before, and the second word before with
+the one between skipped. The classes of those two words are features as well, and speak for words
+too rare to have learned anything. Each feature is hashed, together with the class chosen so far, to
+one row of weights (Mikolov et al., 2011). With all weights 0 the model is the unigram model.
 """
 
 from dataclasses import astuple, dataclass
@@ -16,9 +17,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlore.llm.arrays import offsets_of, owners_of, padded, scramble
+from playlore.llm.arrays import flat_bytes, offsets_of, owners_of, padded, scramble, slice_hashes
 
-N_FEATURES = 4
+N_FEATURES = 5
 # The token that ends every text; no word is empty.
 END = ""
 
@@ -138,10 +139,14 @@ class MaxEnt:
         """Each token's symbol, and per feature a hash of what it sees of the words before."""
         symbols = symbols_of(tokens.words, self.bounds, self.options)[tokens.numbers]
         place = np.arange(len(symbols)) - tokens.offsets[owners_of(tokens.offsets)]
-        first, second, third = (np.where(place < n, -1, np.roll(symbols, n)) for n in (1, 2, 3))
-        fan_out = self.options.fan_out
-        features = [first, first + (second << 32), second // fan_out, third // fan_out]
-        return symbols, np.stack([scramble(feature) for feature in features])
+        data, offsets = flat_bytes(tokens.words)
+        words = slice_hashes(data, offsets[:-1], np.diff(offsets)).view(np.int64)[tokens.numbers]
+        first, second, *classes = (
+            scramble(np.where(place < n, -1, np.roll(values, n)))
+            for values in (words, symbols // self.options.fan_out)
+            for n in (1, 2)
+        )
+        return symbols, np.stack([first, scramble(first) + second, second, *classes])
 
     def _softmax(self, symbols: np.ndarray, contexts: np.ndarray, level: int) -> tuple:
         """The rows in use, each token's probability of each choice, and where the true ones are."""

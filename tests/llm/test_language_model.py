@@ -3,6 +3,7 @@
 import math
 import random
 import zlib
+from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from playlore.llm import queries
 from playlore.llm.language_model import train_language_model
 from playlore.llm.maxent import MaxEnt, MaxEntOptions, Tokens
 from tests.llm.samples import ODD_TEXTS, prose, stored, texts_table, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 SMALL = MaxEntOptions(fan_out=4, depth=3, table_bits=12)
 
@@ -41,8 +42,7 @@ def test_counts_are_exact_beyond_the_shortlist_and_for_odd_rows(spark):
     assert all(-math.inf < score < 0 for score in scores["score"].to_pylist())
 
 
-def test_merged_updates_learn_word_order_and_stay_a_distribution(spark, monkeypatch):
-    monkeypatch.setattr("playlore.llm.language_model.TOKENS_PER_UPDATE", 2000)
+def test_merged_updates_learn_word_order_and_stay_a_distribution(spark):
     draw, words = random.Random(0), [f"w{number}" for number in range(20)]
 
     def run():
@@ -50,7 +50,7 @@ def test_merged_updates_learn_word_order_and_stay_a_distribution(spark, monkeypa
         return [words[(start + step) % 20] for step in range(40)]
 
     training = texts_table(spark, [(key, " ".join(run())) for key in range(600)]).repartition(6)
-    model = train_language_model(training, SMALL, rounds=3)
+    model = train_language_model(training, SMALL, rounds=3, tokens_per_group=2000)
     tried = texts_table(spark, [(0, " ".join(run())), (1, " ".join(draw.sample(run(), 40)))])
     ordered, shuffled = sorted(model.score(tried).collect())
     assert ordered.score > ordered.base_score / 2
@@ -63,6 +63,68 @@ def test_merged_updates_learn_word_order_and_stay_a_distribution(spark, monkeypa
     assert sum(dict(zip(symbols, np.exp(logs))).values()) == pytest.approx(1, 1e-5)
 
 
+def mixed(value):
+    value = value * 0x9E3779B97F4A7C15 % 2**64
+    return value ^ value >> 32
+
+
+def plain_score(model, counts, text):
+    """The log10 probability of a text, token by token and class by class."""
+    fan_out, depth, bounds = SMALL.fan_out, SMALL.depth, model.bounds.tolist()
+    masses = Counter(n * fan_out**depth // (len(bounds) + 1) for n in range(len(bounds) + 1))
+
+    def symbol(word):
+        number = bisect_right(bounds, int.from_bytes(word[:8].ljust(8, b"\0"), "big"))
+        return number * fan_out**depth // (len(bounds) + 1)
+
+    def word_hash(word):
+        parts = [word[start:] for start in range(0, max(len(word), 1), 8)]
+        return sum(mixed(mixed(int.from_bytes(part[:8], "little")) + len(part)) for part in parts)
+
+    for word, count in counts.items():
+        masses[symbol(word)] += count + 1
+    score, words, classes = 0.0, [mixed(-1)] * 2, [mixed(-1)] * 2
+    for token in tokens_of(text):
+        features = [words[0], mixed(words[0]) + words[1], words[1], *classes]
+        for level, tables in enumerate(model.weights):
+            span = fan_out ** (depth - 1 - level)
+            parent, choice = divmod(symbol(token) // span, fan_out)
+            rows = [t[mixed(f + parent) >> 64 - SMALL.table_bits] for t, f in zip(tables, features)]
+            odds = [
+                sum(masses[(parent * fan_out + n) * span + below] for below in range(span))
+                * math.exp(sum(row[n] for row in rows))
+                for n in range(fan_out)
+            ]
+            score += math.log10(odds[choice] / sum(odds))
+        score += math.log10((counts[token] + 1) / masses[symbol(token)])
+        words = [mixed(word_hash(token)), words[0]]
+        classes = [mixed(symbol(token) // fan_out), classes[0]]
+    return score
+
+
+def test_scores_equal_plain_loops_in_any_row_order_and_partitioning(spark):
+    training = [(key, prose(key, 300)) for key in range(40)] + [(None, "once and again")] * 20
+    training += enumerate(ODD_TEXTS)
+    model = train_language_model(texts_table(spark, training), SMALL, 2, tokens_per_group=2000)
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "3k"}):
+        reordered = texts_table(spark, training[::-1]).repartition(5)
+        again = train_language_model(reordered, SMALL, 2, tokens_per_group=2000)
+    assert np.array_equal(model.weights, again.weights)
+
+    counts = Counter(token for _, text in training for token in tokens_of(text))
+    rows = list(enumerate([*ODD_TEXTS, prose(0, 50), prose(99, 400), prose(1, 30, "de")]))
+    found = dict(again.score(texts_table(spark, rows)).select("doc_id", "score").collect())
+    assert found == pytest.approx({key: plain_score(model, counts, t) for key, t in rows}, 1e-5)
+
+
+def test_words_that_begin_alike_are_different_contexts(spark):
+    texts = ["international yes", "internationally no"]
+    model = train_language_model(texts_table(spark, enumerate(texts * 200)), SMALL, rounds=3)
+    tried = texts_table(spark, enumerate([texts[0], "internationally yes"]))
+    seen, unseen = sorted(model.score(tried).collect())
+    assert seen.base_score == unseen.base_score and seen.score > unseen.score + 1
+
+
 def test_a_model_without_documents_knows_only_the_unknown_word(spark):
     empty = texts_table(spark, [])
     model = train_language_model(empty, SMALL, rounds=1)
