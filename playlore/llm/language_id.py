@@ -68,7 +68,8 @@ def identify_languages(
     ``evidence`` has ``text, host, declared``; any of them may be null, and then says nothing. All
     other columns are kept. A row is accepted if a known language has at least ``min_confidence``.
     A text without letters is undetermined, with confidence 0. Ties go to the first language in the
-    alphabet, and a repeated row votes each time.
+    alphabet, and a repeated row votes each time. A very long text is judged whole, but has one vote
+    like any other. An empty table stays empty.
     """
     spark, languages = configure(evidence.sparkSession), profiles.languages
     host = F.coalesce(F.lower(F.col("host").cast("string")), F.lit(""))

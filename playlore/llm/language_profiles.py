@@ -47,15 +47,19 @@ class LanguageProfiles:
 def train_profiles(
     labelled: DataFrame, rows_per_language: int = 2000, max_languages: int = 200
 ) -> LanguageProfiles:
-    """Learn the ``max_languages`` most frequent values of ``lang`` from their ``text``.
+    """Learn every value of ``lang`` from its ``text``.
 
     Each is learned from a sample of about ``rows_per_language`` whole texts at most. Rows with a
-    null text or without a language teach nothing.
+    null text or without a language teach nothing, and an empty table gives no languages. The
+    profiles are broadcast, at half a megabyte each; more than ``max_languages`` of them raise a
+    ``ValueError``.
     """
     configure(labelled.sparkSession)
     usable = labelled.select("text", "lang").where(~F.col("lang").isin("", UNDETERMINED))
-    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    shares = {name: min(1.0, rows_per_language / size) for name, size in sorted(sizes.collect())}
+    sizes = usable.groupBy("lang").count().take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"the labels name more than max_languages={max_languages} languages")
+    shares = {name: min(1.0, rows_per_language / size) for name, size in sorted(sizes)}
     counts = np.zeros((len(shares), 1 << HASH_BITS))
     if shares:
         number = F.array_position(F.lit(list(shares)), F.col("lang")) - 1

@@ -1,5 +1,9 @@
 """Language identification. The pages and their addresses are made up for the tests."""
 
+import math
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,13 +21,13 @@ from tests.support import assert_rows, rows_of, table
 PAGES = "name string, url string, html string"
 # Every language knows this word equally well.
 AMBIGUOUS = "xkx"
+LABELS = "text string, lang string"
+LABELLED = [(f"{prose(n, 60, lang)} {AMBIGUOUS}", lang) for lang in SYLLABLES for n in range(30)]
 
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    rows = [(f"{prose(n, 60, lang)} {AMBIGUOUS}", lang) for lang in SYLLABLES for n in range(30)]
-    rows += [(None, "en"), ("a", None)]
-    return train_profiles(table(spark, rows, "text string, lang string"))
+    return train_profiles(table(spark, [*LABELLED, (None, "en"), ("a", None)], LABELS))
 
 
 def page(text, declared=None):
@@ -55,6 +59,73 @@ def test_each_kind_of_evidence_decides_an_unclear_text_and_yields_to_a_clear_one
     assert_rows(found.where("name IS NOT NULL").select("name", "language"), expected)
 
 
+def trigrams(text):
+    words = re.findall(rb"[a-z\x80-\xff]+", (text or "").lower().encode())
+    triples = ((b"\0%b\0" % word)[i : i + 3] for word in words for i in range(len(word)))
+    return [int.from_bytes(triple, "big") * 0x9E3779B1 % 2**32 >> 15 for triple in triples]
+
+
+def normalised(weights):
+    return {language: weight / sum(weights.values()) for language, weight in weights.items()}
+
+
+def plain_posteriors(rows):
+    """Bayes' rule for each ``text, host, declared``, counting the other rows' votes one by one."""
+    counts = {language: Counter() for language in sorted(SYLLABLES)}
+    for text, language in LABELLED:
+        counts[language].update(trigrams(text))
+
+    def likelihood(text, seen):
+        ratios = (0.98 * seen[gram] * 2**17 / seen.total() + 0.02 for gram in trigrams(text))
+        return math.prod(ratio ** (1 / 3) for ratio in ratios)
+
+    def closeness(*hosts):
+        first, second = ((host or "").split(".") for host in hosts)
+        return sum(first[n:] == second[n:] for n in range(3)) if all(hosts) else 0
+
+    odds = [{n: likelihood(row[0], c) for n, c in counts.items()} | {"und": 1} for row in rows]
+    for own, (_, host, declared) in zip(odds, rows):
+        others = [(normalised(each), *row[1:]) for each, row in zip(odds, rows) if each is not own]
+        prior = dict.fromkeys(own, 1 / 4)
+        for level in range(4):
+            votes = Counter(de=5 * (level == 1 and (host or "").endswith(".de")))
+            for vote, other, _ in others:
+                votes.update(vote if closeness(host, other) == level else {})
+            prior = normalised({name: votes[name] + 5 * share for name, share in prior.items()})
+
+        def claimed(name):
+            same = sum(vote[name] for vote, _, claim in others if claim == declared)
+            every = sum(vote[name] for vote, _, claim in others if claim)
+            trust = 0.8 if name == declared else 0.2 / 3
+            return (same + 5 * trust) / (every + 5) if declared else 1
+
+        yield normalised({n: own[n] * (0.99 * prior[n] + 0.01 / 4) * claimed(n) for n in own})
+
+
+def test_the_posterior_equals_plain_loops(spark, profiles):
+    hosts = ["a.one.com", "b.one.com", "a.two.com", "a.one.de", "b.two.de", "c.three.org", None]
+    rows = [
+        (f"{prose(n, 1, list(SYLLABLES)[n % 3])[: n % 4]} {AMBIGUOUS}", hosts[n % 7], claim)
+        for n, claim in enumerate([None, "en", "de", "fr", "de"] * 12)
+    ]
+    evidence = [(n, *row) for n, row in enumerate([*rows, ("123", hosts[0], "fr")])]
+    evidence = table(spark, evidence, "id bigint, text string, host string, declared string")
+    found = identify_languages(evidence, profiles).select("id", "language", "confidence")
+    posteriors = enumerate(plain_posteriors(rows))
+    expected = [(n, max(p, key=p.get), max(p.values())) for n, p in posteriors]
+    assert sum(confidence < 0.9 for _, _, confidence in expected) > 10
+    assert_rows(found, [*expected, (60, "und", 0.0)], tolerance=1e-5)
+
+
+def test_ties_go_to_the_first_language_and_no_language_is_silently_left_out(spark):
+    docs = table(spark, [("same words", name) for name in ("zz", "mm", "nn")], LABELS)
+    evidence = docs.limit(1).selectExpr("text", "string(NULL) AS host", "string(NULL) AS declared")
+    found = identify_languages(evidence, train_profiles(docs))
+    assert_rows(found.select("language", "confidence", "accepted"), [("mm", 1 / 3, False)], 1e-9)
+    with pytest.raises(ValueError, match="max_languages"):
+        train_profiles(table(spark, [("words", f"l{n}") for n in range(201)], LABELS))
+
+
 def test_only_undetermined_rows_are_dropped(spark, profiles):
     kept = [(1, prose(1, 30), "s"), (1, prose(1, 30), "s"), (None, prose(2, 200_000, "de"), None)]
     gone = [(1, None, "s"), (2, "", None), (None, "12 - 34", "s"), (3, "日本語のテキストです", "s")]
