@@ -1,8 +1,12 @@
 """Approximate nearest neighbours along several shifted space-filling curves.
 
-Items and queries are range-sorted by their key on each curve. A query is scored exactly against the
-items in a window around its place on every curve, and the lists of all windows are merged. Points
-that one curve tears apart mostly stay together on another.
+Items and queries are range-sorted by their key on each curve; only ids take part in that. A query's
+candidates are the items in a window around its place on any curve. Points that one curve tears
+apart mostly stay together on another.
+
+Each item vector is shuffled once, to its block along the first curve. A query visits the blocks
+that its windows reach into. There the windows are merged, and each distinct candidate is scored
+once.
 
 How wide the windows must be depends on the data, so it is measured: a sample of the queries is
 searched exactly, and the windows are made just wide enough for the wanted recall on it.
@@ -10,6 +14,7 @@ searched exactly, and the windows are made just wide enough for the wanted recal
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -17,18 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlore.functions.vectors import vector
 from playlore.llm.arrays import lists_of, matrix_of
 from playlore.llm.curves import Curves, on_sphere
 from playlore.llm.exact_search import search_exactly
 from playlore.llm.prefix_sums import with_totals_before
-from playlore.llm.vectors import (
-    PAIRS_AT_ONCE,
-    SearchInput,
-    best_per_query,
-    inner_products,
-    prepare,
-    visit_blocks,
-)
+from playlore.llm.vectors import SearchInput, best_per_query, inner_products, prepare, visit_blocks
+from playlore.operators.joins import lookup
 from playlore.scratch import keep_result, materialize
 
 logger = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ def approximate_top_k(
 
 
 def place_on_curves(given: SearchInput, n_curves: int, seed: int) -> DataFrame:
-    """``curve, is_query, id, place``: how many items come before each point on each curve."""
+    """``is_query, id, places``: how many items come before a point on each curve."""
     squared = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
     [longest] = given.items.selectExpr(f"sqrt(max({squared}))").first()
     sample = matrix_of(_sample(given.items, FIT_SAMPLE_SIZE, seed).toArrow()["vector"])
@@ -84,39 +84,55 @@ def place_on_curves(given: SearchInput, n_curves: int, seed: int) -> DataFrame:
         "posexplode(keys) AS (curve, key)", "is_query", "id", "int(NOT is_query) AS items"
     )
     placed = with_totals_before(on_curves, "curve", ["key", "id", "is_query"], ["items"])
-    return placed.selectExpr("curve", "is_query", "id", "items_before AS place")
+    places = F.expr(vector("max(if(curve = {k}, items_before, 0))", n_curves))
+    return placed.groupBy("is_query", "id").agg(places.alias("places"))
 
 
 def neighbour_gaps(given: SearchInput, places: DataFrame, n_probes: int, seed: int) -> np.ndarray:
     """For the true neighbours of sampled queries, the distance on the kindest curve, ascending."""
     probes = materialize(_sample(given.queries, n_probes, seed))
     truth = search_exactly(replace(given, queries=probes, n_queries=min(n_probes, given.n_queries)))
-    asked = places.where("is_query").selectExpr("curve", "id AS query_id", "place AS origin")
-    found = places.where("NOT is_query").selectExpr("curve", "id AS vec_id", "place")
-    pairs = materialize(materialize(truth).join(asked, "query_id")).join(found, ["curve", "vec_id"])
-    gaps = pairs.groupBy("query_id", "vec_id").agg(F.expr("min(abs(place - origin)) AS gap"))
+    asked = places.where("is_query").selectExpr("id AS query_id", "places AS origins")
+    found = places.where("NOT is_query").selectExpr("id AS vec_id", "places")
+    pairs = materialize(truth).join(asked, "query_id").join(found, "vec_id")
+    gaps = pairs.selectExpr("array_min(zip_with(places, origins, (a, b) -> abs(a - b))) AS gap")
     return np.sort(gaps.toArrow()["gap"].to_numpy())
 
 
 def search_windows(
     given: SearchInput, places: DataFrame, reach: int, max_rows: int | None = None
 ) -> DataFrame:
-    """Rerank the items within ``reach`` places of each query, and the rest of their pages."""
+    """Rerank the items that are within ``reach`` places of a query on any curve."""
     k, max_rows = given.k, max_rows or given.block_size
-    size = min(reach, max_rows)
-    first, last = f"greatest(place - {reach}, 0)", f"least(place + {reach}, {given.n_items - 1})"
-    visits = places.where("is_query").selectExpr(
-        "curve", "id", f"explode(sequence({first} DIV {size}, {last} DIV {size})) AS page"
-    )
-    members = places.where("NOT is_query").selectExpr("curve", "id", f"place DIV {size} AS page")
+    asked = places.where("is_query")
+    members = places.where("NOT is_query").withColumn("block", F.expr(f"places[0] DIV {max_rows}"))
+
+    # Curves are cut into pages of ``reach`` places, so a window lies within three of them.
+    pages = f"posexplode(transform(places, place -> place DIV {reach:d})) AS (curve, page)"
+    homes = members.selectExpr("block", pages).distinct()
+    windows = asked.selectExpr("id", pages)
+    windows = windows.withColumn("page", F.expr("explode(sequence(page - 1, page + 1))"))
+    routes = materialize(lookup(windows, homes, ["curve", "page"]).select("id", "block").distinct())
 
     def rerank(queries: pa.Table, items: pa.Table) -> pa.Table:
-        return _best_in_page(queries, items, k)
+        return _best_in_windows(queries, items, k, reach)
 
-    visits, members = visits.join(given.queries, "id"), members.join(given.items, "id")
+    visits = routes.join(asked, "id").join(given.queries, "id")
+    blocks = members.join(given.items, "id")
     schema = "query_id bigint, vec_id bigint, score double"
-    found = visit_blocks(visits, members, ["curve", "page"], max_rows, rerank, schema)
-    return best_per_query(found, k)
+    return best_per_query(visit_blocks(visits, blocks, ["block"], max_rows, rerank, schema), k)
+
+
+def merged_windows(origins: np.ndarray, places: np.ndarray, reach: int) -> Iterator[np.ndarray]:
+    """For each row of ``origins``, the distinct rows of ``places`` within reach on any curve."""
+    orders, bounds = np.argsort(places.T), []
+    for order, on_curve, origin in zip(orders, places.T, origins.T):
+        bounds.append(np.searchsorted(on_curve[order], origin[:, None] + [-reach, reach + 1]))
+    for windows in np.stack(bounds, axis=1):
+        is_inside = np.zeros(len(places), bool)
+        for order, (start, stop) in zip(orders, windows.tolist()):
+            is_inside[order[start:stop]] = True
+        yield np.flatnonzero(is_inside)
 
 
 def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
@@ -125,20 +141,19 @@ def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     return rows.where(draw <= (2 * size + 100) / rows.count()).orderBy(draw).limit(size)
 
 
-def _best_in_page(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
+def _best_in_windows(queries: pa.Table, items: pa.Table, k: int, reach: int) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(items):
         ids, vectors = items["id"].to_numpy(), matrix_of(items["vector"]).astype(float)
-        longest = np.linalg.norm(vectors, axis=1).max()
-        for batch in queries.to_batches(max(PAIRS_AT_ONCE // len(items), 1)):
-            askers, asked = batch["id"].to_numpy(), matrix_of(batch["vector"]).astype(float)
-            # A matrix product rounds unevenly; whatever comes near the k-th is scored again.
-            rough, is_other = asked @ vectors.T, askers[:, None] != ids
-            n_kept = min(k, len(items))
-            bar = np.partition(np.where(is_other, rough, -np.inf), -n_kept, axis=1)[:, -n_kept]
-            bar = bar - 1e-12 * longest * np.linalg.norm(asked, axis=1)
-            row, column = np.nonzero((rough >= bar[:, None]) & is_other)
-            for start in range(0, len(row), step := max(PAIRS_AT_ONCE // asked.shape[1], 1)):
-                a, b = row[start : start + step], column[start : start + step]
-                found.append((askers[a], ids[b], inner_products(asked[a], vectors[b])))
+        askers, asked = queries["id"].to_numpy(), matrix_of(queries["vector"]).astype(float)
+        slack = 1e-12 * np.linalg.norm(vectors, axis=1).max() * np.linalg.norm(asked, axis=1)
+        windows = merged_windows(matrix_of(queries["places"]), matrix_of(items["places"]), reach)
+        for asker, query, margin, rows in zip(askers, asked, slack, windows):
+            rows = rows[ids[rows] != asker]
+            if len(rows) > k:
+                # A matrix product rounds unevenly, so the winners' sums are then taken in order.
+                scores = vectors.take(rows, axis=0) @ query
+                rows = rows[scores >= np.partition(scores, -k)[-k] - margin]
+            scores = inner_products(query, vectors[rows])
+            found.append((np.full(len(rows), asker), ids[rows], scores))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])

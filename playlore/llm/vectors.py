@@ -5,19 +5,18 @@ Both take queries and items as ``vec_id, embedding``, score by inner product and
 smaller id.
 
 A row takes no part if its id or vector is null, or a component is null or not finite. Rows with one
-id count once, with the smallest of their vectors. Shorter vectors are filled up with zeros.
+id count once, with the smallest of their vectors. Shorter vectors are filled up with zeros, and
+longer ones make smaller blocks. If either table is empty, so is the result.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from playlore.operators.joins import lookup, spread
+from playlore.operators.joins import TileTask, in_tiles, lookup
 from playlore.operators.ranking import top_per_group
 from playlore.scratch import materialize
 from playlore.session import concurrently, configure
@@ -27,9 +26,6 @@ BLOCK_COMPONENTS = 1 << 20
 # It works on this many pairs of a query and an item at a time.
 PAIRS_AT_ONCE = 1 << 20
 
-# What a task makes of one block of queries and one of items.
-TileTask = Callable[[pa.Table, pa.Table], pa.Table]
-
 
 @dataclass(frozen=True)
 class SearchInput:
@@ -88,16 +84,6 @@ def prepare(queries: DataFrame, items: DataFrame, k: int) -> SearchInput:
     return SearchInput(queries, items, queries.count(), items.count(), dimension, k)
 
 
-def in_tiles(
-    queries: DataFrame, items: DataFrame, tile: list[str], task: TileTask, schema: str
-) -> DataFrame:
-    """Run a task on the queries and the items that agree in the columns ``tile``."""
-    # Aliases give the items columns of their own, even if both sides come from one table.
-    items = items.select([F.col(name).alias(name) for name in items.columns])
-    tiles = spread(queries, tile).groupBy(tile).cogroup(spread(items, tile).groupBy(tile))
-    return tiles.applyInArrow(task, schema)
-
-
 def visit_blocks(
     visits: DataFrame, items: DataFrame, block: list[str], limit: int, task: TileTask, schema: str
 ) -> DataFrame:

@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from playlore.llm import queries
-from playlore.llm.curve_search import approximate_top_k, place_on_curves, search_windows
+from playlore.llm.curve_search import (
+    approximate_top_k,
+    merged_windows,
+    place_on_curves,
+    search_windows,
+)
 from playlore.llm.curves import hilbert_keys
 from playlore.llm.exact_search import exact_top_k
 from playlore.llm.vectors import prepare
@@ -79,6 +84,21 @@ def test_narrow_windows_suffice_on_clustered_vectors_even_if_pages_are_copied(sp
     assert recall(found, brute_force(rows[:60], rows, 5)) >= 0.95
 
 
+def test_merged_windows_hold_each_item_in_reach_once():
+    draw = np.random.default_rng(3)
+    places = np.stack([draw.permutation(200) for _ in range(4)], axis=1)[:120]
+    origins = draw.integers(0, 201, (30, 4))
+    for origin, rows in zip(origins, merged_windows(origins, places, 25), strict=True):
+        assert rows.tolist() == [n for n, row in enumerate(places) if abs(row - origin).min() <= 25]
+
+
+def test_approximate_ties_go_to_the_smaller_id(spark):
+    items = [(key, [1.0, float(key % 3)]) for key in (9, 4, 7, 2, 8)] + [(1, [0.5, 0.0])]
+    asked = vectors_table(spark, [(4, [2.0, 0.0])])
+    found = approximate_top_k(asked, vectors_table(spark, items), 3)
+    assert_rows(found, [(4, 1, 2, 2.0), (4, 2, 7, 2.0), (4, 3, 8, 2.0)])
+
+
 def test_the_queries_on_sample_vectors(spark, tiny_tables):
     expected = sql_result(tiny_tables, queries.EXACT_NEIGHBOURS_SQL)
     assert_rows(queries.exact_neighbours(spark, tiny_tables), expected)
