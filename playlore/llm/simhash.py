@@ -6,6 +6,7 @@ twice as long, and far fewer unrelated fingerprints share it. Two segment values
 just if they have a common *variant*, the value with one bit made a wildcard.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise, repeat
@@ -26,6 +27,10 @@ from playlore.session import configure
 SHINGLE_SEED = 42
 # Fingerprints with one segment value are verified in bundles of at most this many.
 BUNDLE_SIZE = 512
+# The shingles of a long text vote in stretches of about this many bytes.
+STRETCH_BYTES = 1 << 17
+
+_BLANK = re.compile(rb"\s")
 
 
 def fingerprint(text: Column | str, shingle_length: int = 3) -> Column:
@@ -51,7 +56,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that can be reached over links. Null ids take part like
-    any other, but name a component only if it has no other id.
+    any other, but name a component only if it has no other id. A very long text is fingerprinted
+    whole, a bounded stretch at a time, and an empty table gives no rows.
     """
     members = _members(docs, shingle_length, max_distance)
     names = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -168,9 +174,22 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
 
 
 def _simhash(text: bytes, shingle_length: int) -> int:
-    words = text.lower().split()
-    shifted = (words[shift:] for shift in range(min(shingle_length, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+    votes, n_shingles = np.zeros(64, np.int32), 0
+    for words in _word_runs(text, shingle_length):
+        shifted = (words[shift:] for shift in range(min(shingle_length, len(words))))
+        shingles = map(b" ".join, zip(*shifted))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        n_shingles += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), "little", signed=True)
+
+
+def _word_runs(text: bytes, shingle_length: int) -> Iterator[list[bytes]]:
+    """A text's words in runs of bounded size, which overlap so that each shingle is in just one."""
+    words, start = [], 0
+    while blank := _BLANK.search(text, start + STRETCH_BYTES):
+        words, start = words + text[start : blank.start()].lower().split(), blank.start()
+        if len(words) > shingle_length:
+            yield words[:-1]
+            words = words[-shingle_length:]
+    yield words + text[start:].lower().split()

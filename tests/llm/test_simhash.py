@@ -8,7 +8,12 @@ from xxhash import xxh64_intdigest
 
 from playlore.llm import queries
 from playlore.llm.components import connected_components
-from playlore.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
+from playlore.llm.simhash import (
+    close_links,
+    drop_near_duplicates,
+    fingerprint,
+    near_duplicate_groups,
+)
 from tests.llm.samples import ODD_TEXTS, prose, stored, texts_table, with_clashing_columns
 from tests.support import assert_rows, rows_of, table
 
@@ -82,3 +87,10 @@ def test_the_query_on_sample_documents(spark, tiny_tables):
     close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
     expected = [(key, f"{prints[key]:016x}", root) for key, root in roots_of(prints, close).items()]
     assert_rows(queries.near_duplicates(spark, tiny_tables), expected)
+
+
+def test_a_long_text_votes_alike_in_stretches_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr("playlore.llm.simhash.STRETCH_BYTES", 5)
+    rows = list(enumerate([*ODD_TEXTS, *(prose(n, n) + " " * 9 for n in range(1, 12))]))
+    found = texts_table(spark, rows).select("doc_id", fingerprint("text"))
+    assert_rows(found, [(key, signed(simhash(text))) for key, text in rows])
