@@ -14,14 +14,18 @@ _PHRASE = ["lang", "phrase"]
 
 
 def find_collocations(
-    docs: DataFrame, min_count: int = 100, max_words: int = 5, nested_percent: int = 100, **plan: int
+    docs: DataFrame,
+    min_count: int = 100,
+    max_words: int = 5,
+    nested_percent: int = 100,
+    **plan: int,
 ) -> DataFrame:
     """``lang, phrase, a, l, r, n, score`` of the phrases of several words that are frequent enough.
 
-    Within its language of ``n`` words a phrase occurs ``a`` times. Cut in two, its parts occur ``l``
-    and ``r`` times, and it scores ``floor(SCORE_UNIT * a * n / (l * r))`` in exact arithmetic. The
-    weakest cut counts, and of equal ones the first. A phrase is left out if a longer frequent one
-    that contains it has at least ``nested_percent`` of its count.
+    Within its language of ``n`` words a phrase occurs ``a`` times. Cut in two, its parts occur
+    ``l`` and ``r`` times, and it scores ``floor(SCORE_UNIT * a * n / (l * r))`` in exact
+    arithmetic. The weakest cut counts, and of equal ones the first. A phrase is left out if a
+    longer frequent one that contains it has at least ``nested_percent`` of its count.
 
     ``docs`` has ``lang, text``; ``frequent_phrases`` says what becomes of odd rows, very long texts
     and empty tables, and takes the ``plan``.
@@ -31,7 +35,8 @@ def find_collocations(
 
 def score_phrases(counts: DataFrame, nested_percent: int = 100) -> DataFrame:
     """``find_collocations`` from a table of ``frequent_phrases``."""
-    cuts = counts.where("size > 1").selectExpr("*", "explode(sequence(1, size - 1)) AS k").selectExpr(
+    cuts = counts.where("size > 1").selectExpr("*", "explode(sequence(1, size - 1)) AS k")
+    cuts = cuts.selectExpr(
         *(*_PHRASE, "n AS a", "size", "k"),
         "substring_index(phrase, ' ', k) AS head",
         "substring_index(phrase, ' ', k - size) AS tail",

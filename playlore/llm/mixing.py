@@ -92,7 +92,8 @@ def plan_mix(census: Census, weights: DataFrame, volume: float, max_epochs: floa
     """Share ``volume`` times all words among the sources by their ``weight``.
 
     No source gives more than ``max_epochs`` times its size; the excess goes to the others by
-    weight, as far as they can take it. A source without a positive weight gives nothing.
+    weight, as far as they can take it. A source without a positive weight gives nothing. A very
+    long text counts with all its words, and an empty table gives an empty mix.
     """
     if volume < 0 or max_epochs <= 0:
         raise ValueError(f"need a volume from 0 and positive epochs, not {volume}, {max_epochs}")

@@ -1,9 +1,9 @@
 """Exact counts of all frequent phrases, by dynamic itemset counting (Brin et al., 1997).
 
 The corpus is dealt to a few shards, which are scanned in a cycle, one per step. Words are counted
-from the first step on. A longer phrase starts as soon as both phrases that are one word shorter have
-reached the threshold, even in the middle of their cycle, so one scan counts several lengths at once.
-A counter stops when it has seen every shard once, and the search ends when none is running.
+from the first step on. A longer phrase starts as soon as both phrases that are one word shorter
+have reached the threshold, even in the middle of their cycle, so one scan counts several lengths at
+once. A counter stops when it has seen every shard once, and the search ends when none is running.
 
 Counters are a distributed table, keyed by the phrase itself. Candidates are never listed: tasks
 recognise them by the broadcast marks of ``phrase_scan``, whose size has a fixed bound.
@@ -72,7 +72,8 @@ def frequent_phrases(
             running = counters.where(~is_done)
             frequent = materialize(counters.where(is_frequent).hint("rebalance"))
             found.append(frequent.where(is_done))
-            reached = frequent.where(f"before < {min_count:d} AND size BETWEEN 1 AND {max_words - 1}")
+            may_grow = F.col("size").between(1, max_words - 1)
+            reached = frequent.where(may_grow & (F.col("before") < min_count))
             if n_marked := _mark(marks, reached, step):
                 last_start = step + 1
             logger.info("step %d set %d marks", step, n_marked)

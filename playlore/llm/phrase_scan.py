@@ -4,9 +4,9 @@ Texts are cut into *pieces* at punctuation and line ends, and pieces into words
 A phrase is a run of words within a piece, with A-Z in lower case, joined by single blanks.
 
 Which phrases are active follows from the *marks*, a hashed table with the step at which a phrase
-first reached the threshold. A cell is written once and never changed, so a phrase starts at the same
-step for every task and every shard. Phrases that share a cell start some counters early or without
-need; each is still counted over exactly one cycle.
+first reached the threshold. A cell is written once and never changed, so a phrase starts at the
+same step for every task and every shard. Phrases that share a cell start some counters early or
+without need; each is still counted over exactly one cycle.
 """
 
 import zlib
@@ -77,7 +77,8 @@ class ShardScan:
                     yield _counts(lang, pa.array([""]), 0, 0, pa.array([words.n_own]))
                 for size, since, first in self._active(words, lang, marks):
                     starts, stops = words.starts[first], words.stops[first + size - 1]
-                    phrases, n = pc.value_counts(slices(words.data, starts, stops - starts)).flatten()
+                    occurrences = slices(words.data, starts, stops - starts)
+                    phrases, n = pc.value_counts(occurrences).flatten()
                     yield _counts(lang, phrases.cast(pa.string()), size, since, n)
 
     def _active(self, words: Words, lang: str, marks: np.ndarray) -> Iterator[tuple]:

@@ -25,7 +25,11 @@ _ID_LIST = pa.list_(pa.int32())
 
 
 class PieceTokenizer:
-    """A SentencePiece model, sent once to each executor."""
+    """A SentencePiece model, sent once to each executor.
+
+    Its methods work row by row, so repeated rows get equal results and an empty table stays empty.
+    A very long text is encoded whole, in memory proportional to it.
+    """
 
     def __init__(self, spark: SparkSession, model_file: str):
         proto = Path(model_file).read_bytes()

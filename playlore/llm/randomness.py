@@ -24,7 +24,7 @@ from playlore.scratch import materialize
 
 
 class Encoding(NamedTuple):
-    """An alphabet of even size, and a cautious guess at the gap per character of ordinary strings."""
+    """An alphabet of even size, and a low estimate of the gap per character of ordinary text."""
 
     name: str
     alphabet: str

@@ -40,6 +40,7 @@ def count_tokens(
     """Add ``n_tokens``: the length of ``text`` as the ``tokenizers`` library encodes it.
 
     No special tokens are added, and a special string in a text is one token. A null text has none.
+    A very long text is counted whole, in memory proportional to it, and an empty table stays empty.
     Rows are counted independently, so null ids and repeated rows make no difference.
 
     The table holds up to ``table_size`` pre-tokens, the most frequent in about ``sample_size``

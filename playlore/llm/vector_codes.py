@@ -57,13 +57,13 @@ def compress_vectors(
 
     Components become ``floor(scale * x)``, and vectors are cut into ``n_parts`` equal parts. Each
     part's codebook starts from the ``n_entries`` rows with the smallest ``vec_id``. A round assigns
-    every part to its nearest entry, ties to the first, and moves each used entry to the floored mean
-    of its parts. ``block_size`` changes no result.
+    every part to its nearest entry, ties to the first, and moves each used entry to the floored
+    mean of its parts. ``block_size`` changes no result.
 
     Rows whose vector is null, or has a null or non-finite component, go. All others stay, with
     their other columns, also if they repeat; as seeds, null ids come last and equal ids go by
-    vector. Short and empty vectors are filled up with zeros, to the longest and to a whole number of
-    components per part. Fewer rows than entries give fewer entries, and an empty table none.
+    vector. Short and empty vectors are filled up with zeros, to the longest and to a whole number
+    of components per part. Fewer rows than entries give fewer entries, and an empty table none.
     Components so large that an error might not fit 64 bits raise a ``ValueError``.
     """
     if min(n_parts, n_entries, block_size) < 1 or n_entries > MAX_ENTRIES or rounds < 0:
@@ -111,9 +111,9 @@ def _sorted_blocks(rows: DataFrame, landmarks: np.ndarray, block_size: int) -> D
         "part", "key", "number AS row", f"slice(vector, part * {width} + 1, {width}) AS point"
     )
     order = ("part", "key", "row")
-    points = points.repartitionByRange(shuffle_partitions(rows), *order).sortWithinPartitions(*order)
+    points = points.repartitionByRange(shuffle_partitions(rows), *order)
     pack = partial(code_blocks.pack_blocks, size=block_size)
-    return points.mapInArrow(pack, code_blocks.BLOCK_SCHEMA)
+    return points.sortWithinPartitions(*order).mapInArrow(pack, code_blocks.BLOCK_SCHEMA)
 
 
 def _moved(blocks: DataFrame, codebooks: np.ndarray) -> np.ndarray:
@@ -125,8 +125,8 @@ def _moved(blocks: DataFrame, codebooks: np.ndarray) -> np.ndarray:
 
     cell = ["part", "entry", "place"]
     sums = blocks.mapInArrow(add_up, code_blocks.SUM_SCHEMA)
-    sums = sums.selectExpr("part", "entry", "n", "posexplode(total) AS (place, value)").groupBy(cell)
-    sums = sums.agg(F.sum("value").alias("total"), F.sum("n").alias("n")).toArrow()
+    sums = sums.selectExpr("part", "entry", "n", "posexplode(total) AS (place, value)")
+    sums = sums.groupBy(cell).agg(F.sum("value").alias("total"), F.sum("n").alias("n")).toArrow()
     shared.destroy()
     moved = codebooks.copy()
     *cells, totals, counts = (column.to_numpy() for column in sums.columns)

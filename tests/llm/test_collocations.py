@@ -45,7 +45,7 @@ def brute_force(counts, min_count, nested_percent):
 
 def chatter(seed, n_words):
     draw = random.Random(seed)
-    words = ["a", "A", "b", "É", "é", "New York\tCity", "long" * 5, "long" * 5 + "er", "x\0", *"cdefg"]
+    words = [*"aAbÉé", "New York\tCity", "long" * 5, "long" * 5 + "er", "x\0", *"cdefg"]
     gaps = [" "] * 12 + ["  ", " \t ", ", ", "\n", "!?", "\x0b", "\xa0"]
     return "".join(draw.choice(words) + draw.choice(gaps) for _ in range(n_words))
 
@@ -80,7 +80,8 @@ def test_phrases_that_span_two_stretches_count_once(monkeypatch):
 
 def test_scores_are_exact_beyond_64_bits_and_ties_go_by_count_and_bytes(spark):
     n, word, pair = 9 * 10**15 + 7, 3 * 10**12 + 1, 10**12 + 3
-    counts = {"": n, "z": word, "é": word, "y": 2 * word, "é z": pair, "z é": pair, "é y": 2 * pair}
+    counts = {"": n, "z": word, "é": word, "y": 2 * word}
+    counts |= {"é z": pair, "z é": pair, "é y": 2 * pair}
     rows = [("en", phrase, len(phrase.split()), count) for phrase, count in counts.items()]
     scored = score_phrases(table(spark, rows, "lang string, phrase string, size int, n bigint"))
     best = best_per_language(scored, 2).select("rank", "phrase", "score")

@@ -43,7 +43,7 @@ def test_ties_negative_means_and_a_third_of_copies(spark, block_size):
 
 
 def test_odd_rows_and_decoding(spark):
-    kept = [(1, [0.5, 2, 0]), (1, [1, 2, 3]), (1, [1, 2, 3]), (2, [-0.25]), (3, []), (None, [7, 7, 7])]
+    kept = [(1, [0.5, 2, 0]), (1, [1, 2, 3]), (1, [1, 2, 3]), (2, [-0.25]), (3, []), (None, [7])]
     gone = [(0, None), (0, [1.0, None]), (0, [np.nan]), (0, [1.0] * 9 + [np.inf])]
     given = with_clashing_columns(vectors_table(spark, gone + kept[::-1]))
     found = compress_vectors(given, n_parts=2, rounds=1)
