@@ -48,12 +48,12 @@ def standard_mix(docs: DataFrame) -> Mix:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when all passages of 400 bytes that occur twice are removed.
 
-    Fifty words are less than that, so the last two columns measure the shorter passages as well.
+    Fifty words are less than that, so the last three columns cover shorter passages as well.
     """
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs, min_length=400, report_length=PASSAGE_BYTES).selectExpr(
         *("doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256"),
-        *("n_repeated", "longest_repeat"),
+        *("n_repeated", "longest_repeat", "n_repeated > 0 AS has_repeat"),
     )
 
 

@@ -140,7 +140,7 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_query_on_sample_documents(spark, tiny_tables):
     rows = [(doc["doc_id"], doc["text"]) for doc in stored(tiny_tables, "documents")]
     expected = [
-        (*row[:4], hashlib.sha256(kept).hexdigest(), *row[4:])
+        (*row[:4], hashlib.sha256(kept).hexdigest(), *row[4:], row[4] > 0)
         for *row, kept in brute_force(rows, 400, 250)
     ]
     assert_rows(queries.repeated_passages(spark, tiny_tables), expected)

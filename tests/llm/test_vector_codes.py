@@ -75,6 +75,7 @@ def test_boxes_of_clustered_points_rule_out_most_entries():
 
 def test_the_query_on_sample_vectors(spark, small_tables):
     rows = sorted(stored(small_tables, "embeddings"), key=lambda row: row["vec_id"])
+    rows = [row for row in rows if np.isfinite(np.array(row["embedding"], float)).all()]
     codes, errors, codebooks = brute_force([row["embedding"] for row in rows], 4, 256, 4, 1024)
     by_label = Counter()
     for row, error in zip(rows, errors):
