@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 # Tasks work on about this many bytes of text at a time, or on one text if that is longer.
 CHUNK_BYTES = 2 << 20
+# 2^64 over the golden ratio. The high bits of a product with it are well mixed.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -111,6 +113,6 @@ def windows(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """A fast one-to-one hash of 64-bit values; the multiplier is 2^64 over the golden ratio."""
-    mixed = values.astype(np.uint64, copy=False) * np.uint64(0x9E3779B97F4A7C15)
+    """A fast one-to-one hash of 64-bit values."""
+    mixed = values.astype(np.uint64, copy=False) * GOLDEN
     return mixed ^ (mixed >> np.uint64(32))

@@ -211,12 +211,15 @@ def _score_listed(model: LanguageModel, docs: DataFrame) -> DataFrame:
         (model.bounds, model.masses, model.weights, model.shortlist)
     )
 
-    def score_chunk(texts: pa.Array) -> pa.Array:
-        bounds, masses, weights, shortlist = shared.value
+    def score_chunk(texts: pa.Array, maxent: MaxEnt) -> pa.Array:
+        _, masses, _, shortlist = shared.value
         tokens = Tokens.of(texts)
-        symbols, logs = MaxEnt(options, bounds, masses, weights).log_probabilities(tokens)
-        entries = pc.index_in(tokens.words, shortlist["word"])
-        counts = shortlist["n"].take(entries).fill_null(0).to_numpy()[tokens.numbers]
+        symbols, logs = maxent.log_probabilities(tokens)
+        # The chunk's words are the smaller set to hash. Those not among them go to a spare cell.
+        numbers = pc.index_in(shortlist["word"], tokens.words).fill_null(-1).to_numpy()
+        counts = np.zeros(len(tokens.words) + 1, np.int64)
+        counts[numbers] = shortlist["n"].to_numpy()
+        counts = counts[tokens.numbers]
         doc, first_unlisted = owners_of(tokens.offsets), offsets_of(counts == 0)[tokens.offsets]
         sums = {
             "n_tokens": np.diff(tokens.offsets).astype(np.int64),
@@ -227,8 +230,10 @@ def _score_listed(model: LanguageModel, docs: DataFrame) -> DataFrame:
         }
         return pa.StructArray.from_arrays(list(sums.values()), list(sums))
 
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([score_chunk(chunk) for chunk in chunks(texts)])
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        maxent = MaxEnt(options, *shared.value[:-1])
+        for texts in batches:
+            yield pa.concat_arrays([score_chunk(chunk, maxent) for chunk in chunks(texts)])
 
     schema = (
         "n_tokens bigint, n_listed bigint, listed_logs double, context_logs double,"

@@ -11,21 +11,28 @@ too rare to have learned anything. Each feature is hashed, together with the cla
 one row of weights (Mikolov et al., 2011). With all weights 0 the model is the unigram model.
 """
 
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from functools import cached_property, reduce
+from operator import iadd, imul
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlore.llm.arrays import flat_bytes, offsets_of, owners_of, padded, scramble, slice_hashes
+from playlore.llm.arrays import GOLDEN, flat_bytes, offsets_of, padded, scramble, slice_hashes
 
 N_FEATURES = 5
 # The token that ends every text; no word is empty.
 END = ""
 
 _TOKENS_AT_ONCE = 1 << 13
+# The logits of this many tokens stay in the processor's cache while they are summed.
+_LOGITS_AT_ONCE = 1 << 11
+_CACHE_LINE = 64
 # Keeps every probability finite and above 0 in single precision.
-_MAX_LOGIT = 25.0
+_MAX_WEIGHT = 7.0
+_BEFORE_THE_TEXT = scramble(np.array([-1]))
 
 
 @dataclass(frozen=True)
@@ -96,7 +103,7 @@ class MaxEnt:
         self, options: MaxEntOptions, bounds: np.ndarray, masses: np.ndarray, weights: np.ndarray
     ):
         self.options, self.bounds = options, bounds
-        self._tables, self._uses = weights[..., :-1].copy(), weights[..., -1].copy()
+        self._tables, self._uses = _aligned(weights[..., :-1]), weights[..., -1].copy()
         self._priors = []
         for level in range(options.depth):
             choices = masses.reshape(options.fan_out**level, options.fan_out, -1).sum(axis=2)
@@ -108,63 +115,107 @@ class MaxEnt:
         """The weights as they stand, in the form of ``MaxEntOptions.zero_weights``."""
         return np.concatenate([self._tables, self._uses[..., None]], axis=-1)
 
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """What each weight multiplies the odds by, which spares scoring all exponentials."""
+        return _aligned(np.exp(self._tables.clip(-_MAX_WEIGHT, _MAX_WEIGHT)))
+
     def log_probabilities(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of each token, and its natural log probability after the words before it."""
         symbols, contexts = self._events(tokens)
         logs = np.zeros(len(symbols))
         for batch, level in self._steps(len(symbols)):
-            _, probabilities, chosen = self._softmax(symbols[batch], contexts[:, batch], level)
-            logs[batch] += np.log(probabilities[chosen])
+            rows, odds, chosen = self._choices(symbols[batch], contexts[:, batch], level)
+            for part in _parts(len(odds), _LOGITS_AT_ONCE):
+                odds[part] *= reduce(imul, _looked_up(self._factors[level], rows[:, part]))
+            logs[batch] += np.log(odds.ravel()[chosen] / _totals(odds))
         return symbols, logs
 
     def learn(self, tokens: Tokens) -> None:
         """Follow the gradient of the log-likelihood, in small batches that touch few rows."""
         symbols, contexts = self._events(tokens)
         for batch, level in self._steps(len(symbols)):
-            rows, errors, chosen = self._softmax(symbols[batch], contexts[:, batch], level)
-            errors[chosen] -= 1
+            rows, errors, chosen = self._choices(symbols[batch], contexts[:, batch], level)
+            for part in _parts(len(errors), _LOGITS_AT_ONCE):
+                logits = reduce(iadd, _looked_up(self._tables[level], rows[:, part]))
+                errors[part] *= _rough_exp(logits)
+            totals = _totals(errors)
+            errors.ravel()[chosen] -= totals
+            # Pairs of choices, viewed as complex numbers, are added twice as fast.
+            pairs = errors.view("c8").T.copy().view("f4")
             for table, uses, row in zip(self._tables[level], self._uses[level], rows):
                 in_batch = np.bincount(row, minlength=len(uses)).astype("f4")
                 uses += in_batch
                 # A row that is used often in one batch must not overshoot.
-                inertia = (self.options.damping + uses[row]) / self.options.learning_rate
-                _add_to_rows(table, row, errors / -np.maximum(inertia, in_batch[row])[:, None])
+                inertia = (self.options.damping + uses) / self.options.learning_rate
+                rate = -1 / (totals * np.maximum(inertia, in_batch).take(row))
+                rates = np.column_stack([rate, rate]).ravel()
+                cells, starts = table.view("c8").ravel(), row * len(pairs)
+                for number, pair in enumerate(pairs):
+                    np.add.at(cells[number:], starts, (pair * rates).view("c8"))
+        vars(self).pop("_factors", None)
 
     def _steps(self, n_tokens: int):
-        for start in range(0, n_tokens, _TOKENS_AT_ONCE):
-            for level in range(self.options.depth):
-                yield slice(start, start + _TOKENS_AT_ONCE), level
+        """The levels share no weights, so each runs through all tokens while its own are cached."""
+        for level in range(self.options.depth):
+            for batch in _parts(n_tokens, _TOKENS_AT_ONCE):
+                yield batch, level
 
     def _events(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol, and per feature a hash of what it sees of the words before."""
-        symbols = symbols_of(tokens.words, self.bounds, self.options)[tokens.numbers]
-        place = np.arange(len(symbols)) - tokens.offsets[owners_of(tokens.offsets)]
+        symbols = symbols_of(tokens.words, self.bounds, self.options)
         data, offsets = flat_bytes(tokens.words)
-        words = slice_hashes(data, offsets[:-1], np.diff(offsets)).view(np.int64)[tokens.numbers]
-        first, second, *classes = (
-            scramble(np.where(place < n, -1, np.roll(values, n)))
-            for values in (words, symbols // self.options.fan_out)
-            for n in (1, 2)
-        )
-        return symbols, np.stack([first, scramble(first) + second, second, *classes])
-
-    def _softmax(self, symbols: np.ndarray, contexts: np.ndarray, level: int) -> tuple:
-        """The rows in use, each token's probability of each choice, and where the true ones are."""
+        seen = (slice_hashes(data, offsets[:-1], np.diff(offsets)), symbols // self.options.fan_out)
+        contexts = np.empty((N_FEATURES, len(tokens.numbers)), np.uint64)
+        first, both, second, *classes = contexts
+        for of_words, features in zip(seen, ((first, second), classes)):
+            later = scramble(of_words).take(tokens.numbers)
+            for feature in features:
+                feature[1:], feature[tokens.offsets[:-1]] = later[:-1], _BEFORE_THE_TEXT
+                later = feature
+        both[:] = scramble(first) + second
+        return symbols.take(tokens.numbers), contexts
+
+    def _choices(self, symbols: np.ndarray, contexts: np.ndarray, level: int) -> tuple:
+        """The rows in use, each token's prior for each choice, and where the true ones are."""
         fan_out, depth = self.options.fan_out, self.options.depth
-        parents, choices = np.divmod(symbols // fan_out ** (depth - 1 - level), fan_out)
-        hashes = scramble(contexts + parents.astype(np.uint64))
-        rows = (hashes >> np.uint64(64 - self.options.table_bits)).astype(np.int64)
-        logits = np.zeros((len(symbols), fan_out), "f4")
-        for table, row in zip(self._tables[level], rows):
-            logits += table.take(row, axis=0)
-        odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-        odds *= self._priors[level].take(parents, axis=0)
-        odds /= (odds @ np.ones(fan_out, "f4"))[:, None]
-        return rows, odds, (np.arange(len(symbols)), choices)
-
-
-def _add_to_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
-    """``table[rows] += steps`` with repeats. Pairs viewed as complex numbers go twice as fast."""
-    width = table.shape[1] // 2
-    cells = (rows * width)[:, None] + np.arange(width)
-    np.add.at(table.view("c8").ravel(), cells.ravel(), steps.view("c8").ravel())
+        nodes = symbols // fan_out ** (depth - 1 - level)
+        parents = nodes // fan_out
+        hashes = (contexts + parents.view(np.uint64)) * GOLDEN
+        rows = (hashes >> np.uint64(64 - self.options.table_bits)).view(np.int64)
+        chosen = (np.arange(len(symbols)) - parents) * fan_out + nodes
+        return rows, self._priors[level].take(parents, axis=0), chosen
+
+
+def _parts(total: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, total, size))
+
+
+def _looked_up(tables: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Each feature's rows. Touching one weight of each first lets their cache misses overlap."""
+    for table, row in zip(tables, rows):
+        table.ravel().take(row * table.shape[1])
+        yield table.take(row, axis=0)
+
+
+def _totals(odds: np.ndarray) -> np.ndarray:
+    return odds @ np.ones(odds.shape[1], "f4")
+
+
+def _rough_exp(logits: np.ndarray) -> np.ndarray:
+    """In place, ``(1 + x / 256) ** 256``: near enough for a gradient, and far faster than exp."""
+    limit = N_FEATURES * _MAX_WEIGHT
+    logits.clip(-limit, limit, out=logits)
+    logits *= 1 / 256
+    logits += 1
+    for _ in range(8):
+        logits *= logits
+    return logits
+
+
+def _aligned(values: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that a row of sixteen weights lies in just one."""
+    space = np.empty(values.nbytes + _CACHE_LINE, np.uint8)
+    copy = np.ndarray(values.shape, values.dtype, space, -space.ctypes.data % _CACHE_LINE)
+    copy[...] = values
+    return copy

@@ -92,7 +92,7 @@ def plain_score(model, counts, text):
             rows = [t[mixed(f + parent) >> 64 - SMALL.table_bits] for t, f in zip(tables, features)]
             odds = [
                 sum(masses[(parent * fan_out + n) * span + below] for below in range(span))
-                * math.exp(sum(row[n] for row in rows))
+                * math.exp(sum(min(max(row[n], -7), 7) for row in rows))
                 for n in range(fan_out)
             ]
             score += math.log10(odds[choice] / sum(odds))
