@@ -9,10 +9,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from playlore.llm.corpus import DOC_KEY, keyed, unpacked
 from playlore.llm.suffix_index import SuffixIndex
-from playlore.scratch import keep_result
+from playlore.scratch import keep_result, materialize
 
 # Fifty words of five bytes, blanks included: any longer passage of prose has this many bytes.
 PASSAGE_BYTES = 250
+# The keys of up to this many documents with spans are broadcast, so that no others are shuffled.
+MAX_BROADCAST_KEYS = 2_000_000
 
 _COUNTS = ("n_removed", "n_spans", "n_repeated", "longest_repeat")
 _CUT = pa.struct({"kept": pa.binary(), "text": pa.string()} | dict.fromkeys(_COUNTS, pa.int64()))
@@ -52,9 +54,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, min_length: int = 0) -> DataFra
         pairs = zip(texts.to_pylist(), lists.to_pylist())
         return pa.array([found and _cut(data, found, min_length) for data, found in pairs], _CUT)
 
-    # The index has merged the spans that touch, so a document's list is far smaller than its text.
-    per_doc = spans.groupBy(DOC_KEY).agg(F.expr("collect_set(array(start, stop, length)) AS spans"))
-    rows = keyed(docs).drop("text").join(per_doc, DOC_KEY, "left")
+    rows = _with_spans(keyed(docs).drop("text"), spans)
     data = F.expr("coalesce(binary(string(row.text)), X'')")
     cut = F.arrow_udf(cut_all, from_arrow_type(_CUT))(F.when(F.isnotnull("spans"), data), "spans")
     return unpacked(
@@ -68,6 +68,18 @@ def cut_spans(docs: DataFrame, spans: DataFrame, min_length: int = 0) -> DataFra
     )
 
 
+def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """Give each row its list of ``spans``, or null."""
+    # The index has merged the spans that touch, so a document's list is far smaller than its text.
+    per_doc = spans.groupBy(DOC_KEY).agg(F.expr("collect_set(array(start, stop, length)) AS spans"))
+    per_doc, key = materialize(per_doc), F.xxhash64(*DOC_KEY).alias("key")
+    if per_doc.count() > MAX_BROADCAST_KEYS:
+        return rows.join(per_doc, DOC_KEY, "left")
+    keys = F.broadcast(per_doc.select(key))
+    marked, others = (rows.select("*", key).join(keys, "key", how) for how in ("semi", "anti"))
+    return marked.join(per_doc, DOC_KEY, "left").unionByName(others, allowMissingColumns=True)
+
+
 def _cut(data: bytes, spans: list[list[int]], min_length: int) -> tuple:
     removed = _edges(span for span in spans if span[2] >= min_length)
     pieces = [data[a:b] for a, b in zip([0, *removed[1::2]], [*removed[::2], len(data)])]

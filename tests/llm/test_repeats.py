@@ -8,7 +8,7 @@ from itertools import groupby
 import pyarrow as pa
 import pytest
 
-from playlore.llm import anchors, matches, queries, suffix_index
+from playlore.llm import anchors, matches, queries, repeats, suffix_index
 from playlore.llm.repeats import cut_spans, remove_repeats
 from playlore.llm.suffix_index import SuffixIndex
 from tests.llm.samples import ODD_TEXTS, prose, stored, texts_table, with_clashing_columns
@@ -55,6 +55,7 @@ def test_passages_and_odd_rows(spark):
 def test_levels_merge_geometrically_and_common_prefixes_take_rounds(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(matches, "GROUP_SIZE", 16)
     monkeypatch.setattr(suffix_index, "MAX_FETCHED_IDS", 60)
+    monkeypatch.setattr(repeats, "MAX_BROADCAST_KEYS", 10)
     draw, shared = random.Random(0), prose(0, 12)
 
     def noise():
@@ -119,8 +120,8 @@ def test_periodic_runs_and_passages_across_slabs(spark, monkeypatch):
 def test_a_periodic_slab_leaves_one_period_and_its_edges(unit):
     run = unit * (60_000 // len(unit))
     slab = dict(key_id=[1], key_hash=[1], offset=[0], data=[run], copies=[1])
-    suffixes, repeats = anchors.sample_slabs([pa.record_batch(slab)], [400], 48, 1 << 16)
-    assert len(repeats) == 1 and len(suffixes) <= len(unit) + 2
+    suffixes, runs = anchors.sample_slabs([pa.record_batch(slab)], [400], 48, 1 << 16)
+    assert len(runs) == 1 and len(suffixes) <= len(unit) + 2
 
 
 def test_megabytes_of_one_period_are_cut_whole(spark):
