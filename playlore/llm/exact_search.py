@@ -4,7 +4,9 @@ Each dimension is cut into cells of equal population, and an item is approximate
 dimension. An item's cells bound its score for any query from both sides.
 
 1. Every block of queries scans the approximations, block by block. A query's k-th highest lower
-   bound is a *floor* that its k-th result must reach.
+   bound is a *floor* that its k-th result must reach. The scan runs in rounds of growing size, and
+   notes a block only if it reaches the floor of the rounds before. Items are dealt to blocks by a
+   hash, so a query's notes grow with the logarithm of the number of blocks.
 2. A query visits only the blocks with an upper bound that reaches its floor. There it reads exact
    vectors, the most promising bound first, until no unread bound can change its list.
 
@@ -13,6 +15,7 @@ Only the approximations are copied to the blocks of queries; the exact vectors m
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playlore.llm.arrays import binary_array, flat_bytes, lists_of, matrix_of
+from playlore.llm.arrays import binary_array, flat_bytes, list_array, matrix_of, offsets_of
 from playlore.llm.vectors import (
     PAIRS_AT_ONCE,
     SearchInput,
@@ -32,7 +35,11 @@ from playlore.llm.vectors import (
     visit_blocks,
 )
 from playlore.operators.ranking import top_per_group
-from playlore.scratch import materialize
+from playlore.scratch import keep_result, materialize
+
+# The first round scans this many blocks, and each further one multiplies the blocks seen by this.
+FIRST_BLOCKS = 16
+ROUND_GROWTH = 4
 
 _BOUNDS = pa.schema(
     dict(id=pa.int64(), block=pa.int64(), upper=pa.float64(), lowers=pa.list_(pa.float64()))
@@ -74,8 +81,13 @@ def search_exactly(given: SearchInput, bits: int = 8, block_size: int | None = N
         }
     )
     file = materialize(file)
-    bounds = materialize(_scan(given, file, marks, n_blocks, block_size))
-    visits = materialize(_visits(bounds, given.k))
+
+    def choose_visits() -> DataFrame:
+        bounds = _scan_in_rounds(given, file, marks, n_blocks, block_size)
+        floored = _with_floors(bounds, bounds, given.k)
+        return floored.where("upper >= floor").select("id", "block", "floor")
+
+    visits = keep_result(file.sparkSession, choose_visits)
     return best_per_query(_refine(given, file, marks, visits, block_size), given.k)
 
 
@@ -89,39 +101,57 @@ def _cell_marks(given: SearchInput, n_cells: int) -> np.ndarray:
     return np.array([[low, *inner, high] for _, low, inner, high in sorted(summary.collect())])
 
 
-def _scan(
+def _scan_in_rounds(
     given: SearchInput, file: DataFrame, marks: Broadcast, n_blocks: int, block_size: int
 ) -> DataFrame:
-    """Per query and block: the highest upper bound, and the k highest lower bounds."""
+    """Rows of ``_BOUNDS`` for at least the blocks that hold one of a query's results."""
+
+    def scan(queries: DataFrame, blocks: range) -> DataFrame:
+        return materialize(_scan(replace(given, queries=queries), file, marks, blocks, block_size))
+
+    blocks = range(min(FIRST_BLOCKS, n_blocks))
+    bounds = scan(given.queries.withColumn("floor", F.lit(-math.inf)), blocks)
+    while blocks := range(blocks.stop, min(ROUND_GROWTH * blocks.stop, n_blocks)):
+        bounds = bounds.union(scan(_with_floors(given.queries, bounds, given.k), blocks))
+    return bounds
+
+
+def _scan(
+    given: SearchInput, file: DataFrame, marks: Broadcast, blocks: range, block_size: int
+) -> DataFrame:
+    """Per query and block, the highest upper and k highest lower bounds that reach its floor."""
     k = given.k
 
     def scan(queries: pa.Table, items: pa.Table) -> pa.Table:
-        found = [_BOUNDS.empty_table()]
+        found, n_kept = [_BOUNDS.empty_table()], min(k, len(items))
         for asked, lower, upper in _bounds(queries, items, marks.value):
-            n_kept = min(k, len(items))
-            lowers = lists_of(np.partition(lower, -n_kept, axis=1)[:, -n_kept:])
-            block = np.full(len(asked), items["block"][0].as_py())
-            found.append(pa.table([asked["id"], block, upper.max(axis=1), lowers], _BOUNDS.names))
+            floor, upper = asked["floor"].to_numpy(), upper.max(axis=1)
+            [rows] = np.nonzero(upper >= floor)
+            highest = np.partition(lower[rows], -n_kept, axis=1)[:, -n_kept:]
+            reaches = highest >= floor[rows, None]
+            lowers = list_array(highest[reaches], offsets_of(reaches.sum(axis=1)))
+            block = np.full(len(rows), items["block"][0].as_py())
+            columns = [asked["id"].take(rows), block, upper[rows], lowers]
+            found.append(pa.table(columns, _BOUNDS.names))
         return pa.concat_tables(found)
 
     n_batches = math.ceil(given.n_queries / block_size)
     queries = given.queries.selectExpr(
         f"pmod(xxhash64(id), {n_batches}) AS batch",
-        f"explode(sequence(0L, {n_blocks - 1}L)) AS block",
-        *("id", "vector"),
+        f"explode(sequence({blocks[0]}L, {blocks[-1]}L)) AS block",
+        *("id", "vector", "floor"),
     )
-    items = file.selectExpr(
+    items = file.where(F.col("block").between(blocks[0], blocks[-1])).selectExpr(
         f"explode(sequence(0L, {n_batches - 1}L)) AS batch", "block", "id", "cells"
     )
     return in_tiles(queries, items, ["batch", "block"], scan, from_arrow_schema(_BOUNDS))
 
 
-def _visits(bounds: DataFrame, k: int) -> DataFrame:
-    """``id, block, floor`` for the blocks that may hold one of a query's results."""
+def _with_floors(rows: DataFrame, bounds: DataFrame, k: int) -> DataFrame:
+    """Add the ``floor`` of each row's query, which is -inf until it has k lower bounds."""
     lowers = bounds.select("id", F.explode("lowers").alias("floor"))
     floors = top_per_group(lowers, ["id"], [F.desc("floor")], k).where(F.col("position") == k)
-    floored = bounds.join(floors, "id", "left").fillna(-math.inf, "floor")
-    return floored.where("upper >= floor").select("id", "block", "floor")
+    return rows.join(floors.drop("position"), "id", "left").fillna(-math.inf, "floor")
 
 
 def _refine(
@@ -132,6 +162,8 @@ def _refine(
     schema = pa.schema(dict(query_id=pa.int64(), vec_id=pa.int64(), score=number))
 
     def refine(queries: pa.Table, items: pa.Table) -> pa.Table:
+        if not len(queries):
+            return schema.empty_table()
         ids, vectors, lists = items["id"].to_numpy(), matrix_of(items["vector"]), []
         for asked, _, upper in _bounds(queries, items, marks.value):
             exact = matrix_of(asked["vector"]).astype(number.to_pandas_dtype())

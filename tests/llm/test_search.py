@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from playlore.llm import queries
+from playlore.llm import exact_search, queries
 from playlore.llm.curve_search import (
     approximate_top_k,
     merged_windows,
@@ -45,6 +45,29 @@ def test_exact_search_with_ties_and_a_third_of_copies(spark, kind, bits, block_s
     assert_rows(exact_top_k(*tables, 6, bits, block_size), brute_force(rows[::7], rows, 6))
 
 
+def test_a_rising_floor_keeps_most_blocks_out_of_the_stored_bounds(spark, monkeypatch):
+    def counted(*arguments):
+        bounds = scan_in_rounds(*arguments)
+        n_stored.append(bounds.count())
+        return bounds
+
+    scan_in_rounds, n_stored = exact_search._scan_in_rounds, []
+    monkeypatch.setattr(exact_search, "_scan_in_rounds", counted)
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(256 * 16, 6))))
+    asked = rows[::256]
+    found = exact_top_k(vectors_table(spark, asked), vectors_table(spark, rows), 3, block_size=16)
+    assert_rows(found, brute_force(asked, rows, 3))
+    assert n_stored[0] < len(asked) * 256 / 4
+
+
+def test_rounds_with_fewer_items_than_results_set_no_floor(spark, monkeypatch):
+    """With blocks this small, some copies of a block also get no visitor."""
+    monkeypatch.setattr(exact_search, "FIRST_BLOCKS", 1)
+    rows = [(key, [key % 4 - 2, key % 3 - 1]) for key in range(12)]
+    vectors = vectors_table(spark, rows, "bigint")
+    assert_rows(exact_top_k(vectors, vectors, 5, block_size=1), brute_force(rows, rows, 5))
+
+
 @pytest.mark.parametrize("search", [exact_top_k, approximate_top_k])
 def test_odd_vectors_short_lists_and_empty_tables(spark, search):
     rows = [(1, [1.0, 2.0])] * 2 + [(2, [3.0]), (3, [-1.0, 0.5]), (4, [0.0, 0.0]), (5, [])]
