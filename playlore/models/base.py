@@ -1,7 +1,7 @@
 """What all rating predictors share: fitting, scoring, the cold-start fallback and clipping."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any, ClassVar, NamedTuple
 
@@ -77,6 +77,13 @@ class Predictor(ABC):
         """
         return {}
 
+    def reached_keys(self, near: "Model", batch: DataFrame) -> dict[str, DataFrame]:
+        """For the tables that scoring reads beyond the asked ids, all needed values of their key.
+
+        ``near`` is the part of the model that the ids of the ``batch`` name themselves.
+        """
+        return {}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -98,6 +105,8 @@ class Model:
         Scoring shuffles the model's tables, which dwarf a batch of requests. A batch that is
         counted to be small is therefore broadcast, and picks its rows while they are scanned; of
         a saved model it scans only the buckets of its ids. A larger batch gets the whole model.
+
+        The keys that the batch reaches through those rows are counted and used in the same way.
         """
         if batch.count() > min(SMALL_BATCH_ROWS, SMALL_BATCH_SHARE * self.constants["size"]):
             return self
@@ -108,7 +117,12 @@ class Model:
             keys = self.predictor.lookup_keys(rows).items()
             if asked := [tables[side].selectExpr(f"{side}_no AS {key}") for key, side in keys]:
                 tables[name] = self._picked(name, asked)
-        return Model(self.predictor, self.scale, tables, self.constants)
+        near = Model(self.predictor, self.scale, dict(tables), self.constants)
+        for name, reached in self.predictor.reached_keys(near, batch).items():
+            reached = materialize(reached)
+            are_few = reached.count() <= SMALL_BATCH_ROWS
+            tables[name] = self._picked(name, [reached]) if are_few else self.tables[name]
+        return replace(near, tables=tables)
 
     def rows_near(self, name: str, values: DataFrame) -> DataFrame:
         """At least those rows of a table that match the one column of ``values``."""

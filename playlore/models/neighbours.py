@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from playlore.functions.scalars import rank_key
 from playlore.models.base import BASELINE, BOTH_KNOWN, Learned, Model, Predictor
+from playlore.models.questions import questions_of, reached_profiles
 from playlore.operators import hit_index, hits, overlaps, similarity
 from playlore.operators.biases import BiasOptions, ids_with_bias, residual_cells
 from playlore.operators.hit_index import QUESTION
@@ -129,6 +130,9 @@ class NeighbourPredictor(Predictor):
     def lookup_keys(self, table: DataFrame) -> dict[str, str]:
         return overlaps.lookup_keys(table, self.side)
 
+    def reached_keys(self, near: Model, batch: DataFrame) -> dict[str, DataFrame]:
+        return reached_profiles(near, batch, self.side, near.tables["votes"])
+
     def estimate(self, model: Model, pairs: DataFrame) -> DataFrame:
         pulls = self.pulls(model, pairs)
         pull = f"if(actual_k >= {self.min_k:d}, pull, NULL)"
@@ -147,10 +151,7 @@ class NeighbourPredictor(Predictor):
     def neighbours(self, model: Model, pairs: DataFrame) -> DataFrame:
         """``user_no, item_no, position, neighbour, similarity, deviation`` for identified pairs."""
         other, tables = OTHER_SIDE[self.side], model.tables
-        questions = pairs.where(BOTH_KNOWN).selectExpr(
-            f"{self.side}_no AS peer", f"{other}_no AS link", f"{other}_count AS link_size"
-        )
-        asked = lookup(questions.distinct(), tables["peers"], ["peer"], "left")
+        asked = lookup(questions_of(pairs, self.side), tables["peers"], ["peer"], "left")
         asked = materialize(spread(asked.fillna(0, "n_partners"), QUESTION))
 
         found = []

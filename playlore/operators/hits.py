@@ -78,5 +78,20 @@ def bounded_overlaps(anchored: DataFrame) -> Overlaps:
 
 def split_off_fans(asked: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide rows by whether their ``peer`` is a fan. The others have all their pairs formed."""
-    fans = profiles.where("is_fan").selectExpr("owner AS peer")
+    fans = _fans(profiles)
     return tuple(materialize(lookup(asked, fans, ["peer"], how)) for how in ("semi", "anti"))
+
+
+def compared_owners(asked: DataFrame, members: DataFrame, own_profiles: DataFrame) -> DataFrame:
+    """Each ``owner`` whose profile it takes to answer rows of ``peer, link``.
+
+    These are the asking peers, who have ``own_profiles``, and the ``members`` of the links that a
+    fan asks about.
+    """
+    links = lookup(asked, _fans(own_profiles), ["peer"], "semi").select("link").distinct()
+    met = lookup(members, materialize(links), ["link"], "semi")
+    return own_profiles.select("owner").union(met.select("neighbour")).distinct()
+
+
+def _fans(profiles: DataFrame) -> DataFrame:
+    return profiles.where("is_fan").selectExpr("owner AS peer")

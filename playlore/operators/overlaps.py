@@ -231,8 +231,9 @@ def partners_on_link(asked: DataFrame, pairs: DataFrame, members: DataFrame) ->
 
 
 def lookup_keys(table: DataFrame, side: str) -> dict[str, str]:
-    """The key columns of a table of links, peers or pairs, when the peers are of ``side``."""
-    for keys in ({"link": OTHER_SIDE[side]}, {"peer": side}, {"a": side, "b": side}):
+    """The key columns of a table of links, peers, profiles or pairs, for peers of ``side``."""
+    other = OTHER_SIDE[side]
+    for keys in ({"link": other}, {"peer": side}, {"owner": side}, {"a": side, "b": side}):
         if set(keys) <= set(table.columns):
             return keys
     return {}

@@ -12,6 +12,7 @@ from playlore.operators.matrix import RatingMatrix
 from playlore.operators.similarity import COSINE, PEARSON_BASELINE, most_similar
 from playlore.recommend import by_circles, top_by_neighbours, top_for_newcomers
 from tests.brute_force import BruteForce, profiles, similarity
+from tests.samples import rated, with_many_hits_and_heavy_users
 from tests.support import assert_rows, pairs_table, ratings_table, run_together, settings
 
 SCALE = (0, 5)
@@ -19,11 +20,6 @@ SERVED = KNNBaseline(k=3)
 PREDICTORS = [SlopeOne(), KNNBasic(k=3), KNNWithMeans(k=3), KNNWithZScore(k=3), SERVED]
 
 
-def rated(pairs, draw, prefix="u") -> dict[tuple[str, str], float]:
-    values = [-1, 0, 1, 2, 3, 4.5]
-    return {(f"{prefix}{u}", f"i{i}"): float(draw.choice(values)) for u, i in sorted(pairs)}
-
-
 def with_three_hits_and_two_heavy_users(size: int) -> dict[tuple[str, str], float]:
     draw, pairs = random.Random(size), set()
     for number in range(size):
@@ -33,16 +29,6 @@ def with_three_hits_and_two_heavy_users(size: int) -> dict[tuple[str, str], floa
     return rated(pairs, draw)
 
 
-def with_many_hits_and_heavy_users(size: int) -> dict[tuple[str, str], float]:
-    """Most have the top song and one or two of ten hits; the same holds with the sides swapped."""
-    draw, pairs = random.Random(size), set()
-    for number, order in product(range(11, size), (1, -1)):
-        links = draw.sample(range(1, 11), draw.choice([0, 1, 1, 1, 2, 2, 4]))
-        links += [0] * (draw.random() < 0.8) + [draw.randrange(size)] * (draw.random() < 0.5)
-        pairs |= {(number, link)[::order] for link in links}
-    return rated(pairs, draw)
-
-
 TABLES = {
     "few": with_three_hits_and_two_heavy_users(40),
     "many": with_many_hits_and_heavy_users(110),
