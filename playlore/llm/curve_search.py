@@ -29,7 +29,7 @@ from playlore.llm.exact_search import search_exactly
 from playlore.llm.prefix_sums import with_totals_before
 from playlore.llm.vectors import SearchInput, best_per_query, inner_products, prepare, visit_blocks
 from playlore.operators.joins import lookup
-from playlore.scratch import keep_result, materialize
+from playlore.scratch import keep_result, materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +58,8 @@ def approximate_top_k(
     if not given.n_queries or not given.n_items:
         return given.no_results("double")
     places = keep_result(items.sparkSession, lambda: place_on_curves(given, n_curves, seed))
-    gaps = neighbour_gaps(given, places, n_probes, seed)
+    with scratch_scope(items.sparkSession):
+        gaps = neighbour_gaps(given, places, n_probes, seed)
     reach = max(k + 1, int(gaps[math.ceil(recall * len(gaps)) - 1]) if len(gaps) else 0)
     n_found = np.count_nonzero(gaps <= reach)
     logger.info("a reach of %d finds %d of %d true neighbours", reach, n_found, len(gaps))
