@@ -13,20 +13,24 @@ question reads only the lists of its own profile, and a pair counts at the small
 The work thus follows the number of pairs that share a hit, and not the size of the link. Where the
 lists would add up to more than the link has members, the question reads the link itself.
 
+Two rules keep the lists short where the same hits are shared by many. Members with equal profiles
+tie for every question, so only the first few are listed. And unless a single common link counts,
+the members with just two links are left to ``duos``.
+
 Lists are cut into pages. One task compares a page with a bounded number of its visitors, a *tile*,
 and passes on only a short list or a total for each.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlore.operators import hits, overlaps
+from playlore.operators import duos, hits, overlaps
 from playlore.operators.joins import in_tiles, lookup
 from playlore.operators.profile_tiles import UNINDEXED, Deviations, Nearest
-from playlore.operators.ranking import with_position
+from playlore.operators.ranking import top_per_group, with_position
 from playlore.scratch import materialize
 
 QUESTION = ["peer", "link"]
@@ -42,12 +46,15 @@ class ReadingPlan:
     """Who reads which page, ``PAGE, peer, via``, and who stands on it, ``PAGE, neighbour``.
 
     ``matches`` pairs each ``own_value`` of the questions that use the index with the ``size`` and
-    the ``total`` value of the lists under its link.
+    the ``total`` value of the lists under its link. Those questions' ``probes`` have not yet met
+    the ``duos``.
     """
 
     visits: DataFrame
     seats: DataFrame
     matches: DataFrame
+    probes: DataFrame
+    duos: DataFrame
 
 
 def nearest_members(
@@ -58,12 +65,16 @@ def nearest_members(
     ``asked`` has ``QUESTION, link_size`` and ``members`` has ``neighbour, link``. The ``known``
     rows of ``QUESTION, neighbour`` have exact sums elsewhere, and are left out.
     """
-    asked = asked.select(*QUESTION, "link_size")
-    if nearest.min_common == 1:
-        skipped = known.groupBy(QUESTION).agg(F.count("*").alias("head"))
-        asked = asked.join(skipped, QUESTION, "left").fillna(0, "head")
-        asked = asked.withColumn("head", F.col("head") + nearest.k)
-    return compare(plan_reading(asked, members, profiles), profiles, nearest, known)
+    skipped = known.groupBy(QUESTION).agg(F.count("*").alias("head"))
+    asked = asked.select(*QUESTION, "link_size").join(skipped, QUESTION, "left").fillna(0, "head")
+    asked = materialize(asked.withColumn("head", F.col("head") + nearest.k))
+    [max_equal], needs_heads = asked.agg(F.max("head")).first(), nearest.min_common == 1
+    plan = plan_reading(asked, members, profiles, needs_heads, max_equal)
+    if not needs_heads:
+        visits, seats = duos.nearby_pages(plan.probes, plan.duos, nearest.resolution)
+        visits, seats = plan.visits.unionByName(visits), plan.seats.unionByName(seats)
+        plan = replace(plan, visits=visits, seats=seats)
+    return compare(plan, profiles, nearest, known)
 
 
 def nearest_fans(found: hits.Overlaps, nearest: Nearest) -> DataFrame:
@@ -84,16 +95,24 @@ def implied_deviations(asked: DataFrame, members: DataFrame, profiles: DataFrame
     plan = plan_reading(asked.select(*QUESTION, "link_size"), members, profiles)
     leads = "size * own_value - total AS total"
     terms = plan.matches.selectExpr(*QUESTION, "size AS n_items", leads)
+    terms = terms.unionByName(duos.lead_corrections(plan.probes, plan.duos))
     return terms.unionByName(compare(plan, profiles, Deviations()))
 
 
-def plan_reading(asked: DataFrame, members: DataFrame, profiles: DataFrame) -> ReadingPlan:
+def plan_reading(
+    asked: DataFrame,
+    members: DataFrame,
+    profiles: DataFrame,
+    needs_heads: bool = False,
+    max_equal: int | None = None,
+) -> ReadingPlan:
     """Choose the pages that each ``QUESTION, link_size`` reads.
 
-    With a column ``head``, they also hold for each link of the peer's profile the first so many
-    members that share just this link, with a value of the same sign.
+    With ``needs_heads``, they also hold for each link of the peer's profile the first ``head``
+    members that share just this link, with a value of the same sign. Without, the duos are set
+    aside. With ``max_equal``, only so many members of a link with equal profiles are listed.
     """
-    members, needs_heads = members.select("neighbour", "link"), "head" in asked.columns
+    members = members.select("neighbour", "link")
     questions = _with_profile(asked, "peer", profiles)
     may_probe = F.expr(f"link_size > {hits.MAX_PAIRED} AND size(profile) <= {MAX_INDEXED}")
     probing = questions.where(may_probe)
@@ -101,7 +120,12 @@ def plan_reading(asked: DataFrame, members: DataFrame, profiles: DataFrame) -> R
 
     listed = lookup(members, probes.select("link").distinct(), ["link"], "semi")
     listed, is_wide = _with_profile(listed, "neighbour", profiles), F.size("profile") > MAX_INDEXED
+    if max_equal:
+        listed = top_per_group(listed, ["link", "profile"], ["neighbour"], max_equal)
+    is_duo = f"size(profile) = 2 AND NOT {needs_heads} AS is_duo"
+    listed = materialize(listed.selectExpr("neighbour", "link", "profile", is_duo))
     postings = _entries(listed.where(~is_wide), listed.where(is_wide), needs_heads)
+    postings = postings.withColumn("is_open", F.expr("is_open AND NOT is_duo")).drop("is_duo")
     postings = lookup(postings, probes.select("link", "via").distinct(), ["link", "via"], "semi")
     postings = with_position(postings, [*_LIST, "neighbour"])
     lists = postings.groupBy(_LIST).agg(
@@ -122,7 +146,8 @@ def plan_reading(asked: DataFrame, members: DataFrame, profiles: DataFrame) -> R
     )
     more_visits, more_seats = _whole_links(whole, members)
     visits, seats = visits.unionByName(more_visits), materialize(seats.unionByName(more_seats))
-    return ReadingPlan(visits, seats, matches.where(F.col("via") != UNINDEXED))
+    matches, probes = matches.where(F.col("via") != UNINDEXED), probes.join(whole, QUESTION, "anti")
+    return ReadingPlan(visits, seats, matches, probes, listed.where("is_duo"))
 
 
 def compare(

@@ -120,6 +120,11 @@ class Nearest:
 
     schema = "peer bigint, link bigint, neighbour bigint, n_common bigint, similarity double"
 
+    @property
+    def resolution(self) -> float:
+        """Cosines over two common links that differ by more than this never tie in rank."""
+        return 2 * self.step * (1 + self.shrinkage)
+
     def summarise(self, peers: pa.Table, neighbours: pa.Table) -> pa.Table:
         neighbours = neighbours.sort_by("neighbour")
         x, y = Profiles(peers), Profiles(neighbours)

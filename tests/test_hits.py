@@ -29,7 +29,17 @@ def with_three_hits_and_two_heavy_users(size: int) -> dict[tuple[str, str], floa
     return rated(pairs, draw)
 
 
+def with_a_crowd_on_two_hits_and_two_heavy_users(size: int) -> dict[tuple[str, str], float]:
+    draw, pairs = random.Random(size), set()
+    for number in range(size):
+        links = [link for link, share in enumerate((0.95, 0.85, 0.2)) if draw.random() < share]
+        pairs |= {(number, link) for link in links} | {(link, number) for link in links}
+        pairs |= {(number, draw.randrange(size))} if number % 3 == 0 else set()
+    return rated(pairs, draw)
+
+
 TABLES = {
+    "crowd": with_a_crowd_on_two_hits_and_two_heavy_users(90),
     "few": with_three_hits_and_two_heavy_users(40),
     "many": with_many_hits_and_heavy_users(110),
 }
@@ -125,6 +135,26 @@ def test_recommendations_for_newcomers_equal_brute_force(ratings, tiled):
     assert_rows(tiled["new"].result(), expected)
 
 
+def test_crowds_of_equal_profiles_keep_their_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(hits, "MAX_PAIRED", 8)
+    monkeypatch.setattr(overlaps, "TILE_SIZE", 4)
+    draw = random.Random(1)
+    pairs = [(n, hit) for n in range(150) for hit in range(2 + n % 2)]
+    pairs += [(n, 3 + n // 3) for n in range(30)]
+    ratings = {(f"u{user}", f"i{item}"): draw.choice((1, 4)) for user, item in pairs}
+    matrix, plain = RatingMatrix(ratings_table(spark, ratings)), BruteForce(ratings)
+
+    def score(predictor):
+        scores = predictor.fit(matrix, SCALE).transform(pairs_table(spark, all_pairs(ratings)))
+        columns = ("user_id", "item_id", "prediction", "was_impossible", "actual_k")
+        return scores.select(*columns).toArrow()
+
+    runs = run_together({each: partial(score, each) for each in (KNNWithMeans(k=3), SERVED)})
+    for each, found in runs.items():
+        expected = [(*pair, *plain.predict(each, *pair, SCALE)) for pair in all_pairs(ratings)]
+        assert_rows(found.result(), expected)
+
+
 def test_twice_the_ratings_make_twice_the_model(spark, monkeypatch):
     monkeypatch.setattr(hits, "MAX_PAIRED", 100)
 
