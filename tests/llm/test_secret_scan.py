@@ -28,7 +28,7 @@ ORDINARY = """internationalization Donaudampfschifffahrtsgesellschaft getElement
 
 def known_spans(text):
     found = [
-        (match.start(1), order, match.end(1), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, (pattern, least)) in enumerate(FORMS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -81,6 +81,23 @@ def test_known_forms_and_odd_rows(spark):
     assert find_secrets(texts_table(spark, [])).count() == 0
 
 
+def test_an_assignment_spans_its_name_and_needs_a_long_value(spark):
+    rows = [(0, "🙂 my_Token = 'abcd1234'"), (1, "password = abcd123")]
+    found = dict(spans_by_row(find_secrets(texts_table(spark, rows))))
+    assert found == {0: [("assign", 5, 22)], 1: []}
+
+
+def test_jumbled_fragments_give_the_spans_of_plain_matching(spark):
+    # Made-up scraps of credentials, joined at random so that the forms touch and overlap.
+    scraps = ["token", "API_key", "apikey=", "Secret :", "passwd", "AKIA", "Q7" * 3, "0f" * 8]
+    scraps += ["a1" * 15, *"=:'\" \n\r\0🙂é\u2028-x"]
+    draw = random.Random(0)
+    rows = [(key, "".join(draw.choices(scraps, k=60))) for key in range(1000)]
+    found = spans_by_row(find_secrets(texts_table(spark, rows)))
+    known = [(key, [span for span in spans if span[0] != "random"]) for key, spans in found]
+    assert_rows(known, [(key, known_spans(text)) for key, text in rows])
+
+
 def test_random_tokens_are_added_and_ordinary_ones_are_not(spark, monkeypatch):
     plans = []
 
@@ -97,7 +114,7 @@ def test_random_tokens_are_added_and_ordinary_ones_are_not(spark, monkeypatch):
     rows += [(100, " ".join(ORDINARY + words)), (101, f"token = {keys[0]}")]
     found = dict(spans_by_row(find_secrets(texts_table(spark, rows))))
     assert sum(found[key] == [("random", 2, 2 + len(keys[key]))] for key in range(100)) >= 95
-    assert (found[100], found[101]) == ([], [("assign", 8, 40)])
+    assert (found[100], found[101]) == ([], [("assign", 0, 40)])
     assert plans and not re.search("Python|Pandas|Arrow", "".join(plans))
 
 
