@@ -73,3 +73,11 @@ def test_the_nearby_search_finds_few_pairs_with_exact_sums(spark):
     assert len(values) < len(found) < 5 * len(values) < len(exact) / 5
     rare = every_overlap({key: value for key, value in values.items() if key[1] > 3})
     assert {pair for pair in rare if exact[pair][2] > 1} <= {row[:2] for row in found}
+
+
+def test_more_meetings_are_added_up_by_more_tasks(spark, values, monkeypatch):
+    expected = every_overlap(values).values()
+    monkeypatch.setattr(overlaps, "ADDED_PER_TASK", sum(row[2] for row in expected) // 20)
+    sums = overlaps.all_overlaps(entries(spark, values)).select(COLUMNS)
+    assert sums.rdd.getNumPartitions() == 20
+    assert_rows(sums, expected)
