@@ -54,3 +54,10 @@ def test_pairs_with_one_common_song_are_never_written(with_hits, written):
     of_pairs = [table for table in written if "a" in table.columns]
     assert {table.n_rows for table in of_pairs} == {1}
     assert sum(table.folder.exists() for table in of_pairs) == 1
+
+
+def test_ids_are_joined_to_stored_pairs(spark, written):
+    matrix = RatingMatrix(ratings_table(spark, RATINGS))
+    pairs = similarity.similarity_table(matrix, "user", similarity.COSINE)
+    assert written[-1][1:] == (["a", "b", "n_common", "similarity"], 1)
+    assert_rows(pairs.drop("similarity"), [("u00", "u01", 2)])
