@@ -81,3 +81,16 @@ def test_more_meetings_are_added_up_by_more_tasks(spark, values, monkeypatch):
     sums = overlaps.all_overlaps(entries(spark, values)).select(COLUMNS)
     assert sums.rdd.getNumPartitions() == 20
     assert_rows(sums, expected)
+
+
+def test_the_nearby_search_sifts_its_pairs_where_they_are_added_up(spark, values, monkeypatch):
+    anchored, plans = overlaps.with_anchors(entries(spark, values)), []
+    store = overlaps.materialize
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(overlaps, "materialize", watched)
+    overlaps.nearby_overlaps(anchored, crowd_size=10)
+    assert "Join" not in plans[-1].partition("HashAggregate")[0]
