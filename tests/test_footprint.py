@@ -61,3 +61,10 @@ def test_ids_are_joined_to_stored_pairs(spark, written):
     pairs = similarity.similarity_table(matrix, "user", similarity.COSINE)
     assert written[-1][1:] == (["a", "b", "n_common", "similarity"], 1)
     assert_rows(pairs.drop("similarity"), [("u00", "u01", 2)])
+
+
+def test_the_search_among_fans_gets_no_pairs_of_others(with_hits, monkeypatch):
+    found = similarity.supported_pairs(with_hits, "user", similarity.COSINE)
+    monkeypatch.setattr(hit_index, "nearest_members", lambda asked, members, known, *rest: known)
+    known = hit_index.nearest_fans(found, similarity.nearest_by(similarity.COSINE, 3))
+    assert_rows(known, [(fan, fan) for fan in range(1, 5)])
