@@ -96,6 +96,26 @@ def test_no_page_is_scored_twice_and_the_scored_share_falls_with_size(spark, mon
     assert shares[1] < shares[0] / 1.5
 
 
+def test_factor_lists_rank_no_vectors_and_are_the_same_in_passes(spark, monkeypatch):
+    model, rated = with_four_tastes(spark, 60), ratings_table(spark, {("1", "1"): 1.0})
+    ranked, score = [], by_factors._best_in_tiles
+
+    def noting_lists(users, lists, *arguments):
+        ranked.append(lists.columns)
+        return score(users, lists, *arguments)
+
+    monkeypatch.setattr(by_factors, "_best_in_tiles", noting_lists)
+    monkeypatch.setattr(by_factors, "PAGES_PER_VOLUME", 3)
+    monkeypatch.setattr(by_factors, "VECTORS_PER_PASS", 300)
+    lists = top_by_factors(model, rated, n=5, tile_size=2).select("user_id", "position", "item_id")
+    users, items = (np.array([row[-1] for row in rows.collect()]) for rows in model.tables.values())
+    scores = users @ items.T
+    scores[0, 0] = -np.inf
+    best = np.ndenumerate(np.argsort(-scores)[:, :5])
+    assert_rows(lists, [(str(user + 1), place + 1, str(item + 1)) for (user, place), item in best])
+    assert len(ranked) > 2 and "item_factors" not in ranked[0]
+
+
 def test_equal_scores_go_to_the_smallest_ids(spark):
     ratings = {(f"u{number % 2}", f"i{number:02d}"): 0.1 for number in range(30)}
     model = KNNBaseline().fit(ratings_table(spark, ratings), (0, 1))
