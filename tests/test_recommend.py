@@ -5,7 +5,13 @@ import pytest
 
 from playlore.models import SVD, BaselineOnly, KNNBaseline, KNNWithMeans, Model
 from playlore.operators.matrix import RatingMatrix
-from playlore.recommend import by_factors, top_by_factors, top_by_mood, top_by_neighbours
+from playlore.recommend import (
+    by_factors,
+    by_neighbours,
+    top_by_factors,
+    top_by_mood,
+    top_by_neighbours,
+)
 from tests.brute_force import BruteForce
 from tests.samples import skewed_ratings
 from tests.support import assert_rows, ratings_table, run_together, table
@@ -51,6 +57,20 @@ def test_neighbour_lists_equal_scoring_the_whole_catalog(neighbour_lists, method
     assert_rows(neighbour_lists[method].result(), best_of_all(score, 8))
 
 
+def test_many_votes_are_added_up_in_passes_that_share_out_the_users(matrix, monkeypatch):
+    passes, add_up = [], by_neighbours._Search._best_means
+
+    def noting_users(search, users, **tables):
+        passes.append(users.count())
+        return add_up(search, users, **tables)
+
+    monkeypatch.setattr(by_neighbours._Search, "_best_means", noting_users)
+    monkeypatch.setattr(by_neighbours, "VOTES_PER_PASS", 3000)
+    lists = top_by_neighbours(KNNBaseline(k=3).fit(matrix, (0, 5)), 8)
+    assert_rows(lists, best_of_all(partial(BruteForce(RATINGS).neighbours, KNNBaseline(k=3)), 8))
+    assert max(passes) < sum(passes) == len(USERS)
+
+
 def test_factor_lists_equal_scoring_the_whole_catalog(spark, matrix):
     model = SVD(n_factors=3, max_sweeps=3).fit(matrix, (0, 5))
     users = {row.user_id: row for row in model.tables["user"].collect()}
