@@ -68,3 +68,20 @@ def test_the_search_among_fans_gets_no_pairs_of_others(with_hits, monkeypatch):
     monkeypatch.setattr(hit_index, "nearest_members", lambda asked, members, known, *rest: known)
     known = hit_index.nearest_fans(found, similarity.nearest_by(similarity.COSINE, 3))
     assert_rows(known, [(fan, fan) for fan in range(1, 5)])
+
+
+def test_large_folds_are_fitted_one_after_the_other(spark, monkeypatch):
+    steps, fit_and_test = [], cross_validation._fit_and_test
+
+    def watched(*arguments):
+        steps.append("start")
+        results = fit_and_test(*arguments)
+        steps.append("end")
+        return results
+
+    monkeypatch.setattr(cross_validation, "_fit_and_test", watched)
+    monkeypatch.setattr("playlore.operators.matrix.RATINGS_AT_ONCE", 5)
+    schemes = [cross_validation.Scheme("points", "rating", models.POINT_SCALE)]
+    ratings = ratings_table(spark, RATINGS)
+    cross_validation.cross_validate(ratings, [models.NormalPredictor()], schemes)
+    assert steps == ["start", "end"] * 3
