@@ -85,3 +85,14 @@ def test_large_folds_are_fitted_one_after_the_other(spark, monkeypatch):
     ratings = ratings_table(spark, RATINGS)
     cross_validation.cross_validate(ratings, [models.NormalPredictor()], schemes)
     assert steps == ["start", "end"] * 3
+
+
+def test_a_reloaded_model_leaves_only_its_scores(spark, monkeypatch, tmp_path):
+    matrix = RatingMatrix(ratings_table(spark, RATINGS))
+    monkeypatch.setattr(serving, "rating_matrix", lambda *_: matrix)
+    monkeypatch.setattr(serving, "requested_pairs", lambda *_: pairs_table(spark, RATINGS))
+    monkeypatch.setattr(models, "DEFAULT_PREDICTORS", [models.NormalPredictor()])
+    with scratch.working_in(str(tmp_path)):
+        scores = serving.save_and_reload_models(spark, "")
+    assert scores.where("prediction = reloaded_prediction").count() == len(RATINGS)
+    assert not list(tmp_path.rglob("model-*"))
