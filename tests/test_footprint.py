@@ -96,3 +96,9 @@ def test_a_reloaded_model_leaves_only_its_scores(spark, monkeypatch, tmp_path):
         scores = serving.save_and_reload_models(spark, "")
     assert scores.where("prediction = reloaded_prediction").count() == len(RATINGS)
     assert not list(tmp_path.rglob("model-*"))
+
+
+def test_the_grid_search_keeps_no_factors(spark, written):
+    split = holdout.split_pairs(ratings_table(spark, RATINGS))
+    assert tuning.search_factor_grid(split, models.POINT_SCALE, [1], [5.0]).count() == 1
+    assert [table.folder.exists() for table in written if "record" in table.columns] == [False]
