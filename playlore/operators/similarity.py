@@ -15,7 +15,7 @@ from playlore.operators.biases import BiasOptions, residual_cells
 from playlore.operators.matrix import RatingMatrix
 from playlore.operators.profile_tiles import Nearest
 from playlore.operators.ranking import top_per_group
-from playlore.scratch import keep_result, materialize
+from playlore.scratch import materialize
 
 COSINE = "cosine"
 PEARSON_BASELINE = "pearson_baseline"
@@ -59,15 +59,11 @@ def supported_pairs(
     ``overlaps.nearby_overlaps`` finds, and no profiles.
     """
     entries = matrix.derive(anchored_entries, side, measure).where("peer_size > 1")
+    measured = f"{MEASURES[measure]} AS similarity"
     if crowd_size is None:
-        columns = ["n_common", f"{MEASURES[measure]} AS similarity"]
-        return hits.bounded_overlaps(entries, columns, min_common=2)
-
-    def nearby() -> DataFrame:
-        sums = overlaps.nearby_overlaps(entries, crowd_size)
-        return with_similarity(sums.where("n_common > 1"), measure)
-
-    return hits.Overlaps(keep_result(matrix.spark, nearby), None)
+        return hits.bounded_overlaps(entries, ["n_common", measured], min_common=2)
+    nearby = overlaps.nearby_overlaps(entries, crowd_size, [measured])
+    return hits.Overlaps(nearby.where("n_common > 1"), None)
 
 
 def _with_pair_ids(matrix: RatingMatrix, pairs: DataFrame, side: str) -> DataFrame:

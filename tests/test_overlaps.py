@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from playlore import scratch
 from playlore.operators import overlaps
 from tests.brute_force import profiles
 from tests.samples import skewed_ratings
@@ -94,3 +95,24 @@ def test_the_nearby_search_sifts_its_pairs_where_they_are_added_up(spark, values
     monkeypatch.setattr(overlaps, "materialize", watched)
     overlaps.nearby_overlaps(anchored, crowd_size=10)
     assert "Join" not in plans[-1].partition("HashAggregate")[0]
+
+
+def test_the_nearby_search_sums_again_in_passes_and_stores_no_sums(spark, values, monkeypatch):
+    anchored, passes, stored = overlaps.with_anchors(entries(spark, values)), [], set()
+    at_once = rows_of(overlaps.nearby_overlaps(anchored, 10).selectExpr(*COLUMNS[:3], "2 * xy"))
+    walk, write = overlaps.overlaps_of, scratch._write
+
+    def noting_pairs(pairs, *arguments):
+        passes.append(pairs.count())
+        return walk(pairs, *arguments)
+
+    def noting_columns(session, rows, location):
+        stored.update(rows.columns)
+        return write(session, rows, location)
+
+    monkeypatch.setattr(overlaps, "overlaps_of", noting_pairs)
+    monkeypatch.setattr(scratch, "_write", noting_columns)
+    monkeypatch.setattr(overlaps, "WALKED_PER_PASS", 120)
+    assert_rows(overlaps.nearby_overlaps(anchored, 10, ["2 * xy AS twice"]), at_once)
+    assert max(passes) < sum(passes)
+    assert stored.isdisjoint(COLUMNS[3:])
