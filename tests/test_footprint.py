@@ -70,6 +70,14 @@ def test_the_search_among_fans_gets_no_pairs_of_others(with_hits, monkeypatch):
     assert_rows(known, [(fan, fan) for fan in range(1, 5)])
 
 
+def test_a_model_that_is_fitted_alone_leaves_only_its_own_tables(spark, written):
+    ratings, pairs = ratings_table(spark, RATINGS), pairs_table(spark, RATINGS)
+    predictor = models.NormalPredictor()
+    alone = predictor.fit_alone(ratings, models.POINT_SCALE)
+    assert sum(table.folder.exists() for table in written) == len(alone.tables) < len(written)
+    assert_rows(alone.transform(pairs), predictor.fit(ratings, models.POINT_SCALE).transform(pairs))
+
+
 def test_large_folds_are_fitted_one_after_the_other(spark, monkeypatch):
     steps, fit_and_test = [], cross_validation._fit_and_test
 

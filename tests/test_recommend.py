@@ -71,6 +71,15 @@ def test_many_votes_are_added_up_in_passes_that_share_out_the_users(matrix, monk
     assert max(passes) < sum(passes) == len(USERS)
 
 
+def test_the_passes_read_votes_that_are_packed_already(matrix, monkeypatch):
+    def show_plan(search, users, packed, **tables):
+        raise InterruptedError(packed._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(by_neighbours._Search, "_best_means", show_plan)
+    with pytest.raises(InterruptedError, match="^Relation"):
+        top_by_neighbours(KNNBaseline(k=3).fit(matrix, (0, 5)))
+
+
 def test_factor_lists_equal_scoring_the_whole_catalog(spark, matrix):
     model = SVD(n_factors=3, max_sweeps=3).fit(matrix, (0, 5))
     users = {row.user_id: row for row in model.tables["user"].collect()}
