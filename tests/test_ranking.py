@@ -63,3 +63,16 @@ def test_the_depth_covers_the_bar_with_less_than_twice_the_entries(spark, lists)
     readers = table(spark, [("hot", -needed) for needed in range(301)], "key string, bar bigint")
     for row in ranking.with_depth_to_bar(readers, lists, ["key"]).collect():
         assert -row.bar <= row.depth <= max(-2 * row.bar - 1, 0)
+
+
+def test_readers_get_the_first_entries_that_they_have_not_seen(spark):
+    entries = [(key, rank) for key, size in SIZES.items() for rank in range(1, size + 1)]
+    readers = [(1, "hot", []), (2, "hot", [250, 3, 1]), (3, "single", []), (4, "single", [1])]
+    found = ranking.first_unseen(
+        table(spark, readers, "reader int, key string, seen array<bigint>"),
+        table(spark, entries, "key string, rank bigint"),
+        ["key"],
+        2,
+    )
+    expected = [(1, 1, 1), (1, 2, 2), (2, 1, 2), (2, 2, 4), (3, 1, 1)]
+    assert_rows(found.select("reader", "position", "rank"), expected)
