@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlore.operators.catalog import COMPLETE_PLAY
-from playlore.operators.joins import lookup
+from playlore.operators.joins import lookup, shuffle_partitions
 from playlore.operators.listens import ListeningData, join_plays
 from playlore.scratch import materialize
 
@@ -37,6 +37,8 @@ LISTEN_COLUMNS = (
 MEAN_COUNT = "listen_sum / n_rows"
 # The key under which the metadata of ``rating1``, and a model of it, keep its divisor.
 PLAY_TOTAL = "play_total"
+# A task adds up about this many plays by pair, all of which it holds in memory.
+PLAYS_PER_TASK = 400_000
 
 
 class GrandTotals(NamedTuple):
@@ -47,8 +49,14 @@ class GrandTotals(NamedTuple):
 
 
 def pair_totals(plays: DataFrame, song_weights: DataFrame) -> DataFrame:
-    """``user_id, item_id, n_rows, listen_sum``: each pair's listens and their summed counts."""
-    pairs = join_plays(plays, song_weights).withColumnRenamed("song_id", "item_id").groupBy(PAIR)
+    """``user_id, item_id, n_rows, listen_sum``: each pair's listens and their summed counts.
+
+    Few pairs repeat, so adding up before the shuffle would only make one task hold all listeners
+    of a hit. Ranges of pairs are of even size, and keep all but the largest users in one task.
+    """
+    listens = join_plays(plays, song_weights).withColumnRenamed("song_id", "item_id")
+    n_tasks = max(shuffle_partitions(plays), plays.count() // PLAYS_PER_TASK)
+    pairs = listens.repartitionByRange(n_tasks, *PAIR).groupBy(PAIR)
     return pairs.agg(
         F.expr("sum(n_labels) AS n_rows"), F.expr("sum(n_labels * listen_count) AS listen_sum")
     )

@@ -95,3 +95,12 @@ def test_a_job_leaves_no_scratch_table_behind(spark, tiny_tables, tmp_path):
 def test_settings_of_the_sessions_owner_are_respected(spark):
     with settings(spark, {"spark.sql.ui.explainMode": "formatted"}):
         assert configure(spark).conf.get("spark.sql.ui.explainMode") == "formatted"
+
+
+def test_more_plays_are_added_up_by_more_tasks_after_the_shuffle(with_a_hit, capsys, monkeypatch):
+    monkeypatch.setattr(ratings, "PLAYS_PER_TASK", 300)
+    pairs = ratings.pair_totals(with_a_hit.plays, with_a_hit.song_weights())
+    above_join = final_plan(pairs, capsys).partition("Join")[0]
+    assert above_join.rindex("HashAggregate") < above_join.index("Exchange")
+    sizes = pairs.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+    assert len(sizes) == 30 and sizes.max() < 2 * sizes.mean()
