@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from playlore.functions.scalars import rank_key
 from playlore.models import Model
-from playlore.operators.ranking import list_heads, top_per_group, with_rank
+from playlore.operators.joins import lookup
+from playlore.operators.ranking import first_unseen, with_rank
 
 
 def top_by_mood(model: Model, heard: DataFrame, n: int = 5) -> DataFrame:
     """``user_id, mood, position, item_id, score``: unheard items in each of a user's moods.
 
     ``heard`` holds distinct ``user_id, item_id, mood``, and ``model`` is any model with biases.
-    Biases order a mood's items alike for all users, so each user reads just as far into the
-    mood's list as it takes to get past what they have heard.
+    Biases order a mood's items alike for all users, so each user gets the first ranks of the
+    mood's list that they have not heard.
     """
     biases = model.tables["item"].select("item_id", "item_bias")
     songs = heard.select("mood", "item_id").distinct().join(biases, "item_id", "left")
@@ -21,9 +22,9 @@ def top_by_mood(model: Model, heard: DataFrame, n: int = 5) -> DataFrame:
     lists = with_rank(songs.fillna(0.0, "item_bias"), ["mood"], order)
 
     key = ["user_id", "mood"]
-    readers = heard.groupBy(key).agg(F.expr(f"count(*) + {n:d} AS depth"))
-    read = list_heads(readers, lists, ["mood"], salt_by="user_id")
-    unheard = read.join(heard, heard.columns, "left_anti")
-    best = top_per_group(unheard, key, ["rank"], n).join(model.tables["user"], "user_id", "left")
+    ranks = lookup(heard, lists, ["mood", "item_id"])
+    readers = ranks.groupBy(key).agg(F.collect_list("rank").alias("seen"))
+    readers = readers.join(model.tables["user"].select("user_id", "user_bias"), "user_id", "left")
+    best = first_unseen(readers, lists, ["mood"], n)
     score = F.expr("coalesce(user_bias, 0)") + model.mean_rating + F.col("item_bias")
     return best.select(*key, "position", "item_id", score.alias("score"))

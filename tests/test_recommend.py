@@ -14,7 +14,7 @@ from playlore.recommend import (
 )
 from tests.brute_force import BruteForce
 from tests.samples import skewed_ratings
-from tests.support import assert_rows, ratings_table, run_together, table
+from tests.support import assert_rows, pairs_table, ratings_table, run_together, table
 
 RATINGS = skewed_ratings(4, n_users=50, n_items=60) | {("loner", "rarity"): 3.0}
 USERS, ITEMS = (sorted(set(side)) for side in zip(*RATINGS))
@@ -168,6 +168,12 @@ def test_mood_lists_skip_what_is_heard_and_may_run_out(spark):
     )
 
 
+def test_mood_lists_are_filled_without_shuffling_their_candidates(spark, matrix):
+    heard = pairs_table(spark, RATINGS).selectExpr("*", "'calm' AS mood")
+    lists = top_by_mood(BaselineOnly().fit(matrix, (0, 5)), heard)
+    assert "hashpartitioning" not in lists._jdf.queryExecution().executedPlan().toString()
+
+
 def test_models_without_a_bound_are_refused(spark, matrix):
     model = KNNWithMeans().fit(matrix, (0, 5))
     with pytest.raises(ValueError, match="KNNBaseline"):
