@@ -2,11 +2,12 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from playlore import scratch
 from playlore.sources import store as store_module
-from playlore.sources.store import Append, Store, StoreError, Upsert
+from playlore.sources.store import Append, Bucketed, Store, StoreError, Upsert
 from tests.support import assert_rows, stopped_before_commit, table
 
 
@@ -100,3 +101,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_buckets_are_written_in_key_order_and_tightly_compressed(spark, tmp_path):
+    jumbled = spark.range(300).selectExpr("id * 37 % 100 AS key", "id AS value")
+    store = Store(spark, tmp_path).replace({"main": Bucketed(jumbled, "key", 2)})
+    assert_rows(store.read(), jumbled)
+    parts = [pq.ParquetFile(path) for path in tmp_path.rglob("*.parquet")]
+    assert {part.metadata.row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+    for part in parts:
+        keys = part.read()["key"].to_pylist()
+        assert keys == sorted(keys)
