@@ -4,13 +4,15 @@ from itertools import combinations
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow.dataset as ds
 import pytest
 
 from playlore import models, scratch
 from playlore.evaluation import cross_validation, holdout, tuning
-from playlore.operators import hit_index, hits, similarity
+from playlore.operators import factorisation, hit_index, hits, similarity
 from playlore.operators.matrix import RatingMatrix
+from playlore.operators.ridge import ImplicitRidge
 from playlore.queries import serving
 from tests.support import assert_rows, pairs_table, ratings_table
 
@@ -110,3 +112,20 @@ def test_the_grid_search_keeps_no_factors(spark, written):
     split = holdout.split_pairs(ratings_table(spark, RATINGS))
     assert tuning.search_factor_grid(split, models.POINT_SCALE, [1], [5.0]).count() == 1
     assert [table.folder.exists() for table in written if "record" in table.columns] == [False]
+
+
+def test_wide_records_are_solved_in_passes_and_kept_without_hints(spark, monkeypatch, written):
+    matrix, rule = RatingMatrix(ratings_table(spark, RATINGS)), ImplicitRidge(20, 0.1, 0, 2.0, 9.0)
+
+    def fit():
+        written.clear()
+        until = factorisation.Convergence(0.0, 2)
+        records = factorisation.factorise(matrix, matrix.cells.rating / 10, rule, until)
+        return np.array([row.record for row in sorted(records.collect())])
+
+    at_once, n_blocks = fit(), spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(factorisation, "MAX_BLOCK_NUMBERS", matrix.size * rule.width / n_blocks)
+    assert fit() == pytest.approx(at_once, abs=1e-9)
+    assert at_once.shape == (14, 21)
+    # Two layouts, and two passes in each of four turns.
+    assert sum("kind" in table.columns for table in written) == 2 + 2 * 4
