@@ -3,8 +3,12 @@
 The ratings are shuffled twice, into a layout by user and one by item, and stay there for all
 sweeps. Only biases and partial sums travel. A hit song or a very active user lies in several
 pieces, each of which gets a copy of its bias, so the layout never changes a result.
+
+Many ratings are laid out by user alone, in large blocks that exchange packed sums and biases of
+their items; see ``bias_blocks``.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlore.operators.joins import lookup, spread
+from playlore.operators.bias_blocks import BIAS_SCHEMA, LAYOUT_SCHEMA, MESSAGE_SCHEMA, BlockSweep
+from playlore.operators.joins import in_blocks, lookup, spread
 from playlore.operators.matrix import NUMBERED_PAIR, SIDES, RatingMatrix
 from playlore.scratch import materialize
 from playlore.session import concurrently
@@ -21,6 +26,9 @@ from playlore.session import concurrently
 SWEEPS_PER_CHECKPOINT = 5
 # An id with more ratings than this is laid out in pieces of about this size.
 MAX_PIECE_SIZE = 250_000
+# A block of users has enough ratings to be worth a task, and few enough to fit in one.
+MIN_BLOCK_SIZE = 100_000
+MAX_BLOCK_SIZE = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -89,6 +97,9 @@ def fit_biases(matrix: RatingMatrix, options: BiasOptions) -> dict[str, DataFram
 
     Biases start at 0. Each sweep solves the items given the users, then the users given the items.
     """
+    too_large = matrix.ids["user"].where(f"user_count > {MAX_BLOCK_SIZE}")
+    if matrix.size >= MIN_BLOCK_SIZE and too_large.isEmpty():
+        return _fit_in_blocks(matrix, options)
     with laid_out(matrix) as (by_user, by_item):
         gaps = by_item.cells
         for sweeps_left in reversed(range(options.sweeps)):
@@ -100,6 +111,41 @@ def fit_biases(matrix: RatingMatrix, options: BiasOptions) -> dict[str, DataFram
         return {"user": materialize(users.drop("user_pieces")), "item": items.drop("item_pieces")}
 
 
+def _fit_in_blocks(matrix: RatingMatrix, options: BiasOptions) -> dict[str, DataFrame]:
+    useful = min(matrix.size // MIN_BLOCK_SIZE, matrix.spark.sparkContext.defaultParallelism)
+    n_blocks = max(useful, math.ceil(matrix.size / MAX_BLOCK_SIZE))
+    sweep = BlockSweep(n_blocks, options.item_damping, options.user_damping)
+    block = F.expr(f"int(pmod(xxhash64(user_no), {n_blocks}))")
+    gap = (F.col("rating") - matrix.mean).alias("gap")
+    cells = matrix.cells.select(block.alias("block"), *NUMBERED_PAIR, gap, block.alias("block_no"))
+
+    def delivered(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(n_blocks, "block")
+
+    def at_blocks(replies: DataFrame, task, schema: str) -> DataFrame:
+        # Aliases give each sweep columns of its own, although all read the one layout.
+        own = layout.select([F.col(name).alias(name) for name in layout.columns]).groupBy("block")
+        both = own.cogroup(delivered(replies).groupBy("block"))
+        return both.applyInArrow(lambda ratings, received: task(ratings, received), schema)
+
+    layout = in_blocks({"cells": cells}, n_blocks, sweep.lay_out, LAYOUT_SCHEMA)
+    layout = delivered(layout).persist()
+    try:
+        layout.write.format("noop").mode("append").save()
+        sums = layout.mapInArrow(sweep.first_sums, MESSAGE_SCHEMA)
+        for sweeps_left in reversed(range(options.sweeps)):
+            if sweeps_left % SWEEPS_PER_CHECKPOINT == 0:
+                sums = materialize(sums)
+            replies = delivered(sums).mapInArrow(sweep.replies, MESSAGE_SCHEMA)
+            if sweeps_left:
+                sums = at_blocks(replies, sweep.item_sums, MESSAGE_SCHEMA)
+        users = at_blocks(replies, sweep.user_biases, BIAS_SCHEMA.format("user"))
+        items = delivered(sums).mapInArrow(sweep.item_biases, BIAS_SCHEMA.format("item"))
+        return dict(zip(SIDES, concurrently(matrix.spark, materialize, [users, items])))
+    finally:
+        layout.unpersist()
+
+
 def ids_with_bias(matrix: RatingMatrix, side: str, options: BiasOptions) -> DataFrame:
     """The matrix's users or items with their ``<side>_bias``."""
     return matrix.ids[side].join(matrix.derive(fit_biases, options)[side], f"{side}_no")
