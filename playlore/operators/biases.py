@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from playlore.operators.bias_blocks import BIAS_SCHEMA, LAYOUT_SCHEMA, MESSAGE_SCHEMA, BlockSweep
 from playlore.operators.joins import in_blocks, lookup, spread
 from playlore.operators.matrix import NUMBERED_PAIR, SIDES, RatingMatrix
-from playlore.scratch import materialize
+from playlore.scratch import materialize, materialize_compactly
 from playlore.session import concurrently
 
 # Sweeps between two written tables; a lost executor costs no more than these.
@@ -157,7 +157,7 @@ def residual_cells(matrix: RatingMatrix, options: BiasOptions) -> DataFrame:
     cells = lookup(lookup(matrix.cells, biases["item"], ["item_no"]), biases["user"], ["user_no"])
     baseline = F.lit(matrix.mean) + F.col("user_bias") + F.col("item_bias")
     residual = (F.col("rating") - baseline).alias("residual")
-    return materialize(cells.select("user_no", "item_no", "user_count", "item_count", residual))
+    return materialize_compactly(cells.select(*NUMBERED_PAIR, "user_count", "item_count", residual))
 
 
 def bias_report(matrix: RatingMatrix, options: BiasOptions = BiasOptions()) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playlore.operators import overlaps
 from playlore.operators.joins import lookup
-from playlore.scratch import keep_result, materialize
+from playlore.scratch import keep_result, materialize, materialize_compactly
 
 MAX_PAIRED = 1024
 
@@ -63,7 +63,7 @@ def bounded_overlaps(anchored: DataFrame, columns: Sequence[str], min_common: in
         return sums.where(is_supported).selectExpr("a", "b", *columns)
 
     if hits.isEmpty():
-        return Overlaps(materialize(finished(paired(None))), None)
+        return Overlaps(materialize_compactly(finished(paired(None))), None)
 
     marked = lookup(anchored, hits, ["link"], "left")
     marked = materialize(marked.where("open_size IS NOT NULL OR link = anchor"))
@@ -72,16 +72,20 @@ def bounded_overlaps(anchored: DataFrame, columns: Sequence[str], min_common: in
     )
     profiles, on_hits = materialize(profiles), marked.where("open_size IS NOT NULL")
 
-    def all_pairs() -> DataFrame:
-        # Only the few pairs that may share a hit keep their sums, and are shuffled again.
-        partial = "if(in_doubt, struct(n_common, xy, xx, yy, difference, anchor_difference), NULL)"
-        sums = paired(on_hits).where(F.col("in_doubt") | is_supported)
-        pairs = materialize(sums.selectExpr("a", "b", *columns, f"{partial} AS partial"))
-        in_doubt = pairs.where("partial IS NOT NULL").select("a", "b", "partial.*")
-        completed = finished(_with_hits(in_doubt, on_hits, profiles))
-        return pairs.where("partial IS NULL").drop("partial").unionByName(completed)
+    # Only the few pairs that may share a hit keep their sums, and are shuffled and stored again.
+    partial = "if(in_doubt, struct(n_common, xy, xx, yy, difference, anchor_difference), NULL)"
+    sums = paired(on_hits).where(F.col("in_doubt") | is_supported)
+    stored = sums.selectExpr("a", "b", *columns, "in_doubt", f"{partial} AS partial")
+    stored = materialize_compactly(stored)
+    pairs = stored.where("NOT in_doubt").drop("in_doubt", "partial")
+    in_doubt = stored.where("in_doubt").select("a", "b", "partial.*")
 
-    return Overlaps(keep_result(anchored.sparkSession, all_pairs), profiles)
+    def completed() -> DataFrame:
+        return finished(_with_hits(materialize(in_doubt), on_hits, profiles))
+
+    if not in_doubt.isEmpty():
+        pairs = pairs.unionByName(keep_result(anchored.sparkSession, completed))
+    return Overlaps(pairs, profiles)
 
 
 def _with_hits(sums: DataFrame, entries: DataFrame, profiles: DataFrame) -> DataFrame:

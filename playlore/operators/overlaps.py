@@ -23,7 +23,7 @@ from playlore.operators import pair_blocks
 from playlore.operators.joins import lookup, spread
 from playlore.operators.matrix import OTHER_SIDE
 from playlore.operators.ranking import with_position
-from playlore.scratch import in_passes, keep_result, materialize
+from playlore.scratch import in_passes, keep_result, materialize, materialize_compactly
 
 # A link's peers meet in tiles of about this many by this many, spread over the cluster.
 TILE_SIZE = 512
@@ -63,7 +63,8 @@ def with_anchors(entries: DataFrame) -> DataFrame:
     anchors = largest.selectExpr(
         "peer", "peer_size", "top.link AS anchor", "top.value AS anchor_value"
     )
-    return materialize(lookup(entries.drop("peer_size"), anchors, ["peer"]))
+    anchored = lookup(entries.drop("peer_size"), anchors, ["peer"])
+    return materialize_compactly(anchored.sortWithinPartitions("peer"))
 
 
 def open_sizes(anchored: DataFrame) -> DataFrame:
